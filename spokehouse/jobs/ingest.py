@@ -232,7 +232,7 @@ def _delivered_columns(headers: DataFrame) -> list[str]:
     delivered = {name for (name,) in names.take(MAX_TABLE_COLUMNS + 1)}
     if len(delivered) > MAX_TABLE_COLUMNS:
         raise ValueError(f"The trip files name more than {MAX_TABLE_COLUMNS} columns.")
-    columns = [name for name in TRIP_COLUMNS if name in delivered]
+    columns = [name for name in TRIP_COLUMNS if name in delivered or name in TRIPS.keys]
     taken = {*TRIPS.columns, "file_path", "file_name", "line", "reject_reason"}
     for name in sorted(delivered):
         if re.fullmatch(r"(?i)(?!scd_)[a-z]\w*", name) and name.lower() not in taken:

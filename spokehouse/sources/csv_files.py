@@ -213,9 +213,9 @@ class Landing:
             f"array_join(filter(header, name -> NOT array_contains({known}, name)), ',')"
             " AS unknown_columns",
             lines_with("t.width = 0") + " AS empty_lines",
-            lines_with("t.width IS NULL OR t.width > 0 AND NOT t.width <=> first.width")
+            lines_with("t.width IS NULL OR t.width NOT IN (0, size(header))")
             + " AS malformed_records",
-            lines_with("t.width > 0 AND t.width = first.width") + " AS good_records",
+            lines_with("t.width > 0 AND t.width = size(header)") + " AS good_records",
         )
 
     @staticmethod
