@@ -31,6 +31,8 @@ class Bands:
 
     def label(self, value: str) -> Column:
         """The label of the range that holds ``value``."""
+        # Without nulls to track, the generated code is small enough for the JVM to compile.
+        value = f"coalesce({value}, {min(low for low, _, _ in self.ranges) - 1})"
         cases = []
         for low, high, label in self.ranges:
             below_top = "" if math.isinf(high) else f" AND {value} <= {high}"

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted spellings. Surrounding spaces are ignored.
-TIME_PATTERN = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,7})?Z?"
+TIME_PATTERN = r"\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,7})?Z?"
 INTEGER_PATTERN = r"[+-]?\d++"
 NUMBER_PATTERN = r"[+-]?\d++(?:\.\d++)?"
 
@@ -22,17 +22,22 @@ def _if_spelled(text: str, pattern: str, value: str) -> Column:
     return F.expr(rf"CASE WHEN {text} RLIKE r'^ *+{pattern} *+\z' THEN {value} END")
 
 
+def _upper_half_of_millisecond(text: str) -> str:
+    return f"substring(trim({text}), 24, 1) IN ('5', '6', '7', '8', '9')"
+
+
 def read_time(text: str) -> Column:
     """A zoneless timestamp, rounded half up to milliseconds. A trailing ``Z`` shifts nothing."""
     cut = f"try_cast(substring(trim({text}), 1, 23) AS TIMESTAMP_NTZ)"
-    upper_half = f"substring(trim({text}), 24, 1) IN ('5', '6', '7', '8', '9')"
-    rounded = f"{cut} + IF({upper_half}, INTERVAL 1 MILLISECOND, INTERVAL 0 SECOND)"
+    rounded = f"IF({_upper_half_of_millisecond(text)}, {cut} + INTERVAL 1 MILLISECOND, {cut})"
     return _if_spelled(text, _YEAR_IN_RANGE + TIME_PATTERN, rounded)
 
 
 def read_date(text: str) -> Column:
-    """The date of :func:`read_time`."""
-    return read_time(text).cast("date")
+    """The date of :func:`read_time`, at half the cost."""
+    rolls_over = f"contains({text}, '23:59:59.999') AND {_upper_half_of_millisecond(text)}"
+    day = f"date_add(try_cast({text} AS DATE), int({rolls_over}))"
+    return _if_spelled(text, _YEAR_IN_RANGE + TIME_PATTERN, day)
 
 
 def read_int(text: str) -> Column:

@@ -66,24 +66,19 @@ def minute_diff(start: str, end: str) -> Column:
     )
 
 
-def _digits(value: str, characters: int) -> Column:
-    text = f"substring(CAST({value} AS STRING), 1, {characters})"
-    return F.expr(f"replace(replace(replace({text}, '-'), ' '), ':')")
-
-
 def month_key(time: str) -> Column:
     """``yyyyMM`` of a date or time."""
-    return _digits(f"date({time})", 7)
+    return F.expr(f"substring(replace(string(date({time})), '-'), 1, 6)")
 
 
 def date_key(time: str) -> Column:
     """``yyyyMMdd`` of a date or time."""
-    return _digits(f"date({time})", 10)
+    return F.expr(f"replace(string(date({time})), '-')")
 
 
 def second_key(time: str) -> Column:
     """``yyyyMMddHHmmss`` of a time."""
-    return _digits(time, 19)
+    return F.expr(f"replace(replace(replace(substring(string({time}), 1, 19), '-'), ' '), ':')")
 
 
 def date_of_key(key: str) -> Column:

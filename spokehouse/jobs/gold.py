@@ -29,7 +29,7 @@ def quarantine_unstageable(
     warehouse: Warehouse, run: Run, feed: Feed, days: Days | None = None
 ) -> None:
     """Set aside the current rows, undated or of ``days``, whose key cannot be typed."""
-    history = warehouse.history(feed).read(days and days | Days.of([None]))
+    history = warehouse.history(feed).read(days and days.or_undated())
     rejected = _UNSTAGEABLE[feed](current_versions(history))
     warehouse.quarantine(f"{feed.name.lower()}_unstageable").append(rejected, run.id)
 
@@ -61,8 +61,7 @@ def merge_readings(
 
 def bronze_readings(warehouse: Warehouse, days: Days | None = None) -> DataFrame:
     """Typed readings, one per time, straight from bronze."""
-    raw = WEATHER.keyed(warehouse.bronze(WEATHER).read(days))
-    return staging.typed_weather(staging.winning_readings(raw))
+    return staging.staged_feed(warehouse.bronze(WEATHER).read(days))
 
 
 def load_weather(warehouse: Warehouse, run: Run) -> None:
@@ -109,6 +108,13 @@ def rebuild_fact_days(warehouse: Warehouse, days: Iterable[date], **notes) -> se
     return key_days
 
 
+def unloaded_trips(warehouse: Warehouse) -> DataFrame:
+    """The current history rows, with their typed key, that start after the fact's mark."""
+    mark = warehouse.mark(FACT_TRIPS_MARK)
+    recent = current_versions(warehouse.history(TRIPS).read(_since(mark)))
+    return after_watermark(staging.keyed_trips(recent), "start_time", mark)
+
+
 def load_trips(warehouse: Warehouse, run: Run) -> set[date | None]:
     """Rebuild the fact dates that have trips past the mark, then move the mark.
 
@@ -120,9 +126,7 @@ def load_trips(warehouse: Warehouse, run: Run) -> set[date | None]:
     if not fact.exists():
         fact.overwrite(fact_rows(warehouse, staging.staged_trips(history.read())), loaded_by=run.id)
     elif fact.version().notes.get("loaded_by") != run.id:
-        mark = warehouse.mark(FACT_TRIPS_MARK)
-        recent = staging.keyed_trips(current_versions(history.read(_since(mark))))
-        days = history.days_of(after_watermark(recent, "start_time", mark))
+        days = history.days_of(unloaded_trips(warehouse))
         replaced = rebuild_fact_days(warehouse, days, loaded_by=run.id)
     warehouse.store_mark(FACT_TRIPS_MARK, high_watermark(fact.read_tail(), "max_start_time"), run)
     return replaced

@@ -72,7 +72,7 @@ class Outcome:
 
 def quarantine_keyless(warehouse: Warehouse, run: Run, feed: Feed, days: Days | None = None) -> None:
     """Set aside the bronze rows, undated or of ``days``, that lack part of their key."""
-    keyless = feed.keyless(warehouse.bronze(feed).read(days and days | Days.of([None])))
+    keyless = feed.keyless(warehouse.bronze(feed).read(days and days.or_undated()))
     warehouse.quarantine(f"{feed.name.lower()}_keyless").append(keyless, run.id)
 
 
@@ -120,10 +120,11 @@ def snapshot_feed(
         set_aside = partial(quarantine_keyless, warehouse, run, feed, days)
         return concurrently(warehouse.spark, action, set_aside)[0]
 
-    if _holds_versions(history):
+    if "scd_key" in history.columns():
         stored = history.read(days)
         stored = window.select(stored) if window and drop_missing else stored
-        with cached(pending_changes(source, stored, feed.keys, drop_missing=drop_missing)) as found:
+        found = pending_changes(source, stored, feed.grouping_keys, drop_missing=drop_missing)
+        with cached(found):
             changes = beside_quarantine(lambda: Changes.of(found, feed))
             history.rewrite(
                 changes.days,
@@ -233,11 +234,6 @@ def latest_time(history: Table, feed: Feed, column: str | None = None) -> dateti
     return high_watermark(rows, read_time(quoted(column)))
 
 
-def _holds_versions(history: Table) -> bool:
-    schema = history.version().schema
-    return bool(schema) and any(column["name"] == "scd_key" for column in schema["fields"])
-
-
 def _checked_feed(
     warehouse: Warehouse, table: str, key_columns: str | Iterable[str], time_column: str | None
 ) -> Feed:

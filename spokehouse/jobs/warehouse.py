@@ -46,7 +46,7 @@ class Gold:
 class Warehouse:
     """The tables under ``root``. Opening a warehouse reads and writes nothing.
 
-    Large tables are partitioned by ``grain``: ``day``, or ``month`` where a day is too little
+    New large tables are partitioned by ``grain``: ``day``, or ``month`` where a day is too little
     data for a file. ``feeds`` are the source tables that the control table may name.
     """
 
@@ -104,12 +104,15 @@ class Warehouse:
         versions = {name: getattr(self, name).version().number for name in _GOLD_TABLES}
         releases.add(releases.latest() + 1, versions)
 
+    def latest_release(self) -> int:
+        """The number of the latest release; 0 before the first."""
+        return self._releases().latest()
+
     def gold(self, release: int | None = None) -> Gold:
         """The latest release of gold, or an earlier one."""
-        releases = self._releases()
-        if not (release := release or releases.latest()):
+        if not (release := release or self.latest_release()):
             raise FileNotFoundError(f"Gold has never been released at {self.root}.")
-        versions = releases.read(release)
+        versions = self._releases().read(release)
         return Gold(release, *(getattr(self, n).read(version=versions[n]) for n in _GOLD_TABLES))
 
     def _releases(self) -> Journal:

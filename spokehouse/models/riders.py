@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import moment_literal
+from spokehouse.operators.cleaning import computed_once
 from spokehouse.operators.statistics import fit_plane
 from spokehouse.plans.mart import matched_trips
 from spokehouse.session import checkpoint
 
 MAX_PLAUSIBLE_SECONDS = 10_800
-MAX_PLAUSIBLE_METERS = 50_000
+MAX_PLAUSIBLE_KM = 50
 
 # Every input is a category with few values. Birth year stays exact, since a sign-up form's
 # default year says more than the age does.
@@ -65,13 +66,14 @@ def score_customers(trips: DataFrame, cutoff: datetime) -> DataFrame:
 
 def duration_fit(trips: DataFrame, dimension: DataFrame, min_trips: int = 30) -> DataFrame:
     """Per user type, the least-squares fit of plausible durations to distance and temperature."""
-    plausible = trips.where(
-        f"trip_duration_seconds BETWEEN 1 AND {MAX_PLAUSIBLE_SECONDS}"
-        f" AND trip_distance_meters > 0 AND trip_distance_meters <= {MAX_PLAUSIBLE_METERS}"
+    measured = computed_once(
+        trips, F.expr("trip_duration_seconds AS seconds"), F.expr("trip_distance_meters / 1000 AS km")
+    )
+    plausible = measured.where(
+        f"seconds BETWEEN 1 AND {MAX_PLAUSIBLE_SECONDS} AND km > 0 AND km <= {MAX_PLAUSIBLE_KM}"
     )
     examples = matched_trips(plausible, dimension, ["temperature_celsius"])
-    examples = examples.withColumn("km", F.col("trip_distance_meters") / 1000)
-    fits = fit_plane(examples, ["user_type"], "trip_duration_seconds", "km", "temperature_celsius")
+    fits = fit_plane(examples, ["user_type"], "seconds", "km", "temperature_celsius")
     names = {
         "rows": "trips",
         "slope1": "seconds_per_km",

@@ -40,6 +40,15 @@ def empty_as_null(rows: DataFrame) -> DataFrame:
     )
 
 
+def computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
+    """Add named columns that are costly to compute, such as parsed keys.
+
+    Catalyst copies a projected expression into every filter that it pushes down, which would parse
+    the same text many times over. It does not do that with the output of a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def all_present(columns: Iterable[str]) -> Column:
     """True where none of ``columns`` is null."""
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))

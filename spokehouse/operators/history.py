@@ -10,15 +10,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.labels import text_literal
 from spokehouse.functions.names import normalize_name, quoted, quoted_list
 from spokehouse.functions.parsing import read_time
 from spokehouse.functions.times import epoch_millis, moment_literal, parse_moment
-from spokehouse.operators.cleaning import all_present, greatest_row
+from spokehouse.operators.cleaning import all_present, computed_once, greatest_row
 from spokehouse.operators.joins import lookup
+from spokehouse.session import checkpoint
 
 SCD_COLUMNS = ("scd_key", "scd_start_timestamp", "scd_end_timestamp", "scd_is_current")
 
@@ -47,18 +48,16 @@ class ExtractWindow:
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows inside the window. Unreadable times are outside."""
-        time = read_time(quoted(self.column))
-        return rows.where(time.between(moment_literal(self.start), moment_literal(self.end)))
-
-    def side(self) -> Column:
-        """Where a row lies: ``before``, ``inside``, ``after`` or ``unreadable``."""
-        time = read_time(quoted(self.column))
-        return (
-            F.when(time < moment_literal(self.start), "before")
-            .when(time <= moment_literal(self.end), "inside")
-            .when(time.isNotNull(), "after")
-            .otherwise("unreadable")
-        )
+        return self.with_side(rows).where("window_side = 'inside'").drop("window_side")
+
+    def with_side(self, rows: DataFrame) -> DataFrame:
+        """Add ``window_side``: ``before``, ``inside``, ``after`` or ``unreadable``."""
+        side = f"""CASE WHEN _time IS NULL THEN 'unreadable'
+                        WHEN _time < TIMESTAMP_NTZ '{self.start}' THEN 'before'
+                        WHEN _time > TIMESTAMP_NTZ '{self.end}' THEN 'after'
+                        ELSE 'inside' END"""
+        timed = computed_once(rows, read_time(quoted(self.column)).alias("_time"))
+        return timed.selectExpr("* EXCEPT (_time)", f"{side} AS window_side")
 
 
 def current_versions(history: DataFrame) -> DataFrame:
@@ -94,56 +93,55 @@ def open_versions(
 def detect_changes(source: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key that is in the source or current in the history.
 
-    It has the source's columns, ``change_type`` (``new``, ``changed``, ``unchanged`` or
-    ``missing``), ``changed_columns`` and ``current_rows``. Null equals only null. A column that
-    the history lacks counts as null there; one that the source has dropped is not compared.
+    It has the source's columns and a ``change_type``: ``new``, ``changed``, ``unchanged`` or
+    ``missing``. Null equals only null. A column that the history lacks counts as null there; one
+    that the source has dropped is not compared.
 
-    Current rows are first reduced to each column's least and greatest value per key. All of them
-    equal the source exactly if both extremes do, so the join is one to one, even for a hot key.
+    A key's current rows are first reduced to the least and the greatest. They all equal the source
+    row exactly if those two do, so the join is one to one, even for a hot key.
     """
-    tracked = [name for name in source.columns if name not in keys]
-    summary = ["count(*) AS current_rows"]
-    differences = []
-    for index, name in enumerate(tracked):
-        value = quoted(name)
-        if name in history.columns:
-            low, high, filled = f"_low{index}", f"_high{index}", f"_filled{index}"
-            summary += [
-                f"min({value}) AS {low}",
-                f"max({value}) AS {high}",
-                f"count({value}) AS {filled}",
-            ]
-            all_equal = f"{filled} = current_rows AND {low} = {value} AND {high} = {value}"
-            same = f"IF({value} IS NULL, {filled} = 0, {all_equal})"
-        else:
-            same = f"{value} IS NULL"
-        differences.append(f"IF({same}, NULL, {text_literal(name)})")
-
-    stored = current_versions(history).groupBy(*map(quoted, keys)).agg(*map(F.expr, summary))
-    compared = (
-        source.selectExpr("*", "true AS _in_source")
-        .join(stored, list(keys), "full")
-        .selectExpr("*", f"concat_ws(',', {', '.join(differences) or 'NULL'}) AS _differences")
+    row = f"struct({quoted_list(_tracked(source, keys) or keys)})"
+    extremes = [f"min({row}) AS _low", f"max({row}) AS _high"]
+    packed = source.selectExpr(*map(quoted, keys), f"{row} AS _sent")
+    return packed.join(_summary(history, source, keys, extremes), list(keys), "full").selectExpr(
+        *(quoted(name) if name in keys else f"_sent.{quoted(name)}" for name in source.columns),
+        _change_type("_sent != _low OR _sent != _high"),
     )
-    return compared.selectExpr(
-        *map(quoted, source.columns),
-        """CASE WHEN _in_source IS NULL THEN 'missing'
-                WHEN current_rows IS NULL THEN 'new'
-                WHEN _differences != '' THEN 'changed'
-                ELSE 'unchanged'
-           END AS change_type""",
-        "IF(_in_source AND current_rows > 0, nullif(_differences, ''), NULL) AS changed_columns",
-        "coalesce(current_rows, 0) AS current_rows",
+
+
+def describe_changes(source: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of :func:`detect_changes` with their ``changed_columns`` and ``current_rows``.
+
+    To name the columns, this keeps the extremes of each column rather than of whole rows.
+    """
+    extremes, names = [], []
+    for index, name in enumerate(_tracked(source, keys)):
+        value = quoted(name)
+        extremes += [f"{kind}({value}) AS _{kind}{index}" for kind in ("min", "max", "count")]
+        same = (
+            f"_min{index} <=> {value} AND _max{index} <=> {value}"
+            f" AND _count{index} IN (0, current_rows)"
+        )
+        names.append(f"IF({same}, NULL, {text_literal(name)})")
+    return (
+        source.selectExpr("*", "true AS _sent")
+        .join(_summary(history, source, keys, extremes), list(keys), "full")
+        .selectExpr("*", f"concat_ws(',', {', '.join(names) or 'NULL'}) AS _names")
+        .selectExpr(
+            *map(quoted, keys),
+            _change_type("_names != ''"),
+            "IF(change_type = 'changed', _names, NULL) AS changed_columns",
+            "coalesce(current_rows, 0) AS current_rows",
+        )
     )
 
 
 def pending_changes(
     source: DataFrame, history: DataFrame, keys: Sequence[str], *, drop_missing: bool = False
 ) -> DataFrame:
-    """The keys that an update acts on: source columns and ``change_type``."""
+    """The rows of :func:`detect_changes` that an update acts on."""
     acted_on = ["new", "changed", "missing"] if drop_missing else ["new", "changed"]
-    changes = detect_changes(source, history, keys).where(F.col("change_type").isin(acted_on))
-    return changes.drop("changed_columns", "current_rows")
+    return detect_changes(source, history, keys).where(F.col("change_type").isin(acted_on))
 
 
 def apply_changes(
@@ -188,5 +186,30 @@ def update_history(
         raise ValueError("A history needs at least one key column.")
     if history is None or "scd_key" not in history.columns:
         return open_versions(source, keys, run_time)
-    changes = pending_changes(source, history, keys, drop_missing=drop_missing)
+    changes = checkpoint(pending_changes(source, history, keys, drop_missing=drop_missing))
     return apply_changes(history, changes, keys, run_time)
+
+
+def _tracked(source: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [name for name in source.columns if name not in keys]
+
+
+def _summary(
+    history: DataFrame, source: DataFrame, keys: Sequence[str], aggregates: Sequence[str]
+) -> DataFrame:
+    """``current_rows`` and further aggregates of the source's columns, per current key."""
+    added = {
+        column.name: F.lit(None).cast(column.dataType)
+        for column in source.schema
+        if column.name not in history.columns
+    }
+    per_key = current_versions(history).withColumns(added).groupBy(*map(quoted, keys))
+    return per_key.agg(*map(F.expr, ["count(*) AS current_rows", *aggregates]))
+
+
+def _change_type(differs: str) -> str:
+    return f"""CASE WHEN _sent IS NULL THEN 'missing'
+                    WHEN current_rows IS NULL THEN 'new'
+                    WHEN {differs} THEN 'changed'
+                    ELSE 'unchanged'
+               END AS change_type"""

@@ -22,6 +22,7 @@ from spokehouse.operators.cleaning import all_present
 from spokehouse.operators.joins import lookup
 
 _LAST_MICRO = MICROS_PER_DAY - 1
+_READINGS_PER_SLOT = 4
 
 # The first and last microsecond of the day that a reading at ``_at`` serves. ``_before`` and
 # ``_after`` are its neighbours; where there is none, greatest and least skip the null.
@@ -65,8 +66,9 @@ def temporal_match(
     least row wins, comparing columns from left to right. ``match_kind`` is ``window`` within the
     tolerance, ``day`` beyond it and ``none`` without a reading.
 
-    A day is cut into as many slots as it has readings, so an event checks about two spans whether
-    a place reports daily or every second. The only window holds the readings of one key and day.
+    The more readings a day has, the more slots it is cut into, so an event checks a handful of
+    spans whether a place reports daily or every second. The only window holds the readings of one
+    key and day.
     """
     if pick not in _SPANS:
         raise ValueError(f"pick must be one of {list(_SPANS)}, not {pick!r}.")
@@ -86,7 +88,7 @@ def temporal_match(
         .withColumns(
             {"_after": F.lead("_at").over(in_order), "_count": F.count("*").over(whole_day)}
         )
-        .selectExpr("*", f"{MICROS_PER_DAY} DIV _count + 1 AS _width")
+        .selectExpr("*", f"{_READINGS_PER_SLOT * MICROS_PER_DAY} DIV _count AS _width")
     )
     days = ordered.where("_before IS NULL").selectExpr(*day_columns, "_width", "_reading AS _first")
     spans = (

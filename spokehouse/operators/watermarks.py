@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import moment_literal
+from spokehouse.operators.cleaning import greatest_row
 from spokehouse.operators.joins import lookup
-from spokehouse.operators.merging import upsert_by_key
 from spokehouse.session import local_rows
 
 WATERMARK_SCHEMA = (
@@ -78,9 +78,10 @@ def upsert_watermarks(
     latest = (
         rows.where(F.col(time).isNotNull())
         .groupBy(entity.alias("entity_name"))
-        .agg(F.max(time).alias("last_extracted_timestamp"))
+        .agg(F.max(time).alias("last_extracted_timestamp"), F.lit(True).alias("fresh"))
     )
-    return upsert_by_key(marks, _stamped(latest, "SECOND", run_time), _ENTITY)
+    both = marks.unionByName(_stamped(latest, "SECOND", run_time), allowMissingColumns=True)
+    return greatest_row(both, _ENTITY, ["fresh"]).drop("fresh")
 
 
 def init_watermarks(

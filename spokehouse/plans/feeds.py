@@ -78,6 +78,11 @@ class Feed:
         """The date that a row is filed under; null if its time is unreadable."""
         return read_date(self.time_column)
 
+    @property
+    def grouping_keys(self) -> tuple[str, ...]:
+        """The keys with the time last. Spark sorts by a key's first bytes, which times share."""
+        return tuple(sorted(self.keys, key=lambda name: name == self.time_column))
+
     def _has_key(self) -> Column:
         if self.empty_is_null:
             return F.expr(" AND ".join(f"{key} IS NOT NULL AND {key} != ''" for key in self.keys))
@@ -94,7 +99,7 @@ class Feed:
 
     def latest(self, rows: DataFrame) -> DataFrame:
         """The row that counts for each key. Keyless rows are left out."""
-        return self.winners(self.keyed(rows), self.keys)
+        return self.winners(self.keyed(rows), self.grouping_keys)
 
     def winners(self, rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         """One row per value of ``keys``, chosen by this feed's precedence."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.parsing import read_time
 from spokehouse.operators.cleaning import all_present
-from spokehouse.operators.history import ExtractWindow, detect_changes
+from spokehouse.operators.history import ExtractWindow, describe_changes, detect_changes
 from spokehouse.plans.feeds import TRIPS, Feed
 from spokehouse.plans.staging import TRIP_KEY, with_trip_key
 from spokehouse.session import local_rows
@@ -49,7 +49,8 @@ def file_contributions(bronze: DataFrame) -> DataFrame:
 
 def snapshot_preview(feed: Feed, bronze: DataFrame, history: DataFrame) -> DataFrame:
     """What a snapshot without a window would find for each key, and in which columns."""
-    changes = detect_changes(feed.latest(bronze), history.where(all_present(feed.keys)), feed.keys)
+    keyed = history.where(all_present(feed.keys))
+    changes = describe_changes(feed.latest(bronze), keyed, feed.grouping_keys)
     return changes.select(*feed.keys, "change_type", "changed_columns", "current_rows")
 
 
@@ -57,12 +58,12 @@ def window_metrics(
     feed: Feed, bronze: DataFrame, history: DataFrame, window: ExtractWindow
 ) -> DataFrame:
     """History rows and keys by change type, on each side of a window over a key column."""
-    side = window.side().alias("window_side")
+    keyed = history.where(all_present(feed.keys))
     every_side = [(name, None) for name in _WINDOW_SIDES]
     return (
-        snapshot_preview(feed, bronze, history)
-        .select(side, F.col("change_type").alias("kind"))
-        .unionByName(history.select(side, F.lit("history").alias("kind")))
+        window.with_side(detect_changes(feed.latest(bronze), keyed, feed.grouping_keys))
+        .selectExpr("window_side", "change_type AS kind")
+        .unionByName(window.with_side(history).selectExpr("window_side", "'history' AS kind"))
         .unionByName(local_rows(bronze.sparkSession, every_side, "window_side string, kind string"))
         .groupBy("window_side")
         .agg(

@@ -167,6 +167,13 @@ def matched_trips(
     )
 
 
+def keyed_to_gold(derived: DataFrame, dimension: DataFrame, calendar: Calendar) -> DataFrame:
+    """Derived trips plus their date key, their reading and its distance in minutes."""
+    distance = times.minute_diff("start_time", "time_readable")
+    matched = matched_trips(dated_trips(derived, calendar), dimension)
+    return matched.withColumn("trip_weather_time_diff", distance)
+
+
 def fact_details(trips: DataFrame, calendar: Calendar) -> DataFrame:
     """Typed trips with every column of the fact's grain but the weather key."""
     loadable = after_watermark(trips, "start_time", NO_MARK)

@@ -6,6 +6,7 @@ just the winners, and just the columns that a query goes on to use.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ from spokehouse.functions.parsing import (
     read_text,
     read_time,
 )
-from spokehouse.operators.cleaning import Cast, all_present, greatest_row
+from spokehouse.operators.cleaning import Cast, all_present, computed_once, greatest_row
 from spokehouse.operators.history import current_versions
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.profiling import cast_failures
@@ -69,6 +70,7 @@ WEATHER_CASTS = (
     Cast("metadata_file_last_modified", "metadata_file_last_modified", read_time),
 )
 
+_TYPED_KEY = dict(zip(TRIP_KEY, TRIP_KEY))
 _CAN_FAIL = (read_time, read_int, read_long, read_float_id, read_double, read_coordinate)
 
 
@@ -76,13 +78,17 @@ class UnreadableValues(ValueError):
     """Strict staging met text that does not read as its column's type."""
 
 
-def _typed(casts: tuple[Cast, ...]) -> list[Column]:
-    return [cast.column for cast in casts]
+def _typed(casts: tuple[Cast, ...], ready: Mapping[str, str]) -> list[Column]:
+    """The typed columns. ``ready`` names those that are already parsed, and where they are."""
+    return [
+        F.expr(f"{ready[cast.name]} AS {cast.name}") if cast.name in ready else cast.column
+        for cast in casts
+    ]
 
 
 def with_trip_key(raw: DataFrame) -> DataFrame:
     """Raw trips plus their typed ``bike_id`` and ``start_time``."""
-    return raw.select("*", *(cast.column for cast in TRIP_CASTS if cast.name in TRIP_KEY))
+    return computed_once(raw, *(cast.column for cast in TRIP_CASTS if cast.name in TRIP_KEY))
 
 
 def keyed_trips(raw: DataFrame) -> DataFrame:
@@ -97,7 +103,8 @@ def unkeyed_trips(raw: DataFrame) -> DataFrame:
 
 def typed_trips(raw: DataFrame) -> DataFrame:
     """Every raw trip with typed columns and its ``meta_filename``."""
-    return raw.select(*_typed(TRIP_CASTS), "meta_filename")
+    keyed = raw if "start_time" in raw.columns else with_trip_key(raw)
+    return keyed.select(*_typed(TRIP_CASTS, _TYPED_KEY), "meta_filename")
 
 
 def staged_trips(history: DataFrame) -> DataFrame:
@@ -110,13 +117,17 @@ def staged_trips(history: DataFrame) -> DataFrame:
         .alias(f"{end}_location")
         for end in ("start", "end")
     )
-    return winners.select(*_typed(TRIP_CASTS), *locations, "scd_start_timestamp")
+    return winners.select(*_typed(TRIP_CASTS, _TYPED_KEY), *locations, "scd_start_timestamp")
 
 
 def typed_weather(raw: DataFrame) -> DataFrame:
     """Every raw reading with typed columns, its location rebuilt from the typed coordinates."""
+    # Readings are filtered and joined by time and place, so those are parsed up front.
+    ready = {name: f"_{name}" for name in ("time_readable", "city_latitude", "city_longitude")}
+    parsed = (cast.column.alias(ready[cast.name]) for cast in WEATHER_CASTS if cast.name in ready)
+    typed = computed_once(raw, *parsed).select(*_typed(WEATHER_CASTS, ready))
     location = wkt_point("city_longitude", "city_latitude", allow_missing=True)
-    return raw.select(*_typed(WEATHER_CASTS)).withColumn("city_location", location)
+    return typed.withColumn("city_location", location)
 
 
 def untimed_weather(raw: DataFrame) -> DataFrame:
@@ -129,8 +140,8 @@ def winning_readings(raw: DataFrame, *, per_city: bool = False) -> DataFrame:
     keys = {"reading_time": read_time("time_readable")}
     if per_city:
         keys["reading_city"] = read_long("city_id")
-    timed = raw.withColumns(keys).where("reading_time IS NOT NULL")
-    return WEATHER.winners(timed, tuple(keys)).drop(*keys)
+    keyed = computed_once(raw, *(column.alias(name) for name, column in keys.items()))
+    return WEATHER.winners(keyed.where("reading_time IS NOT NULL"), tuple(keys)).drop(*keys)
 
 
 def staged_weather(history: DataFrame, *, per_city: bool = False) -> DataFrame:
@@ -138,6 +149,11 @@ def staged_weather(history: DataFrame, *, per_city: bool = False) -> DataFrame:
     return typed_weather(winning_readings(current_versions(history), per_city=per_city))
 
 
+def staged_feed(bronze: DataFrame) -> DataFrame:
+    """Typed readings, one per time, straight from bronze rather than from its history."""
+    return typed_weather(winning_readings(WEATHER.keyed(bronze)))
+
+
 def readings_lost_by_time_key(history: DataFrame) -> DataFrame:
     """The readings per city, flagged ``lost_by_time_key`` where another city wins their time."""
     kept = staged_weather(history).select("time_readable", F.col("city_id").alias("kept_city"))

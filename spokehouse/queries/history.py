@@ -15,7 +15,7 @@ from spokehouse.plans import lineage
 from spokehouse.plans.feeds import TRIPS, WEATHER
 from spokehouse.queries.export import Export, new_run
 
-OVERLAPPING_WINDOW_START = "2019-03-25T12:00:00.250Z"
+OVERLAPPING_WINDOW = ExtractWindow.of("starttime", "2019-03-25T12:00:00.250Z", WINDOW_DAYS[TRIPS])
 AS_OF_MOMENT = datetime(2019, 2, 19)
 
 
@@ -34,7 +34,7 @@ def snapshot_trips_initial(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_trips_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip history after taking in the new and changed trips of one 30-day window."""
     tables = ["bronze_trips", "trips_snapshot"]
-    return _snapshot_trips(Export(spark, data_dir), tables, OVERLAPPING_WINDOW_START)
+    return _snapshot_trips(Export(spark, data_dir), tables, OVERLAPPING_WINDOW.start)
 
 
 def snapshot_trips_drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +92,7 @@ def detect_trip_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a windowed snapshot picks up, and what it leaves before, after and unreadable."""
     tables = map(Export(spark, data_dir).table, ("bronze_trips", "trips_snapshot"))
-    window = ExtractWindow.of(TRIPS.time_column, OVERLAPPING_WINDOW_START, WINDOW_DAYS[TRIPS])
-    return lineage.window_metrics(TRIPS, *tables, window)
+    return lineage.window_metrics(TRIPS, *tables, OVERLAPPING_WINDOW)
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

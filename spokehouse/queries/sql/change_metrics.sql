@@ -10,9 +10,5 @@ SELECT window_side,
     count(*) FILTER (kind = 'unchanged') AS unchanged_keys,
     count(*) FILTER (kind = 'missing') AS missing_keys
 FROM (VALUES ('before'), ('inside'), ('after'), ('unreadable')) AS sides(window_side)
-LEFT JOIN items ON window_side = CASE
-    WHEN t IS NULL THEN 'unreadable'
-    WHEN t < TIMESTAMP '2019-03-25 12:00:00.250' THEN 'before'
-    WHEN t > TIMESTAMP '2019-04-24 12:00:00' THEN 'after'
-    ELSE 'inside' END
+LEFT JOIN items ON window_side = ${window_side(t)}
 GROUP BY window_side

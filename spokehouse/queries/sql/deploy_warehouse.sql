@@ -1,3 +1,2 @@
-SELECT strftime(d, '%Y%m%d') AS dim_date_id, d::DATE AS date, month(d)::INTEGER AS month,
-    year(d)::INTEGER AS year, monthname(d) AS month_name, quarter(d)::INTEGER AS quarter
-FROM generate_series(DATE '2018-01-01', DATE '2020-01-31', INTERVAL 1 DAY) AS days(d)
+WITH bounds AS (SELECT DATE '2018-01-01' AS first_day, DATE '2020-01-31' AS last_day)
+SELECT * FROM ${calendar(bounds)}

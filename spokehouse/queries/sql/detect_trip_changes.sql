@@ -1,18 +1,2 @@
-WITH source AS (SELECT starttime, bikeid, ${trip_order} AS sent FROM ${dedup_bronze_trips}),
-stored AS (
-    SELECT starttime, bikeid, list(${trip_order}) AS kept
-    FROM trips_snapshot
-    WHERE scd_is_current AND starttime IS NOT NULL AND bikeid IS NOT NULL
-    GROUP BY starttime, bikeid
-),
-compared AS (
-    SELECT *, [list_append(${trip_columns}, 'meta_filename')[i]
-               FOR i IN range(1, 17) IF list_bool_or([k[i] != sent[i] FOR k IN kept])] AS names
-    FROM source FULL JOIN stored USING (starttime, bikeid)
-)
-SELECT starttime, bikeid,
-    CASE WHEN kept IS NULL THEN 'new' WHEN sent IS NULL THEN 'missing'
-         WHEN len(names) > 0 THEN 'changed' ELSE 'unchanged' END AS change_type,
-    if(change_type = 'changed', array_to_string(names, ','), NULL) AS changed_columns,
-    coalesce(len(kept), 0) AS current_rows
-FROM compared
+SELECT * FROM ${compared_keys(
+    dedup_bronze_trips, trips_snapshot, starttime|bikeid, trip_order, bronze_columns)}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.functions.times import millis_between, minute_diff
+from spokehouse.functions.times import millis_between
 from spokehouse.plans import mart, weather
 from spokehouse.plans.calendar import Calendar
 from spokehouse.queries.export import Export
@@ -18,15 +18,14 @@ def trips_and_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 def int_trips_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's date key and reading: the first within 31 minutes, or else the first that day."""
-    matched = mart.matched_trips(*trips_and_weather(spark, data_dir))
-    return mart.dated_trips(matched, Calendar()).select(
+    return mart.keyed_to_gold(*trips_and_weather(spark, data_dir), Calendar()).select(
         "bike_id",
         "start_time",
         "dim_date_id_trip",
         "match_kind",
         "scd_dim_weather_id",
         "time_readable",
-        minute_diff("start_time", "time_readable").alias("trip_weather_time_diff"),
+        "trip_weather_time_diff",
     )
 
 

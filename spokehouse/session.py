@@ -14,10 +14,21 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# No result depends on these settings; they only save time.
+TUNING = {
+    # A load runs dozens of plans, and the next load or micro-batch runs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Lets adaptive execution size the partitions of cached change sets too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; whatever is not given here comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName("spokehouse").config(map=dict(conf or {}))
+    builder = SparkSession.builder.appName("spokehouse").config(map={**TUNING, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.labels import text_literal
 from spokehouse.functions.names import quoted
-from spokehouse.operators.cleaning import normalize_columns
+from spokehouse.operators.cleaning import computed_once, normalize_columns
 from spokehouse.operators.joins import lookup
 from spokehouse.sources.folders import Folder, escape_glob
 
@@ -71,25 +71,22 @@ def _decoded(uri: str) -> str:
 
 
 def _fields(line: str) -> str:
-    """The fields of a line, quotes still on; null if a quote stays open."""
+    """The values in a line; null if a quote stays open. Plain lines and fields take short cuts."""
+    inside = rf"""regexp_replace(field, r'(?s)^"({_QUOTED_TEXT})"', '$1')"""
+    value = rf"""
+        CASE WHEN NOT startswith(field, '"') THEN field
+             WHEN NOT contains(field, char(92)) THEN replace(field, '"')
+             ELSE regexp_replace({inside}, r'(?s)\\(.)', '$1')
+        END"""
     return rf"""
         CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
              WHEN {line} RLIKE r'(?s)^{_FIELD}(?:,{_FIELD})*+\z'
-             THEN regexp_extract_all({line} || ',', r'(?s)({_FIELD}),')
-        END"""
-
-
-def _unquoted(field: str) -> str:
-    inner = rf"""regexp_replace({field}, r'(?s)^"({_QUOTED_TEXT})"', '$1')"""
-    return rf"""
-        CASE WHEN NOT startswith({field}, '"') THEN {field}
-             ELSE regexp_replace({inner}, r'(?s)\\(.)', '$1')
+             THEN transform(regexp_extract_all({line} || ',', r'(?s)({_FIELD}),'), field -> {value})
         END"""
 
 
 def _header_names(line: str) -> Column:
-    names = f"transform({_fields(line)}, field -> replace({_unquoted('field')}, ' ', '_'))"
-    return F.expr(f"coalesce({names}, array())")
+    return F.expr(f"coalesce(transform({_fields(line)}, name -> replace(name, ' ', '_')), array())")
 
 
 def _text_array(values: Iterable[str]) -> str:
@@ -162,29 +159,26 @@ class Landing:
         Empty and absent fields are null. The reason is null for a good record. Every line of a
         rejected file is returned, its header too, so that none goes unrecorded.
         """
-        positions = [f"array_position(header, {text_literal(name)})" for name in columns]
+        positions = [f"int(array_position(header, {text_literal(name)})) - 1" for name in columns]
         layouts = headers.selectExpr(
             "* EXCEPT (header)", "size(header) AS width", f"array({', '.join(positions)}) AS places"
         )
-        split = (
-            lookup(lines, layouts, ["file_uri"])
-            .where("IF(position <=> header_position, NOT accepted, line != '')")
-            .selectExpr("*", f"{_fields('line')} AS fields")
+        body = lookup(lines, layouts, ["file_uri"]).where(
+            "IF(position <=> header_position, NOT accepted, line != '')"
+        )
+        values = (
+            f"nullif(get(fields, places[{index}]), '') AS {quoted(name)}"
+            for index, name in enumerate(columns)
         )
-        picked = split.selectExpr(
+        return computed_once(body, F.expr(f"{_fields('line')} AS fields")).selectExpr(
+            *values,
             "file_path",
             "file_name",
             "line",
             """CASE WHEN NOT accepted THEN 'rejected_file'
                     WHEN fields IS NULL OR size(fields) != width THEN 'malformed_record'
                END AS reject_reason""",
-            *(f"get(fields, int(places[{i}]) - 1) AS field_{i}" for i in range(len(columns))),
         )
-        values = [
-            f"""IF(field_{i} IN ('', '""'), NULL, {_unquoted(f"field_{i}")}) AS {quoted(name)}"""
-            for i, name in enumerate(columns)
-        ]
-        return picked.selectExpr(*values, "file_path", "file_name", "line", "reject_reason")
 
     def validate(self, columns: Sequence[str]) -> DataFrame:
         """Per file, in one scan: how its header differs from ``columns``, and its line counts."""

@@ -15,16 +15,13 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from spokehouse.functions.labels import text_literal
-from spokehouse.sources.days import Days
+from spokehouse.functions.names import quoted
+from spokehouse.operators.cleaning import computed_once
+from spokehouse.sources.days import Days, Grain
 from spokehouse.sources.folders import Folder, Journal, escape_glob
 
-# A partition is named by this many leading characters of its ISO date.
-_NAME_LENGTHS = {"day": 10, "month": 7}
-_UNDATED = "undated"
 _DAY = "table_day"
 _PARTITION = "table_partition"
 
@@ -38,6 +35,7 @@ class Version:
     facts that jobs commit together with the data, such as the last batch applied.
     """
 
+    grain: Grain
     number: int = 0
     schema: dict | None = None
     parts: dict[str, str | None] = field(default_factory=dict)
@@ -48,8 +46,8 @@ class Version:
 class Table:
     """A versioned Parquet table with one writer at a time.
 
-    ``day`` computes a row's date; with it the table is partitioned by that ``grain``.
-    ``schema`` (DDL) lets a table that was never written be read as empty.
+    ``day`` computes a row's date; with it a new table is partitioned by ``grain``, which it then
+    keeps. ``schema`` (DDL) lets a table that was never written be read as empty.
     """
 
     def __init__(
@@ -61,43 +59,39 @@ class Table:
         day: Column | None = None,
         grain: str = "day",
     ):
-        if grain not in _NAME_LENGTHS:
-            raise ValueError(f"grain must be one of {list(_NAME_LENGTHS)}, not {grain!r}.")
         self.spark = spark
         self.path = str(path)
         self._empty_schema = schema
         self._day = day
-        self._name_length = _NAME_LENGTHS[grain]
-
-    @cached_property
-    def _versions(self) -> Journal:
-        return Journal(self.spark, f"{self.path}/versions")
+        self._first_grain = Grain(grain)
 
     def version(self, number: int | None = None) -> Version:
         """The latest version, or an earlier one. Number 0 is the table before its first write."""
         number = self._versions.latest() if number is None else number
-        return Version(**self._versions.read(number)) if number else Version()
+        if not number:
+            return Version(self._first_grain)
+        stored = self._versions.read(number)
+        return Version(Grain(stored.pop("grain")), **stored)
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
         return self._versions.latest() > 0
 
+    def columns(self) -> list[str]:
+        """The stored column names; none before the first write."""
+        state = self.version()
+        return self._schema(state).names if state.number else []
+
     def read(self, days: Days | None = None, *, version: int | None = None) -> DataFrame:
         """All rows, or those of ``days``. Later writes do not change what the result holds."""
-        state = self.version(version)
-        if days is None:
-            return self._scan(state, state.parts).drop(_DAY)
-        wanted = set(map(self._partition_of, days.listed))
-        for first, last in days.spans:
-            low, high = self._partition_of(first), self._partition_of(last)
-            wanted.update(name for name in state.parts if low <= name <= high)
-        return self._scan(state, wanted).where(days.hold(_DAY)).drop(_DAY)
+        return self._scan(self.version(version), days)
 
     def read_tail(self) -> DataFrame:
-        """The fewest partitions that are sure to hold the last day's rows and the undated ones."""
+        """The last partition and the undated rows: enough to find the table's latest time."""
         state = self.version()
-        dated = sorted(name for name, folder in state.parts.items() if folder and name != _UNDATED)
-        return self._scan(state, [*dated[-1:], _UNDATED]).drop(_DAY)
+        filled = state.grain.days_in(name for name, folder in state.parts.items() if folder)
+        starts = [*(filled.listed - {None}), *(first for first, _ in filled.spans)]
+        return self._scan(state, Days.between(max(starts), None).or_undated() if starts else None)
 
     def days_of(self, rows: DataFrame) -> list[date | None]:
         """The distinct days that ``rows`` belong to; the calendar bounds their number."""
@@ -107,12 +101,7 @@ class Table:
         """The days in the partitions that were written after version ``since``."""
         state, earlier = self.version(), self.version(since)
         names = [name for name, folder in state.parts.items() if folder != earlier.parts.get(name)]
-        return set(self.days_of(self._scan(state, names, whole_base=False))) if names else set()
-
-    def note(self, **notes) -> None:
-        """Commit notes without touching the rows."""
-        state = self.version()
-        self._commit(state, self._scan(state, []).drop(_DAY).schema, state.parts, notes)
+        return set(self.days_of(self._scan(state, state.grain.days_in(names)))) if names else set()
 
     def borrow(self, path: str, schema: StructType | None = None) -> None:
         """Start from existing Parquet data without copying it. That data is never changed."""
@@ -139,17 +128,15 @@ class Table:
         A partition may hold other days too, so ``change`` must pass on what it leaves alone.
         """
         state = self.version()
-        names = set(map(self._partition_of, days))
-        stored = self._scan(state, names, whole_base=False)
-        self._replace(state, names, change(stored.drop(_DAY)), notes)
+        names = set(map(state.grain.partition_of, days))
+        self._replace(state, names, change(self._scan(state, state.grain.days_in(names))), notes)
 
     def replace_days(self, days: Iterable[date | None], rows: DataFrame, **notes) -> None:
         """Replace all rows of ``days`` with ``rows`` in one commit, creating the table if new."""
-        state, days = self.version(), Days.of(days)
-        names = set(map(self._partition_of, days.listed))
-        if state.number:
-            neighbours = self._scan(state, names, whole_base=False).where(~days.hold(_DAY))
-            rows = neighbours.drop(_DAY).unionByName(rows)
+        state, replaced = self.version(), Days.of(days)
+        names = set(map(state.grain.partition_of, replaced.listed))
+        if state.number and (whole := state.grain.days_in(names)) != replaced:
+            rows = self._scan(state, whole, without=replaced).unionByName(rows)
         self._replace(state, names, rows, notes)
 
     def merge(
@@ -158,49 +145,64 @@ class Table:
         """Store ``reduce`` of the batch and the stored rows of its days; return those days."""
         days = self.days_of(batch)
         if self.exists():
-            self.rewrite(days, lambda stored: reduce(stored.unionByName(batch, True)))
+            self.rewrite(days, lambda rows: reduce(rows.unionByName(batch, allowMissingColumns=True)))
         else:
             self.overwrite(reduce(batch))
         return days
 
+    def note(self, **notes) -> None:
+        """Commit notes without touching the rows."""
+        state = self.version()
+        self._commit(state, self._schema(state), state.parts, notes)
+
     def publish(self, target: Table) -> None:
         """Copy all rows and notes to a table of the next layer, replacing what it held."""
         state = self.version()
-        target.overwrite(self.read(version=state.number), **state.notes)
+        target.overwrite(self._scan(state), **state.notes)
 
-    def _partition_of(self, day: date | None) -> str:
-        return day.isoformat()[: self._name_length] if day else _UNDATED
+    def unused_folders(self, oldest_version: int) -> list[str]:
+        """The data folders that no version from ``oldest_version`` on needs, for a retention job.
 
-    @property
-    def _partition_sql(self) -> str:
-        return f"coalesce(substring(string({_DAY}), 1, {self._name_length}), '{_UNDATED}')"
+        Ask while no job writes to the table, since an uncommitted folder looks unused too.
+        """
+        numbers = range(oldest_version, self._versions.latest() + 1) or [None]
+        used = {folder for state in map(self.version, numbers) for folder in state.parts.values()}
+        pattern = "data/*" if self._day is None else f"data/*/{_PARTITION}=*"
+        written = Folder(self.spark, self.path).names(pattern)
+        return [f"{self.path}/{folder}" for folder in written if folder not in used]
 
-    def _in_partitions(self, names: Iterable[str]) -> Column:
-        listed = ", ".join(map(text_literal, sorted(names)))
-        return F.expr(f"{self._partition_sql} IN ({listed})" if listed else "false")
+    @cached_property
+    def _versions(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/versions")
 
-    def _scan(self, state: Version, names: Iterable[str], whole_base: bool = True) -> DataFrame:
+    def _schema(self, state: Version) -> StructType:
         if state.schema:
-            schema = StructType.fromJson(state.schema)
-        elif self._empty_schema:
-            schema = StructType.fromDDL(self._empty_schema)
-        else:
-            raise FileNotFoundError(f"There is no table at {self.path}.")
+            return StructType.fromJson(state.schema)
+        if self._empty_schema:
+            return StructType.fromDDL(self._empty_schema)
+        raise FileNotFoundError(f"There is no table at {self.path}.")
+
+    def _scan(
+        self, state: Version, days: Days | None = None, without: Days | None = None
+    ) -> DataFrame:
+        """Stored rows carry their date in a hidden column; borrowed ones compute it if needed."""
+        schema = self._schema(state)
+        columns = list(map(quoted, schema.names))
         reader = self.spark.read.schema(schema.add(_DAY, DateType()))
+        names = state.grain.touched(state.parts, days) if days else state.parts
         folders = sorted(filter(None, map(state.parts.get, names)))
-        own = reader.parquet(*(escape_glob(f"{self.path}/{folder}") for folder in folders))
-        if not folders:
-            own = own.limit(0)
-        if state.base is None:
-            return own
-        base = reader.parquet(escape_glob(state.base)).select(own.columns)
-        if self._day is not None:
-            if whole_base:
-                still_borrowed = ~self._in_partitions(state.parts)
-            else:
-                still_borrowed = self._in_partitions(set(names) - state.parts.keys())
-            base = base.withColumn(_DAY, self._day).where(still_borrowed)
-        return base.unionByName(own)
+        rows = reader.parquet(*(escape_glob(f"{self.path}/{folder}") for folder in folders))
+        if state.base is not None:
+            base = reader.parquet(escape_glob(state.base)).selectExpr(*columns)
+            if self._day is not None and (state.parts or days):
+                superseded = state.grain.days_in(state.parts).hold(_DAY)
+                base = computed_once(base, self._day.alias(_DAY)).where(~superseded)
+            rows = base.unionByName(rows, allowMissingColumns=True) if folders else base
+        if days:
+            rows = rows.where(days.hold(_DAY))
+        if without:
+            rows = rows.where(~without.hold(_DAY))
+        return rows.selectExpr(*columns)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
@@ -208,11 +210,13 @@ class Table:
         if self._day is None:
             rows.write.parquet(target)
             return {"all": folder}
-        # Rebalancing merges small partitions into one task and splits a hot one across many.
+        partition = self.version().grain.partition_sql(_DAY)
+        # Rebalancing merges small weeks or days into one task and splits a hot one across many.
         (
             rows.withColumn(_DAY, self._day)
-            .withColumn(_PARTITION, F.expr(self._partition_sql))
-            .hint("rebalance", _PARTITION)
+            .selectExpr("*", f"{partition} AS {_PARTITION}", f"weekofyear({_DAY}) AS _week")
+            .hint("rebalance", _PARTITION, "_week")
+            .drop("_week")
             .write.partitionBy(_PARTITION)
             .parquet(target)
         )
