@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterable
 from datetime import datetime
@@ -10,7 +11,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from spokehouse.plans.feeds import TRIPS, WEATHER
+from spokehouse.jobs.warehouse import Warehouse
+from spokehouse.plans.feeds import TRIP_COLUMNS, TRIPS, WEATHER
 from spokehouse.queries.export import SCHEMAS
 
 at = datetime.fromisoformat
@@ -52,6 +54,33 @@ def reading(time_readable: str | None, **changes) -> dict:
     return dict.fromkeys(WEATHER.columns) | usual | changes
 
 
+def write_csv(path: Path, rows: list[dict], columns: Iterable[str] = TRIP_COLUMNS) -> None:
+    """Write a landing file, by default of trips."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        dialect = {"quoting": csv.QUOTE_ALL, "doublequote": False, "escapechar": "\\"}
+        writer = csv.DictWriter(file, list(columns), extrasaction="ignore", **dialect)
+        writer.writeheader()
+        writer.writerows(rows)
+
+
+def logged(warehouse: Warehouse) -> list[str]:
+    """The log as ``STEP STATUS`` texts, oldest first."""
+    entries = warehouse.log.read().orderBy("log_timestamp").collect()
+    return [f"{entry.step_name} {entry.step_status}" for entry in entries]
+
+
+def stop(*args, **kwargs):
+    """Stands in for a step at which a job is lost."""
+    raise InterruptedError("stopped by the test")
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order with nulls first."""
     return in_order(map(tuple, (rows.select(*columns) if columns else rows).collect()))
