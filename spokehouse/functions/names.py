@@ -1,4 +1,4 @@
-"""Column names as they come from file headers and control tables."""
+"""Names as they come from file headers and control tables, and quoting them for SQL."""
 
 from __future__ import annotations
 
@@ -15,6 +15,11 @@ def quoted_list(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
+def text_literal(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def normalize_name(name: str) -> str:
     """Spaces become underscores; case is kept."""
     return name.replace(" ", "_")

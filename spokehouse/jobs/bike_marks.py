@@ -59,7 +59,7 @@ def step_marks(warehouse: Warehouse, run: Run) -> DataFrame:
     stepped = checkpoint(watermarks.increment_watermarks(marks, entities, run.time))
 
     stuck = stepped.where("status != 'advanced'")
-    warehouse.quarantine("watermarks").append(stuck, run.id)
+    warehouse.set_aside("watermarks", stuck, run.id)
     for status, count in stuck.groupBy("status").count().collect():
         logger.error("%d watermarks were not advanced: %s.", count, status)
     advanced = stepped.where("status = 'advanced'").drop("status")

@@ -31,7 +31,7 @@ def quarantine_unstageable(
     """Set aside the current rows, undated or of ``days``, whose key cannot be typed."""
     history = warehouse.history(feed).read(days and days.or_undated())
     rejected = _UNSTAGEABLE[feed](current_versions(history))
-    warehouse.quarantine(f"{feed.name.lower()}_unstageable").append(rejected, run.id)
+    warehouse.set_aside(f"{feed.name.lower()}_unstageable", rejected, run.id)
 
 
 def merge_readings(

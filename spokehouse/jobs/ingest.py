@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import batched
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def ingest_weather(warehouse: Warehouse, folder: str, run: Run, *, multiline: bo
         )
         with cached(exports.withColumn("reject_reason", reason)) as rows:
             rejected = rows.where("reject_reason IS NOT NULL")
-            warehouse.quarantine("weather_files").append(rejected, run.id)
+            warehouse.set_aside("weather_files", rejected, run.id)
             accepted = rows.where("reject_reason IS NULL").select(*WEATHER.columns)
             warehouse.bronze(WEATHER).merge(accepted, WEATHER.latest)
 
@@ -77,7 +77,7 @@ def quarantine_records(warehouse: Warehouse, records: DataFrame, batch: str) ->
     """Keep each rejected line with its file and the reason."""
     rejected = records.where("reject_reason IS NOT NULL")
     kept = rejected.select("file_path", "meta_filename", "line", "reject_reason")
-    warehouse.quarantine("trip_files").append(kept, batch)
+    warehouse.set_aside("trip_files", kept, batch)
 
 
 def reload_trips(
@@ -96,40 +96,13 @@ def reload_trips(
 def landing_status(warehouse: Warehouse, folder: str) -> DataFrame:
     """Every landing file with its ``status``: ``loaded``, ``rejected`` or ``pending``.
 
-    A file is loaded if bronze has rows of its name or the log says so (``logged``). Only the other
-    files are opened, to check their headers. ``load_order`` numbers the pending names.
+    A file is loaded if the log says so or bronze has rows of its name. ``load_order`` numbers the
+    pending names.
     """
-    landing, bronze = trip_landing(warehouse, folder), warehouse.bronze(TRIPS)
-    row_counts = bronze.read().groupBy(F.col("meta_filename").alias("file_name")).count()
-    logged = (
-        warehouse.log.read()
-        .where(f"step_status = 'LOADED' AND endswith(additional_context, '{_LOADED_SUFFIX}')")
-        .selectExpr(
-            f"left(additional_context, length(additional_context) - {len(_LOADED_SUFFIX)})"
-            " AS file_name",
-            "true AS logged",
-        )
-        .distinct()
-    )
-    # A run can stop between storing a batch and logging it; the commit itself names its files.
-    just_stored = F.col("file_name").isin(bronze.version().notes.get("last_files", []))
-    files = checkpoint(
-        landing.files()
-        .join(row_counts.withColumnRenamed("count", "bronze_rows"), "file_name", "left")
-        .join(logged, "file_name", "left")
-        .fillna({"bronze_rows": 0, "logged": False})
-        .withColumn("loaded", F.expr("bronze_rows > 0 OR logged") | just_stored)
-    )
-    unloaded = [path for (path,) in files.where("NOT loaded").select("file_path").collect()]
-    headers = landing.headers(landing.lines(unloaded)).select("file_path", "accepted")
-    status = "CASE WHEN loaded THEN 'loaded' WHEN accepted THEN 'pending' ELSE 'rejected' END"
+    landing = trip_landing(warehouse, folder)
+    files = _with_status(warehouse, landing, _listed_files(warehouse, landing))
     by_name = F.dense_rank().over(Window.partitionBy("status").orderBy("file_name")).cast("long")
-    return (
-        files.join(headers, "file_path", "left")
-        .withColumn("status", F.expr(status))
-        .withColumn("load_order", F.when(F.col("status") == "pending", by_name))
-        .select("file_path", "file_name", "bronze_rows", "status", "load_order", "logged")
-    )
+    return files.withColumn("load_order", F.when(F.col("status") == "pending", by_name))
 
 
 def ingest_trips(
@@ -147,21 +120,22 @@ def ingest_trips(
     """
     landing = trip_landing(warehouse, folder)
     with warehouse.log.step(run, INGESTION_TRIPS):
-        unlogged: dict[str, dict[str, list[str]]] = {"loaded": {}, "rejected": {}, "pending": {}}
-        for file in landing_status(warehouse, folder).where("NOT logged").drop("load_order").collect():
-            unlogged[file.status].setdefault(file.file_name, []).append(file.file_path)
+        unlogged = _listed_files(warehouse, landing).where("NOT logged")
+        paths: dict[str, dict[str, list[str]]] = {"loaded": {}, "rejected": {}, "pending": {}}
+        for file in _with_status(warehouse, landing, unlogged).collect():
+            paths[file.status].setdefault(file.file_name, []).append(file.file_path)
 
         # A file known only by its bronze rows would look new again once corrections replace them.
-        if unlogged["loaded"]:
-            contexts = [name + _LOADED_SUFFIX for name in unlogged["loaded"]]
+        if paths["loaded"]:
+            contexts = [name + _LOADED_SUFFIX for name in paths["loaded"]]
             warehouse.log.record(run, INGESTION_TRIPS, "LOADED", contexts)
-        if rejected := [path for paths in unlogged["rejected"].values() for path in paths]:
+        if rejected := list(chain(*paths["rejected"].values())):
             quarantine_records(warehouse, _whole_files(landing, rejected), "rejected files")
 
-        names = sorted(unlogged["pending"])[:max_files]
+        names = sorted(paths["pending"])[:max_files]
         for batch in batched(names, files_per_batch):
-            paths = [path for name in batch for path in unlogged["pending"][name]]
-            _upsert_files(warehouse, landing, batch, paths, run)
+            files = list(chain(*map(paths["pending"].get, batch)))
+            _upsert_files(warehouse, landing, batch, files, run)
     return names
 
 
@@ -173,6 +147,43 @@ def audit_entries(warehouse: Warehouse, run: Run) -> DataFrame:
     )
 
 
+def _listed_files(warehouse: Warehouse, landing: Landing) -> DataFrame:
+    """The landing files, and whether each is ``logged`` as loaded."""
+    entries = warehouse.log.read().where("step_status = 'LOADED'")
+    contexts = entries.selectExpr("additional_context AS context").distinct()
+    return (
+        landing.files()
+        .join(contexts, F.expr(f"context = file_name || '{_LOADED_SUFFIX}'"), "left")
+        .selectExpr("file_path", "file_name", "context IS NOT NULL AS logged")
+    )
+
+
+def _with_status(warehouse: Warehouse, landing: Landing, listed: DataFrame) -> DataFrame:
+    """Add ``bronze_rows`` and ``status``. Only files that are not loaded yet are opened."""
+    bronze = warehouse.bronze(TRIPS)
+    # New files sort after old ones, so this range lets Parquet skip nearly all of bronze.
+    first, last = listed.agg(F.min("file_name"), F.max("file_name")).first()
+    row_counts = (
+        bronze.read()
+        .where(F.col("meta_filename").between(first, last))
+        .groupBy(F.col("meta_filename").alias("file_name"))
+        .agg(F.count("*").alias("bronze_rows"))
+    )
+    # A run can stop between storing a batch and logging it; the commit itself names its files.
+    just_stored = F.col("file_name").isin(bronze.version().notes.get("last_files", []))
+    files = checkpoint(
+        listed.join(row_counts, "file_name", "left")
+        .fillna({"bronze_rows": 0})
+        .withColumn("loaded", F.expr("bronze_rows > 0 OR logged") | just_stored)
+    )
+    unloaded = [path for (path,) in files.where("NOT loaded").select("file_path").collect()]
+    headers = landing.headers(landing.lines(unloaded)).select("file_path", "accepted")
+    status = "CASE WHEN loaded THEN 'loaded' WHEN accepted THEN 'pending' ELSE 'rejected' END"
+    return files.join(headers, "file_path", "left").selectExpr(
+        "file_path", "file_name", "bronze_rows", f"{status} AS status"
+    )
+
+
 def _whole_files(landing: Landing, paths: Sequence[str]) -> DataFrame:
     lines = landing.with_names(landing.lines(paths))
     return lines.selectExpr("*", "file_name AS meta_filename", "'rejected_file' AS reject_reason")

@@ -36,7 +36,8 @@ def refresh(warehouse: Warehouse, run: Run, *, strict: bool = False) -> None:
 
 def stored_positions(warehouse: Warehouse) -> DataFrame:
     """The size of each history and loaded gold table, and where its next refresh resumes."""
-    windows = warehouse.snapshot_control.read().select("source_table_name", "extract_timestamp_from")
+    control = warehouse.snapshot_control.read()
+    windows = control.select("source_table_name", "extract_timestamp_from")
     marks = resolve_marks(warehouse.watermarks.read())
     tables = {
         "trips_snapshot": (warehouse.history(TRIPS), windows, TRIPS.name),

@@ -103,4 +103,5 @@ class ExecutionLog:
     def finished_steps(self, run: Run) -> set[str]:
         """The names of the steps that this run has completed."""
         done = (F.col("execution_id") == run.id) & (F.col("step_status") == "FINISHED")
-        return {name for (name,) in self.read().where(done).select("step_name").distinct().collect()}
+        names = self.read().where(done).select("step_name").distinct()
+        return {name for (name,) in names.collect()}

@@ -60,7 +60,7 @@ class Changes:
 
 @dataclass(frozen=True)
 class Outcome:
-    """What one control row led to. Only a ``done`` row, not ``skipped`` or ``rejected``, has more."""
+    """What one control row led to: ``skipped``, ``rejected``, or ``done`` with the other fields."""
 
     table: str
     status: str
@@ -70,10 +70,12 @@ class Outcome:
     stalled: bool | None = None
 
 
-def quarantine_keyless(warehouse: Warehouse, run: Run, feed: Feed, days: Days | None = None) -> None:
+def quarantine_keyless(
+    warehouse: Warehouse, run: Run, feed: Feed, days: Days | None = None
+) -> None:
     """Set aside the bronze rows, undated or of ``days``, that lack part of their key."""
     keyless = feed.keyless(warehouse.bronze(feed).read(days and days.or_undated()))
-    warehouse.quarantine(f"{feed.name.lower()}_keyless").append(keyless, run.id)
+    warehouse.set_aside(f"{feed.name.lower()}_keyless", keyless, run.id)
 
 
 def snapshot_table(
@@ -216,8 +218,8 @@ def backfill_report(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFr
     if beyond[-1]:
         logger.warning("The backfill of %s left %d later keys unloaded.", feed.name, beyond[-1])
     rows = (
-        (number, each.window.start, each.window.end, each.changes.total("new"), each.next_from, left)
-        for number, (each, left) in enumerate(zip(outcomes, beyond), start=1)
+        (number, each.window.start, each.window.end, each.changes.total("new"), each.next_from, n)
+        for number, (each, n) in enumerate(zip(outcomes, beyond), start=1)
     )
     return local_rows(
         warehouse.spark,
@@ -273,7 +275,8 @@ def _move_windows(
     name, start = F.col("source_table_name"), F.col("extract_timestamp_from")
     for table, next_from in starts.items():
         start = F.when(name == table, moment_literal(next_from)).otherwise(start)
-    updated = F.when(name.isin(*starts), moment_literal(run.time)).otherwise(F.col("last_updated_at"))
+    stamp = moment_literal(run.time)
+    updated = F.when(name.isin(*starts), stamp).otherwise(F.col("last_updated_at"))
     moved = {"extract_timestamp_from": start, "last_updated_at": updated}
     control = warehouse.snapshot_control
     control.overwrite(control.read().withColumns(moved), **notes)

@@ -28,10 +28,13 @@ def register_views(warehouse: Warehouse) -> list[str]:
         views["int_weather"] = mart.enriched_readings(views["stg_weather"])
     if warehouse.latest_release():
         gold = warehouse.gold()
-        views.update(fact_trips=gold.fact_trips, dim_date=gold.dim_date, dim_weather=gold.dim_weather)
+        views["fact_trips"] = gold.fact_trips
+        views["dim_date"] = gold.dim_date
+        views["dim_weather"] = gold.dim_weather
         if "int_trips_banded" in views:
             trips = views["int_trips_banded"]
-            views["int_trips_weather"] = mart.keyed_to_gold(trips, gold.dim_weather, warehouse.calendar())
+            calendar = warehouse.calendar()
+            views["int_trips_weather"] = mart.keyed_to_gold(trips, gold.dim_weather, calendar)
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)

@@ -78,9 +78,13 @@ class Warehouse:
         return self.table(f"{layer}/{feed.name.lower()}_snapshot", day=feed.day)
 
     def quarantine(self, name: str) -> Table:
-        """Rows that one stage refused, appended batch by batch."""
+        """The rows that one stage has refused."""
         return self.table(f"quarantine/{name}")
 
+    def set_aside(self, name: str, rows: DataFrame, batch: str) -> None:
+        """Quarantine rows under the run or batch that refused them; a retry adds no repeats."""
+        self.quarantine(name).append(rows.withColumn("refused_by", F.lit(batch)), batch)
+
     def calendar(self) -> Calendar:
         """The range of the deployed calendar."""
         if not (notes := self.dim_date.version().notes):

@@ -18,7 +18,7 @@ from spokehouse.operators.cleaning import all_present
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.statistics import fit_plane
 from spokehouse.plans.mart import TRIP_PLACE, readings_by_place
-from spokehouse.plans.staging import TRIP_CASTS, TRIP_KEY
+from spokehouse.plans.staging import START_POINT, TRIP_CASTS, TRIP_KEY
 from spokehouse.session import checkpoint
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -37,7 +37,7 @@ def _file_summaries(bronze: DataFrame, period_days: int) -> DataFrame:
         *(F.expr(f"trim({cast.source}) != '' AS sent_{cast.name}") for cast in TRIP_CASTS),
     )
     lost = (F.expr(f"sent_{cast.name} AND {cast.name} IS NULL") for cast in TRIP_CASTS)
-    buckets = map(geo_bucket, ("start_station_latitude", "start_station_longitude"))
+    buckets = map(geo_bucket, START_POINT)
     places = typed.withColumns(dict(zip(TRIP_PLACE, buckets))).groupBy(
         "meta_filename", "delivery_date", *TRIP_PLACE
     )
@@ -106,13 +106,16 @@ def abnormal_deliveries(
         .withColumn("growth", F.expr("greatest(-0.7D, least(0.7D, ln(row_count / usual_rows)))"))
     )
     fit = fit_plane(files, [], "growth", "wetness", "days").first()
-    growth = fit.intercept + fit.slope1 * F.col("wetness") + fit.slope2 * F.col("days") if fit else 0
+    growth = F.lit(0)
+    if fit:
+        growth = fit.intercept + fit.slope1 * F.col("wetness") + fit.slope2 * F.col("days")
 
     def share_departure(name: str):
         """The arcsine makes a share's counting noise the same at every level."""
-        return F.expr(f"2 * sqrt(row_count) * (asin(sqrt({name}_share)) - asin(sqrt(usual_{name})))")
+        angle = f"asin(sqrt({name}_share)) - asin(sqrt(usual_{name}))"
+        return F.expr(f"2 * sqrt(row_count) * ({angle})")
 
-    expected = files.withColumn("expected_rows", F.col("usual_rows") * F.exp(F.lit(growth)))
+    expected = files.withColumn("expected_rows", F.col("usual_rows") * F.exp(growth))
     drift = expected.selectExpr("percentile_approx(abs(ln(row_count / expected_rows)), 0.5)")
     volume_noise = F.sqrt((drift.scalar() * _MAD_TO_SIGMA) ** 2 + 1 / F.col("expected_rows"))
 

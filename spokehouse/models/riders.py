@@ -67,7 +67,9 @@ def score_customers(trips: DataFrame, cutoff: datetime) -> DataFrame:
 def duration_fit(trips: DataFrame, dimension: DataFrame, min_trips: int = 30) -> DataFrame:
     """Per user type, the least-squares fit of plausible durations to distance and temperature."""
     measured = computed_once(
-        trips, F.expr("trip_duration_seconds AS seconds"), F.expr("trip_distance_meters / 1000 AS km")
+        trips,
+        F.expr("trip_duration_seconds AS seconds"),
+        F.expr("trip_distance_meters / 1000 AS km"),
     )
     plausible = measured.where(
         f"seconds BETWEEN 1 AND {MAX_PLAUSIBLE_SECONDS} AND km > 0 AND km <= {MAX_PLAUSIBLE_KM}"

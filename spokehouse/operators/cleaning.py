@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.names import normalize_name, quoted, quoted_list
+from spokehouse.functions.names import normalize_name, quoted, quoted_list, text_literal
 
 
 @dataclass(frozen=True)
@@ -54,19 +54,36 @@ def all_present(columns: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
-def greatest_row(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str] = ()) -> DataFrame:
+def greatest_row(
+    rows: DataFrame,
+    keys: Sequence[str],
+    precedence: Sequence[str] = (),
+    needed: Collection[str] | None = None,
+) -> DataFrame:
     """One row per key: the greatest by ``precedence``, then by all columns from left to right.
 
     Null ranks lowest, and is a key like any other. The order is total, so the result does not
     depend on row order, and batches can be reduced in any sequence. As an aggregate this shrinks
     each task's rows before the shuffle, however many share a key.
+
+    Spark cannot prune columns that break ties. But those that rank after the last ``needed`` one
+    cannot affect it, so they are then neither read nor shuffled, and using one is an error.
     """
     ranked = [*precedence, *(c for c in rows.columns if c not in keys and c not in precedence)]
-    if not ranked:
-        return rows.distinct()
-    winners = rows.groupBy(*map(quoted, keys)).agg(
-        F.expr(f"max(struct({quoted_list(ranked)})) AS _winner")
-    )
-    return winners.selectExpr(
-        *(quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in rows.columns)
-    )
+    while needed is not None and ranked and ranked[-1] not in needed:
+        ranked.pop()
+    if ranked:
+        winner = F.expr(f"max(struct({quoted_list(ranked)})) AS _winner")
+        winners = rows.groupBy(*map(quoted, keys)).agg(winner)
+    else:
+        winners = rows.selectExpr(*map(quoted, keys)).distinct()
+
+    def value(name: str, kind: str) -> str:
+        if name in keys:
+            return quoted(name)
+        if name in ranked:
+            return f"_winner.{quoted(name)}"
+        error = text_literal(f"{name} is used, but was not listed as needed.")
+        return f"CAST(raise_error({error}) AS {kind}) AS {quoted(name)}"
+
+    return winners.selectExpr(*(value(name, kind) for name, kind in rows.dtypes))

@@ -13,8 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.labels import text_literal
-from spokehouse.functions.names import normalize_name, quoted, quoted_list
+from spokehouse.functions.names import normalize_name, quoted, quoted_list, text_literal
 from spokehouse.functions.parsing import read_time
 from spokehouse.functions.times import epoch_millis, moment_literal, parse_moment
 from spokehouse.operators.cleaning import all_present, computed_once, greatest_row

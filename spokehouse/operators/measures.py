@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.labels import text_literal
-from spokehouse.functions.names import quoted
+from spokehouse.functions.names import quoted, text_literal
 from spokehouse.operators.joins import lookup
 
 # Attribute name to the values that are selected. ``None`` selects the blank member.
@@ -41,13 +40,15 @@ class StarModel:
 
     def join(self, attributes: Sequence[str]) -> DataFrame:
         """Every fact row with these dimension attributes; they are null for an orphan."""
-        return self._attach(self.fact([each.key for each in self.dimensions]), attributes)
+        keys = [each.key for each in self.dimensions]
+        return self._attach(self.fact([*keys, *self.sums]), attributes)
 
     def query(
         self, measures: Sequence[str], by: Sequence[str] = (), filters: Filters | None = None
     ) -> DataFrame:
         """``measures`` per combination of ``by``, over the rows that ``filters`` select."""
-        totals = self._totals(self._selected(by, filters or {}), by)
+        sums = self._sums_in(measures)
+        totals = _totals(self._selected(by, sums, filters or {}), by, sums)
         return totals.selectExpr(*map(quoted, by), *self._formulas(measures))
 
     def query_sets(
@@ -61,7 +62,8 @@ class StarModel:
         Attributes outside a row's set are null. An empty set gives one row even without facts.
         """
         by = list(dict.fromkeys(name for names in sets.values() for name in names))
-        finest = self._totals(self._selected(by, filters or {}), by)
+        sums = self._sums_in(measures)
+        finest = _totals(self._selected(by, sums, filters or {}), by, sums)
         labels = ", ".join(map(text_literal, sets))
         spread = finest.selectExpr("*", f"explode(array({labels})) AS `grouping`")
         for label in (label for label, names in sets.items() if not names):
@@ -73,18 +75,18 @@ class StarModel:
             return F.expr(f"IF(`grouping` IN ({holders}), {quoted(name)}, NULL)")
 
         masked = spread.withColumns({name: within_its_sets(name) for name in by})
-        totals = self._totals(masked, ["grouping", *by])
+        totals = _totals(masked, ["grouping", *by], sums)
         return totals.selectExpr(*map(quoted, ["grouping", *by]), *self._formulas(measures))
 
-    def _selected(self, by: Sequence[str], filters: Filters) -> DataFrame:
+    def _selected(self, by: Sequence[str], sums: Sequence[str], filters: Filters) -> DataFrame:
         """The selected facts with their attributes, joined only to the dimensions in use."""
         used = [*by, *filters]
         key_of = {name: each.key for each in self.dimensions for name in each.attributes}
         grain = list(dict.fromkeys(key_of.get(name, name) for name in used))
-        rows = self.fact(grain)
+        rows = self.fact([*grain, *sums])
         if key_of.keys() & used:
             # Summing first leaves the joins one row per key, however many facts share it.
-            rows = self._attach(self._totals(rows, grain), used)
+            rows = self._attach(_totals(rows, grain, sums), used)
         for name, values in filters.items():
             column = F.col(quoted(name))
             selected = column.isin([value for value in values if value is not None])
@@ -99,15 +101,19 @@ class StarModel:
                 rows = lookup(rows, members, [dimension.key])
         return rows
 
-    def _totals(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        return rows.groupBy(*map(quoted, by)).agg(*(F.sum(name).alias(name) for name in self.sums))
+    def _sums_in(self, measures: Sequence[str]) -> list[str]:
+        if not measures or not self.measures.keys() >= set(measures):
+            raise ValueError(f"Choose measures from {list(self.measures)}, not {list(measures)}.")
+        return [name for name in self.sums if any(name in self.measures[m] for m in measures)]
 
     def _formulas(self, measures: Sequence[str]) -> list[str]:
-        if unknown := [name for name in measures if name not in self.measures]:
-            raise ValueError(f"Unknown measures {unknown}; choose from {list(self.measures)}.")
         return [f"{self.measures[name]} AS {quoted(name)}" for name in measures]
 
 
+def _totals(rows: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*map(quoted, by)).agg(*(F.sum(name).alias(name) for name in sums))
+
+
 def sort_result(groups: DataFrame, *order: Column | str) -> DataFrame:
     """Sort the already aggregated points of a chart, and number them in ``sort_order``."""
     numbered = groups.withColumn("sort_order", F.row_number().over(Window.orderBy(*order)))

@@ -6,8 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from spokehouse.functions.labels import text_literal
-from spokehouse.functions.names import quoted
+from spokehouse.functions.names import quoted, text_literal
 from spokehouse.operators.cleaning import Cast
 from spokehouse.operators.statistics import SKETCH_BITS
 

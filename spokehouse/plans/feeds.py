@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -101,11 +102,13 @@ class Feed:
         """The row that counts for each key. Keyless rows are left out."""
         return self.winners(self.keyed(rows), self.grouping_keys)
 
-    def winners(self, rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    def winners(
+        self, rows: DataFrame, keys: tuple[str, ...], needed: Collection[str] | None = None
+    ) -> DataFrame:
         """One row per value of ``keys``, chosen by this feed's precedence."""
         typed = {rank.name: rank.column for rank in self.precedence if isinstance(rank, Cast)}
         names = [rank.name if isinstance(rank, Cast) else rank for rank in self.precedence]
-        return greatest_row(rows.select("*", *typed.values()), keys, names).drop(*typed)
+        return greatest_row(rows.select("*", *typed.values()), keys, names, needed).drop(*typed)
 
 
 TRIPS = Feed(

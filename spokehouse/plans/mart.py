@@ -15,6 +15,7 @@ from spokehouse.functions.labels import Bands, sentence_case
 from spokehouse.operators.matching import temporal_match
 from spokehouse.operators.watermarks import NO_MARK, after_watermark
 from spokehouse.plans.calendar import Calendar
+from spokehouse.plans.staging import END_POINT, START_POINT
 
 MATCH_TOLERANCE = timedelta(minutes=31)
 ZERO_CELSIUS_IN_KELVIN = 273.15
@@ -81,8 +82,6 @@ MERGE_UPDATES = (*MERGE_TRIGGERS, "temperature_kelvin", "pressure", "wind_deg")
 
 def derived_trips(trips: DataFrame) -> DataFrame:
     """Typed trips plus dates, match bounds, duration forms, period, distance, place and rider."""
-    start = ("start_station_latitude", "start_station_longitude")
-    end = ("end_station_latitude", "end_station_longitude")
     return trips.withColumns(
         {
             "start_date": F.expr("date(start_time)"),
@@ -92,8 +91,8 @@ def derived_trips(trips: DataFrame) -> DataFrame:
             "trip_duration_min": times.duration_minutes("trip_duration_seconds"),
             "trip_duration": times.duration_clock("trip_duration_seconds"),
             "period_of_day": PERIODS_OF_DAY.label("hour(start_time)"),
-            "trip_distance_meters": great_circle_distance(*start, *end),
-            **{bucket: geo_bucket(degrees) for bucket, degrees in zip(TRIP_PLACE, start)},
+            "trip_distance_meters": great_circle_distance(*START_POINT, *END_POINT),
+            **{bucket: geo_bucket(degrees) for bucket, degrees in zip(TRIP_PLACE, START_POINT)},
             "age": times.age_at_event("start_time", "birth_year"),
             "gender": GENDERS.label("gender_code"),
         }

@@ -8,11 +8,12 @@ from functools import cache
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.labels import text_literal
+from spokehouse.functions.names import text_literal
 from spokehouse.operators.measures import Dimension, Filters, StarModel, sort_result
 from spokehouse.plans import mart
 from spokehouse.plans.calendar import Calendar
-from spokehouse.plans.staging import staged_trips, staged_weather
+from spokehouse.plans.feeds import TRIP_COLUMNS
+from spokehouse.plans.staging import END_POINT, START_POINT, staged_trips
 
 MOON_DISTANCE_KM = 384_400
 
@@ -51,6 +52,20 @@ CHARTS = {
     "trip_distance_range": mart.DISTANCE_BANDS,
 }
 
+# The raw trip columns, beyond the key, that each fact column is made from.
+_RAW_INPUTS = {
+    "dim_date_id_trip": (),
+    "scd_dim_weather_id": START_POINT,
+    "trip_duration_min_range": ("tripduration",),
+    "period_of_day": (),
+    "trip_distance_range": (*START_POINT, *END_POINT),
+    "user_type": ("usertype",),
+    "age_range": ("birth_year",),
+    "gender": ("gender",),
+    "trip_count": (),
+    "trip_distance_sum_km": (*START_POINT, *END_POINT),
+}
+
 
 def _weather_members(dimension: DataFrame) -> DataFrame:
     """One row per weather id. A post's readings within one second share it; the earliest counts."""
@@ -80,21 +95,22 @@ def gold_model(fact: DataFrame, dates: DataFrame, weather: DataFrame) -> StarMod
 
 
 def live_model(
-    trip_history: DataFrame, weather_history: DataFrame, calendar: Calendar = Calendar()
+    trip_history: DataFrame, weather: Callable[[], DataFrame], calendar: Calendar = Calendar()
 ) -> StarModel:
-    """The model straight over the histories, with the figures that a full gold load would give.
+    """The model straight over the trip history, with the figures that a full gold load would give.
 
-    Each trip is its own fact row, and is matched to weather only if a query asks about weather.
+    Each trip is its own fact row. ``weather`` builds the weather dimension, and is only called if
+    a query asks about weather.
     """
-    weather = cache(lambda: mart.weather_dimension(staged_weather(weather_history)))
+    weather = cache(weather)
 
     def fact(columns: Collection[str]) -> DataFrame:
-        trips = mart.fact_details(staged_trips(trip_history), calendar)
+        needed = {raw for name in columns for raw in _RAW_INPUTS.get(name, TRIP_COLUMNS)}
+        trips = mart.fact_details(staged_trips(trip_history, needed), calendar)
         if "scd_dim_weather_id" in columns:
             trips = mart.matched_trips(trips, weather())
-        return trips.selectExpr(
-            *columns, "1L AS trip_count", "trip_distance_meters / 1000 AS trip_distance_sum_km"
-        )
+        sums = ("1L AS trip_count", "trip_distance_meters / 1000 AS trip_distance_sum_km")
+        return trips.selectExpr("*", *sums).selectExpr(*columns)
 
     return _model(fact, lambda: calendar.rows(trip_history.sparkSession), weather)
 

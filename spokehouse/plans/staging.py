@@ -1,12 +1,13 @@
 """Staging: raw text becomes typed trips and readings, one row per typed key.
 
 Only the key is typed before deduplication. The other columns are typed afterwards, so Spark parses
-just the winners, and just the columns that a query goes on to use.
+just the winners, and just the columns that a query goes on to use. A caller that also lists the raw
+columns ``needed`` beyond the key keeps the ones to their right out of the scan and the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -27,9 +28,12 @@ from spokehouse.operators.cleaning import Cast, all_present, computed_once, grea
 from spokehouse.operators.history import current_versions
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.profiling import cast_failures
-from spokehouse.plans.feeds import WEATHER
+from spokehouse.plans.feeds import TRIP_COLUMNS, WEATHER
 
 TRIP_KEY = ("start_time", "bike_id")
+START_POINT = ("start_station_latitude", "start_station_longitude")
+END_POINT = ("end_station_latitude", "end_station_longitude")
+ROUTE = ("start_station_id", "end_station_id")
 
 TRIP_CASTS = (
     Cast("bike_id", "bikeid", read_long),
@@ -70,6 +74,7 @@ WEATHER_CASTS = (
     Cast("metadata_file_last_modified", "metadata_file_last_modified", read_time),
 )
 
+_TIME_AND_PLACE = ("time_readable", "city_latitude", "city_longitude")
 _TYPED_KEY = dict(zip(TRIP_KEY, TRIP_KEY))
 _CAN_FAIL = (read_time, read_int, read_long, read_float_id, read_double, read_coordinate)
 
@@ -107,10 +112,11 @@ def typed_trips(raw: DataFrame) -> DataFrame:
     return keyed.select(*_typed(TRIP_CASTS, _TYPED_KEY), "meta_filename")
 
 
-def staged_trips(history: DataFrame) -> DataFrame:
+def staged_trips(history: DataFrame, needed: Collection[str] | None = None) -> DataFrame:
     """The current, typed trips. Of several spellings of a key, the last one stored wins."""
-    current = current_versions(history).drop("scd_end_timestamp", "scd_is_current")
-    winners = greatest_row(keyed_trips(current), TRIP_KEY, ["scd_start_timestamp"])
+    current = keyed_trips(current_versions(history))
+    needed = TRIP_COLUMNS if needed is None else needed
+    winners = greatest_row(current, TRIP_KEY, ["scd_start_timestamp"], needed)
     locations = (
         wkt_point(f"{end}_station_longitude", f"{end}_station_latitude")
         .substr(1, 255)
@@ -123,7 +129,7 @@ def staged_trips(history: DataFrame) -> DataFrame:
 def typed_weather(raw: DataFrame) -> DataFrame:
     """Every raw reading with typed columns, its location rebuilt from the typed coordinates."""
     # Readings are filtered and joined by time and place, so those are parsed up front.
-    ready = {name: f"_{name}" for name in ("time_readable", "city_latitude", "city_longitude")}
+    ready = {name: f"_{name}" for name in _TIME_AND_PLACE}
     parsed = (cast.column.alias(ready[cast.name]) for cast in WEATHER_CASTS if cast.name in ready)
     typed = computed_once(raw, *parsed).select(*_typed(WEATHER_CASTS, ready))
     location = wkt_point("city_longitude", "city_latitude", allow_missing=True)
@@ -135,18 +141,23 @@ def untimed_weather(raw: DataFrame) -> DataFrame:
     return raw.where(read_time("time_readable").isNull())
 
 
-def winning_readings(raw: DataFrame, *, per_city: bool = False) -> DataFrame:
+def winning_readings(
+    raw: DataFrame, needed: Collection[str] | None = None, *, per_city: bool = False
+) -> DataFrame:
     """One raw reading per typed time, or per typed time and city."""
     keys = {"reading_time": read_time("time_readable")}
     if per_city:
         keys["reading_city"] = read_long("city_id")
     keyed = computed_once(raw, *(column.alias(name) for name, column in keys.items()))
-    return WEATHER.winners(keyed.where("reading_time IS NOT NULL"), tuple(keys)).drop(*keys)
+    return WEATHER.winners(keyed.where("reading_time IS NOT NULL"), tuple(keys), needed).drop(*keys)
 
 
-def staged_weather(history: DataFrame, *, per_city: bool = False) -> DataFrame:
+def staged_weather(
+    history: DataFrame, needed: Collection[str] | None = None, *, per_city: bool = False
+) -> DataFrame:
     """The current, typed readings. Unless ``per_city``, simultaneous ones collapse into one."""
-    return typed_weather(winning_readings(current_versions(history), per_city=per_city))
+    needed = WEATHER.columns if needed is None else [*_TIME_AND_PLACE, *needed]
+    return typed_weather(winning_readings(current_versions(history), needed, per_city=per_city))
 
 
 def staged_feed(bronze: DataFrame) -> DataFrame:
@@ -156,7 +167,7 @@ def staged_feed(bronze: DataFrame) -> DataFrame:
 
 def readings_lost_by_time_key(history: DataFrame) -> DataFrame:
     """The readings per city, flagged ``lost_by_time_key`` where another city wins their time."""
-    kept = staged_weather(history).select("time_readable", F.col("city_id").alias("kept_city"))
+    kept = staged_weather(history, ["city_id"]).selectExpr("time_readable", "city_id AS kept_city")
     return (
         lookup(staged_weather(history, per_city=True), kept, ["time_readable"])
         .withColumn("lost_by_time_key", F.expr("NOT city_id <=> kept_city"))

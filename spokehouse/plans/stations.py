@@ -11,8 +11,7 @@ from spokehouse.operators.graph import connected_components, page_rank
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.sequences import value_runs, with_previous
 from spokehouse.operators.statistics import SKETCH_BITS, frequent_values
-
-ROUTE = ("start_station_id", "end_station_id")
+from spokehouse.plans.staging import ROUTE
 
 
 def _edges(trips: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def _edges(trips: DataFrame) -> DataFrame:
 
 
 def station_versions(trips: DataFrame) -> DataFrame:
-    """A versioned station dimension: a version lasts while departures agree on name and position."""
+    """A station dimension whose versions last while departures agree on name and position."""
     description = ["station_name", "latitude", "longitude"]
     sightings = trips.selectExpr(
         "start_station_id AS station_id",

@@ -19,6 +19,7 @@ from spokehouse.plans.mart import (
     matched_trips,
     readings_by_place,
 )
+from spokehouse.plans.staging import ROUTE
 
 _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
@@ -130,19 +131,18 @@ def top_routes(trips: DataFrame, dimension: DataFrame, count: int = 10) -> DataF
 
     Spark keeps only each task's best routes per condition before the ranking shuffle.
     """
-    route = ["start_station_id", "end_station_id"]
-    by_popularity = Window.partitionBy("weather_main").orderBy(F.desc("trips"), *route)
+    by_popularity = Window.partitionBy("weather_main").orderBy(F.desc("trips"), *ROUTE)
     return (
         matched_trips(trips, dimension, ["weather_main"])
-        .where(all_present(route))
-        .groupBy("weather_main", *route)
+        .where(all_present(ROUTE))
+        .groupBy("weather_main", *ROUTE)
         .agg(
             F.count("*").alias("trips"),
             F.avg("trip_duration_seconds").alias("mean_duration_seconds"),
         )
         .withColumn("route_rank", F.row_number().over(by_popularity))
         .where(F.col("route_rank") <= count)
-        .select("weather_main", "route_rank", *route, "trips", "mean_duration_seconds")
+        .select("weather_main", "route_rank", *ROUTE, "trips", "mean_duration_seconds")
     )
 
 

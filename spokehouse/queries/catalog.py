@@ -18,7 +18,8 @@ _SIGNATURE = {"spark": "SparkSession", "data_dir": "str", "return": "DataFrame"}
 
 def all_queries() -> dict[str, Query]:
     """Every function in this package that turns ``(spark, data_dir)`` into a DataFrame."""
-    modules = (import_module(f"{queries.__name__}.{m.name}") for m in iter_modules(queries.__path__))
+    found = iter_modules(queries.__path__, prefix=f"{queries.__name__}.")
+    modules = (import_module(module.name) for module in found)
     return {
         name: function
         for module in modules

@@ -15,10 +15,12 @@ WET_FIRST_QUARTER = {"year": [2019], "quarter": [1], "weather_main": ["Rain", "D
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row with the month of its date and the description of its weather."""
     export, calendar = Export(spark, data_dir), Calendar()
-    weather = export.dim_weather()
+    inputs = ["city_name", "weather_description", "weather_main", "temperature"]
+    weather = export.dim_weather(inputs)
     fact = mart.trip_fact(export.staged_trips(), weather, calendar)
     described = ["weather_main", "weather_detail", "temperature_celsius", "city_name"]
-    return reports.gold_model(fact, calendar.rows(spark), weather).join([*reports.MONTH, *described])
+    model = reports.gold_model(fact, calendar.rows(spark), weather)
+    return model.join([*reports.MONTH, *described])
 
 
 def kpi_card(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -45,6 +47,7 @@ SCHEMAS = {
     "meta_control_watermark": WATERMARK_SCHEMA,
     "meta_execution_log": ENTRY_SCHEMA,
 }
+BRONZE_AND_HISTORIES = ("bronze_trips", "trips_snapshot", "weather_feed", "weather_snapshot")
 
 
 def new_run() -> Run:
@@ -63,21 +66,28 @@ class Export:
         """One of the tables in :data:`SCHEMAS`."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(escape_glob(self._path(name)))
 
-    def staged_trips(self) -> DataFrame:
-        """The current, typed trips."""
-        return staging.staged_trips(self.table("trips_snapshot"))
+    def staged_trips(self, needed: Collection[str] | None = None) -> DataFrame:
+        """The current, typed trips; cheaper if only some raw columns are ``needed``."""
+        return staging.staged_trips(self.table("trips_snapshot"), needed)
 
-    def derived_trips(self) -> DataFrame:
+    def derived_trips(self, needed: Collection[str] | None = None) -> DataFrame:
         """The staged trips with their derived columns."""
-        return mart.derived_trips(self.staged_trips())
-
-    def dim_weather(self) -> DataFrame:
-        """The weather dimension that a first load gives."""
-        return mart.weather_dimension(staging.staged_weather(self.table("weather_snapshot")))
-
-    def model(self) -> StarModel:
-        """The reporting model over the two histories."""
-        return reports.live_model(self.table("trips_snapshot"), self.table("weather_snapshot"))
+        return mart.derived_trips(self.staged_trips(needed))
+
+    def dim_weather(self, needed: Collection[str] | None = None) -> DataFrame:
+        """The weather dimension that a first load gives. Id, time and place are always there."""
+        readings = staging.staged_weather(self.table("weather_snapshot"), needed)
+        return mart.weather_dimension(readings)
+
+    def for_matching(
+        self, trips: Collection[str] = (), weather: Collection[str] = ()
+    ) -> tuple[DataFrame, DataFrame]:
+        """Derived trips and the dimension, with what a match needs and these raw columns."""
+        return self.derived_trips([*staging.START_POINT, *trips]), self.dim_weather(weather)
+
+    def model(self, weather: Collection[str] | None = ("weather_main",)) -> StarModel:
+        """The reporting model over the histories, with these raw weather columns or with all."""
+        return reports.live_model(self.table("trips_snapshot"), partial(self.dim_weather, weather))
 
     def trip_files(self) -> str:
         """A scratch landing folder with the archived trip files."""

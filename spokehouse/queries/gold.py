@@ -15,7 +15,7 @@ from spokehouse.jobs.refresh import build_from_files, refresh, stored_positions
 from spokehouse.jobs.repair import rematch_weather, repair_trips
 from spokehouse.jobs.runs import Run
 from spokehouse.jobs.warehouse import Warehouse
-from spokehouse.queries.export import Export, new_run
+from spokehouse.queries.export import BRONZE_AND_HISTORIES, Export, new_run
 from spokehouse.session import concurrently
 from spokehouse.sources.days import Days
 
@@ -41,8 +41,7 @@ def _with_gold(export: Export, *tables: str) -> Warehouse:
 
 def _due_for_refresh(export: Export) -> Warehouse:
     control = ("meta_control_snapshot", "meta_control_watermark")
-    data = ("bronze_trips", "trips_snapshot", "weather_feed", "weather_snapshot")
-    return _with_gold(export, *control, *data)
+    return _with_gold(export, *control, *BRONZE_AND_HISTORIES)
 
 
 def _loaded_up_to_mark(export: Export) -> Warehouse:

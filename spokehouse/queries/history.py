@@ -13,7 +13,7 @@ from spokehouse.operators.history import ExtractWindow, as_of
 from spokehouse.operators.history_checks import broken_keys, column_changes
 from spokehouse.plans import lineage
 from spokehouse.plans.feeds import TRIPS, WEATHER
-from spokehouse.queries.export import Export, new_run
+from spokehouse.queries.export import BRONZE_AND_HISTORIES, Export, new_run
 
 OVERLAPPING_WINDOW = ExtractWindow.of("starttime", "2019-03-25T12:00:00.250Z", WINDOW_DAYS[TRIPS])
 AS_OF_MOMENT = datetime(2019, 2, 19)
@@ -38,7 +38,7 @@ def snapshot_trips_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_trips_drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip history after a full snapshot that also removes current rows bronze no longer has."""
+    """The trip history after a full snapshot that also removes current rows gone from bronze."""
     tables = ["bronze_trips", "trips_snapshot"]
     return _snapshot_trips(Export(spark, data_dir), tables, drop_missing=True)
 
@@ -54,9 +54,7 @@ def snapshot_weather_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot every table in the control table; return each one's counts and next window start."""
-    warehouse = Export(spark, data_dir).warehouse(
-        "meta_control_snapshot", "bronze_trips", "trips_snapshot", "weather_feed", "weather_snapshot"
-    )
+    warehouse = Export(spark, data_dir).warehouse("meta_control_snapshot", *BRONZE_AND_HISTORIES)
     return snapshot.outcome_report(warehouse, snapshot.snapshot_configured(warehouse, new_run()))
 
 

@@ -46,7 +46,7 @@ def reload_trips_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landing file as loaded, rejected or pending, and the order of the pending ones."""
-    return ingest.landing_status(*_awaiting_files(Export(spark, data_dir))).drop("logged")
+    return ingest.landing_status(*_awaiting_files(Export(spark, data_dir)))
 
 
 def ingest_next_trip_file(spark: SparkSession, data_dir: str) -> DataFrame:

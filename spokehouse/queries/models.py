@@ -11,14 +11,15 @@ from spokehouse.models.demand import forecast_demand
 from spokehouse.models.riders import duration_fit, score_customers
 from spokehouse.models.station_clusters import cluster_by_arrivals
 from spokehouse.queries.export import Export
-from spokehouse.queries.weather import trips_and_weather
 
 TRAINING_CUTOFF = datetime(2019, 3, 18)
 
 
 def forecast_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual daily trips per place, for the days held out from training."""
-    return forecast_demand(*trips_and_weather(spark, data_dir), TRAINING_CUTOFF.date())
+    inputs = ["weather_main", "temperature", "wind_speed"]
+    trips, dimension = Export(spark, data_dir).for_matching(weather=inputs)
+    return forecast_demand(trips, dimension, TRAINING_CUTOFF.date())
 
 
 def predict_user_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,15 +29,16 @@ def predict_user_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds per kilometre and per degree of temperature, for each user type."""
-    return duration_fit(*trips_and_weather(spark, data_dir))
+    export = Export(spark, data_dir)
+    return duration_fit(export.derived_trips(), export.dim_weather(["temperature"]))
 
 
 def cluster_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of stations, by the times of day at which people ride to them."""
-    return cluster_by_arrivals(Export(spark, data_dir).derived_trips())
+    return cluster_by_arrivals(Export(spark, data_dir).derived_trips(["end_station_id"]))
 
 
 def detect_abnormal_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip file, scored for unusual volume, lateness and bad values."""
     export = Export(spark, data_dir)
-    return abnormal_deliveries(export.table("bronze_trips"), export.dim_weather())
+    return abnormal_deliveries(export.table("bronze_trips"), export.dim_weather(["weather_main"]))

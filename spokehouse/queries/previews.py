@@ -1,4 +1,4 @@
-"""Single steps of the loads, run on their own. They write nothing, so they also serve as dry runs."""
+"""Single steps of the loads on their own. They store no table, so they also serve as dry runs."""
 
 from __future__ import annotations
 
@@ -16,7 +16,6 @@ from spokehouse.plans.feeds import TRIPS, WEATHER
 from spokehouse.plans.weather import candidate_readings
 from spokehouse.queries.export import RUN_TIME, Export
 from spokehouse.queries.history import OVERLAPPING_WINDOW
-from spokehouse.queries.weather import trips_and_weather
 
 
 def extract_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def int_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conditional_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather dimension as a merge of all bronze readings, ignoring the mark, would leave it."""
+    """The weather dimension as merging all bronze readings, whatever the mark, would leave it."""
     export = Export(spark, data_dir)
     source = mart.weather_dimension(staging.staged_feed(export.table("weather_feed")))
     return merging.conditional_merge(
@@ -93,13 +92,13 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that have no reading within 31 minutes."""
-    unmatched = candidate_readings(*trips_and_weather(spark, data_dir), how="anti")
+    unmatched = candidate_readings(*Export(spark, data_dir).for_matching(), how="anti")
     return unmatched.select("bike_id", "start_time", *mart.TRIP_PLACE)
 
 
 def same_day_fallback_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading that each of those trips falls back on, if any, and how far off it is."""
-    matched = mart.matched_trips(*trips_and_weather(spark, data_dir))
+    matched = mart.matched_trips(*Export(spark, data_dir).for_matching())
     distance = minute_diff("start_time", "time_readable").alias("minute_diff")
     fallbacks = matched.where("match_kind != 'window'")
     return fallbacks.select("bike_id", "start_time", "scd_dim_weather_id", distance)
@@ -108,7 +107,7 @@ def same_day_fallback_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip fact computed straight from the histories."""
     export = Export(spark, data_dir)
-    return mart.trip_fact(export.staged_trips(), export.dim_weather(), Calendar())
+    return mart.trip_fact(export.staged_trips(), export.dim_weather(needed=()), Calendar())
 
 
 def after_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,4 +25,9 @@ def statement(name: str, *arguments: str) -> str:
     """One self-contained SELECT over the exported tables."""
     text = _file(name if has_statement(name) else f"parts/{name}").read_text("utf-8").strip()
     text = re.sub(r"\$(\d)", lambda found: arguments[int(found[1]) - 1].strip(), text)
-    return _INCLUDE.sub(lambda found: f"({statement(found[1], *(found[2] or '').split(','))})", text)
+    return _INCLUDE.sub(_included, text)
+
+
+def _included(found: re.Match) -> str:
+    name, arguments = found.groups(default="")
+    return f"({statement(name, *arguments.split(','))})"

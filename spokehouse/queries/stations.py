@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.plans import stations
-from spokehouse.plans.staging import keyed_trips, typed_trips
+from spokehouse.plans.staging import ROUTE, START_POINT, keyed_trips, typed_trips
 from spokehouse.queries.export import Export
 
 NOTICEABLE_ROUTE_SHARE = 0.0003
@@ -13,27 +13,28 @@ NOTICEABLE_ROUTE_SHARE = 0.0003
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each station's name and position, as its departures report them."""
-    return stations.station_versions(Export(spark, data_dir).staged_trips())
+    described = ["start_station_id", "start_station_name", *START_POINT]
+    return stations.station_versions(Export(spark, data_dir).staged_trips(described))
 
 
 def station_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures, arrivals and the gain of bikes per station and day."""
-    return stations.daily_flow(Export(spark, data_dir).staged_trips())
+    return stations.daily_flow(Export(spark, data_dir).staged_trips(["stoptime", *ROUTE]))
 
 
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that start away from their bike's last stop: rebalancing, or a missing trip."""
-    return stations.relocations(Export(spark, data_dir).staged_trips())
+    return stations.relocations(Export(spark, data_dir).staged_trips(["stoptime", *ROUTE]))
 
 
 def station_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate networks of stations that trips connect."""
-    return stations.service_networks(Export(spark, data_dir).staged_trips())
+    return stations.service_networks(Export(spark, data_dir).staged_trips(ROUTE))
 
 
 def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where bikes end up in the long run, as a probability per station."""
-    return stations.flow_rank(Export(spark, data_dir).staged_trips())
+    return stations.flow_rank(Export(spark, data_dir).staged_trips(ROUTE))
 
 
 def approx_active_bikes(spark: SparkSession, data_dir: str) -> DataFrame:

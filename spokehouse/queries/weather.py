@@ -7,18 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.functions.times import millis_between
 from spokehouse.plans import mart, weather
 from spokehouse.plans.calendar import Calendar
+from spokehouse.plans.staging import ROUTE
 from spokehouse.queries.export import Export
 
 
-def trips_and_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The derived trips and the weather dimension of an export."""
-    export = Export(spark, data_dir)
-    return export.derived_trips(), export.dim_weather()
-
-
 def int_trips_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's date key and reading: the first within 31 minutes, or else the first that day."""
-    return mart.keyed_to_gold(*trips_and_weather(spark, data_dir), Calendar()).select(
+    return mart.keyed_to_gold(*Export(spark, data_dir).for_matching(), Calendar()).select(
         "bike_id",
         "start_time",
         "dim_date_id_trip",
@@ -31,7 +26,7 @@ def int_trips_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_weather_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's nearest reading of the same place and day."""
-    trips, dimension = trips_and_weather(spark, data_dir)
+    trips, dimension = Export(spark, data_dir).for_matching(weather=["weather_main"])
     return mart.matched_trips(trips, dimension, ["weather_main"], pick="nearest").select(
         "bike_id",
         "start_time",
@@ -45,31 +40,34 @@ def nearest_weather_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readings within 31 minutes of each trip; a trip without any gets one row of nulls."""
-    return weather.candidate_readings(*trips_and_weather(spark, data_dir)).select(
+    return weather.candidate_readings(*Export(spark, data_dir).for_matching()).select(
         "bike_id", "start_time", "time_readable", "scd_dim_weather_id", "minute_diff"
     )
 
 
 def weather_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place and day, how many trips got a timely reading, the day's first, or none."""
-    return weather.match_coverage(*trips_and_weather(spark, data_dir))
+    return weather.match_coverage(*Export(spark, data_dir).for_matching())
 
 
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages in each place's readings, and the trips that they leave without a timely one."""
-    return weather.outages(*trips_and_weather(spark, data_dir))
+    return weather.outages(*Export(spark, data_dir).for_matching())
 
 
 def demand_per_weather_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per hour of each condition, which compares rare and common weather fairly."""
-    return weather.demand_by_condition(*trips_and_weather(spark, data_dir))
+    trips, dimension = Export(spark, data_dir).for_matching(weather=["weather_main"])
+    return weather.demand_by_condition(trips, dimension)
 
 
 def top_routes_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most ridden routes under each condition."""
-    return weather.top_routes(*trips_and_weather(spark, data_dir))
+    return weather.top_routes(*Export(spark, data_dir).for_matching(ROUTE, ["weather_main"]))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail durations per condition and user type."""
-    return weather.duration_quantiles(*trips_and_weather(spark, data_dir))
+    export = Export(spark, data_dir)
+    trips, dimension = export.for_matching(["tripduration", "usertype"], ["weather_main"])
+    return weather.duration_quantiles(trips, dimension)

@@ -13,8 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.labels import text_literal
-from spokehouse.functions.names import quoted
+from spokehouse.functions.names import quoted, text_literal
 from spokehouse.operators.cleaning import computed_once, normalize_columns
 from spokehouse.operators.joins import lookup
 from spokehouse.sources.folders import Folder, escape_glob

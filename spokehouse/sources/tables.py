@@ -145,7 +145,7 @@ class Table:
         """Store ``reduce`` of the batch and the stored rows of its days; return those days."""
         days = self.days_of(batch)
         if self.exists():
-            self.rewrite(days, lambda rows: reduce(rows.unionByName(batch, allowMissingColumns=True)))
+            self.rewrite(days, lambda old: reduce(old.unionByName(batch, allowMissingColumns=True)))
         else:
             self.overwrite(reduce(batch))
         return days

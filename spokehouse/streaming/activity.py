@@ -30,7 +30,7 @@ def hourly_departures(warehouse: Warehouse) -> Table:
 
 def trip_weather_pairs(warehouse: Warehouse) -> Table:
     """The table that :func:`pair_trips_with_weather` maintains."""
-    return warehouse.table("silver/trip_weather_pairs", day=F.expr("date(start_time)"))
+    return warehouse.table("silver/trip_weather_pairs")
 
 
 def bike_marks(warehouse: Warehouse) -> Table:
@@ -60,34 +60,53 @@ def pair_trips_with_weather(
 ) -> DataStreamWriter:
     """Pair raw trips with the raw readings near their place and time, whichever comes first.
 
-    Both streams run as one query, so a single checkpoint says how far each has been read.
+    Both streams run as one query, so a single checkpoint says how far each has been read. Each
+    sighting is kept with the batch that first brought it, and a pair is appended by the batch that
+    completes it.
     """
     seen = warehouse.table("streams/trip_weather_pairs/seen", day=F.expr("date(time)"))
-    place = list(mart.TRIP_PLACE)
     starts = mart.derived_trips(typed_trips(trips)).selectExpr(
-        "start_time AS time", "bike_id AS id", *place, "true AS is_trip"
+        "start_time", "bike_id", "true", *mart.TRIP_PLACE
     )
-    reports = mart.readings_by_place(mart.enriched_readings(typed_weather(readings)), ["city_id"])
-    reports = reports.selectExpr("time_readable AS time", "city_id AS id", *place, "false AS is_trip")
+    reports = mart.enriched_readings(typed_weather(readings)).selectExpr(
+        "time_readable", "city_id", "false", *mart.CITY_PLACE
+    )
+    sightings = starts.union(reports).toDF("time", "id", "is_trip", *mart.TRIP_PLACE).dropna()
+
+    def first_sightings(rows: DataFrame) -> DataFrame:
+        places = F.count("*").over(Window.partitionBy("time", "id", "is_trip"))
+        first = rows.groupBy(*sightings.columns).agg(F.min("batch").alias("batch"))
+        return first.withColumn("places", places)
 
     def apply(batch: DataFrame, number: int) -> None:
-        days = seen.merge(batch, DataFrame.distinct)
-        known = seen.read(Days.of(days))
-        pairs = interval_join(
-            known.where("is_trip").selectExpr(*place, "id AS bike_id", "time AS start_time"),
-            known.where("NOT is_trip").selectExpr(*place, "id AS city_id", "time AS time_readable"),
-            place,
-            "start_time",
-            "time_readable",
-            mart.MATCH_TOLERANCE,
-            "inner",
-        )
-        offset = millis_between("start_time", "time_readable")
-        distinct = pairs.drop(*place).distinct().withColumn("offset_ms", offset)
-        trip_weather_pairs(warehouse).replace_days(days, distinct)
+        days = seen.merge(batch.withColumn("batch", F.lit(number).cast("long")), first_sightings)
+        pairs = _pairs_completed_by(seen.read(Days.of(days)), number)
+        trip_weather_pairs(warehouse).append(pairs, str(number))
+
+    return for_each_batch(warehouse, "trip_weather_pairs", sightings, apply)
+
 
-    both = starts.unionByName(reports).dropna()
-    return for_each_batch(warehouse, "trip_weather_pairs", both, apply)
+def _pairs_completed_by(sightings: DataFrame, number: int) -> DataFrame:
+    """Only a trip that was sent with several places can have met the same reading before."""
+    place = mart.TRIP_PLACE
+    trips = sightings.where("is_trip").selectExpr(
+        *place, "id AS bike_id", "time AS start_time", "batch AS trip_batch", "places"
+    )
+    readings = sightings.where("NOT is_trip").selectExpr(
+        *place, "id AS city_id", "time AS time_readable", "batch AS reading_batch"
+    )
+    near = interval_join(
+        trips, readings, place, "start_time", "time_readable", mart.MATCH_TOLERANCE, "inner"
+    )
+    return (
+        near.withColumn("completed", F.greatest("trip_batch", "reading_batch"))
+        .where(f"completed = {number} OR places > 1")
+        .groupBy("bike_id", "start_time", "city_id", "time_readable")
+        .agg(F.min("completed").alias("completed"))
+        .where(f"completed = {number}")
+        .drop("completed")
+        .withColumn("offset_ms", millis_between("start_time", "time_readable"))
+    )
 
 
 def track_bike_marks(warehouse: Warehouse, trips: DataFrame) -> DataStreamWriter:
@@ -119,7 +138,9 @@ def _advance_marks(marks: DataFrame, batch: DataFrame) -> DataFrame:
     rows = batch.selectExpr("bike_id", "meta_filename AS last_file", "start_time AS mark")
     bike_file = ["bike_id", "last_file"]
     earlier_files = (
-        Window.partitionBy("bike_id").orderBy("last_file").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("bike_id")
+        .orderBy("last_file")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     passed = (
         rows.unionByName(marks.select(*rows.columns))

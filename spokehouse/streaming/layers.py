@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,7 +100,8 @@ def keep_fact_trips(warehouse: Warehouse, trips: DataFrame) -> DataStreamWriter:
 
     def apply(batch: DataFrame, number: int) -> None:
         keyed, unkeyed = staging.keyed_trips(batch), staging.unkeyed_trips(batch)
-        days = _merge(warehouse, "fact_trips", number, unkeyed, lambda: winners.merge(keyed, latest))
+        merge = partial(winners.merge, keyed, latest)
+        days = _merge(warehouse, "fact_trips", number, unkeyed, merge)
         key_days = calendar.key_days(days)
         wanted = calendar.event_days(key_days)
         typed = staging.typed_trips(winners.read(wanted))
@@ -118,6 +120,6 @@ def _merge(
     merge: Callable[[], list[date | None]],
 ) -> list[date | None]:
     """Run a batch's ``merge`` while its rejected rows go to quarantine; return the merged days."""
-    quarantine = warehouse.quarantine(f"stream_{stream}")
-    days, _ = concurrently(warehouse.spark, merge, lambda: quarantine.append(rejected, str(number)))
+    set_aside = partial(warehouse.set_aside, f"stream_{stream}", rejected, str(number))
+    days, _ = concurrently(warehouse.spark, merge, set_aside)
     return days

@@ -170,7 +170,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     make = _Maker(seed)
     trips = [make.trip() for _ in range(700)]
     readings = [make.reading() for _ in range(400)]
-    known_trips = [row for row in trips if not (row["starttime"] or "").strip().startswith("2020")]
+    known = [row for row in trips if not (row["starttime"] or "").strip().startswith("2020")]
     bronze = trips[50:] + make.resent(trips, make.trip, 0.2)
     updated = datetime(2019, 5, 7)
     marks = [
@@ -181,16 +181,18 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         ("BIKE_9", date(2019, 1, 31), datetime(2019, 3, 25), None),
         ("BIKE_404", None, None, "MINUTE"),
     ]
+    window_start = datetime(2019, 3, 25, 12, 0, 0, 250000)
     controls = [
-        ("TRIPS", "bikeid , starttime", "starttime", datetime(2019, 3, 25, 12, 0, 0, 250000), 30, True),
+        ("TRIPS", "bikeid , starttime", "starttime", window_start, 30, True),
         ("WEATHER", "time readable", "time readable", datetime(2019, 3, 1), 0, True),
         ("DOCKS", "dock", None, None, None, True),
         ("trips", "starttime,bikeid", None, None, None, None),
     ]
-    loaded = make.log_entry() | {"step_status": "LOADED", "additional_context": "logged.csv loaded."}
+    loaded = make.log_entry()
+    loaded.update(step_status="LOADED", additional_context="logged.csv loaded.")
     tables = {
         "bronze_trips": bronze,
-        "trips_snapshot": make.history(known_trips[:500] + make.resent(known_trips, make.trip, 0.3)),
+        "trips_snapshot": make.history(known[:500] + make.resent(known, make.trip, 0.3)),
         "weather_feed": readings[30:] + make.resent(readings, make.reading, 0.4),
         "weather_snapshot": make.history(readings[:300]),
         "trip_file_lines": _landing(make, bronze),

@@ -22,7 +22,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     run("ingest-weather", weather)
     assert "|fact_trips|2|2019-01-0510:00:00|" in run("refresh", "--strict")
     wet = ("--where", "weather_main", "Rain", "--where", "year", "2019")
-    assert "|Female|1|\n|Male|1|" in run("report", "--measures", "total_trips", "--by", "gender", *wet)
+    report = run("report", "--measures", "total_trips", "--by", "gender", *wet)
+    assert "|Female|1|\n|Male|1|" in report
     run("--output", tmp_path / "out", "sql", "SELECT bike_id, match_kind FROM int_trips_weather")
     assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(1, "window"), (2, "window")]
 

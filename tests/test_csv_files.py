@@ -38,7 +38,8 @@ def test_landing_reads_back_what_a_csv_writer_wrote(spark, tmp_path_factory, row
 @settings(max_examples=4, deadline=None, derandomize=True)
 @given(rows=pairs_of(ODD_CHARACTERS + "\r\n"))
 def test_exports_survive_line_breaks(spark, frame, tmp_path_factory, rows):
-    folder = export_csv(frame("a string, b string", rows), "a", f"{tmp_path_factory.mktemp('x')}/out")
+    target = tmp_path_factory.mktemp("exports") / "new"
+    folder = export_csv(frame("a string, b string", rows), "a", str(target))
     assert tuples(read_csv(spark, folder, ["a", "b"], multiline=True), "a", "b") == as_stored(rows)
 
 

@@ -52,7 +52,7 @@ ONE_ARGUMENT = {
     "minutes": (times.duration_minutes, "int", {659: 10, 660: 11, -59: 0, None: None}),
     "clock": (times.duration_clock, "int", {90061: "01:01:01", -45: "23:59:15", None: None}),
     "hour": (times.hour_start, "timestamp_ntz", {at("2019-03-10 02:30"): at("2019-03-10 02:00")}),
-    "second key": (times.second_key, "timestamp_ntz", {at("2019-03-10 02:30:01.9"): "20190310023001"}),
+    "key": (times.second_key, "timestamp_ntz", {at("2019-03-10 02:30:01.9"): "20190310023001"}),
     "date of key": (times.date_of_key, "string", {"20190310": date(2019, 3, 10), None: None}),
     "bucket": (geo.geo_bucket, "decimal(9,6)", {Decimal("40.5"): 41, Decimal("-74.5"): -75}),
     "period": (

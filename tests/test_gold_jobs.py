@@ -58,7 +58,7 @@ def test_a_refresh_logs_its_steps_and_quarantines(loaded):
 
 
 def test_filters_flow_from_dimensions_and_can_pick_the_blank_member(loaded):
-    assert trips_by(loaded, "dim_date_id_trip", weather_main=["Rain"], year=[2019]) == {"20190105": 1}
+    assert trips_by(loaded, "date", weather_main=["Rain"], year=[2019]) == {date(2019, 1, 5): 1}
     assert trips_by(loaded, "date", weather_main=[None]) == {date(2019, 1, 2): 1}
     assert trips_by(loaded, "weather_main", gender=["Male"]) == {}
 
@@ -134,7 +134,8 @@ def test_bike_marks_are_created_once_and_stored_when_stepped(warehouse, raw):
     warehouse.bronze(TRIPS).overwrite(raw(trip(MORNING, "1"), trip(MORNING, "2"), trip(None, "3")))
     hourly = set_watermark(warehouse.watermarks.read(), "BIKE_2", at(MORNING), at(EARLY), " hour")
     warehouse.watermarks.overwrite(hourly)
-    created = [bike_marks.add_missing_marks(warehouse, run).where("created").count() for _ in range(2)]
+    runs = [bike_marks.add_missing_marks(warehouse, run) for _ in range(2)]
+    created = [marks.where("created").count() for marks in runs]
     assert created == [1, 0]
     bike_marks.step_marks(warehouse, run)
     assert tuples(warehouse.watermarks.read()) == [

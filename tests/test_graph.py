@@ -39,14 +39,16 @@ def test_rank_with_dead_ends_cycles_and_repeats(frame):
     draw = random.Random(4)
     edges = [(draw.randrange(20), draw.randrange(25)) for _ in range(150)]
     edges += [*pairwise([3, 100, 101, 102, 100]), (200, 200), (201, 202), (None, 300)]
-    assert dict(page_rank(frame(EDGES, edges)).collect()) == pytest.approx(stationary(edges), rel=1e-8)
+    scores = dict(page_rank(frame(EDGES, edges)).collect())
+    assert scores == pytest.approx(stationary(edges), rel=1e-8)
 
 
 @pytest.mark.parametrize("data", ["awkward", "sf0.01"])
 def test_station_rank(spark, exports, data):
     sql = f"SELECT start_station_id, end_station_id FROM ({statement('stg_trips')})"
     expected = stationary(open_export(exports[data]).sql(sql).fetchall())
-    assert dict(station_flow_rank(spark, exports[data]).collect()) == pytest.approx(expected, rel=1e-8)
+    scores = dict(station_flow_rank(spark, exports[data]).collect())
+    assert scores == pytest.approx(expected, rel=1e-8)
 
 
 def test_empty_graph(frame):

@@ -48,7 +48,8 @@ def test_one_differing_current_row_of_several_is_a_change(frame):
 
 def test_added_columns_are_tracked_and_dropped_ones_kept(frame, history):
     reshaped = frame("k string, w string", [("A", None), ("C", "new")])
-    assert tuples(update_history(history, reshaped, ["k"], SECOND), "k", "v", "w", "scd_is_current") == [
+    updated = update_history(history, reshaped, ["k"], SECOND)
+    assert tuples(updated, "k", "v", "w", "scd_is_current") == [
         ("A", "1", None, True),
         ("B", None, None, True),
         ("C", None, "new", True),
@@ -78,24 +79,37 @@ def test_window_compares_times_not_text(frame):
     assert dict(window.with_side(rows).collect()) == sides
 
 
-@pytest.mark.parametrize("parts", [(None, FIRST, 1), ("t", None, 1), ("t", FIRST, 0), ("t", FIRST, None)])
+@pytest.mark.parametrize(
+    "parts", [(None, FIRST, 1), ("t", None, 1), ("t", FIRST, 0), ("t", FIRST, None)]
+)
 def test_there_is_no_window_unless_all_parts_are_set(parts):
     assert ExtractWindow.of(*parts) is None
 
 
 def test_greatest_row_breaks_ties_from_the_left(frame):
-    rows = [(1, "z", "z", 1), (1, None, "z", 2), (1, "a", None, 2), (1, "a", "b", 2), (None, "", "", 0)]
+    rows = [(1, "z", "z", 1), (1, None, "z", 2), (1, "a", None, 2), (1, "a", "b", 2)]
+    rows += [(None, "", "", 0)]
     ranked = frame("k int, `a.1` string, b string, rank int", rows)
     assert tuples(greatest_row(ranked, ["k"], ["rank"])) == [(None, "", "", 0), (1, "a", "b", 2)]
 
 
+def test_columns_beyond_the_needed_ones_cannot_be_used_by_mistake(frame):
+    rows = frame("k int, a int, b int, c int", [(1, 2, 0, 0), (1, 1, 9, 9)])
+    winners = greatest_row(rows, ["k"], needed=["b"])
+    assert tuples(winners, "a", "b") == [(2, 0)]
+    with pytest.raises(Exception, match="c is used, but was not listed as needed"):
+        winners.collect()
+
+
 def test_upsert_replaces_all_rows_of_a_key_and_leaves_other_repeats(frame):
     target = frame(PAIRS, [("A", "1"), ("A", "2"), ("B", "3"), ("B", "3")])
     merged = upsert_by_key(target, frame(PAIRS, [("A", None), ("C", "4")]), ["k"])
     assert tuples(merged) == [("A", None), ("B", "3"), ("B", "3"), ("C", "4")]
 
 
-@pytest.mark.parametrize(("null_safe", "filled"), [(False, (2, None, 1, "old")), (True, (2, 80, 2, "old"))])
+@pytest.mark.parametrize(
+    ("null_safe", "filled"), [(False, (2, None, 1, "old")), (True, (2, 80, 2, "old"))]
+)
 def test_merge_fires_only_on_compared_columns(frame, null_safe, filled):
     schema = "k int, humidity int, pressure int, name string"
     target = frame(schema, [(None, 70, 1, "old"), (1, 70, 1, "old"), (2, None, 1, "old")])

@@ -42,8 +42,10 @@ def scene():
         jitter = timedelta(microseconds=draw.choice([0, 0, 0, 1, -1]))
         return at("2019-03-09") + timedelta(minutes=draw.randrange(minutes)) + jitter
 
-    readings = [(1, moment(), f"s{n}") for n in range(25)] + [(2, moment(), f"d{n}") for n in range(1500)]
-    readings += [(3, moment(20), f"b{n}") for n in range(200)] + [(None, moment(), "x"), (1, None, "y")]
+    readings = [(1, moment(), f"sparse {n}") for n in range(25)]
+    readings += [(2, moment(), f"dense {n}") for n in range(1500)]
+    readings += [(3, moment(20), f"burst {n}") for n in range(200)]
+    readings += [(None, moment(), "nowhere"), (1, None, "never")]
     events = [(n, draw.choice([1, 1, 2, 3, 4, None]), moment()) for n in range(1500)]
     return [*events, (-1, 1, None)], readings
 
@@ -59,7 +61,7 @@ def test_match_equals_brute_force(frame, scene, pick):
     events, readings = scene
 
     def expected(event):
-        candidates = [(abs(taken - event[2]), taken, name) for taken, name in same_day(event, readings)]
+        candidates = [(abs(r[0] - event[2]), *r) for r in same_day(event, readings)]
         if not candidates:
             return (*event, "none", None, None)
         rank = None if pick == "nearest" else lambda candidate: candidate[0] > TOLERANCE
@@ -74,7 +76,8 @@ def test_match_equals_brute_force(frame, scene, pick):
 @pytest.mark.parametrize("tolerance", [TOLERANCE, timedelta(0)])
 def test_interval_join_equals_brute_force(frame, scene, tolerance):
     events, readings = scene
-    pairs = [(*e, *r) for e in events for r in same_day(e, readings) if abs(r[0] - e[2]) <= tolerance]
+    on_the_day = [(*event, *reading) for event in events for reading in same_day(event, readings)]
+    pairs = [pair for pair in on_the_day if abs(pair[3] - pair[2]) <= tolerance]
     alone = set(events) - {pair[:3] for pair in pairs}
     arguments = frame(EVENTS, events), frame(READINGS, readings), ["place"], "start", "taken"
     assert tuples(interval_join(*arguments, tolerance, "inner")) == in_order(pairs)

@@ -40,7 +40,8 @@ def test_every_row_gets_a_usable_value(spark, exports, data, query, learned, giv
 def test_forecast_beats_the_baseline_without_seeing_later_trips(export):
     trips, weather = export.derived_trips(), export.dim_weather()
     days = forecast_demand(trips, weather, CUTOFF.date())
-    errors = (F.expr(f"avg(abs({kind}_trips - actual_trips))") for kind in ("predicted", "baseline"))
+    guesses = ("predicted_trips", "baseline_trips")
+    errors = (F.expr(f"avg(abs({guess} - actual_trips))") for guess in guesses)
     model_error, baseline_error = days.agg(*errors).first()
     assert model_error < 0.9 * baseline_error
 
@@ -54,8 +55,10 @@ def test_customer_scores_beat_the_base_rate_without_seeing_later_labels(export):
     is_customer = "int(user_type = 'Customer')"
     base_rate = trips.where(f"NOT {LATER}").selectExpr(f"avg({is_customer})").first()[0]
     hidden = trips.withColumn("user_type", F.expr(f"IF({LATER}, NULL, user_type)"))
-    scores = score_customers(hidden, CUTOFF).drop("user_type").join(trips, ["bike_id", "start_time"])
-    squares = (f"avg(pow({guess} - {is_customer}, 2))" for guess in ("customer_probability", base_rate))
+    scores = score_customers(hidden, CUTOFF).drop("user_type")
+    scores = scores.join(trips, ["bike_id", "start_time"])
+    guesses = ("customer_probability", base_rate)
+    squares = (f"avg(pow({guess} - {is_customer}, 2))" for guess in guesses)
     model_error, baseline_error = scores.selectExpr(*squares).first()
     assert model_error < 0.9 * baseline_error
 
@@ -67,11 +70,12 @@ def test_station_clusters_are_tight_and_settled(export):
     centres = np.array([profiles[labels == cluster].mean(axis=0) for cluster in range(4)])
     squares = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     assert (squares.argmin(axis=1) == labels).mean() >= 0.95
-    assert squares[range(len(labels)), labels].sum() <= 0.6 * profiles.var(axis=0).sum() * len(labels)
+    assert squares[range(len(labels)), labels].mean() <= 0.6 * profiles.var(axis=0).sum()
 
 
 def test_few_profiles_get_a_cluster_each(frame):
-    arrivals = [(1, "Morning"), (2, "Morning"), (3, "Night"), (None, "Evening")] * 20 + [(4, "Night")]
+    arrivals = [(1, "Morning"), (2, "Morning"), (3, "Night"), (None, "Evening")] * 20
+    arrivals += [(4, "Night")] * 19
     clusters = cluster_by_arrivals(frame("end_station_id bigint, period_of_day string", arrivals))
     assert tuples(clusters, "station_id", "cluster_no") == [(1, 1), (2, 1), (3, 0)]
 
@@ -79,12 +83,13 @@ def test_few_profiles_get_a_cluster_each(frame):
 def test_damaged_deliveries_are_flagged_for_the_right_reason(export):
     # The damage is made up for the test: one file cut short, one a month late, one garbled.
     short, late, garbled = (f"2019{day}_a0000_trips.csv" for day in ("0114", "0218", "0318"))
+    month_earlier = "replace(starttime, '-02-', '-01-')"
     damaged = (
         export.table("bronze_trips")
         .where(f"meta_filename != '{short}' OR pmod(hash(starttime), 5) = 0")
         .withColumns(
             {
-                "starttime": F.expr(f"IF(meta_filename = '{late}', replace(starttime, '-02-', '-01-'), starttime)"),
+                "starttime": F.expr(f"IF(meta_filename = '{late}', {month_earlier}, starttime)"),
                 "tripduration": F.expr(f"IF(meta_filename = '{garbled}', '??', tripduration)"),
             }
         )

@@ -87,6 +87,8 @@ def test_the_weather_chart_scans_each_history_once_and_parses_its_key_once(spark
 def test_only_needed_columns_are_read(spark, exports):
     plan = final_plan(stations.approx_active_bikes(spark, exports["sf0.001"]))
     assert "ReadSchema: struct<starttime:string,bikeid:string>" in plan
+    plan = final_plan(dashboard.trips_trend(spark, exports["sf0.001"]))
+    assert "ReadSchema: struct<starttime:string,bikeid:string,scd_is_current:boolean>" in plan
 
 
 def test_scratch_space_is_in_the_shared_checkpoint_folder(spark):

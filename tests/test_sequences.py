@@ -16,7 +16,8 @@ SCHEMA = "key int, time timestamp_ntz, value string"
 def timelines() -> dict:
     """Dense and sparse keys, whose runs end inside hours, at their edges and hours later."""
     draw, lines = random.Random(3), {}
-    for key, size, change in ((1, 900, 0.02), (2, 200, 0.6), (3, 12, 0.4), (None, 30, 0.3), (5, 1, 0)):
+    shapes = ((1, 900, 0.02), (2, 200, 0.6), (3, 12, 0.4), (None, 30, 0.3), (5, 1, 0))
+    for key, size, change in shapes:
         value, lines[key] = "a", []
         for minute in sorted(draw.sample(range(3000), size)):
             value = draw.choice(["a", "b", None]) if draw.random() < change else value

@@ -115,7 +115,8 @@ def test_backfill_resumes_and_reports_a_gap(warehouse, raw, caplog):
 
 def test_history_follows_a_reload_with_a_new_column(spark, exports):
     history = snapshot_schema_change(spark, exports["sf0.001"])
-    assert history.where("frame_kind IS NOT NULL").select("scd_start_timestamp").distinct().count() == 1
+    with_new_column = history.where("frame_kind IS NOT NULL")
+    assert set(tuples(with_new_column, "scd_start_timestamp")) == {(at("2019-06-01"),)}
     landed = f"WITH landed_trips AS ({statement('stream_ingest_trip_files')})"
     expected = f"{landed} SELECT * FROM ({statement('updated_trips', 'landed_trips')})"
     assert_matches_sql(history.drop("frame_kind"), open_export(exports["sf0.001"]), expected)

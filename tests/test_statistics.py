@@ -50,7 +50,10 @@ def test_plane_equals_least_squares_and_skips_ambiguous_fits(frame):
 def test_active_bikes(spark, exports, data):
     exact = open_export(exports[data]).sql(f"""
         SELECT coalesce(strftime(d, '%Y%m%d'), m, 'all'), count(*), count(DISTINCT bike_id)
-        FROM (SELECT *, start_time::DATE AS d, strftime(d, '%Y%m') AS m FROM ({statement("cast_trips")}))
+        FROM (
+            SELECT *, start_time::DATE AS d, strftime(d, '%Y%m') AS m
+            FROM ({statement("cast_trips")})
+        )
         WHERE bike_id IS NOT NULL AND start_time IS NOT NULL
         GROUP BY GROUPING SETS (d, m, ())""")
     found = {row.period: row[2:] for row in approx_active_bikes(spark, exports[data]).collect()}

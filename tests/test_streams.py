@@ -77,12 +77,14 @@ def test_a_late_file_does_not_overwrite_a_greater_one(warehouse, tmp_path):
     landing, start = tmp_path / "landing", "2019-01-01 10:00:00"
     write_csv(landing / "2.csv", [trip(start, tripduration="2")])
     sinks.drain(layers.keep_bronze_trips(warehouse, landing))
-    write_csv(landing / "late" / "1.csv", [trip(start, tripduration="9"), trip(start, "2"), trip(None)])
+    late = [trip(start, tripduration="9"), trip(start, "2"), trip(None)]
+    write_csv(landing / "late" / "1.csv", late)
     os.utime(landing / "late" / "1.csv", (1e9, 1e9))
     with pytest.raises(StreamingQueryException):
         sinks.drain(layers.keep_bronze_trips(warehouse, landing))
     sinks.drain(layers.keep_bronze_trips(warehouse, landing))
-    assert tuples(warehouse.bronze(TRIPS).read(), "bikeid", "tripduration") == [("1", "2"), ("2", "600")]
+    bronze = warehouse.bronze(TRIPS).read()
+    assert tuples(bronze, "bikeid", "tripduration") == [("1", "2"), ("2", "600")]
     assert tuples(warehouse.quarantine("trip_files").read(), "reject_reason") == [("null_key",)]
 
 

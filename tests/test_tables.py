@@ -65,7 +65,8 @@ def test_only_needed_partitions_are_read_and_rewritten(daily, frame):
 
 
 def test_a_failed_write_changes_nothing(daily, frame):
-    doomed = frame(SCHEMA, ROWS).repartition(2).selectExpr("day", "string(raise_error('x')) AS value")
+    failing = F.raise_error("lost").cast("string")
+    doomed = frame(SCHEMA, ROWS).repartition(2).withColumn("value", failing)
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         daily.overwrite(doomed)
     with pytest.raises(ValueError, match="outside the replaced days"):
