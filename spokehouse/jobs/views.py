@@ -25,7 +25,7 @@ def register_views(warehouse: Warehouse) -> list[str]:
     if warehouse.history(WEATHER).exists():
         views["weather_snapshot"] = warehouse.history(WEATHER).read()
         views["stg_weather"] = staging.staged_weather(views["weather_snapshot"])
-        views["int_weather"] = mart.enriched_readings(views["stg_weather"])
+        views["int_weather"] = mart.traceable_readings(views["stg_weather"])
     if warehouse.latest_release():
         gold = warehouse.gold()
         views["fact_trips"] = gold.fact_trips

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import islice
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import moment_literal
@@ -19,12 +20,12 @@ from spokehouse.session import checkpoint
 MAX_PLAUSIBLE_SECONDS = 10_800
 MAX_PLAUSIBLE_KM = 50
 
-# Every input is a category with few values. Birth year stays exact, since a sign-up form's
-# default year says more than the age does.
+# Each input is a category, coded as a small number from 0; null is one more category. Birth year
+# stays exact, since a sign-up form's default year says more than the age does.
 _TRAITS = {
-    "stated_gender": "gender",
-    "stated_year": "IF(age BETWEEN 0 AND 100, birth_year, NULL)",
-    "decade": "IF(age BETWEEN 0 AND 100, age DIV 10, NULL)",
+    "stated_gender": "IF(gender_code IN (1, 2), gender_code - 1, NULL)",
+    "stated_year": "IF(age BETWEEN 0 AND 99, pmod(birth_year, 100), NULL)",
+    "decade": "IF(age BETWEEN 0 AND 99, age DIV 10, NULL)",
     "weekend": "weekday(start_time) >= 5",
     "hours": "hour(start_time) DIV 3",
     "round_trip": "start_station_id = end_station_id",
@@ -33,35 +34,46 @@ _TRAITS = {
 }
 
 
+def _learn_probability(training: DataFrame) -> Column:
+    """Fit a logistic regression, and return it as a plain expression that is cheap to apply."""
+    total, customers = training.selectExpr("sum(`count`)", "sum(`count` * label)").first()
+    if not total or customers in (0, total):
+        return F.lit(customers / total if total else 0.5)
+
+    indicators = [f"{name}_indicators" for name in _TRAITS]
+    stages = [
+        OneHotEncoder(inputCols=list(_TRAITS), outputCols=indicators, dropLast=False),
+        VectorAssembler(inputCols=indicators, outputCol="features"),
+        LogisticRegression(
+            weightCol="count", regParam=max(2 / total, 1e-4), standardization=False, maxIter=25
+        ),
+    ]
+    encoder, _, regression = Pipeline(stages=stages).fit(training).stages
+
+    weights = iter(regression.coefficients.toArray().tolist())
+    log_odds = [f"{regression.intercept!r}D"]
+    for name, size in zip(_TRAITS, encoder.categorySizes):
+        own = ", ".join(f"{weight!r}D" for weight in islice(weights, size))
+        log_odds.append(f"coalesce(get(array({own}), {name}), 0)")
+    return F.expr(f"1 / (1 + exp(-({' + '.join(log_odds)})))")
+
+
 def score_customers(trips: DataFrame, cutoff: datetime) -> DataFrame:
     """The ``customer_probability`` of each derived trip that is unlabelled or from ``cutoff`` on.
 
-    A logistic regression learns from the earlier labelled trips. Trips with equal traits train as
-    one weighted row, so the solver's passes do not grow with the table.
+    The model learns from the earlier labelled trips. Trips with equal traits train as one weighted
+    row, so the solver's passes do not grow with the table.
     """
+    # Codes start at 1, as the encoder refuses a column that holds only 0.
     described = trips.withColumns(
-        {name: F.expr(f"coalesce(string({value}), 'unknown')") for name, value in _TRAITS.items()}
+        {name: F.expr(f"coalesce(int({value}) + 2, 1)") for name, value in _TRAITS.items()}
     )
     labelled = F.expr("user_type <=> 'Customer' OR user_type <=> 'Subscriber'")
     teaches = labelled & (F.col("start_time") < moment_literal(cutoff))
     label = F.expr("double(user_type = 'Customer') AS label")
     training = checkpoint(described.where(teaches).groupBy(*_TRAITS, label).count())
-    total, customers = training.selectExpr("sum(`count`)", "sum(`count` * label)").first()
-
-    scored = described.where(~teaches)
-    if not total or customers in (0, total):
-        probability = F.lit(customers / total if total else 0.5)
-    else:
-        hasher = FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=4096)
-        penalty = max(2 / total, 1e-4)
-        learner = LogisticRegression(
-            weightCol="count", regParam=penalty, standardization=False, maxIter=50, tol=1e-4
-        )
-        scored = learner.fit(hasher.transform(training)).transform(hasher.transform(scored))
-        probability = vector_to_array("probability")[1]
-    return scored.select(
-        "bike_id", "start_time", "user_type", probability.alias("customer_probability")
-    )
+    probability = _learn_probability(training).alias("customer_probability")
+    return described.where(~teaches).select("bike_id", "start_time", "user_type", probability)
 
 
 def duration_fit(trips: DataFrame, dimension: DataFrame, min_trips: int = 30) -> DataFrame:

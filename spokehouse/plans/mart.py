@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import times
@@ -115,8 +115,8 @@ def dated_trips(derived: DataFrame, calendar: Calendar) -> DataFrame:
     return derived.withColumn("dim_date_id_trip", calendar.key("start_date"))
 
 
-def enriched_readings(readings: DataFrame) -> DataFrame:
-    """Typed readings in the shape of the weather dimension, one row for each."""
+def enriched_readings(readings: DataFrame, *extra: Column) -> DataFrame:
+    """Typed readings in the shape of the weather dimension, followed by any ``extra`` columns."""
     reading_id = F.concat_ws("", "city_id", F.lit("_"), times.second_key("time_readable"))
     return readings.select(
         reading_id.alias("scd_dim_weather_id"),
@@ -142,9 +142,16 @@ def enriched_readings(readings: DataFrame) -> DataFrame:
         F.expr("time_readable AS scd_valid_from"),
         times.moment_literal(None).alias("scd_valid_to"),
         F.expr("'Y' AS scd_current_flag"),
+        *extra,
     )
 
 
+def traceable_readings(readings: DataFrame) -> DataFrame:
+    """Enriched readings that also tell when their export was made, for maps and audits."""
+    exported = F.col("metadata_file_last_modified").alias("updated_at")
+    return enriched_readings(readings, F.col("city_location").alias("city_location_wkt"), exported)
+
+
 def weather_dimension(readings: DataFrame) -> DataFrame:
     """The dimension rows for staged readings. Gold holds nothing from before the first mark."""
     return enriched_readings(after_watermark(readings, "time_readable", NO_MARK))
@@ -157,12 +164,17 @@ def readings_by_place(dimension: DataFrame, columns: Sequence[str]) -> DataFrame
 
 
 def matched_trips(
-    derived: DataFrame, dimension: DataFrame, columns: Sequence[str] = (), pick: str = "earliest"
+    derived: DataFrame,
+    dimension: DataFrame,
+    columns: Sequence[str] = (),
+    *,
+    pick: str = "earliest",
+    tolerance: timedelta = MATCH_TOLERANCE,
 ) -> DataFrame:
     """Derived trips plus ``match_kind`` and the id, time and ``columns`` of their reading."""
     readings = readings_by_place(dimension, ["scd_dim_weather_id", *columns])
     return temporal_match(
-        derived, readings, TRIP_PLACE, "start_time", "time_readable", MATCH_TOLERANCE, pick=pick
+        derived, readings, TRIP_PLACE, "start_time", "time_readable", tolerance, pick=pick
     )
 
 

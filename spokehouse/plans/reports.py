@@ -43,6 +43,9 @@ WEATHER_ATTRIBUTES = (
     "city_longitude",
     "city_location",
     *mart.CITY_PLACE,
+    "scd_valid_from",
+    "scd_valid_to",
+    "scd_current_flag",
 )
 DRILL_LEVELS = {"total": (), "year": MONTH[:1], "quarter": MONTH[:2], "month": MONTH[:3]}
 CHARTS = {

@@ -68,9 +68,9 @@ def cast_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def int_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged readings of every city with their date, detail text, Celsius and map buckets."""
+    """The staged readings with their date, detail text, Celsius, map buckets and export time."""
     readings = Export(spark, data_dir).table("weather_snapshot")
-    return mart.enriched_readings(staging.staged_weather(readings, per_city=True))
+    return mart.traceable_readings(staging.staged_weather(readings))
 
 
 def conditional_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-SELECT * FROM ${enriched_readings(weather_snapshot, city_id)}
+SELECT * FROM ${enriched_readings(weather_snapshot)}
