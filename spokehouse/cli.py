@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from spokehouse.functions.times import parse_moment
-from spokehouse.jobs import gold, ingest, repair, snapshot
+from spokehouse.jobs import gold, ingest, repair, snapshot, windows
 from spokehouse.jobs.deploy import deploy
 from spokehouse.jobs.refresh import build_from_files, refresh, stored_positions
 from spokehouse.jobs.runs import Run, utc_now
@@ -92,7 +92,7 @@ def _snapshot(warehouse: Warehouse, run: Run, args: Arguments) -> None:
 
 def _backfill(warehouse: Warehouse, run: Run, args: Arguments) -> DataFrame:
     """Snapshot window after window until the history has caught up."""
-    return snapshot.backfill_report(warehouse, snapshot.backfill(warehouse, run, args.table))
+    return windows.backfill_report(warehouse, windows.backfill(warehouse, run, args.table))
 
 
 def _refresh(warehouse: Warehouse, run: Run, args: Arguments) -> DataFrame:
@@ -111,6 +111,12 @@ def _rematch_weather(warehouse: Warehouse, run: Run, args: Arguments) -> DataFra
     return repair.rematch_weather(warehouse)
 
 
+def _check_fact(warehouse: Warehouse, run: Run, args: Arguments) -> DataFrame:
+    """List the fact dates that no longer agree with the histories."""
+    check = repair.rebuild_stale_dates if args.rebuild else repair.stale_dates
+    return check(warehouse).orderBy("dim_date_id_trip")
+
+
 def _rebuild_dates(warehouse: Warehouse, run: Run, args: Arguments) -> None:
     """Recompute the fact for the given dates."""
     gold.rebuild_fact_days(warehouse, args.dates)
@@ -171,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh).add_argument("--strict", action="store_true")
     command(_repair_trips)
     command(_rematch_weather)
+    command(_check_fact).add_argument("--rebuild", action="store_true")
     command(_rebuild_dates).add_argument("dates", nargs="+", type=date.fromisoformat)
     options = command(_report)
     options.add_argument("--measures", nargs="+", choices=list(MEASURES), default=list(MEASURES))

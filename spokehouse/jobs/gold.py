@@ -94,7 +94,9 @@ def fact_rows(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     return mart.trip_fact(trips, warehouse.dim_weather.read(), warehouse.calendar())
 
 
-def rebuild_fact_days(warehouse: Warehouse, days: Iterable[date], **notes) -> set[date | None]:
+def rebuild_fact_days(
+    warehouse: Warehouse, days: Iterable[date | None], **notes
+) -> set[date | None]:
     """Recompute the fact for the date keys of ``days`` from all their trips; return those keys.
 
     Days outside the calendar share the null key, so one of them rebuilds them all.

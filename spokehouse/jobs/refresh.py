@@ -11,8 +11,9 @@ from spokehouse.jobs.deploy import deploy
 from spokehouse.jobs.gold import DIM_WEATHER_MARK, FACT_TRIPS_MARK, load_data_mart
 from spokehouse.jobs.ingest import ingest_weather, reload_trips
 from spokehouse.jobs.runs import LOAD_DATA_MART, ORCHESTRATION, SNAPSHOT, Run
-from spokehouse.jobs.snapshot import snapshot_configured, snapshot_feed
+from spokehouse.jobs.snapshot import snapshot_feed
 from spokehouse.jobs.warehouse import Gold, Warehouse
+from spokehouse.jobs.windows import snapshot_configured
 from spokehouse.operators.watermarks import resolve_marks
 from spokehouse.plans.calendar import Calendar
 from spokehouse.plans.feeds import TRIPS, WEATHER

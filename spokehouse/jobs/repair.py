@@ -1,7 +1,7 @@
 """Bringing in data that arrived after the windows and marks had passed it.
 
-Neither job moves a window or a mark. Each notes on the fact which table version it sets out from
-and clears the note with the rebuild, so a repair that stops in between is finished by the next.
+Nothing here moves a window or a mark. A repair notes on the fact which table version it sets out
+from and clears the note with the rebuild, so one that stops in between is finished by the next.
 """
 
 from __future__ import annotations
@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.jobs.gold import bronze_readings, merge_readings, rebuild_fact_days
+from spokehouse.jobs.gold import bronze_readings, fact_rows, merge_readings, rebuild_fact_days
 from spokehouse.jobs.runs import Run
 from spokehouse.jobs.snapshot import latest_time, snapshot_feed
 from spokehouse.jobs.warehouse import Warehouse
 from spokehouse.operators.history import ExtractWindow
 from spokehouse.plans.feeds import TRIPS
+from spokehouse.plans.lineage import fact_drift
 from spokehouse.plans.mart import dated_trips, derived_trips
-from spokehouse.plans.staging import staged_trips
+from spokehouse.plans.staging import END_POINT, START_POINT, staged_trips
 from spokehouse.plans.weather import changed_matches
 from spokehouse.session import checkpoint, local_rows
 from spokehouse.sources.days import Days
@@ -39,7 +40,8 @@ def repair_trips(warehouse: Warehouse, run: Run) -> DataFrame:
     warehouse.release_gold()
 
     def figures(version: int | None, suffix: str) -> DataFrame:
-        trips = derived_trips(staged_trips(history.read(Days.of(days), version=version)))
+        versions = history.read(Days.of(days), version=version)
+        trips = derived_trips(staged_trips(versions, [*START_POINT, *END_POINT]))
         return trips.groupBy("start_date").agg(
             F.expr(f"count(*) AS trips_{suffix}"),
             F.expr(f"sum(trip_distance_meters) / 1000 AS km_{suffix}"),
@@ -67,7 +69,7 @@ def rematch_weather(warehouse: Warehouse) -> DataFrame:
     touched = merge_readings(warehouse, bronze_readings(warehouse))
     days = Days.of([*dimension.days_of(touched.where("merge_action = 'inserted'")), *unfinished])
 
-    trips = derived_trips(staged_trips(warehouse.history(TRIPS).read(days)))
+    trips = derived_trips(staged_trips(warehouse.history(TRIPS).read(days), START_POINT))
     moved = changed_matches(trips, dimension.read(days, version=before), dimension.read(days))
     report = ["bike_id", "start_time", "dim_date_id_trip", "old_weather_id", "new_weather_id"]
     moved = checkpoint(dated_trips(moved, warehouse.calendar()).select(*report, "start_date"))
@@ -77,6 +79,23 @@ def rematch_weather(warehouse: Warehouse) -> DataFrame:
     return moved.select(*report)
 
 
+def stale_dates(warehouse: Warehouse) -> DataFrame:
+    """The date keys whose stored fact is not what the history and dimension would now give.
+
+    A refresh leaves dates behind the mark alone, even if its snapshot changed their trips.
+    """
+    expected = fact_rows(warehouse, staged_trips(warehouse.history(TRIPS).read()))
+    return fact_drift(warehouse.fact_trips.read(), expected)
+
+
+def rebuild_stale_dates(warehouse: Warehouse) -> DataFrame:
+    """Rebuild the :func:`stale_dates`, and return them."""
+    stale = checkpoint(stale_dates(warehouse))
+    rebuild_fact_days(warehouse, warehouse.fact_trips.days_of(stale))
+    warehouse.release_gold()
+    return stale
+
+
 def _set_out(warehouse: Warehouse, note: str, table: Table) -> int:
     """The version of ``table`` that the fact was last repaired against."""
     version = warehouse.fact_trips.version().notes.get(note) or table.version().number

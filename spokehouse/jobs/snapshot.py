@@ -1,21 +1,20 @@
-"""Keeping the version histories of bronze tables, one window at a time."""
+"""Bringing the stored version history of one bronze table up to date."""
 
 from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.names import normalize_name, parse_names, quoted
 from spokehouse.functions.parsing import read_time
-from spokehouse.functions.times import moment_literal
-from spokehouse.jobs.runs import SNAPSHOT, Run
+from spokehouse.jobs.runs import Run
 from spokehouse.jobs.warehouse import Warehouse
 from spokehouse.operators.history import (
     ExtractWindow,
@@ -25,7 +24,7 @@ from spokehouse.operators.history import (
 )
 from spokehouse.operators.watermarks import high_watermark
 from spokehouse.plans.feeds import Feed
-from spokehouse.session import cached, concurrently, local_rows
+from spokehouse.session import cached, concurrently
 from spokehouse.sources.days import Days
 from spokehouse.sources.tables import Table
 
@@ -58,24 +57,17 @@ class Changes:
         return sum(keys for (_, kind), keys in self.counts.items() if kind == change_type)
 
 
-@dataclass(frozen=True)
-class Outcome:
-    """What one control row led to: ``skipped``, ``rejected``, or ``done`` with the other fields."""
-
-    table: str
-    status: str
-    window: ExtractWindow | None = None
-    changes: Changes | None = None
-    next_from: datetime | None = None
-    stalled: bool | None = None
-
-
-def quarantine_keyless(
-    warehouse: Warehouse, run: Run, feed: Feed, days: Days | None = None
-) -> None:
-    """Set aside the bronze rows, undated or of ``days``, that lack part of their key."""
-    keyless = feed.keyless(warehouse.bronze(feed).read(days and days.or_undated()))
-    warehouse.set_aside(f"{feed.name.lower()}_keyless", keyless, run.id)
+def checked_feed(
+    warehouse: Warehouse, table: str, key_columns: str | Iterable[str], time_column: str | None
+) -> Feed:
+    """The feed of that name, if it has these keys and this time column."""
+    if (feed := warehouse.feeds.get(table)) is None:
+        raise InvalidSnapshot(f"There is no source table {table!r}.")
+    if set(parse_names(key_columns or [])) != set(feed.keys):
+        raise InvalidSnapshot(f"The key of {table} is {feed.keys}, not {key_columns!r}.")
+    if time_column is not None and normalize_name(time_column) not in feed.columns:
+        raise InvalidSnapshot(f"{table} has no column {time_column!r}.")
+    return feed
 
 
 def snapshot_table(
@@ -90,7 +82,7 @@ def snapshot_table(
     drop_missing: bool = False,
 ) -> Changes:
     """Check the parameters, then snapshot a bronze table, all of it or ``days`` from ``start``."""
-    feed = _checked_feed(warehouse, table, key_columns, time_column)
+    feed = checked_feed(warehouse, table, key_columns, time_column)
     window = ExtractWindow.of(time_column, start, days)
     return snapshot_feed(warehouse, run, feed, window, drop_missing=drop_missing)
 
@@ -108,34 +100,32 @@ def snapshot_feed(
     """Bring a feed's history up to date with the bronze rows in ``window``.
 
     Only the window's partitions are read, and only those with a change are rewritten. With
-    ``drop_missing``, current rows in the window whose key has left bronze are removed.
+    ``drop_missing``, current rows in the window whose key has left bronze are removed. A table
+    that is missing or holds no versions is replaced by a first load.
     """
-    bronze, history = warehouse.bronze(feed), warehouse.history(feed, layer)
-    on_key = window is not None and window.column == feed.time_column
-    if drop_missing and window and not on_key:
+    history = warehouse.history(feed, layer)
+    days = None
+    if window and window.column == feed.time_column:
+        days = Days.between(window.start.date(), window.end.date())
+    elif window and drop_missing:
         raise InvalidSnapshot("Missing keys can only be told in a window over a key column.")
-    days = Days.between(window.start.date(), window.end.date()) if on_key else None
-    source = feed.latest(bronze.read(days))
+    source = feed.latest(warehouse.bronze(feed).read(days))
     source = window.select(source) if window else source
-
-    def beside_quarantine(action):
-        set_aside = partial(quarantine_keyless, warehouse, run, feed, days)
-        return concurrently(warehouse.spark, action, set_aside)[0]
+    quarantine = partial(quarantine_keyless, warehouse, run, feed, days)
 
     if "scd_key" in history.columns():
         stored = history.read(days)
         stored = window.select(stored) if window and drop_missing else stored
         found = pending_changes(source, stored, feed.grouping_keys, drop_missing=drop_missing)
         with cached(found):
-            changes = beside_quarantine(lambda: Changes.of(found, feed))
+            changes, _ = concurrently(warehouse.spark, partial(Changes.of, found, feed), quarantine)
             history.rewrite(
                 changes.days,
-                lambda rows: apply_changes(
-                    rows, found, feed.keys, run.time, replacement_offset=replacement_offset
-                ),
+                lambda rows: apply_changes(rows, found, feed.keys, run.time, replacement_offset),
             )
     else:
-        beside_quarantine(lambda: history.overwrite(open_versions(source, feed.keys, run.time)))
+        versions = open_versions(source, feed.keys, run.time)
+        concurrently(warehouse.spark, partial(history.overwrite, versions), quarantine)
         changes = Changes.of(history.read().withColumn("change_type", F.lit("new")), feed)
 
     totals = map(changes.total, ("new", "changed", "missing"))
@@ -150,133 +140,16 @@ def merge_and_publish(warehouse: Warehouse, run: Run, feed: Feed) -> Changes:
     return changes
 
 
-def snapshot_configured(warehouse: Warehouse, run: Run) -> list[Outcome]:
-    """Snapshot the tables in the control table side by side, then move all their windows at once.
-
-    The control table remembers the run that moved it, so a restart cannot move a window twice.
-    """
-    with warehouse.log.step(run, SNAPSHOT):
-        if warehouse.snapshot_control.version().notes.get("moved_by") == run.id:
-            return []
-        controls = warehouse.snapshot_control.read().collect()
-        outcomes = concurrently(
-            warehouse.spark, *(partial(_follow_control, warehouse, run, row) for row in controls)
-        )
-        starts = {each.table: each.next_from for each in outcomes if each.status == "done"}
-        _move_windows(warehouse, starts, run, moved_by=run.id)
-    return outcomes
-
-
-def backfill(warehouse: Warehouse, run: Run, table: str) -> list[Outcome]:
-    """Snapshot one window after another, from the stored start, until the window stops moving.
-
-    Each pass stores its history and then its window start, so a stopped backfill carries on.
-    """
-    outcomes: list[Outcome] = []
-    with warehouse.log.step(run, SNAPSHOT):
-        controls = warehouse.snapshot_control.read()
-        control = controls.where(F.col("source_table_name") == table).first()
-        if control is None:
-            raise InvalidSnapshot(f"{table} is not in the control table.")
-        while not (outcomes and outcomes[-1].stalled):
-            window_run = Run(f"{run.id} from {control.extract_timestamp_from}", run.time)
-            outcome = _follow_control(warehouse, window_run, control)
-            if outcome.window is None:
-                raise InvalidSnapshot(f"{table} has no active, valid window to move.")
-            _move_windows(warehouse, {table: outcome.next_from}, run)
-            control = Row(**{**control.asDict(), "extract_timestamp_from": outcome.next_from})
-            outcomes.append(outcome)
-    return outcomes
-
-
-def outcome_report(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFrame:
-    """One row per control row: its status and, if done, its counts and next window start."""
-
-    def row(outcome: Outcome) -> tuple:
-        if outcome.changes is None:
-            return (outcome.table, outcome.status, None, None, None, None, None)
-        keys = (outcome.changes.total("new"), outcome.changes.total("changed"))
-        stored = warehouse.history(warehouse.feeds[outcome.table]).read().count()
-        return (outcome.table, outcome.status, *keys, stored, outcome.next_from, outcome.stalled)
-
-    return local_rows(
-        warehouse.spark,
-        concurrently(warehouse.spark, *(partial(row, outcome) for outcome in outcomes)),
-        "source_table_name string, status string, new_keys bigint, changed_keys bigint,"
-        " history_rows bigint, next_from timestamp_ntz, stalled boolean",
-    )
-
-
-def backfill_report(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFrame:
-    """One row per backfill window. Source keys beyond the last one show a stall at a data gap."""
-    feed, column = warehouse.feeds[outcomes[0].table], outcomes[0].window.column
-    source = warehouse.bronze(feed).read()
-    keys = feed.keyed(source.select(*feed.keys)).distinct()
-    keys = keys if column in feed.keys else feed.latest(source)
-    later = (F.count_if(F.col("time") > moment_literal(each.window.end)) for each in outcomes)
-    beyond = keys.select(read_time(quoted(column)).alias("time")).agg(*later).first()
-    if beyond[-1]:
-        logger.warning("The backfill of %s left %d later keys unloaded.", feed.name, beyond[-1])
-    rows = (
-        (number, each.window.start, each.window.end, each.changes.total("new"), each.next_from, n)
-        for number, (each, n) in enumerate(zip(outcomes, beyond), start=1)
-    )
-    return local_rows(
-        warehouse.spark,
-        rows,
-        "run_no int, window_start timestamp_ntz, window_end timestamp_ntz, new_keys bigint,"
-        " next_from timestamp_ntz, keys_beyond bigint",
-    )
+def quarantine_keyless(
+    warehouse: Warehouse, run: Run, feed: Feed, days: Days | None = None
+) -> None:
+    """Set aside the bronze rows, undated or of ``days``, that lack part of their key."""
+    keyless = feed.keyless(warehouse.bronze(feed).read(days and days.or_undated()))
+    warehouse.set_aside(f"{feed.name.lower()}_keyless", keyless, run.id)
 
 
-def latest_time(history: Table, feed: Feed, column: str | None = None) -> datetime | None:
-    """The greatest readable time in a history, old versions included."""
+def latest_time(table: Table, feed: Feed, column: str | None = None) -> datetime | None:
+    """The greatest readable time in a feed's bronze table or history, old versions included."""
     column = column or feed.time_column
-    rows = history.read_tail() if column == feed.time_column else history.read()
+    rows = table.read_tail() if column == feed.time_column else table.read()
     return high_watermark(rows, read_time(quoted(column)))
-
-
-def _checked_feed(
-    warehouse: Warehouse, table: str, key_columns: str | Iterable[str], time_column: str | None
-) -> Feed:
-    if (feed := warehouse.feeds.get(table)) is None:
-        raise InvalidSnapshot(f"There is no source table {table!r}.")
-    if set(parse_names(key_columns or [])) != set(feed.keys):
-        raise InvalidSnapshot(f"The key of {table} is {feed.keys}, not {key_columns!r}.")
-    if time_column is not None and normalize_name(time_column) not in feed.columns:
-        raise InvalidSnapshot(f"{table} has no column {time_column!r}.")
-    return feed
-
-
-def _follow_control(warehouse: Warehouse, run: Run, control: Row) -> Outcome:
-    table, column = control.source_table_name, control.timestamp_column_name
-    start = control.extract_timestamp_from
-    if not control.is_active:
-        return Outcome(table, "skipped")
-    try:
-        feed = _checked_feed(warehouse, table, control.key_columns, column)
-    except InvalidSnapshot as error:
-        logger.error("Control row rejected: %s", error)
-        return Outcome(table, "rejected")
-
-    window = ExtractWindow.of(column, start, control.extract_range_in_days)
-    changes = snapshot_feed(warehouse, run, feed, window)
-    latest = column and latest_time(warehouse.history(feed), feed, normalize_name(column))
-    next_from = latest or start
-    stalled = start is not None and next_from <= start
-    if stalled:
-        logger.warning("The window of %s does not move past %s.", table, start)
-    return Outcome(table, "done", window, changes, next_from, stalled)
-
-
-def _move_windows(
-    warehouse: Warehouse, starts: Mapping[str, datetime | None], run: Run, **notes
-) -> None:
-    name, start = F.col("source_table_name"), F.col("extract_timestamp_from")
-    for table, next_from in starts.items():
-        start = F.when(name == table, moment_literal(next_from)).otherwise(start)
-    stamp = moment_literal(run.time)
-    updated = F.when(name.isin(*starts), stamp).otherwise(F.col("last_updated_at"))
-    moved = {"extract_timestamp_from": start, "last_updated_at": updated}
-    control = warehouse.snapshot_control
-    control.overwrite(control.read().withColumns(moved), **notes)

@@ -148,7 +148,6 @@ def apply_changes(
     changes: DataFrame,
     keys: Sequence[str],
     run_time: datetime,
-    *,
     replacement_offset: int = 1,
 ) -> DataFrame:
     """The history after :func:`pending_changes`, which is read twice and so is worth caching.

@@ -9,6 +9,7 @@ from spokehouse.functions.parsing import read_time
 from spokehouse.operators.cleaning import all_present
 from spokehouse.operators.history import ExtractWindow, describe_changes, detect_changes
 from spokehouse.plans.feeds import TRIPS, Feed
+from spokehouse.plans.mart import FACT_GRAIN
 from spokehouse.plans.staging import TRIP_KEY, with_trip_key
 from spokehouse.session import local_rows
 
@@ -99,3 +100,24 @@ def layer_reconciliation(bronze: DataFrame, history: DataFrame) -> DataFrame:
         F.count_if(in_bronze & ~staged).alias("only_in_bronze"),
         F.count_if(staged & ~in_bronze).alias("only_in_staging"),
     )
+
+
+def fact_drift(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """The date keys on which two trip facts disagree, with their trips and differing groups."""
+    figures = "struct(trip_count AS trips, max_start_time AS latest, trip_distance_sum_km AS km)"
+    agree = """old.trips = new.trips AND old.latest = new.latest
+               AND (old.km <=> new.km OR abs(old.km - new.km) <= 1e-9 * new.km)"""
+    old = stored.selectExpr(*FACT_GRAIN, f"{figures} AS old")
+    new = expected.selectExpr(*FACT_GRAIN, f"{figures} AS new")
+    return (
+        old.unionByName(new, allowMissingColumns=True)
+        .groupBy(*FACT_GRAIN)
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .groupBy("dim_date_id_trip")
+        .agg(
+            F.expr("coalesce(sum(old.trips), 0) AS stored_trips"),
+            F.expr("coalesce(sum(new.trips), 0) AS expected_trips"),
+            F.expr(f"count_if(({agree}) IS NOT true) AS differing_groups"),
+        )
+        .where("differing_groups > 0")
+    )

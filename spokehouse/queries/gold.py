@@ -12,7 +12,7 @@ from spokehouse.functions.times import date_of_key, moment_literal
 from spokehouse.jobs import gold
 from spokehouse.jobs.deploy import publish_calendar
 from spokehouse.jobs.refresh import build_from_files, refresh, stored_positions
-from spokehouse.jobs.repair import rematch_weather, repair_trips
+from spokehouse.jobs.repair import rematch_weather, repair_trips, stale_dates
 from spokehouse.jobs.runs import Run
 from spokehouse.jobs.warehouse import Warehouse
 from spokehouse.queries.export import BRONZE_AND_HISTORIES, Export, new_run
@@ -110,6 +110,13 @@ def refresh_mart_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_positions(warehouse)
 
 
+def stale_fact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact dates behind the mark that a refresh leaves out of step with the histories."""
+    warehouse = _due_for_refresh(Export(spark, data_dir))
+    refresh(warehouse, new_run())
+    return stale_dates(warehouse)
+
+
 def load_files_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trips and distance by weather, from an empty warehouse built out of CSV files."""
     export = Export(spark, data_dir)

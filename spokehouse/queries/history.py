@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.jobs import snapshot
+from spokehouse.jobs import snapshot, windows
 from spokehouse.jobs.deploy import FIRST_WINDOW_START, WINDOW_DAYS, seed_snapshot_control
 from spokehouse.jobs.ingest import reload_trips
 from spokehouse.operators.history import ExtractWindow, as_of
@@ -55,7 +55,7 @@ def snapshot_weather_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot every table in the control table; return each one's counts and next window start."""
     warehouse = Export(spark, data_dir).warehouse("meta_control_snapshot", *BRONZE_AND_HISTORIES)
-    return snapshot.outcome_report(warehouse, snapshot.snapshot_configured(warehouse, new_run()))
+    return windows.outcome_report(warehouse, windows.snapshot_configured(warehouse, new_run()))
 
 
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     # A partitioned copy lets every window read just its own dates.
     warehouse.bronze(TRIPS).overwrite(export.table("bronze_trips"))
     seed_snapshot_control(warehouse)
-    return snapshot.backfill_report(warehouse, snapshot.backfill(warehouse, new_run(), TRIPS.name))
+    return windows.backfill_report(warehouse, windows.backfill(warehouse, new_run(), TRIPS.name))
 
 
 def snapshot_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The streaming jobs, fed by replaying an export.
 
-The input comes in a few deliveries. The stream is stopped after each and resumed from its
-checkpoint for the next, and the query returns the table that it has built by the end.
+A table comes in a few deliveries. The stream is stopped after each and resumed from its checkpoint
+for the next, and the query returns what it has built by the end.
 """
 
 from __future__ import annotations

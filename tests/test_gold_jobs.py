@@ -9,6 +9,7 @@ from spokehouse.jobs import bike_marks, gold, repair
 from spokehouse.jobs.deploy import deploy
 from spokehouse.jobs.refresh import refresh
 from spokehouse.jobs.runs import Run
+from spokehouse.jobs.snapshot import snapshot_feed
 from spokehouse.jobs.warehouse import Warehouse
 from spokehouse.operators.watermarks import set_watermark
 from spokehouse.plans.feeds import TRIPS, WEATHER
@@ -129,6 +130,16 @@ def test_late_weather_rematches_loaded_trips(loaded, raw, monkeypatch, interrupt
     assert trips_by(loaded, "weather_main") == {"Fog": 1, "Rain": 1}
 
 
+def test_dates_changed_behind_the_mark_are_found_and_rebuilt(loaded, raw):
+    deliver(loaded, TRIPS, raw(trip(EARLY, gender="1", meta_filename="b.csv")))
+    snapshot_feed(loaded, Run(), TRIPS)
+    gold.load_data_mart(loaded, Run())
+    assert trips_by(loaded, "gender") == {"Female": 2}
+    assert tuples(repair.rebuild_stale_dates(loaded)) == [("20190102", 1, 1, 2)]
+    assert trips_by(loaded, "gender") == {"Female": 1, "Male": 1}
+    assert repair.stale_dates(loaded).isEmpty()
+
+
 def test_bike_marks_are_created_once_and_stored_when_stepped(warehouse, raw):
     run = Run(time=at("2026-06-01"))
     warehouse.bronze(TRIPS).overwrite(raw(trip(MORNING, "1"), trip(MORNING, "2"), trip(None, "3")))

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from spokehouse.jobs import snapshot
+from spokehouse.jobs import snapshot, windows
 from spokehouse.jobs.deploy import deploy, seed_snapshot_control
 from spokehouse.jobs.runs import Run
 from spokehouse.jobs.warehouse import CONTROL_SCHEMA
@@ -77,7 +77,7 @@ def test_a_window_may_run_over_a_column_outside_the_key(warehouse, raw, frame):
     warehouse.bronze(TRIPS).overwrite(raw(trip(JAN, stoptime=FEB, tripduration="9"), trip(FEB)))
     control = ("b", "s", "TRIPS", "starttime,bikeid", "stoptime", at("2019-02-01"), 5, True, None)
     warehouse.snapshot_control.overwrite(frame(CONTROL_SCHEMA, [control]))
-    snapshot.snapshot_configured(warehouse, Run())
+    windows.snapshot_configured(warehouse, Run())
     assert durations(warehouse) == [(JAN, "600", False), (JAN, "9", True)]
     assert window_starts(warehouse) == {"TRIPS": at(FEB)}
 
@@ -93,10 +93,10 @@ def test_windows_move_together_and_once_per_run(warehouse, raw, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(snapshot, "latest_time", lose_weather)
-        snapshot.snapshot_configured(warehouse, run)
+        windows.snapshot_configured(warehouse, run)
     assert set(window_starts(warehouse).values()) == {at("2019-01-01")}
     for _ in range(2):
-        snapshot.snapshot_configured(warehouse, run)
+        windows.snapshot_configured(warehouse, run)
         assert window_starts(warehouse) == {"TRIPS": at(JAN), "WEATHER": at(FEB)}
     assert durations(warehouse) == [(JAN, "600", True)]
 
@@ -104,8 +104,8 @@ def test_windows_move_together_and_once_per_run(warehouse, raw, monkeypatch):
 def test_backfill_resumes_and_reports_a_gap(warehouse, raw, caplog):
     seed_snapshot_control(warehouse)
     warehouse.bronze(TRIPS).overwrite(raw(trip(JAN), trip(FEB), trip("2019-06-01 00:00:00")))
-    snapshot.snapshot_configured(warehouse, Run())
-    report = snapshot.backfill_report(warehouse, snapshot.backfill(warehouse, Run(), "TRIPS"))
+    windows.snapshot_configured(warehouse, Run())
+    report = windows.backfill_report(warehouse, windows.backfill(warehouse, Run(), "TRIPS"))
     assert tuples(report, "window_start", "new_keys", "next_from", "keys_beyond") == [
         (at(JAN), 1, at(FEB), 1),
         (at(FEB), 0, at(FEB), 1),
