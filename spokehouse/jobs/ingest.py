@@ -15,7 +15,7 @@ from spokehouse.jobs.warehouse import Warehouse
 from spokehouse.operators.cleaning import all_present
 from spokehouse.operators.merging import upsert_by_key
 from spokehouse.plans.feeds import TRIP_COLUMNS, TRIPS, WEATHER
-from spokehouse.session import cached, checkpoint, concurrently, local_rows
+from spokehouse.session import cached, checkpoint, concurrently, local_rows, materialized
 from spokehouse.sources.csv_files import MALFORMED_TEXT, Landing, read_csv
 from spokehouse.sources.days import Days
 
@@ -54,9 +54,7 @@ def trip_records(
 
     With ``follow_headers`` the columns are those that the accepted files have, not the usual ones.
     """
-    with cached(lines), cached(landing.headers(lines)) as headers:
-        # Filling the cache tells Spark the true size of the headers before it plans their join.
-        headers.count()
+    with cached(lines), materialized(landing.headers(lines)) as headers:
         columns = _delivered_columns(headers) if follow_headers else TRIP_COLUMNS
         records = landing.records(lines, headers, columns)
         yield records.withColumnRenamed("file_name", "meta_filename")
@@ -196,7 +194,7 @@ def _upsert_files(
     warehouse.log.record(run, INGESTION_TRIPS, "LOADING", [f"Loading {name}" for name in names])
     with trip_records(landing, landing.lines(paths)) as parsed:
         records = requiring_keys(parsed)
-        with cached(TRIPS.latest(accepted_records(records))) as batch:
+        with materialized(TRIPS.latest(accepted_records(records))) as batch:
             days, _ = concurrently(
                 warehouse.spark,
                 lambda: bronze.days_of(batch),

@@ -24,7 +24,7 @@ from spokehouse.operators.history import (
 )
 from spokehouse.operators.watermarks import high_watermark
 from spokehouse.plans.feeds import Feed
-from spokehouse.session import cached, concurrently
+from spokehouse.session import concurrently, materialized
 from spokehouse.sources.days import Days
 from spokehouse.sources.tables import Table
 
@@ -116,8 +116,8 @@ def snapshot_feed(
     if "scd_key" in history.columns():
         stored = history.read(days)
         stored = window.select(stored) if window and drop_missing else stored
-        found = pending_changes(source, stored, feed.grouping_keys, drop_missing=drop_missing)
-        with cached(found):
+        pending = pending_changes(source, stored, feed.grouping_keys, drop_missing=drop_missing)
+        with materialized(pending) as found:
             changes, _ = concurrently(warehouse.spark, partial(Changes.of, found, feed), quarantine)
             history.rewrite(
                 changes.days,

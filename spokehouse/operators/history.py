@@ -150,7 +150,7 @@ def apply_changes(
     run_time: datetime,
     replacement_offset: int = 1,
 ) -> DataFrame:
-    """The history after :func:`pending_changes`, which is read twice and so is worth caching.
+    """The history after :func:`pending_changes`, which is read twice and so is worth storing.
 
     Current rows of a ``changed`` key are closed and those of a ``missing`` key removed. Each
     ``new`` or ``changed`` key gets a current row; a replacement's ``scd_key`` is stamped

@@ -14,13 +14,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spokehouse.sources.folders import escape_glob
+
 # No result depends on these settings; they only save time.
 TUNING = {
     # A load runs dozens of plans, and the next load or micro-batch runs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Lets adaptive execution size the partitions of cached change sets too.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -53,6 +53,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Write ``rows`` to a scratch folder of their own, which is removed when the block ends.
+
+    Unlike a cache or checkpoint this tells Spark their true size, so it can choose joins well.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(escape_glob(path))
+    finally:
+        made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block; lost blocks are recomputed from lineage."""

@@ -24,6 +24,7 @@ MALFORMED_TEXT = "malformed_text"
 # A quote only opens at the start of a field. Inside quotes a backslash escapes one character.
 _QUOTED_TEXT = r'(?:[^"\\]++|\\.)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_PLAIN_QUOTED = r'"[^"\\]*+"'
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 _LINE_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 
@@ -79,6 +80,8 @@ def _fields(line: str) -> str:
         END"""
     return rf"""
         CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+             WHEN {line} RLIKE r'^{_PLAIN_QUOTED}(?:,{_PLAIN_QUOTED})*+\z'
+             THEN split(substring({line}, 2, length({line}) - 2), '","')
              WHEN {line} RLIKE r'(?s)^{_FIELD}(?:,{_FIELD})*+\z'
              THEN transform(regexp_extract_all({line} || ',', r'(?s)({_FIELD}),'), field -> {value})
         END"""
