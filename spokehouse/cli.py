@@ -19,12 +19,15 @@ from spokehouse.jobs.views import register_views
 from spokehouse.jobs.warehouse import Warehouse
 from spokehouse.plans.calendar import Calendar
 from spokehouse.plans.feeds import FEEDS, TRIP_COLUMNS
-from spokehouse.plans.reports import MEASURES
+from spokehouse.plans.reports import ATTRIBUTES, MEASURES
+from spokehouse.plans.staging import UnreadableValues
 from spokehouse.session import get_session
 from spokehouse.sources.catalog import read_table, save_table
 from spokehouse.streaming.layers import keep_bronze_trips
 from spokehouse.streaming.sinks import drain
 
+logger = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 
 
@@ -181,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_rebuild_dates).add_argument("dates", nargs="+", type=date.fromisoformat)
     options = command(_report)
     options.add_argument("--measures", nargs="+", choices=list(MEASURES), default=list(MEASURES))
-    options.add_argument("--by", nargs="+", default=[])
+    options.add_argument("--by", nargs="+", choices=ATTRIBUTES, default=[], metavar="NAME")
     options.add_argument("--where", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     command(_sql, "statement")
     return parser
@@ -197,7 +200,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("spokehouse").setLevel(logging.INFO)
 
     warehouse = Warehouse(get_session(), args.warehouse, args.grain)
-    result = args.action(warehouse, Run(args.run_id, args.run_time), args)
+    logger.info("--run-id %s --run-time %s", args.run_id, args.run_time.isoformat())
+    try:
+        result = args.action(warehouse, Run(args.run_id, args.run_time), args)
+    except (FileNotFoundError, UnreadableValues, snapshot.InvalidSnapshot) as error:
+        parser.exit(1, f"spokehouse: {error}\n")
     if result is None:
         return
     if args.output_table:

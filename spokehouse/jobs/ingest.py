@@ -16,8 +16,9 @@ from spokehouse.operators.cleaning import all_present
 from spokehouse.operators.merging import upsert_by_key
 from spokehouse.plans.feeds import TRIP_COLUMNS, TRIPS, WEATHER
 from spokehouse.session import cached, checkpoint, concurrently, local_rows, materialized
-from spokehouse.sources.csv_files import MALFORMED_TEXT, Landing, read_csv
+from spokehouse.sources.csv_files import MALFORMED_TEXT, read_csv
 from spokehouse.sources.days import Days
+from spokehouse.sources.landing import Landing
 
 MAX_TABLE_COLUMNS = 1000
 

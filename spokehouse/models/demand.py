@@ -26,6 +26,8 @@ _WEATHER = {
 }
 _WEEKDAYS = {f"weekday_{day}": f"int(weekday(demand_date) = {day})" for day in range(1, 7)}
 _FEATURES = [*_WEATHER, *_WEEKDAYS]
+# Weather unlike any in training must not scale the baseline by more than about 20.
+_MAX_LOG_FACTOR = 3.0
 
 
 def _examples(trips: DataFrame, dimension: DataFrame, cutoff: date) -> DataFrame:
@@ -84,7 +86,8 @@ def forecast_demand(trips: DataFrame, dimension: DataFrame, cutoff: date) -> Dat
             family="poisson", labelCol="actual_trips", offsetCol="offset", regParam=1e-4, tol=1e-4
         ).fit(assembler.transform(training.withColumn("offset", F.log("baseline_trips"))))
         terms = (F.col(name) * float(b) for name, b in zip(_FEATURES, model.coefficients))
-        log_factor = sum(terms, F.lit(model.intercept))
+        limit = F.lit(_MAX_LOG_FACTOR)
+        log_factor = F.greatest(-limit, F.least(limit, sum(terms, F.lit(model.intercept))))
     return examples.where("NOT training").select(
         F.col(TRIP_PLACE[0]).alias("lat_bucket"),
         F.col(TRIP_PLACE[1]).alias("lon_bucket"),

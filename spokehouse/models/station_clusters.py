@@ -15,7 +15,7 @@ SHARES = [f"{period.lower()}_share" for period in PERIODS_OF_DAY.labels]
 
 # k-means finds a local optimum. One that leaves more of the spread than this gets another start.
 _GOOD_ENOUGH_SPREAD = 0.5
-_STARTS = 6
+_STARTS = ("k-means||", "k-means||", "k-means||", "random", "random", "random")
 
 
 def arrival_profiles(trips: DataFrame, min_arrivals: int) -> DataFrame:
@@ -45,8 +45,8 @@ def cluster_by_arrivals(trips: DataFrame, clusters: int = 4, min_arrivals: int =
     assembler = VectorAssembler(inputCols=SHARES, outputCol="features")
     learner = KMeans(k=clusters, weightCol="count", predictionCol="cluster_no", maxIter=100)
     attempts = []
-    for seed in range(_STARTS):
-        model = learner.setSeed(seed).fit(assembler.transform(distinct))
+    for seed, start in enumerate(_STARTS):
+        model = learner.setSeed(seed).setInitMode(start).fit(assembler.transform(distinct))
         empty = clusters - sum(size > 0 for size in model.summary.clusterSizes)
         attempts.append((empty, model.summary.trainingCost, seed, model))
         if not empty and model.summary.trainingCost <= _GOOD_ENOUGH_SPREAD * total_spread:

@@ -68,7 +68,7 @@ def temporal_match(
 
     The more readings a day has, the more slots it is cut into, so an event checks a handful of
     spans whether a place reports daily or every second. The only window holds the readings of one
-    key and day.
+    key and day, which the clock bounds once they are deduplicated by time.
     """
     if pick not in _SPANS:
         raise ValueError(f"pick must be one of {list(_SPANS)}, not {pick!r}.")

@@ -47,6 +47,7 @@ WEATHER_ATTRIBUTES = (
     "scd_valid_to",
     "scd_current_flag",
 )
+ATTRIBUTES = (*mart.FACT_GRAIN, *CALENDAR_ATTRIBUTES, *WEATHER_ATTRIBUTES)
 DRILL_LEVELS = {"total": (), "year": MONTH[:1], "quarter": MONTH[:2], "month": MONTH[:3]}
 CHARTS = {
     "age_range": mart.AGE_BANDS,

@@ -12,7 +12,7 @@ from spokehouse.plans.feeds import TRIP_COLUMNS, TRIPS, WEATHER
 from spokehouse.plans.lineage import file_contributions
 from spokehouse.queries.export import Export, new_run
 from spokehouse.session import concurrently
-from spokehouse.sources.csv_files import Landing
+from spokehouse.sources.landing import Landing
 
 
 def _awaiting_files(export: Export) -> tuple[Warehouse, str]:

@@ -1,6 +1,6 @@
 """The streaming jobs, fed by replaying an export.
 
-A table comes in a few deliveries. The stream is stopped after each and resumed from its checkpoint
+Input comes in a few deliveries. The stream is stopped after each and resumed from its checkpoint
 for the next, and the query returns what it has built by the end.
 """
 
@@ -12,12 +12,11 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from spokehouse.jobs.ingest import trip_landing
 from spokehouse.jobs.warehouse import Warehouse
 from spokehouse.plans.feeds import TRIPS
 from spokehouse.queries.export import Export
 from spokehouse.session import concurrently, scratch_folder
-from spokehouse.sources.replay import Replay, in_file_order, out_of_order
+from spokehouse.sources.replay import FileReplay, Replay, in_file_order, out_of_order
 from spokehouse.streaming import activity, alerts, layers
 from spokehouse.streaming.sinks import drain
 
@@ -45,11 +44,12 @@ def feed(job: Callable[..., DataStreamWriter], warehouse: Warehouse, *replays: R
 
 
 def stream_ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze trips, upserted from the landing folder a few files at a time."""
+    """Bronze trips, upserted from files as they arrive in the landing folder."""
     export = Export(spark, data_dir)
-    warehouse, folder = export.warehouse(), export.trip_files()
-    files_per_batch = -(-trip_landing(warehouse, folder).files().count() // DELIVERIES)
-    drain(layers.keep_bronze_trips(warehouse, folder, files_per_batch))
+    warehouse = export.warehouse()
+    files = FileReplay(export.table("trip_file_lines"), scratch_folder(spark))
+    for _ in files.deliver(DELIVERIES):
+        drain(layers.keep_bronze_trips(warehouse, files.root))
     return warehouse.bronze(TRIPS).read()
 
 

@@ -1,33 +1,19 @@
-"""Landing CSV files: a header, commas, double quotes and backslash escapes, all columns text.
-
-:func:`read_csv` uses Spark's CSV reader and needs one layout for all files. :class:`Landing`
-is for folders whose files disagree: it reads plain lines, so large files still split across
-tasks, and maps each record's fields by the header of its own file.
-"""
+"""CSV files of one layout: a header, commas, double quotes and backslash escapes, all text."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.names import quoted, text_literal
-from spokehouse.operators.cleaning import computed_once, normalize_columns
-from spokehouse.operators.joins import lookup
-from spokehouse.sources.folders import Folder, escape_glob
+from spokehouse.functions.names import quoted
+from spokehouse.operators.cleaning import normalize_columns
+from spokehouse.sources.folders import escape_glob
 
 CSV_DIALECT = {"header": True, "sep": ",", "quote": '"', "escape": "\\"}
 MALFORMED_TEXT = "malformed_text"
 
-# A quote only opens at the start of a field. Inside quotes a backslash escapes one character.
-_QUOTED_TEXT = r'(?:[^"\\]++|\\.)*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-_PLAIN_QUOTED = r'"[^"\\]*+"'
-_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
-_LINE_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
-
 
 def read_csv(
     spark: SparkSession,
@@ -57,7 +43,7 @@ def read_csv(
         reader = reader.schema(text_schema([*columns, MALFORMED_TEXT]))
     rows = reader.csv(escape_glob(str(path)))
     if file_column:
-        rows = rows.withColumn(file_column, F.expr(_decoded("_metadata.file_name")))
+        rows = rows.withColumn(file_column, F.expr(decoded_uri("_metadata.file_name")))
     return normalize_columns(rows)
 
 
@@ -66,167 +52,6 @@ def text_schema(columns: Iterable[str]) -> str:
     return ", ".join(f"{quoted(name)} string" for name in columns)
 
 
-def _decoded(uri: str) -> str:
+def decoded_uri(uri: str) -> str:
+    """SQL that undoes the percent-encoding of the paths in Spark's ``_metadata`` column."""
     return f"url_decode(replace({uri}, '+', '%2B'))"
-
-
-def _fields(line: str) -> str:
-    """The values in a line; null if a quote stays open. Plain lines and fields take short cuts."""
-    inside = rf"""regexp_replace(field, r'(?s)^"({_QUOTED_TEXT})"', '$1')"""
-    value = rf"""
-        CASE WHEN NOT startswith(field, '"') THEN field
-             WHEN NOT contains(field, char(92)) THEN replace(field, '"')
-             ELSE regexp_replace({inside}, r'(?s)\\(.)', '$1')
-        END"""
-    return rf"""
-        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-             WHEN {line} RLIKE r'^{_PLAIN_QUOTED}(?:,{_PLAIN_QUOTED})*+\z'
-             THEN split(substring({line}, 2, length({line}) - 2), '","')
-             WHEN {line} RLIKE r'(?s)^{_FIELD}(?:,{_FIELD})*+\z'
-             THEN transform(regexp_extract_all({line} || ',', r'(?s)({_FIELD}),'), field -> {value})
-        END"""
-
-
-def _header_names(line: str) -> Column:
-    return F.expr(f"coalesce(transform({_fields(line)}, name -> replace(name, ' ', '_')), array())")
-
-
-def _text_array(values: Iterable[str]) -> str:
-    return f"array({', '.join(map(text_literal, values))})"
-
-
-class Landing:
-    """A folder tree of CSV files with one record per line.
-
-    A file is accepted if its header holds every name in ``required``. As everywhere in Spark,
-    names that start with ``_`` or ``.`` are unfinished uploads and are not read.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, required: Sequence[str]):
-        self.spark = spark
-        self.root = Folder(spark, root).path
-        self.required = list(required)
-
-    def files(self) -> DataFrame:
-        """``file_path`` (below the root) and ``file_name`` of every file; none is opened."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        uris = listing.load(escape_glob(self.root)).selectExpr("_metadata.file_path AS file_uri")
-        return self.with_names(uris).drop("file_uri")
-
-    def lines(self, file_paths: Iterable[str] | None = None) -> DataFrame:
-        """The lines of all files, or of the given ones.
-
-        Positions are only stable within one scan, so cache the result before reading it twice.
-        """
-        paths = [self.root] if file_paths is None else [f"{self.root}/{p}" for p in file_paths]
-        text = self.spark.read.options(**_LINE_OPTIONS).text(list(map(escape_glob, paths)))
-        return self.positioned(self._with_origin(text))
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Lines of files as they arrive; pass each micro-batch through :meth:`positioned`."""
-        reader = self.spark.readStream.options(**_LINE_OPTIONS)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # By default a file is ignored if it was last modified a week before the newest one.
-        return self._with_origin(reader.option("maxFileAge", "36500d").text(escape_glob(self.root)))
-
-    @staticmethod
-    def positioned(lines: DataFrame) -> DataFrame:
-        """Number the lines of each file's first block, so that its header has the least number."""
-        position = "IF(first_block, monotonically_increasing_id(), NULL) AS position"
-        return lines.selectExpr("file_uri", "line", position)
-
-    def with_names(self, rows: DataFrame) -> DataFrame:
-        """Add ``file_path`` and ``file_name`` to rows that have a ``file_uri``."""
-        root_length = len(re.sub(_SCHEME_AND_HOST, "", self.root).rstrip("/"))
-        path = _decoded(f"regexp_replace(file_uri, r'{_SCHEME_AND_HOST}', '')")
-        return rows.selectExpr(
-            "*",
-            f"substring({path}, {root_length + 2}) AS file_path",
-            f"substring_index({path}, '/', -1) AS file_name",
-        )
-
-    def headers(self, lines: DataFrame) -> DataFrame:
-        """One row per file: its names, its ``header`` as an array and whether it is accepted."""
-        first = (
-            lines.where("position IS NOT NULL")
-            .groupBy("file_uri")
-            .agg(F.min("position").alias("position"), F.min_by("line", "position").alias("line"))
-        )
-        return self._with_header(first).withColumnRenamed("position", "header_position")
-
-    def records(self, lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """One row per record: ``columns``, file names, the raw ``line`` and ``reject_reason``.
-
-        Empty and absent fields are null. The reason is null for a good record. Every line of a
-        rejected file is returned, its header too, so that none goes unrecorded.
-        """
-        positions = [f"int(array_position(header, {text_literal(name)})) - 1" for name in columns]
-        layouts = headers.selectExpr(
-            "* EXCEPT (header)", "size(header) AS width", f"array({', '.join(positions)}) AS places"
-        )
-        body = lookup(lines, layouts, ["file_uri"]).where(
-            "IF(position <=> header_position, NOT accepted, line != '')"
-        )
-        values = (
-            f"nullif(get(fields, places[{index}]), '') AS {quoted(name)}"
-            for index, name in enumerate(columns)
-        )
-        return computed_once(body, F.expr(f"{_fields('line')} AS fields")).selectExpr(
-            *values,
-            "file_path",
-            "file_name",
-            "line",
-            """CASE WHEN NOT accepted THEN 'rejected_file'
-                    WHEN fields IS NULL OR size(fields) != width THEN 'malformed_record'
-               END AS reject_reason""",
-        )
-
-    def validate(self, columns: Sequence[str]) -> DataFrame:
-        """Per file, in one scan: how its header differs from ``columns``, and its line counts."""
-        by_width = (
-            self.lines()
-            .withColumn("width", F.expr(f"IF(line = '', 0, array_size({_fields('line')}))"))
-            .groupBy("file_uri", "width")
-            .agg(
-                F.count("*").alias("lines"),
-                F.min_by(F.struct("position", "line", "width"), "position").alias("first"),
-            )
-        )
-        files = by_width.groupBy("file_uri").agg(
-            F.min("first").alias("first"), F.collect_list(F.struct("width", "lines")).alias("tally")
-        )
-
-        def lines_with(test: str) -> str:
-            after_header = "t.lines - int(t.width <=> first.width)"
-            return f"aggregate(tally, 0L, (total, t) -> total + IF({test}, {after_header}, 0))"
-
-        known = _text_array(columns)
-        return self._with_header(files.withColumn("line", F.col("first.line"))).selectExpr(
-            "file_path",
-            "accepted",
-            f"array_join(array_except({known}, header), ',') AS missing_columns",
-            f"array_join(filter(header, name -> NOT array_contains({known}, name)), ',')"
-            " AS unknown_columns",
-            lines_with("t.width = 0") + " AS empty_lines",
-            lines_with("t.width IS NULL OR t.width NOT IN (0, size(header))")
-            + " AS malformed_records",
-            lines_with("t.width > 0 AND t.width = size(header)") + " AS good_records",
-        )
-
-    @staticmethod
-    def _with_origin(text: DataFrame) -> DataFrame:
-        return text.selectExpr(
-            "_metadata.file_path AS file_uri",
-            "_metadata.file_block_start = 0 AS first_block",
-            "IF(endswith(value, char(13)), left(value, length(value) - 1), value) AS line",
-        )
-
-    def _with_header(self, first_lines: DataFrame) -> DataFrame:
-        lacking = f"array_except({_text_array(self.required)}, header)"
-        return (
-            self.with_names(first_lines)
-            .withColumn("header", _header_names("line"))
-            .withColumn("accepted", F.expr(f"size({lacking}) = 0"))
-            .drop("line")
-        )

@@ -13,26 +13,40 @@ from spokehouse.sources.csv_files import CSV_DIALECT
 from spokehouse.sources.folders import Folder, escape_glob
 
 
-def restore_files(lines: DataFrame, folder: str) -> str:
-    """Write ``(file_path, line_no, line_text)`` rows as files in a new folder; return their root.
+class FileReplay:
+    """``(file_path, line_no, line_text)`` rows that arrive as files in the new folder ``root``.
 
     Each file is sorted and written by one task, as a single file has to be.
     """
-    (
-        lines.repartition("file_path")
-        .sortWithinPartitions("file_path", "line_no")
-        .select("file_path", "line_text")
-        .write.partitionBy("file_path")
-        .options(lineSep="\r\n", maxRecordsPerFile=0, compression="none")
-        .text(f"{folder}/files/_written")
-    )
-    root = Folder(lines.sparkSession, f"{folder}/files")
-    for written in root.names("_written/file_path=*/part-*"):
-        file_path = unquote(written.split("/")[1].partition("=")[2])
-        if any(part[:1] in ("", ".", "_") for part in file_path.split("/")):
-            raise ValueError(f"{file_path!r} is not a visible path below the landing folder.")
-        root.rename(written, file_path)
-    return root.path
+
+    def __init__(self, lines: DataFrame, root: str):
+        self.root = root
+        self._landing = Folder(lines.sparkSession, root)
+        (
+            lines.repartition("file_path")
+            .sortWithinPartitions("file_path", "line_no")
+            .select("file_path", "line_text")
+            .write.partitionBy("file_path")
+            .options(lineSep="\r\n", maxRecordsPerFile=0, compression="none")
+            .text(f"{root}/_waiting")
+        )
+
+    def deliver(self, deliveries: int) -> Iterator[int]:
+        """Put the files in place in several deliveries, not in name order, pausing after each."""
+        waiting = self._landing.names("_waiting/file_path=*/part-*")
+        for number in range(deliveries):
+            for written in waiting[number::deliveries]:
+                path = unquote(written.split("/")[1].partition("=")[2])
+                if any(part[:1] in ("", ".", "_") for part in path.split("/")):
+                    raise ValueError(f"{path!r} is not a visible path below the landing folder.")
+                self._landing.rename(written, path)
+            yield number
+
+
+def restore_files(lines: DataFrame, root: str) -> str:
+    """Put all files of a :class:`FileReplay` in place at once; return their root."""
+    next(FileReplay(lines, root).deliver(1))
+    return root
 
 
 def export_csv(rows: DataFrame, file_column: str, folder: str) -> str:

@@ -28,7 +28,17 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(1, "window"), (2, "window")]
 
 
-def test_an_unreadable_window_start_is_a_usage_error(tmp_path, capsys):
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        ("snapshot TRIPS starttime,bikeid --start soon", "--start"),
+        ("snapshot TRIPS bikeid", "The key of TRIPS is"),
+        ("report --by colour", "invalid choice"),
+        ("report", "Gold has never been released"),
+    ],
+)
+def test_mistakes_end_with_a_message(tmp_path, capsys, arguments, message):
     with pytest.raises(SystemExit):
-        main([str(tmp_path), "snapshot", "TRIPS", "starttime,bikeid", "--start", "soon"])
-    assert "--start" in capsys.readouterr().err
+        main([str(tmp_path), *arguments.split()])
+    assert message in capsys.readouterr().err

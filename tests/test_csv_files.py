@@ -5,7 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spokehouse.session import cached
-from spokehouse.sources.csv_files import Landing, read_csv
+from spokehouse.sources.csv_files import read_csv
+from spokehouse.sources.landing import Landing
 from spokehouse.sources.replay import export_csv, restore_files
 from tests.support import in_order, tuples, write_csv
 
