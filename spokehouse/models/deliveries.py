@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import geo_bucket
@@ -21,18 +21,17 @@ from spokehouse.plans.mart import TRIP_PLACE, readings_by_place
 from spokehouse.plans.staging import START_POINT, TRIP_CASTS, TRIP_KEY
 from spokehouse.session import checkpoint
 
+_DATE_PREFIX = "^[0-9]{8}"
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
-_REASONS = {"volume_score": "volume", "late_score": "lateness", "bad_score": "bad_values"}
 
 
 def _file_summaries(bronze: DataFrame, period_days: int) -> DataFrame:
     """Per file: its rows, the late and the bad ones, and the place where most of them start."""
+    date_text = f"regexp_substr(meta_filename, '{_DATE_PREFIX}')"
     typed = bronze.select(
         "meta_filename",
-        F.expr("try_to_date(regexp_substr(meta_filename, '^[0-9]{8}'), 'yyyyMMdd')").alias(
-            "delivery_date"
-        ),
+        F.expr(f"try_to_date({date_text}, 'yyyyMMdd') AS delivery_date"),
         *(cast.column for cast in TRIP_CASTS),
         *(F.expr(f"trim({cast.source}) != '' AS sent_{cast.name}") for cast in TRIP_CASTS),
     )
@@ -55,7 +54,7 @@ def _file_summaries(bronze: DataFrame, period_days: int) -> DataFrame:
             F.max(F.struct("rows", *TRIP_PLACE)).alias("main"),
         )
         .withColumns({name: F.col(f"main.{name}") for name in TRIP_PLACE})
-        .withColumn("series", F.regexp_replace("meta_filename", "^[0-9]{8}", ""))
+        .withColumn("series", F.regexp_replace("meta_filename", _DATE_PREFIX, ""))
     )
 
 
@@ -74,67 +73,84 @@ def _wet_periods(dimension: DataFrame, period_days: int) -> DataFrame:
     )
 
 
+def _against_series(files: DataFrame) -> DataFrame:
+    """Add each file's series medians, and how much wetter and later its period was than those."""
+
+    def usual(value: str) -> Column:
+        return F.expr(f"percentile_approx({value}, 0.5)").over(Window.partitionBy("series"))
+
+    day = "unix_date(delivery_date)"
+    return files.withColumns(
+        {
+            "usual_rows": usual("row_count"),
+            "usual_late": usual("late_share"),
+            "usual_bad": usual("bad_share"),
+            "wetness": F.col("wet") - usual("wet"),
+            "days": F.expr(day) - usual(day),
+        }
+    ).fillna(0, ["wetness", "days"])
+
+
+def _with_expected_rows(files: DataFrame) -> DataFrame:
+    """Fit volume to wetness and time. No file counts as more than double or half its usual size."""
+    growth = F.expr("greatest(-ln(2), least(ln(2), ln(row_count / usual_rows)))")
+    fit = fit_plane(files.withColumn("growth", growth), [], "growth", "wetness", "days").first()
+    expected = F.lit(0)
+    if fit:
+        expected = fit.intercept + fit.slope1 * F.col("wetness") + fit.slope2 * F.col("days")
+    return files.withColumn("expected_rows", F.col("usual_rows") * F.exp(expected))
+
+
+def _spread(files: DataFrame, departure: Column) -> Column:
+    """A standard deviation measured by the median, so that outliers do not hide each other."""
+    return files.select(F.percentile_approx(F.abs(departure), 0.5)).scalar() * _MAD_TO_SIGMA
+
+
+def _volume_score(files: DataFrame) -> Column:
+    departure = F.expr("ln(row_count / expected_rows)")
+    return departure / F.sqrt(_spread(files, departure) ** 2 + 1 / F.col("expected_rows"))
+
+
+def _share_score(files: DataFrame, name: str) -> Column:
+    """The arcsine makes a share's counting noise the same at every level."""
+    angle = f"asin(sqrt({name}_share)) - asin(sqrt(usual_{name}))"
+    departure = F.expr(f"2 * sqrt(row_count) * ({angle})")
+    return departure / F.greatest(_spread(files, departure), F.lit(1.0))
+
+
 def abnormal_deliveries(
     bronze: DataFrame, dimension: DataFrame, period_days: int = 7, threshold: float = 3.5
 ) -> DataFrame:
-    """Score each trip file's volume, lateness and bad values, and flag scores above ``threshold``.
+    """Score each trip file's volume, lateness and bad values, and flag it with its ``reasons``.
 
     The expected volume is the series' median, adjusted for a shared trend and for how wet the
     period was, so a rainy week is not taken for a short delivery. A trip is late if it starts
     before the period, and bad if it lacks a key or has an unreadable value. A score is a departure
-    in standard deviations, measured by medians so that outliers do not hide each other, and never
-    smaller than counting noise. Only too little or too much volume counts in both directions.
+    in standard deviations, allowing for the counting noise of small files. Volume is abnormal
+    beyond ``threshold`` in either direction, the two shares only above it.
     """
-    series = Window.partitionBy("series")
-
-    def usual(value: str):
-        return F.expr(f"percentile_approx({value}, 0.5)").over(series)
-
     summaries = _file_summaries(bronze, period_days)
-    files = checkpoint(
-        lookup(summaries, _wet_periods(dimension, period_days), [*TRIP_PLACE, "delivery_date"])
-        .withColumns(
-            {
-                "usual_rows": usual("row_count"),
-                "usual_late": usual("late_share"),
-                "usual_bad": usual("bad_share"),
-                "wetness": F.col("wet") - usual("wet"),
-                "days": F.expr("unix_date(delivery_date)") - usual("unix_date(delivery_date)"),
-            }
-        )
-        .fillna(0, ["wetness", "days"])
-        .withColumn("growth", F.expr("greatest(-0.7D, least(0.7D, ln(row_count / usual_rows)))"))
+    weather = _wet_periods(dimension, period_days)
+    compared = _against_series(lookup(summaries, weather, [*TRIP_PLACE, "delivery_date"]))
+    files = _with_expected_rows(checkpoint(compared))
+    reasons = F.concat_ws(
+        ",",
+        F.when(F.abs("volume_score") > threshold, "volume"),
+        F.when(F.col("late_score") > threshold, "lateness"),
+        F.when(F.col("bad_score") > threshold, "bad_values"),
     )
-    fit = fit_plane(files, [], "growth", "wetness", "days").first()
-    growth = F.lit(0)
-    if fit:
-        growth = fit.intercept + fit.slope1 * F.col("wetness") + fit.slope2 * F.col("days")
-
-    def share_departure(name: str):
-        """The arcsine makes a share's counting noise the same at every level."""
-        angle = f"asin(sqrt({name}_share)) - asin(sqrt(usual_{name}))"
-        return F.expr(f"2 * sqrt(row_count) * ({angle})")
-
-    expected = files.withColumn("expected_rows", F.col("usual_rows") * F.exp(growth))
-    drift = expected.selectExpr("percentile_approx(abs(ln(row_count / expected_rows)), 0.5)")
-    volume_noise = F.sqrt((drift.scalar() * _MAD_TO_SIGMA) ** 2 + 1 / F.col("expected_rows"))
-
-    def share_score(name: str):
-        typical = expected.select(F.percentile_approx(F.abs(share_departure(name)), 0.5)).scalar()
-        return share_departure(name) / F.greatest(typical * _MAD_TO_SIGMA, F.lit(1.0))
-
-    scored = expected.select(
-        "meta_filename",
-        "delivery_date",
-        "row_count",
-        "expected_rows",
-        "late_share",
-        "bad_share",
-        (F.expr("ln(row_count / expected_rows)") / volume_noise).alias("volume_score"),
-        share_score("late").alias("late_score"),
-        share_score("bad").alias("bad_score"),
+    return (
+        files.select(
+            "meta_filename",
+            "delivery_date",
+            "row_count",
+            "expected_rows",
+            "late_share",
+            "bad_share",
+            _volume_score(files).alias("volume_score"),
+            _share_score(files, "late").alias("late_score"),
+            _share_score(files, "bad").alias("bad_score"),
+        )
+        .withColumn("reasons", reasons)
+        .withColumn("abnormal", F.col("reasons") != "")
     )
-    sizes = {name: F.abs(name) if name == "volume_score" else F.col(name) for name in _REASONS}
-    reasons = (F.when(sizes[name] > threshold, reason) for name, reason in _REASONS.items())
-    flagged = scored.withColumn("reasons", F.concat_ws(",", *reasons))
-    return flagged.withColumn("abnormal", F.col("reasons") != "")

@@ -3,7 +3,7 @@ WITH files AS (
         (SELECT count(*) FROM bronze_trips WHERE meta_filename = file_name) AS bronze_rows
     FROM ${landing_lines}
 ),
-judged AS (
+classified AS (
     SELECT file_path, file_name, bronze_rows,
         CASE WHEN bronze_rows > 0 OR EXISTS (
                  FROM meta_execution_log
@@ -17,4 +17,4 @@ judged AS (
 SELECT *,
     if(status = 'pending', dense_rank() OVER (PARTITION BY status ORDER BY file_name), NULL)
         AS load_order
-FROM judged
+FROM classified

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -47,49 +47,63 @@ def watch_steps(
     """
     endings = warehouse.table("streams/open_steps/endings", day=F.expr("date(slot)"))
     open_steps = _open_steps(warehouse)
-    origin, seconds = "TIMESTAMP_NTZ '0001-01-01 00:00:00'", timeout // timedelta(seconds=1)
-
-    def slot_of(time: str):
-        elapsed = f"CAST({time} - {origin} AS BIGINT)"
-        return F.expr(f"{origin} + ({elapsed} DIV {seconds}) * {seconds} * INTERVAL 1 SECOND")
-
-    def extremes(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_STEP, "slot").agg(
-            F.min("first_end").alias("first_end"), F.max("last_end").alias("last_end")
-        )
 
     def apply(batch: DataFrame, number: int) -> None:
         entries = batch.where(all_present(_STEP))
-        ended = entries.where("step_status IN ('FINISHED', 'FAILED')").select(
-            *_STEP,
-            slot_of("log_timestamp").alias("slot"),
-            F.col("log_timestamp").alias("first_end"),
-            F.col("log_timestamp").alias("last_end"),
-        )
-        started = entries.where("step_status = 'STARTED'").select(
-            *_STEP,
-            F.col("log_timestamp").alias("started_at"),
-            shifted("log_timestamp", timeout).alias("deadline"),
-        )
-        slots = F.explode(F.array(slot_of("started_at"), slot_of("deadline"))).alias("slot")
+        started = _starts(entries, timeout)
+        slots = F.array(_slot("started_at", timeout), _slot("deadline", timeout))
         end_days, start_days, latest = concurrently(
             warehouse.spark,
-            lambda: endings.merge(ended, extremes),
-            lambda: endings.days_of(started.select(slots)),
+            lambda: endings.merge(_endings(entries, timeout), _first_and_last),
+            lambda: endings.days_of(started.select(F.explode(slots).alias("slot"))),
             lambda: high_watermark(batch, "log_timestamp"),
         )
         stored_clock = open_steps.version().notes.get("clock", str(datetime.min))
         clock = max(datetime.fromisoformat(stored_clock), latest or datetime.min)
 
-        known = endings.read(Days.of([*end_days, *start_days]))
+        # Only a new ending can close a stored start, and only a nearby ending a new start.
+        relevant = endings.read(Days.of([*end_days, *start_days]))
         starts = open_steps.read().drop("overdue").unionByName(started).distinct()
-        for time, ends_it in (
-            ("started_at", "last_end >= started_at"),
-            ("deadline", "first_end <= deadline"),
-        ):
-            slotted = starts.withColumn("slot", slot_of(time))
-            starts = lookup(slotted, known, [*_STEP, "slot"], "anti", condition=ends_it)
         overdue = F.col("deadline") < moment_literal(clock)
-        open_steps.overwrite(starts.drop("slot").withColumn("overdue", overdue), clock=str(clock))
+        still_open = _not_ended(starts, relevant, timeout).withColumn("overdue", overdue)
+        open_steps.overwrite(still_open, clock=str(clock))
 
     return for_each_batch(warehouse, "open_steps", log, apply)
+
+
+def _slot(time: str, timeout: timedelta) -> Column:
+    """The start of the slot, one timeout long, that holds ``time``."""
+    origin, seconds = "TIMESTAMP_NTZ '0001-01-01 00:00:00'", timeout // timedelta(seconds=1)
+    elapsed = f"CAST({time} - {origin} AS BIGINT)"
+    return F.expr(f"{origin} + ({elapsed} DIV {seconds}) * {seconds} * INTERVAL 1 SECOND")
+
+
+def _starts(entries: DataFrame, timeout: timedelta) -> DataFrame:
+    return entries.where("step_status = 'STARTED'").select(
+        *_STEP,
+        F.col("log_timestamp").alias("started_at"),
+        shifted("log_timestamp", timeout).alias("deadline"),
+    )
+
+
+def _endings(entries: DataFrame, timeout: timedelta) -> DataFrame:
+    return entries.where("step_status IN ('FINISHED', 'FAILED')").select(
+        *_STEP,
+        _slot("log_timestamp", timeout).alias("slot"),
+        F.col("log_timestamp").alias("first_end"),
+        F.col("log_timestamp").alias("last_end"),
+    )
+
+
+def _first_and_last(endings: DataFrame) -> DataFrame:
+    return endings.groupBy(*_STEP, "slot").agg(
+        F.min("first_end").alias("first_end"), F.max("last_end").alias("last_end")
+    )
+
+
+def _not_ended(starts: DataFrame, endings: DataFrame, timeout: timedelta) -> DataFrame:
+    ended_in_slot_of = {"started_at": "last_end >= started_at", "deadline": "first_end <= deadline"}
+    for time, ended in ended_in_slot_of.items():
+        slotted = starts.withColumn("slot", _slot(time, timeout))
+        starts = lookup(slotted, endings, [*_STEP, "slot"], "anti", condition=ended)
+    return starts.drop("slot")

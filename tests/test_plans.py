@@ -10,7 +10,6 @@ from spokehouse.operators.joins import lookup
 from spokehouse.operators.matching import temporal_match
 from spokehouse.plans.mart import MATCH_TOLERANCE
 from spokehouse.queries import control, dashboard, history, staging, stations, weather
-from spokehouse.session import scratch_folder
 from tests.support import final_plan
 
 
@@ -89,7 +88,3 @@ def test_only_needed_columns_are_read(spark, exports):
     assert "ReadSchema: struct<starttime:string,bikeid:string>" in plan
     plan = final_plan(dashboard.trips_trend(spark, exports["sf0.001"]))
     assert "ReadSchema: struct<starttime:string,bikeid:string,scd_is_current:boolean>" in plan
-
-
-def test_scratch_space_is_in_the_shared_checkpoint_folder(spark):
-    assert scratch_folder(spark).startswith(spark.sparkContext.getCheckpointDir())

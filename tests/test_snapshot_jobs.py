@@ -7,8 +7,8 @@ import pytest
 from spokehouse.jobs import snapshot, windows
 from spokehouse.jobs.deploy import deploy, seed_snapshot_control
 from spokehouse.jobs.runs import Run
-from spokehouse.jobs.warehouse import CONTROL_SCHEMA
-from spokehouse.plans.feeds import TRIPS, WEATHER
+from spokehouse.jobs.warehouse import CONTROL_SCHEMA, Warehouse
+from spokehouse.plans.feeds import TRIPS, WEATHER, Feed
 from spokehouse.queries.history import snapshot_schema_change
 from spokehouse.queries.statements import statement
 from tests.support import assert_matches_sql, at, logged, open_export, reading, stop, trip, tuples
@@ -82,6 +82,18 @@ def test_a_window_may_run_over_a_column_outside_the_key(warehouse, raw, frame):
     assert window_starts(warehouse) == {"TRIPS": at(FEB)}
 
 
+def test_another_source_needs_only_a_feed_and_a_control_row(spark, raw, frame, tmp_path):
+    checks = Feed("CHECKS", ("dock", "seen_at", "free"), ("dock", "seen_at"), "seen_at", ())
+    warehouse = Warehouse(spark, tmp_path, feeds={checks.name: checks})
+    control = ("b", "s", "CHECKS", "dock, seen at", "seen at", at("2019-01-01"), 7, True, None)
+    warehouse.snapshot_control.overwrite(frame(CONTROL_SCHEMA, [control]))
+    for free in ("3", "4"):
+        warehouse.bronze(checks).overwrite(raw({"dock": "1", "seen_at": JAN, "free": free}))
+        windows.snapshot_configured(warehouse, Run())
+    history = warehouse.history(checks).read()
+    assert tuples(history, "free", "scd_is_current") == [("3", False), ("4", True)]
+
+
 def test_windows_move_together_and_once_per_run(warehouse, raw, monkeypatch):
     seed_snapshot_control(warehouse)
     warehouse.bronze(TRIPS).overwrite(raw(trip(JAN), trip(FEB)))
