@@ -21,6 +21,7 @@ from spokehouse.plans.calendar import Calendar
 from spokehouse.plans.feeds import FEEDS, TRIP_COLUMNS
 from spokehouse.plans.reports import ATTRIBUTES, MEASURES
 from spokehouse.plans.staging import UnreadableValues
+from spokehouse.queries.export import export_warehouse
 from spokehouse.session import get_session
 from spokehouse.sources.catalog import read_table, save_table
 from spokehouse.streaming.layers import keep_bronze_trips
@@ -141,6 +142,11 @@ def _sql(warehouse: Warehouse, run: Run, args: Arguments) -> DataFrame:
     return warehouse.spark.sql(args.statement)
 
 
+def _export(warehouse: Warehouse, run: Run, args: Arguments) -> None:
+    """Write the tables that the ready-made queries read to a new folder."""
+    export_warehouse(warehouse, args.folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spokehouse", description="Run a warehouse job.")
     parser.add_argument("warehouse", help="the warehouse's root folder")
@@ -187,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--by", nargs="+", choices=ATTRIBUTES, default=[], metavar="NAME")
     options.add_argument("--where", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     command(_sql, "statement")
+    command(_export, "folder")
     return parser
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from itertools import batched, chain
 
 from pyspark.sql import DataFrame, Window
@@ -202,10 +203,13 @@ def _upsert_files(
                 lambda: quarantine_records(warehouse, records, names[0]),
             )
             audit = _audit(records, bronze.read(Days.of(days)), names)
-            bronze.rewrite(
-                days, lambda stored: upsert_by_key(stored, batch, TRIPS.keys), last_files=names
+            upsert = partial(upsert_by_key, batch=batch, keys=TRIPS.keys)
+            per_file, _ = concurrently(
+                warehouse.spark,
+                audit.toArrow,
+                lambda: bronze.rewrite(days, upsert, last_files=names),
             )
-        warehouse.log.record(run, INGESTION_TRIPS, "LOADED", audit)
+    warehouse.log.record(run, INGESTION_TRIPS, "LOADED", warehouse.spark.createDataFrame(per_file))
 
 
 def _audit(records: DataFrame, stored: DataFrame, names: Sequence[str]) -> DataFrame:

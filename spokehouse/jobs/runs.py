@@ -77,9 +77,9 @@ class ExecutionLog:
     def record(
         self, run: Run, step: Step, status: str, details: DataFrame | Iterable[str | None] = (None,)
     ) -> None:
-        """Log one entry per context text, or per row of a frame with ``additional_context``."""
+        """Log an entry per context text, or per row of a small frame with ``additional_context``."""
         if not isinstance(details, DataFrame):
-            details = local_rows(self._spark, zip(details), "additional_context string").coalesce(1)
+            details = local_rows(self._spark, zip(details), "additional_context string")
         stamps = {
             "execution_id": F.lit(run.id),
             "pipeline_name": F.lit(step.pipeline),
@@ -87,7 +87,7 @@ class ExecutionLog:
             "step_status": F.lit(status.upper()),
             "log_timestamp": moment_literal(utc_now()),
         }
-        self.append(details.withColumns(stamps))
+        self.append(details.withColumns(stamps).coalesce(1))
 
     @contextmanager
     def step(self, run: Run, step: Step) -> Iterator[None]:

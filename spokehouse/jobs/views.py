@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from spokehouse.jobs.warehouse import Warehouse
 from spokehouse.plans import mart, staging
 from spokehouse.plans.feeds import TRIPS, WEATHER
+from spokehouse.sources.folders import Folder
 
 
 def register_views(warehouse: Warehouse) -> list[str]:
@@ -35,6 +36,9 @@ def register_views(warehouse: Warehouse) -> list[str]:
             trips = views["int_trips_banded"]
             calendar = warehouse.calendar()
             views["int_trips_weather"] = mart.keyed_to_gold(trips, gold.dim_weather, calendar)
+    for name in Folder(warehouse.spark, f"{warehouse.root}/quarantine").names():
+        if warehouse.quarantine(name).exists():
+            views[f"quarantine_{name}"] = warehouse.quarantine(name).read()
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)

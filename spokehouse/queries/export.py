@@ -55,6 +55,24 @@ def new_run() -> Run:
     return Run(time=RUN_TIME)
 
 
+def _stored_tables(warehouse: Warehouse) -> dict[str, Table]:
+    return {
+        "bronze_trips": warehouse.bronze(TRIPS),
+        "weather_feed": warehouse.bronze(WEATHER),
+        "trips_snapshot": warehouse.history(TRIPS),
+        "weather_snapshot": warehouse.history(WEATHER),
+        "meta_control_snapshot": warehouse.snapshot_control,
+        "meta_control_watermark": warehouse.watermarks,
+    }
+
+
+def export_warehouse(warehouse: Warehouse, data_dir: str) -> None:
+    """Write an export of a refreshed warehouse: every table but the archive of landing files."""
+    tables = {name: table.read() for name, table in _stored_tables(warehouse).items()}
+    for name, rows in {**tables, "meta_execution_log": warehouse.log.read()}.items():
+        rows.write.parquet(f"{data_dir}/{name}.parquet")
+
+
 class Export:
     """The exported tables in ``data_dir``, and what is commonly built from them."""
 
@@ -102,14 +120,7 @@ class Export:
         """A scratch warehouse that starts with the named tables. Only the log is copied."""
         large = Folder(self.spark, self._data_dir).size() >= _DAILY_PARTITIONS_FROM_BYTES
         warehouse = Warehouse(self.spark, scratch_folder(self.spark), "day" if large else "month")
-        tables = {
-            "bronze_trips": warehouse.bronze(TRIPS),
-            "weather_feed": warehouse.bronze(WEATHER),
-            "trips_snapshot": warehouse.history(TRIPS),
-            "weather_snapshot": warehouse.history(WEATHER),
-            "meta_control_snapshot": warehouse.snapshot_control,
-            "meta_control_watermark": warehouse.watermarks,
-        }
+        tables = _stored_tables(warehouse)
         for name in names:
             if name == "meta_execution_log":
                 warehouse.log.append(self.table(name))

@@ -47,23 +47,26 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_checkpoint_root(spark)}/spokehouse-{uuid.uuid4().hex}"
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, safe from executor loss."""
-    _checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Cut the lineage of ``rows`` by writing them to the shared folder, safe from executor loss.
+
+    Parquet is smaller than an RDD checkpoint, and tells Spark the true size when it plans joins.
+    """
+    return _written(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Write ``rows`` to a scratch folder of their own, which is removed when the block ends.
-
-    Unlike a cache or checkpoint this tells Spark their true size, so it can choose joins well.
-    """
+    """A :func:`checkpoint` for the length of a block; the folder it made is removed afterwards."""
     spark = rows.sparkSession
     path = scratch_folder(spark)
     try:
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(escape_glob(path))
+        yield _written(rows, path)
     finally:
         made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)

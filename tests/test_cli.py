@@ -4,6 +4,8 @@ import pytest
 
 from spokehouse.cli import main
 from spokehouse.plans.feeds import WEATHER
+from spokehouse.queries.__main__ import main as run_query
+from spokehouse.queries.catalog import all_queries
 from tests.support import reading, trip, tuples, write_csv
 
 
@@ -26,6 +28,18 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert "|Female|1|\n|Male|1|" in report
     run("--output", tmp_path / "out", "sql", "SELECT bike_id, match_kind FROM int_trips_weather")
     assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(1, "window"), (2, "window")]
+    assert "|0|" in run("sql", "SELECT count(*) FROM quarantine_trip_files")
+
+    run("export", tmp_path / "export")
+    run_query(["trips_by_weather", str(tmp_path / "export")])
+    assert "|Rain|2|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_every_query_is_listed_with_what_it_returns(capsys):
+    run_query([])
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == list(all_queries())
+    assert all(line.endswith(".") for line in lines)
 
 
 @pytest.mark.usefixtures("spark")

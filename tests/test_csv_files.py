@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokehouse.session import cached
+from spokehouse.session import cached, materialized
 from spokehouse.sources.csv_files import read_csv
 from spokehouse.sources.landing import Landing
 from spokehouse.sources.replay import export_csv, restore_files
@@ -69,6 +69,18 @@ def test_a_file_split_across_tasks_keeps_one_header(spark, setting, tmp_path):
     assert tuples(landing.validate(["a", "z"])) == [("big.csv", True, "z", "b_c", 0, 0, 1500)]
 
 
+def test_headers_are_still_told_from_records_after_the_cache_is_lost(spark, tmp_path):
+    for name in "123":
+        (tmp_path / f"{name}.csv").write_text(f"a\na\n{name}\n")
+    landing = Landing(spark, str(tmp_path), ["a"])
+    with cached(landing.lines()) as lines, materialized(landing.headers(lines)) as headers:
+        blocks = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+        assert blocks
+        for block in blocks:
+            block.unpersist(True)
+        assert tuples(landing.records(lines, headers, ["a"]), "a") == list(zip("123aaa"))
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
     text = 'a"\\,' * 100_000
     write_csv(tmp_path / "long.csv", [{"a": text}], ["a"])
