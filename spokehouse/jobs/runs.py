@@ -77,7 +77,7 @@ class ExecutionLog:
     def record(
         self, run: Run, step: Step, status: str, details: DataFrame | Iterable[str | None] = (None,)
     ) -> None:
-        """Log an entry per context text, or per row of a small frame with ``additional_context``."""
+        """Log an entry per context text, or per row of a small frame of further log columns."""
         if not isinstance(details, DataFrame):
             details = local_rows(self._spark, zip(details), "additional_context string")
         stamps = {
