@@ -17,7 +17,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
-from spokehouse.functions.names import quoted
 from spokehouse.operators.cleaning import computed_once
 from spokehouse.sources.days import Days, Grain
 from spokehouse.sources.folders import Folder, Journal, escape_glob
@@ -185,24 +184,27 @@ class Table:
     def _scan(
         self, state: Version, days: Days | None = None, without: Days | None = None
     ) -> DataFrame:
-        """Stored rows carry their date in a hidden column; borrowed ones compute it if needed."""
-        schema = self._schema(state)
-        columns = list(map(quoted, schema.names))
-        reader = self.spark.read.schema(schema.add(_DAY, DateType()))
+        """Stored rows carry their date in a hidden column, which Parquet can filter by."""
         names = state.grain.touched(state.parts, days) if days else state.parts
         folders = sorted(filter(None, map(state.parts.get, names)))
-        rows = reader.parquet(*(escape_glob(f"{self.path}/{folder}") for folder in folders))
-        if state.base is not None:
-            base = reader.parquet(escape_glob(state.base)).selectExpr(*columns)
-            if self._day is not None and (state.parts or days):
-                superseded = state.grain.days_in(state.parts).hold(_DAY)
-                base = computed_once(base, self._day.alias(_DAY)).where(~superseded)
-            rows = base.unionByName(rows, allowMissingColumns=True) if folders else base
+        rows = self._borrowed(state, dated=bool(days)) if state.base else None
+        if folders or rows is None:
+            reader = self.spark.read.schema(self._schema(state).add(_DAY, DateType()))
+            own = reader.parquet(*(escape_glob(f"{self.path}/{folder}") for folder in folders))
+            rows = own if rows is None else rows.unionByName(own, allowMissingColumns=True)
         if days:
             rows = rows.where(days.hold(_DAY))
         if without:
             rows = rows.where(~without.hold(_DAY))
-        return rows.selectExpr(*columns)
+        return rows.drop(_DAY)
+
+    def _borrowed(self, state: Version, dated: bool) -> DataFrame:
+        """The borrowed rows that no own partition supersedes; their date is computed if needed."""
+        rows = self.spark.read.schema(self._schema(state)).parquet(escape_glob(state.base))
+        if self._day is None or not (dated or state.parts):
+            return rows
+        superseded = state.grain.days_in(state.parts).hold(_DAY)
+        return computed_once(rows, self._day.alias(_DAY)).where(~superseded)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
