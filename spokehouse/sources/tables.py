@@ -212,16 +212,13 @@ class Table:
         if self._day is None:
             rows.write.parquet(target)
             return {"all": folder}
-        partition = self.version().grain.partition_sql(_DAY)
-        # Rebalancing merges small weeks or days into one task and splits a hot one across many.
-        (
-            rows.withColumn(_DAY, self._day)
-            .selectExpr("*", f"{partition} AS {_PARTITION}", f"weekofyear({_DAY}) AS _week")
-            .hint("rebalance", _PARTITION, "_week")
-            .drop("_week")
-            .write.partitionBy(_PARTITION)
-            .parquet(target)
-        )
+        grain = self.version().grain
+        rows = rows.withColumn(_DAY, self._day)
+        rows = rows.selectExpr("*", f"{grain.partition_sql(_DAY)} AS {_PARTITION}")
+        if grain is Grain.DAY:
+            # Keeps every task from writing a small file per day, and splits a hot day across many.
+            rows = rows.hint("rebalance", _PARTITION)
+        rows.write.partitionBy(_PARTITION).parquet(target)
         names = Folder(self.spark, target).names(f"{_PARTITION}=*")
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
