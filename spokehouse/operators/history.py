@@ -111,16 +111,15 @@ def detect_changes(source: DataFrame, history: DataFrame, keys: Sequence[str]) -
 def describe_changes(source: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of :func:`detect_changes` with their ``changed_columns`` and ``current_rows``.
 
-    To name the columns, this keeps the extremes of each column rather than of whole rows.
+    To name the columns, this reduces each column on its own: to its greatest value per key, and
+    whether all current rows have that value.
     """
     extremes, names = [], []
     for index, name in enumerate(_tracked(source, keys)):
         value = quoted(name)
-        extremes += [f"{kind}({value}) AS _{kind}{index}" for kind in ("min", "max", "count")]
-        same = (
-            f"_min{index} <=> {value} AND _max{index} <=> {value}"
-            f" AND _count{index} IN (0, current_rows)"
-        )
+        uniform = f"min({value}) <=> max({value}) AND count({value}) IN (0, count(*))"
+        extremes += [f"max({value}) AS _value{index}", f"{uniform} AS _uniform{index}"]
+        same = f"_uniform{index} AND _value{index} <=> {value}"
         names.append(f"IF({same}, NULL, {text_literal(name)})")
     return (
         source.selectExpr("*", "true AS _sent")

@@ -101,7 +101,7 @@ class Landing:
             "IF(position <=> header_position, NOT accepted, line != '')"
         )
         values = (
-            f"nullif(get(fields, places[{index}]), '') AS {quoted(name)}"
+            f"nullif(get(fields, get(places, {index})), '') AS {quoted(name)}"
             for index, name in enumerate(columns)
         )
         return computed_once(body, csv_fields("line").alias("fields")).selectExpr(
