@@ -8,16 +8,33 @@ from spokehouse.queries.__main__ import main as run_query
 from spokehouse.queries.catalog import all_queries
 from tests.support import reading, trip, tuples, write_csv
 
+START = "2019-01-05 10:00:00"
 
-def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
-    def run(*arguments) -> str:
+
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    """Runs a command on one warehouse, and returns what it printed without the spaces."""
+
+    def command(*arguments) -> str:
         main([str(tmp_path / "warehouse"), *map(str, arguments)])
         return capsys.readouterr().out.replace(" ", "")
 
-    trips, weather, start = tmp_path / "trips", tmp_path / "weather", "2019-01-05 10:00:00"
-    write_csv(trips / "1.csv", [trip(start), trip(start, "2", gender="1")])
-    write_csv(weather / "w.csv", [reading(start)], WEATHER.columns)
+    return command
+
+
+@pytest.fixture
+def trips(tmp_path):
+    write_csv(tmp_path / "trips" / "1.csv", [trip(START), trip(START, "2", gender="1")])
+    return tmp_path / "trips"
+
+
+@pytest.fixture
+def weather(tmp_path):
+    write_csv(tmp_path / "weather" / "w.csv", [reading(START)], WEATHER.columns)
+    return tmp_path / "weather"
 
+
+def test_a_day_in_the_life_of_a_warehouse(spark, run, trips, weather, tmp_path, capsys):
     run("deploy", "--first-day", "2019-01-01", "--last-day", "2019-12-31")
     assert "|1.csv|1.csv|0|pending|1|" in run("list-files", trips)
     assert "|1.csvloaded.|2|0|0|0|2|" in run("ingest-trips", trips)
@@ -35,6 +52,25 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert "|Rain|2|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_building_and_correcting_by_hand(run, trips, weather, tmp_path):
+    assert "|1.csv|true|||0|0|2|" in run("validate-files", trips)
+    run("build", trips, weather)
+    run("--output", tmp_path / "first", "sql", "SELECT * FROM bronze_trips WHERE bikeid = '1'")
+
+    write_csv(trips / "2.csv", [trip(START, "3")])
+    run("stream-trips", trips)
+    run("snapshot", "TRIPS", "starttime,bikeid")
+    run("rebuild-dates", "2019-01-05")
+    assert "|3|" in run("report", "--measures", "total_trips")
+
+    run("import-table", "TRIPS", tmp_path / "first")
+    run("snapshot", "TRIPS", "starttime,bikeid", "--drop-missing")
+    assert "|20190105|3|1|2|" in run("check-fact", "--rebuild")
+    run("reload-trips", trips)
+    counts = "SELECT count(*), (SELECT sum(trip_count) FROM fact_trips) FROM bronze_trips"
+    assert "|3|1|" in run("sql", counts)
+
+
 def test_every_query_is_listed_with_what_it_returns(capsys):
     run_query([])
     lines = capsys.readouterr().out.splitlines()
