@@ -1,7 +1,7 @@
 """Connected components and PageRank over an edge table ``(src, dst)``.
 
 Both iterate with joins and partial aggregates, so a hub is never gathered in one task, and both
-cut their lineage with reliable checkpoints.
+cut their lineage with reliable checkpoints, each released once the next is written.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import lookup
-from spokehouse.session import checkpoint
+from spokehouse.session import Scratch, checkpoint
 
 _STEPS_PER_CYCLE = 8
 
@@ -49,17 +49,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     to the lesser while large-star and small-star steps alternate (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014), so long chains take logarithmically many passes.
     """
-    links = checkpoint(
-        edges.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst").dropna().distinct()
-    )
-    stars = links.where("src != dst")
-    while True:
-        stars = checkpoint(_small_star(_large_star(stars)))
-        if _are_stars(stars):
-            break
-    selves = _both_ways(links).selectExpr("src", "src AS dst")
-    members = selves.unionByName(stars).groupBy(F.col("src").alias("node"))
-    return members.agg(F.min("dst").alias("component"))
+    directed = edges.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
+    with Scratch() as scratch:
+        links = scratch.keep(directed.dropna().distinct())
+        stars = links.where("src != dst")
+        while not _are_stars(stars):
+            stars = scratch.keep(_small_star(_large_star(stars)), replacing=stars)
+        selves = _both_ways(links).selectExpr("src", "src AS dst")
+        members = selves.unionByName(stars).groupBy(F.col("src").alias("node"))
+        return checkpoint(members.agg(F.min("dst").alias("component")))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -74,15 +72,22 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     steps and continues from their combination with the least residual (reduced rank
     extrapolation); only a small matrix of inner products is collected to find it.
     """
-    shares = checkpoint(_transition_shares(edges, damping))
+    with Scratch() as scratch:
+        shares = scratch.keep(_transition_shares(edges, damping))
+        state = _solve(shares, damping, tolerance, scratch)
+        score = F.col("x") / state.agg(F.sum("x")).scalar()
+        return checkpoint(state.select(F.col("src").alias("node"), score.alias("score")))
+
+
+def _solve(shares: DataFrame, damping: float, tolerance: float, scratch: Scratch) -> DataFrame:
     state = shares.where("src = dst").selectExpr("src", f"{1 / (1 - damping)!r}D AS x")
     residuals = [f"r{step}" for step in range(_STEPS_PER_CYCLE)]
-    limit = np.inf
+    limit, stored = np.inf, None
     while True:
         walk = _step(state, shares, "x", "r0").withColumn("r0", F.expr("1 + r0 - x"))
         for known, following in zip(residuals, residuals[1:]):
             walk = _step(walk, shares, known, following)
-        walk = checkpoint(walk)
+        walk = stored = scratch.keep(walk, replacing=stored)
 
         products = ", ".join(f"coalesce(sum({a} * {b}), 0D)" for a in residuals for b in residuals)
         gram, total, largest = walk.selectExpr(
@@ -97,8 +102,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         moved = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, residuals))
         state = walk.selectExpr("src", f"x + {moved} AS x")
         if largest <= tolerance:
-            score = F.col("x") / state.agg(F.sum("x")).scalar()
-            return state.select(F.col("src").alias("node"), score.alias("score"))
+            return state
 
 
 def _transition_shares(edges: DataFrame, damping: float) -> DataFrame:

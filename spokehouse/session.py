@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spokehouse.sources.folders import escape_glob
+from spokehouse.sources.folders import Folder, escape_glob
 
 # No result depends on these settings; they only save time.
 TUNING = {
@@ -25,6 +29,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipped_to: WeakSet[SparkContext] = WeakSet()
+
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; whatever is not given here comes from ``spark-submit``."""
@@ -32,6 +38,25 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this library on executors where it is not installed."""
+    if spark.sparkContext in _shipped_to:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder, name = Folder(spark, scratch_folder(spark)), f"{package.name}-{uuid.uuid4().hex}.zip"
+    folder.create(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+    _shipped_to.add(spark.sparkContext)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -72,6 +97,26 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
 
 
+class Scratch(AbstractContextManager):
+    """Checkpoints that last until they are replaced, or else to the end of a block."""
+
+    def __init__(self) -> None:
+        self._held: dict[DataFrame, ExitStack] = {}
+
+    def keep(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Checkpoint ``rows``, then release an earlier result of this method, if one is named."""
+        folder = ExitStack()
+        written = folder.enter_context(materialized(rows))
+        self._held[written] = folder
+        if replacing in self._held:
+            self._held.pop(replacing).close()
+        return written
+
+    def __exit__(self, *error) -> None:
+        while self._held:
+            self._held.popitem()[1].close()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block; lost blocks are recomputed from lineage."""

@@ -53,12 +53,16 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def make(self) -> None:
+        """Create the folder and its parents, where they are missing."""
+        self._files.mkdirs(self._path_class(self.path))
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all; an existing name is refused."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
@@ -93,4 +97,4 @@ class Journal:
 
     def add(self, number: int, document: dict) -> None:
         """Store a document under an unused number."""
-        self._folder.create_text(f"{number:010}.json", json.dumps(document, indent=1))
+        self._folder.create(f"{number:010}.json", json.dumps(document, indent=1).encode())
