@@ -14,8 +14,8 @@ import numpy as np
 
 _HISTORY = 8
 _ITERATIONS = 80
-_PENALTY = 0.02
-_SMOOTHING = 1e-4
+_PENALTY = 0.05
+_SMOOTHING = 1e-6
 
 
 class SparseRows(NamedTuple):

@@ -22,7 +22,7 @@ from spokehouse.llm.ordinal import SparseRows, fit_cumulative_link
 from spokehouse.llm.words import AT_PUNCTUATION, WORD_PATTERN, hashed_words
 from spokehouse.session import ship_package
 
-_WORD_BITS = 17
+_WORD_BITS = 20
 _FIRST_BYTE = 1 << _WORD_BITS
 _REPEATS = _FIRST_BYTE + 256
 _FEATURES = _REPEATS + 1
