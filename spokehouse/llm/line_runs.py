@@ -1,6 +1,6 @@
 """Delete runs of lines that repeat an earlier run, using only Spark's built-in functions.
 
-A *window* is the shortest stretch of lines, from any line on, that is long enough to count as a
+A *window* is the shortest stretch of lines, from any line on or up to any line, that counts as a
 run. Winnowing (Schleimer, Wilkerson and Aiken, 2003) selects the least line hash of each window
 as a fingerprint. Equal windows select the same line, so every repeated run shares a fingerprint
 with its original, and only positions with a shared fingerprint are looked at again.
@@ -105,7 +105,7 @@ def _hashed_lines(rows: DataFrame) -> DataFrame:
 def _fingerprints(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """A row per selected line: its ``fingerprint``, and as ``reach`` the windows that chose it."""
 
-    def window_length(start: Column) -> Column:
+    def shortest(start: Column) -> Column:
         """Null if the document ends before the window is long enough."""
         chars, choices = F.lit(0), []
         for length in range(1, min_lines + 1):
@@ -113,7 +113,7 @@ def _fingerprints(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame
             choices.append(F.when(chars >= (min_chars if length < min_lines else 0), length))
         return F.coalesce(*choices)
 
-    def window(length: Column, start: Column) -> Column:
+    def window(start: Column, length: Column) -> Column:
         marks = F.slice("marks", start + 1, length)
         # Of equal minima the rightmost is taken, so that the next window can take it again.
         from_right = F.array_position(F.reverse(marks), F.array_min(marks))
@@ -123,13 +123,22 @@ def _fingerprints(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame
             F.slice("numbers", start + 1, length).alias("line_numbers"),
         )
 
+    def windows_from(least: Column, start: Column) -> Column:
+        """A longer stretch is a window too while it would be no run without its first line."""
+        most = F.coalesce(F.get("shortest", start + 1), F.size("marks") - start)
+        lengths = F.when(least.isNull(), F.array()).otherwise(
+            F.sequence(least, F.greatest(least, most))
+        )
+        return F.transform(lengths, lambda length: window(start, length))
+
     def position(mark: Column, index: Column) -> Column:
         covering = F.slice("windows", F.greatest(index - (min_lines - 2), F.lit(1)), min_lines)
-        reach = F.filter(covering, lambda each: each["selected"] == index)
+        reach = F.filter(F.flatten(covering), lambda each: each["selected"] == index)
         return F.struct(mark["hash"].alias("fingerprint"), reach.alias("reach"))
 
-    lengths = F.transform("marks", lambda _, start: window_length(start))
-    windows = computed_once(lines, F.transform(lengths, window).alias("windows"))
+    lengths = F.transform("marks", lambda _, start: shortest(start))
+    lines = computed_once(lines, lengths.alias("shortest"))
+    windows = computed_once(lines, F.transform("shortest", windows_from).alias("windows"))
     positions = windows.select("document", F.inline_outer(F.transform("marks", position)))
     return positions.where(F.size("reach") > 0)
 

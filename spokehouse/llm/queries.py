@@ -32,11 +32,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> quality.GradeModel:
-    """A model of the grades of the labelled documents. A label that leaves it open is skipped."""
+def label_grades(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``grade``; null where a missing flag leaves the grade open."""
     good, toxic = F.col("quality") == 1, F.col("toxic") == 1
     grade = F.when(~good, JUNK).when(good & toxic, TOXIC).when(good & ~toxic, CLEAN)
-    ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.GradeModel:
+    """A model of the grades of the labelled documents."""
+    ratings = label_grades(read_table(spark, data_dir, "labels"))
     return quality.train_grade_model(read_table(spark, data_dir, "documents"), ratings)
 
 

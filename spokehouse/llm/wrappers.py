@@ -88,8 +88,8 @@ class Group:
 
 def page_wrapper(page: Element) -> Term:
     """The narrowest wrapper of one page."""
-    longest = max(_texts_outside_furniture(page), key=len, default="")
-    return _term(page, _hash(longest))
+    *_, main_paragraph = max(_ranked_texts(page), default=("",))
+    return _term(page, _hash(main_paragraph))
 
 
 def to_json(wrapper: Term) -> str:
@@ -117,12 +117,13 @@ def _hash(text: str) -> int:
     return zlib.crc32(text.encode())
 
 
-def _texts_outside_furniture(element: Element) -> Iterator[str]:
+def _ranked_texts(element: Element, unmarked: bool = True) -> Iterator[tuple[bool, int, str]]:
+    """Every text, led by what makes it the likelier main paragraph."""
     for child in element.children:
         if isinstance(child, Block):
-            yield child.text
-        elif not child.furniture:
-            yield from _texts_outside_furniture(child)
+            yield unmarked, len(child.text), child.text
+        else:
+            yield from _ranked_texts(child, unmarked and not child.furniture)
 
 
 def _term(node: Element | Block, article: int) -> Term:
