@@ -122,7 +122,9 @@ def apply_mix(docs: DataFrame, plan: DataFrame, *, id_column: str = "doc_id") ->
     """
     counts = plan.groupBy("doc_id").agg(F.round(F.avg("copies")).cast("int").alias("copies"))
     rows = docs.select(docs[id_column].alias("doc_id"), F.struct(docs["*"]).alias("row"))
-    taken = lookup(rows, counts.where("copies > 0"), ["doc_id"], "inner", null_safe=True)
+    # The counts grow with the corpus, so they are never broadcast; nor are the texts sorted.
+    wanted = counts.where("copies > 0").hint("shuffle_hash")
+    taken = lookup(rows, wanted, ["doc_id"], "inner", null_safe=True)
     return taken.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
