@@ -1,9 +1,9 @@
 """Match events to readings that share their keys and date, by time.
 
 Joining every event to every reading of its day and ranking the pairs costs events times readings.
-Instead each reading works out from its neighbours which span of the day it serves. Spans do not
-overlap, so an event finds its one reading with a lookup and nothing is ranked afterwards. Events
-are never grouped or windowed, and both joins can be split where one place is hot.
+Instead each reading works out from its neighbours which span of the day it serves. The spans cover
+the day without overlap, so one join gives an event its one reading and nothing is ranked afterwards.
+Events are never grouped or windowed, and the join can be split where one place is hot.
 
 Null keys match nothing, and no match crosses midnight.
 """
@@ -22,18 +22,18 @@ from spokehouse.operators.cleaning import all_present
 from spokehouse.operators.joins import lookup
 
 _LAST_MICRO = MICROS_PER_DAY - 1
-_READINGS_PER_SLOT = 4
+_SLICE_MICROS = MICROS_PER_DAY // 24
 
-# The first and last microsecond of the day that a reading at ``_at`` serves. ``_before`` and
-# ``_after`` are its neighbours; where there is none, greatest and least skip the null.
+# The spans that follow from a reading at ``_at``: first and last microsecond, and the reading that
+# serves them. ``_before`` and ``_after`` are its neighbours; greatest and least skip a missing one.
 _SPANS = {
     "earliest": (
-        "greatest(0, _at - {reach}, _before + {reach} + 1)",
-        f"least({_LAST_MICRO}, _at + {{reach}})",
+        ("greatest(0, _before + {reach} + 1)", "_at - {reach} - 1", "_first"),
+        ("greatest(0, _at - {reach}, _before + {reach} + 1)", "least({last}, _at + {reach})", "_own"),
+        ("_at + {reach} + 1", "IF(_after IS NULL, {last}, -1)", "_first"),
     ),
     "nearest": (
-        "greatest(0, (_before + _at) DIV 2 + 1)",
-        f"least({_LAST_MICRO}, (_at + _after) DIV 2)",
+        ("greatest(0, (_before + _at) DIV 2 + 1)", "least({last}, (_at + _after) DIV 2)", "_own"),
     ),
 }
 
@@ -58,6 +58,7 @@ def temporal_match(
     tolerance: timedelta,
     *,
     pick: str = "earliest",
+    slot: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
     """Every event once, with the other columns of one reading and a ``match_kind``.
 
@@ -66,50 +67,71 @@ def temporal_match(
     least row wins, comparing columns from left to right. ``match_kind`` is ``window`` within the
     tolerance, ``day`` beyond it and ``none`` without a reading.
 
-    The more readings a day has, the more slots it is cut into, so an event checks a handful of
-    spans whether a place reports daily or every second. The only window holds the readings of one
-    key and day, which the clock bounds once they are deduplicated by time.
+    The join is on stretches of the day one ``slot`` long, and an event checks only the spans that
+    touch its own. Choose a shorter one where places report many times a second.
     """
     if pick not in _SPANS:
         raise ValueError(f"pick must be one of {list(_SPANS)}, not {pick!r}.")
-    reach = f"{_micros(tolerance)}L"
-    first, last = (bound.format(reach=reach) for bound in _SPANS[pick])
+    reach, width = f"{_micros(tolerance)}L", max(_micros(slot), 1)
     payload = [name for name in readings.columns if name not in keys]
     place_day = [*keys, "_day"]
-    day_columns = list(map(quoted, place_day))
-
-    whole_day = Window.partitionBy(*day_columns)
-    in_order = whole_day.orderBy("_at", "_reading")
-    ordered = (
-        _on_clock(readings.where(all_present([*keys, reading_time])), reading_time, "_at")
-        .selectExpr(*day_columns, "_at", f"struct({quoted_list(payload)}) AS _reading")
-        .withColumn("_before", F.lag("_at").over(in_order))
-        .where("NOT _before <=> _at")
-        .withColumns(
-            {"_after": F.lead("_at").over(in_order), "_count": F.count("*").over(whole_day)}
-        )
-        .selectExpr("*", f"{_READINGS_PER_SLOT * MICROS_PER_DAY} DIV _count AS _width")
-    )
-    days = ordered.where("_before IS NULL").selectExpr(*day_columns, "_width", "_reading AS _first")
+    timed = _on_clock(readings.where(all_present([*keys, reading_time])), reading_time, "_at")
+    own = f"struct(_at, struct({quoted_list(payload)}) AS values) AS _own"
+    listed = ", ".join(
+        f"struct({start} AS _from, {end} AS _to, {reading} AS _match)"
+        for start, end, reading in _SPANS[pick]
+    ).format(reach=reach, last=f"{_LAST_MICRO}L")
     spans = (
-        ordered.selectExpr("*", f"{first} AS _from", f"{last} AS _to")
+        _with_neighbours(timed.selectExpr(*map(quoted, place_day), "_at", own), place_day)
+        .selectExpr(*map(quoted, place_day), f"inline(array({listed}))")
         .where("_from <= _to")
-        .withColumn("_slot", F.expr("explode(sequence(_from DIV _width, _to DIV _width))"))
-        .selectExpr(*day_columns, "_slot", "_from", "_to", "_at", "_reading")
+        .withColumn("_slot", F.expr(f"explode(sequence(_from DIV {width}, _to DIV {width}))"))
     )
 
-    slotted = lookup(_on_clock(events, event_time, "_offset"), days, place_day)
-    slotted = slotted.selectExpr("*", "_offset DIV _width AS _slot")
+    slotted = _on_clock(events, event_time, "_offset").selectExpr(
+        "*", f"_offset DIV {width} AS _slot"
+    )
     matched = lookup(
         slotted, spans, [*place_day, "_slot"], condition="_offset >= _from AND _offset <= _to"
     )
     return matched.selectExpr(
         *map(quoted, events.columns),
-        f"""CASE WHEN _width IS NULL THEN 'none'
-                 WHEN abs(_at - _offset) <= {reach} THEN 'window'
+        f"""CASE WHEN _match IS NULL THEN 'none'
+                 WHEN abs(_match._at - _offset) <= {reach} THEN 'window'
                  ELSE 'day'
             END AS match_kind""",
-        *(f"coalesce(_reading, _first).{quoted(name)} AS {quoted(name)}" for name in payload),
+        *(f"_match.values.{quoted(name)}" for name in payload),
+    )
+
+
+def _with_neighbours(readings: DataFrame, place_day: Sequence[str]) -> DataFrame:
+    """One reading per instant, with the instants ``_before`` and ``_after`` and the day's ``_first``.
+
+    Readings are ordered an hour at a time. A second window, over one row per hour, bridges them.
+    """
+    sliced = readings.selectExpr("*", f"_at DIV {_SLICE_MICROS} AS _slice")
+    day_columns = list(map(quoted, place_day))
+    across = Window.partitionBy(*day_columns).orderBy("_slice")
+    edges = (
+        sliced.groupBy(*day_columns, "_slice")
+        .agg(F.min("_own").alias("_opening"), F.max("_at").alias("_closing"))
+        .select(
+            *day_columns,
+            "_slice",
+            F.lag("_closing").over(across).alias("_earlier"),
+            F.lead("_opening._at").over(across).alias("_later"),
+            F.first("_opening").over(across).alias("_first"),
+        )
+    )
+    within = Window.partitionBy(*day_columns, "_slice").orderBy("_own")
+    return (
+        sliced.withColumn("_before", F.lag("_at").over(within))
+        .where("NOT _before <=> _at")
+        .withColumn("_after", F.lead("_at").over(within))
+        .join(edges, [*place_day, "_slice"], "left")
+        .withColumns(
+            {"_before": F.coalesce("_before", "_earlier"), "_after": F.coalesce("_after", "_later")}
+        )
     )
 
 

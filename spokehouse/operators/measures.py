@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.names import quoted, text_literal
 from spokehouse.operators.joins import lookup
+from spokehouse.sources.days import Days
 
 # Attribute name to the values that are selected. ``None`` selects the blank member.
 Filters = Mapping[str, Collection]
@@ -17,23 +18,28 @@ Filters = Mapping[str, Collection]
 
 @dataclass(frozen=True)
 class Dimension:
-    """``attributes`` reached through the fact column ``key``; ``rows`` gives one row per key."""
+    """``attributes`` reached through the fact column ``key``.
+
+    ``rows`` gives one row per key: all of them, or at least those that facts of some days refer to.
+    """
 
     key: str
     attributes: Sequence[str]
-    rows: Callable[[], DataFrame]
+    rows: Callable[[Days | None], DataFrame]
 
 
 @dataclass(frozen=True)
 class StarModel:
     """A fact, its dimensions and named measures.
 
-    ``fact`` is told which columns a query needs, so it can skip work for the others. ``sums``
-    are its additive columns. ``measures`` are SQL expressions over their totals, evaluated last,
-    so a measure that is not additive is right at every level.
+    ``fact`` is told which columns and days a query needs, so it can skip work for the others.
+    ``days`` tells which days some filters leave, or ``None`` for all. ``sums`` are the additive
+    columns. ``measures`` are SQL expressions over their totals, evaluated last, so a measure that
+    is not additive is right at every level.
     """
 
-    fact: Callable[[Collection[str]], DataFrame]
+    fact: Callable[[Collection[str], Days | None], DataFrame]
+    days: Callable[[Filters], Days | None]
     dimensions: Sequence[Dimension]
     sums: Sequence[str]
     measures: Mapping[str, str]
@@ -41,7 +47,7 @@ class StarModel:
     def join(self, attributes: Sequence[str]) -> DataFrame:
         """Every fact row with these dimension attributes; they are null for an orphan."""
         keys = [each.key for each in self.dimensions]
-        return self._attach(self.fact([*keys, *self.sums]), attributes)
+        return self._attach(self.fact([*keys, *self.sums], None), attributes, None)
 
     def query(
         self, measures: Sequence[str], by: Sequence[str] = (), filters: Filters | None = None
@@ -83,21 +89,18 @@ class StarModel:
         used = [*by, *filters]
         key_of = {name: each.key for each in self.dimensions for name in each.attributes}
         grain = list(dict.fromkeys(key_of.get(name, name) for name in used))
-        rows = self.fact([*grain, *sums])
+        days = self.days(filters)
+        rows = self.fact([*grain, *sums], days)
         if key_of.keys() & used:
             # Summing first leaves the joins one row per key, however many facts share it.
-            rows = self._attach(_totals(rows, grain, sums), used)
-        for name, values in filters.items():
-            column = F.col(quoted(name))
-            selected = column.isin([value for value in values if value is not None])
-            rows = rows.where(selected | column.isNull() if None in values else selected)
-        return rows
+            rows = self._attach(_totals(rows, grain, sums), used, days)
+        return selected_rows(rows, filters)
 
-    def _attach(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    def _attach(self, rows: DataFrame, attributes: Sequence[str], days: Days | None) -> DataFrame:
         for dimension in self.dimensions:
             wanted = [name for name in dict.fromkeys(attributes) if name in dimension.attributes]
             if wanted:
-                members = dimension.rows().select(dimension.key, *wanted)
+                members = dimension.rows(days).select(dimension.key, *wanted)
                 rows = lookup(rows, members, [dimension.key])
         return rows
 
@@ -110,6 +113,15 @@ class StarModel:
         return [f"{self.measures[name]} AS {quoted(name)}" for name in measures]
 
 
+def selected_rows(rows: DataFrame, filters: Filters) -> DataFrame:
+    """The rows that pass every filter."""
+    for name, values in filters.items():
+        column = F.col(quoted(name))
+        selected = column.isin([value for value in values if value is not None])
+        rows = rows.where(selected | column.isNull() if None in values else selected)
+    return rows
+
+
 def _totals(rows: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
     return rows.groupBy(*map(quoted, by)).agg(*(F.sum(name).alias(name) for name in sums))
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.names import text_literal
-from spokehouse.operators.measures import Dimension, Filters, StarModel, sort_result
+from spokehouse.operators.measures import Dimension, Filters, StarModel, selected_rows, sort_result
 from spokehouse.plans import mart
 from spokehouse.plans.calendar import Calendar
 from spokehouse.plans.feeds import TRIP_COLUMNS
 from spokehouse.plans.staging import END_POINT, START_POINT, staged_trips
+from spokehouse.sources.days import Days
 
 MOON_DISTANCE_KM = 384_400
 
@@ -56,6 +57,8 @@ CHARTS = {
     "trip_distance_range": mart.DISTANCE_BANDS,
 }
 
+_DATE_KEY = "dim_date_id_trip"
+
 # The raw trip columns, beyond the key, that each fact column is made from.
 _RAW_INPUTS = {
     "dim_date_id_trip": (),
@@ -77,25 +80,36 @@ def _weather_members(dimension: DataFrame) -> DataFrame:
     return dimension.groupBy("scd_dim_weather_id").agg(*earliest)
 
 
-def _model(
-    fact: Callable[[Collection[str]], DataFrame],
+def star_model(
+    fact: Callable[[Collection[str], Days | None], DataFrame],
     dates: Callable[[], DataFrame],
-    weather: Callable[[], DataFrame],
+    weather: Callable[[Days | None], DataFrame],
 ) -> StarModel:
+    """The model over a fact and a weather dimension that can be read for some days only.
+
+    Calendar filters are first turned into days. A trip's reading is from the trip's own day, so
+    those days narrow both tables.
+    """
+
+    def members() -> DataFrame:
+        return dates().withColumnRenamed("dim_date_id", _DATE_KEY)
+
+    def days(filters: Filters) -> Days | None:
+        own = {name: filters[name] for name in filters.keys() & {_DATE_KEY, *CALENDAR_ATTRIBUTES}}
+        if all(None in values for values in own.values()):
+            return None
+        return Days.of(day for (day,) in selected_rows(members(), own).select("date").collect())
+
     dimensions = [
-        Dimension(
-            "dim_date_id_trip",
-            CALENDAR_ATTRIBUTES,
-            lambda: dates().withColumnRenamed("dim_date_id", "dim_date_id_trip"),
-        ),
-        Dimension("scd_dim_weather_id", WEATHER_ATTRIBUTES, lambda: _weather_members(weather())),
+        Dimension(_DATE_KEY, CALENDAR_ATTRIBUTES, lambda _: members()),
+        Dimension("scd_dim_weather_id", WEATHER_ATTRIBUTES, lambda d: _weather_members(weather(d))),
     ]
-    return StarModel(fact, dimensions, ["trip_count", "trip_distance_sum_km"], MEASURES)
+    return StarModel(fact, days, dimensions, ["trip_count", "trip_distance_sum_km"], MEASURES)
 
 
 def gold_model(fact: DataFrame, dates: DataFrame, weather: DataFrame) -> StarModel:
-    """The model over stored gold tables."""
-    return _model(lambda columns: fact, lambda: dates, lambda: weather)
+    """The model over given gold tables."""
+    return star_model(lambda columns, days: fact, lambda: dates, lambda days: weather)
 
 
 def live_model(
@@ -108,15 +122,18 @@ def live_model(
     """
     weather = cache(weather)
 
-    def fact(columns: Collection[str]) -> DataFrame:
+    def readings(days: Days | None) -> DataFrame:
+        return weather().where(days.hold("date_readable")) if days else weather()
+
+    def fact(columns: Collection[str], days: Days | None) -> DataFrame:
         needed = {raw for name in columns for raw in _RAW_INPUTS.get(name, TRIP_COLUMNS)}
-        trips = mart.fact_details(staged_trips(trip_history, needed), calendar)
+        trips = mart.fact_details(staged_trips(trip_history, needed, days), calendar)
         if "scd_dim_weather_id" in columns:
-            trips = mart.matched_trips(trips, weather())
+            trips = mart.matched_trips(trips, readings(days))
         sums = ("1L AS trip_count", "trip_distance_meters / 1000 AS trip_distance_sum_km")
         return trips.selectExpr("*", *sums).selectExpr(*columns)
 
-    return _model(fact, lambda: calendar.rows(trip_history.sparkSession), weather)
+    return star_model(fact, lambda: calendar.rows(trip_history.sparkSession), readings)
 
 
 def headline_figures(model: StarModel, filters: Filters | None = None) -> DataFrame:

@@ -29,6 +29,7 @@ from spokehouse.operators.history import current_versions
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.profiling import cast_failures
 from spokehouse.plans.feeds import TRIP_COLUMNS, WEATHER
+from spokehouse.sources.days import Days
 
 TRIP_KEY = ("start_time", "bike_id")
 START_POINT = ("start_station_latitude", "start_station_longitude")
@@ -112,9 +113,13 @@ def typed_trips(raw: DataFrame) -> DataFrame:
     return keyed.select(*_typed(TRIP_CASTS, _TYPED_KEY), "meta_filename")
 
 
-def staged_trips(history: DataFrame, needed: Collection[str] | None = None) -> DataFrame:
-    """The current, typed trips. Of several spellings of a key, the last one stored wins."""
+def staged_trips(
+    history: DataFrame, needed: Collection[str] | None = None, days: Days | None = None
+) -> DataFrame:
+    """The current, typed trips, or those of ``days``. Of a key's spellings the last stored wins."""
     current = keyed_trips(current_versions(history))
+    if days:
+        current = current.where(days.hold("date(start_time)"))
     needed = TRIP_COLUMNS if needed is None else needed
     winners = greatest_row(current, TRIP_KEY, ["scd_start_timestamp"], needed)
     locations = (

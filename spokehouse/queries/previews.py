@@ -9,7 +9,6 @@ from spokehouse.functions.parsing import read_time
 from spokehouse.functions.times import minute_diff
 from spokehouse.jobs.gold import FACT_TRIPS_MARK, unloaded_trips
 from spokehouse.operators import history, merging, watermarks
-from spokehouse.operators.joins import lookup
 from spokehouse.plans import lineage, mart, staging
 from spokehouse.plans.calendar import Calendar
 from spokehouse.plans.feeds import TRIPS, WEATHER
@@ -126,5 +125,10 @@ def distinct_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def affected_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that the next load writes for those date keys."""
-    keys = distinct_partitions(spark, data_dir)
-    return lookup(fact_aggregate(spark, data_dir), keys, keys.columns, "semi", null_safe=True)
+    export, calendar = Export(spark, data_dir), Calendar()
+    warehouse = export.warehouse("trips_snapshot", "meta_control_watermark")
+    unloaded = warehouse.history(TRIPS).days_of(unloaded_trips(warehouse))
+    days = calendar.event_days(calendar.key_days(unloaded))
+    trips = staging.staged_trips(export.table("trips_snapshot"), days=days)
+    readings = export.dim_weather(needed=()).where(days.hold("date_readable"))
+    return mart.trip_fact(trips, readings, calendar)

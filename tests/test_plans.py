@@ -9,7 +9,7 @@ from spokehouse.operators.cleaning import greatest_row
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.matching import temporal_match
 from spokehouse.plans.mart import MATCH_TOLERANCE
-from spokehouse.queries import control, dashboard, history, staging, stations, weather
+from spokehouse.queries import control, dashboard, history, previews, staging, stations, weather
 from tests.support import final_plan
 
 
@@ -39,10 +39,22 @@ def test_a_lookup_in_a_grouped_table_splits_the_hot_key(hot_events):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_both_joins_of_a_match_split_the_hot_place(hot_events):
+def test_a_match_joins_the_events_once_and_splits_the_hot_place(hot_events):
     readings = hot_events.select("key", F.col("start").alias("taken")).distinct()
     matched = temporal_match(hot_events, readings, ["key"], "start", "taken", MATCH_TOLERANCE)
-    assert final_plan(matched).count("skew=true") == 2
+    plan = final_plan(matched)
+    (with_events,) = (line for line in plan.splitlines() if "Join" in line and "_slice" not in line)
+    assert "skew=true" in with_events
+    over_readings = [line for line in plan.splitlines() if "Window" in line and "_own#" in line]
+    assert over_readings and all("_slice#" in line for line in over_readings)
+
+
+@pytest.mark.parametrize("query", [dashboard.measure_query, previews.affected_partitions])
+def test_dates_are_selected_before_trips_are_deduplicated_and_matched(spark, exports, query):
+    plan = query(spark, exports["sf0.001"])._jdf.queryExecution().optimizedPlan().toString()
+    below_deduplication = plan[plan.index("max(struct(scd_start_timestamp") :]
+    above_the_scan = below_deduplication[: below_deduplication.index("Relation")]
+    assert re.search(r"Filter .*cast\(start_time#\d+ as date\) IN", above_the_scan)
 
 
 def test_deduplication_shrinks_rows_before_its_only_shuffle(hot_events):
