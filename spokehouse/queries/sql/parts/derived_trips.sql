@@ -24,17 +24,23 @@ SELECT *,
          ELSE 'Evening' END AS period_of_day,
     CASE gender_code WHEN 1 THEN 'Male' WHEN 2 THEN 'Female' ELSE 'Unknown' END AS gender,
     CASE WHEN trip_duration_min BETWEEN 0 AND 10 THEN '0-10 min'
-         WHEN trip_duration_min BETWEEN 11 AND 50
-         THEN format('{}1-{}0 min', (trip_duration_min - 1) // 10, (trip_duration_min + 9) // 10)
+         WHEN trip_duration_min BETWEEN 11 AND 20 THEN '11-20 min'
+         WHEN trip_duration_min BETWEEN 21 AND 30 THEN '21-30 min'
+         WHEN trip_duration_min BETWEEN 31 AND 40 THEN '31-40 min'
+         WHEN trip_duration_min BETWEEN 41 AND 50 THEN '41-50 min'
          ELSE '50+' END AS trip_duration_min_range,
     CASE WHEN age IS NULL OR age < 0 THEN 'Unknown'
          WHEN age < 18 THEN '0-17'
          WHEN age < 25 THEN '18-24'
-         WHEN age < 65 THEN format('{}5-{}4', (age - 5) // 10, (age + 5) // 10)
+         WHEN age < 35 THEN '25-34'
+         WHEN age < 45 THEN '35-44'
+         WHEN age < 55 THEN '45-54'
+         WHEN age < 65 THEN '55-64'
          ELSE '65+' END AS age_range,
     CASE WHEN trip_distance_meters <= 1000 THEN '0-1 Km'
-         WHEN trip_distance_meters <= 5000
-              AND NOT (trip_distance_meters % 1000 > 0 AND trip_distance_meters % 1000 < 1)
-         THEN ${kilometre_label}
+         WHEN trip_distance_meters BETWEEN 1001 AND 2000 THEN '1-2 Km'
+         WHEN trip_distance_meters BETWEEN 2001 AND 3000 THEN '2-3 Km'
+         WHEN trip_distance_meters BETWEEN 3001 AND 4000 THEN '3-4 Km'
+         WHEN trip_distance_meters BETWEEN 4001 AND 5000 THEN '4-5 Km'
          ELSE '5+' END AS trip_distance_range
 FROM measured
