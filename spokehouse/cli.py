@@ -10,13 +10,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from spokehouse.functions.names import parse_names
 from spokehouse.functions.times import parse_moment
-from spokehouse.jobs import gold, ingest, repair, snapshot, windows
-from spokehouse.jobs.deploy import deploy
+from spokehouse.jobs import corrections, exports, gold, ingest, repair, snapshot, windows
+from spokehouse.jobs.deploy import deploy, resize_calendar
+from spokehouse.jobs.files import FILES_PER_BATCH
 from spokehouse.jobs.refresh import build_from_files, refresh, stored_positions
 from spokehouse.jobs.runs import Run, utc_now
 from spokehouse.jobs.views import register_views
 from spokehouse.jobs.warehouse import Warehouse
+from spokehouse.operators.history import ExtractWindow
 from spokehouse.plans.calendar import Calendar
 from spokehouse.plans.feeds import FEEDS, TRIP_COLUMNS
 from spokehouse.plans.reports import ATTRIBUTES, MEASURES
@@ -24,6 +27,7 @@ from spokehouse.plans.staging import UnreadableValues
 from spokehouse.queries.export import export_warehouse
 from spokehouse.session import get_session
 from spokehouse.sources.catalog import read_table, save_table
+from spokehouse.sources.tables import Table
 from spokehouse.streaming.layers import keep_bronze_trips
 from spokehouse.streaming.sinks import drain
 
@@ -37,6 +41,11 @@ def _deploy(warehouse: Warehouse, run: Run, args: Arguments) -> None:
     deploy(warehouse, run, Calendar(args.first_day, args.last_day))
 
 
+def _resize_calendar(warehouse: Warehouse, run: Run, args: Arguments) -> None:
+    """Publish a calendar with another range, and re-key the loaded trips."""
+    resize_calendar(warehouse, Calendar(args.first_day, args.last_day))
+
+
 def _build(warehouse: Warehouse, run: Run, args: Arguments) -> None:
     """Build an empty warehouse from its landing folders."""
     calendar = Calendar(args.first_day, args.last_day)
@@ -75,23 +84,47 @@ def _reload_trips(warehouse: Warehouse, run: Run, args: Arguments) -> None:
 
 def _ingest_weather(warehouse: Warehouse, run: Run, args: Arguments) -> None:
     """Upsert weather exports into bronze."""
-    ingest.ingest_weather(warehouse, args.folder, run, multiline=not args.single_line)
+    exports.ingest_weather(warehouse, args.folder, run)
+
+
+def _ingest_csv(warehouse: Warehouse, run: Run, args: Arguments) -> None:
+    """Upsert any CSV exports into a bronze table, each file by its own header."""
+    precedence = parse_names(args.greatest.lower())
+    exports.ingest_csv(warehouse, args.folder, run, args.table, args.keys, precedence)
 
 
 def _import_table(warehouse: Warehouse, run: Run, args: Arguments) -> None:
-    """Replace a feed's bronze rows or history with a catalog table or Parquet data."""
-    if (rows := read_table(warehouse.spark, args.source)) is None:
-        raise FileNotFoundError(f"There is no table {args.source}.")
-    layer = warehouse.history if args.history else warehouse.bronze
-    layer(FEEDS[args.table]).overwrite(rows)
+    """Replace a table's bronze rows or history with a catalog table or Parquet data."""
+    if feed := FEEDS.get(args.table.upper()):
+        target = warehouse.history(feed) if args.history else warehouse.bronze(feed)
+    else:
+        target = warehouse.source_history(args.table) if args.history else _bronze(warehouse, args)
+    target.overwrite(_source(warehouse, args))
 
 
 def _snapshot(warehouse: Warehouse, run: Run, args: Arguments) -> None:
-    """Update one table's history, leaving the control table alone."""
+    """Update the history of a bronze table or of any other, leaving the control table alone."""
     window = (args.time_column, args.start, args.days)
-    snapshot.snapshot_table(
-        warehouse, run, args.table, args.keys, *window, drop_missing=args.drop_missing
-    )
+    if args.table.upper() in FEEDS and not args.source:
+        snapshot.snapshot_table(
+            warehouse, run, args.table.upper(), args.keys, *window, drop_missing=args.drop_missing
+        )
+    elif args.drop_missing:
+        raise snapshot.InvalidSnapshot("Only the history of a feed can drop missing keys.")
+    else:
+        rows = _source(warehouse, args) if args.source else _bronze(warehouse, args).read()
+        window = ExtractWindow.of(*window)
+        snapshot.snapshot_source(warehouse, run, args.table, rows, args.keys, window)
+
+
+def _bronze(warehouse: Warehouse, args: Arguments) -> Table:
+    return warehouse.table(f"bronze/{args.table.lower()}")
+
+
+def _source(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    if (rows := read_table(warehouse.spark, args.source)) is None:
+        raise FileNotFoundError(f"There is no table {args.source}.")
+    return rows
 
 
 def _backfill(warehouse: Warehouse, run: Run, args: Arguments) -> DataFrame:
@@ -110,6 +143,16 @@ def _repair_trips(warehouse: Warehouse, run: Run, args: Arguments) -> DataFrame:
     return repair.repair_trips(warehouse, run).orderBy("start_date")
 
 
+def _mend_history(warehouse: Warehouse, run: Run, args: Arguments) -> DataFrame:
+    """Remove the repeats, gaps and overlaps of the trip history; list the corrected versions."""
+    return corrections.mend_history(warehouse, run).repaired
+
+
+def _retract(warehouse: Warehouse, run: Run, args: Arguments) -> DataFrame:
+    """Back the trip files whose names start as given out of bronze, history and gold."""
+    return corrections.retract_files(warehouse, run, args.names).orderBy("dim_date_id_trip")
+
+
 def _rematch_weather(warehouse: Warehouse, run: Run, args: Arguments) -> DataFrame:
     """Take in late readings, and rebuild the dates whose trips match anew."""
     return repair.rematch_weather(warehouse)
@@ -150,7 +193,6 @@ def _export(warehouse: Warehouse, run: Run, args: Arguments) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spokehouse", description="Run a warehouse job.")
     parser.add_argument("warehouse", help="the warehouse's root folder")
-    parser.add_argument("--grain", choices=["day", "month"], default="day", help="of new tables")
     parser.add_argument("--run-id", default=str(uuid.uuid4()))
     parser.add_argument("--run-time", type=parse_moment, default=utc_now())
     parser.add_argument("--output", help="write the whole result to this new Parquet folder")
@@ -162,20 +204,25 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
         for argument in positional:
-            options.add_argument(argument, choices=list(FEEDS) if argument == "table" else None)
+            options.add_argument(argument)
         return options
 
     for options in (command(_deploy), command(_build, "trip_folder", "weather_folder")):
         options.add_argument("--first-day", type=date.fromisoformat, default=Calendar.first)
         options.add_argument("--last-day", type=date.fromisoformat, default=Calendar.last)
+    options = command(_resize_calendar)
+    options.add_argument("first_day", type=date.fromisoformat)
+    options.add_argument("last_day", type=date.fromisoformat)
     command(_validate_files, "folder")
     command(_list_files, "folder")
     command(_ingest_trips, "folder").add_argument("--max-files", type=int)
     options = command(_stream_trips, "folder")
-    options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     options.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     command(_reload_trips, "folder").add_argument("--follow-headers", action="store_true")
-    command(_ingest_weather, "folder").add_argument("--single-line", action="store_true")
+    command(_ingest_weather, "folder")
+    options = command(_ingest_csv, "folder", "table", "keys")
+    options.add_argument("--greatest", default="", help="the columns by which a key's row wins")
     command(_import_table, "table", "source").add_argument("--history", action="store_true")
     options = command(_snapshot, "table", "keys")
     options.add_argument("--time-column")
@@ -185,6 +232,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_backfill, "table")
     command(_refresh).add_argument("--strict", action="store_true")
     command(_repair_trips)
+    command(_mend_history)
+    command(_retract).add_argument("names", nargs="+")
     command(_rematch_weather)
     command(_check_fact).add_argument("--rebuild", action="store_true")
     command(_rebuild_dates).add_argument("dates", nargs="+", type=date.fromisoformat)
@@ -206,7 +255,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("spokehouse").setLevel(logging.INFO)
 
-    warehouse = Warehouse(get_session(), args.warehouse, args.grain)
+    warehouse = Warehouse(get_session(), args.warehouse)
     logger.info("--run-id %s --run-time %s", args.run_id, args.run_time.isoformat())
     try:
         result = args.action(warehouse, Run(args.run_id, args.run_time), args)

@@ -15,12 +15,17 @@ _PLAIN_QUOTED = r'"[^"\\]*+"'
 
 
 def csv_fields(line: str) -> Column:
-    """The values in a line; null if a quote stays open. Plain lines and fields take short cuts."""
-    inside = rf"""regexp_replace(field, r'(?s)^"({_QUOTED_TEXT})"', '$1')"""
+    """The values in a line; null if a quote stays open. Plain lines and fields take short cuts.
+
+    Whatever follows a field's closing quote is kept as it is.
+    """
+    inside, after = (
+        rf"""regexp_extract(field, r'(?s)^"({_QUOTED_TEXT})"(.*)', {group})""" for group in (1, 2)
+    )
     value = rf"""
         CASE WHEN NOT startswith(field, '"') THEN field
-             WHEN NOT contains(field, char(92)) THEN replace(field, '"')
-             ELSE regexp_replace({inside}, r'(?s)\\(.)', '$1')
+             WHEN field RLIKE r'^{_PLAIN_QUOTED}\z' THEN substring(field, 2, length(field) - 2)
+             ELSE regexp_replace({inside}, r'(?s)\\(.)', '$1') || {after}
         END"""
     return F.expr(rf"""
         CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')

@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from itertools import chain, count
+
+# The columns that loading, storing, history keeping and staging add to a source's own.
+_RESERVED = re.compile(
+    "|_.*|scd_.*|file_path|file_name|line|reject_reason|reject_id|refused_by|table_day|table_write"
+    "|change_type|window_side|current_rows|repaired|start_time|bike_id|reading_time|reading_city"
+    "|export_time|export_row",
+    re.IGNORECASE | re.DOTALL,
+)
 
 
 def quoted(name: str) -> str:
@@ -29,3 +39,18 @@ def parse_names(names: str | Iterable[str]) -> list[str]:
     """Normalized names from a list or from comma-separated text; blank entries are skipped."""
     parts = names.split(",") if isinstance(names, str) else names
     return [normalize_name(part.strip()) for part in parts if part.strip()]
+
+
+def storable_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """A column name for each of ``names``, so that none has to be dropped.
+
+    A name that is empty, or that the jobs use themselves, gets the prefix ``source_``. One that
+    differs only in case from an earlier or a ``taken`` name gets a number.
+    """
+    used, stored = {name.lower() for name in taken}, []
+    for name in names:
+        base = f"source_{name}" if _RESERVED.fullmatch(name) else name
+        choices = chain([base], (f"{base}_{number}" for number in count(2)))
+        stored.append(next(choice for choice in choices if choice.lower() not in used))
+        used.add(stored[-1].lower())
+    return stored

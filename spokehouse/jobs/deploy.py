@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
+from spokehouse.jobs.gold import rebuild_fact_days
 from spokehouse.jobs.runs import DEPLOYMENT, Run
 from spokehouse.jobs.warehouse import CONTROL_SCHEMA, Warehouse
 from spokehouse.plans.calendar import Calendar
@@ -30,13 +31,26 @@ def seed_snapshot_control(warehouse: Warehouse, start: datetime = FIRST_WINDOW_S
 def publish_calendar(warehouse: Warehouse, calendar: Calendar = Calendar()) -> None:
     """Write the calendar to bronze and publish it to gold."""
     draft = warehouse.table("bronze/dim_date")
-    days = calendar.rows(warehouse.spark)
-    draft.overwrite(days, first=str(calendar.first), last=str(calendar.last))
+    draft.overwrite(calendar.rows(warehouse.spark), calendar=str(calendar))
     draft.publish(warehouse.dim_date)
 
 
+def resize_calendar(warehouse: Warehouse, calendar: Calendar) -> set[date | None]:
+    """Publish a calendar, and re-key the loaded trips of the days that it gains or loses.
+
+    Returns the date keys that gained or lost a trip. Reports see the new calendar and the re-keyed
+    fact together. If this stops in between, the next fact load does the re-keying.
+    """
+    publish_calendar(warehouse, calendar)
+    if not (warehouse.fact_trips.exists() and warehouse.history(TRIPS).exists()):
+        return set()
+    rebuilt = rebuild_fact_days(warehouse, [])
+    warehouse.release_gold()
+    return rebuilt
+
+
 def deploy(warehouse: Warehouse, run: Run, calendar: Calendar = Calendar()) -> None:
     """Seed the control table and publish the calendar. Deploying again resets both."""
     with warehouse.log.step(run, DEPLOYMENT):
         seed_snapshot_control(warehouse)
-        publish_calendar(warehouse, calendar)
+        resize_calendar(warehouse, calendar)

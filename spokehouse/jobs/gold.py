@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from spokehouse.operators.history import current_versions
 from spokehouse.operators.merging import merge_changes, upsert_by_key
 from spokehouse.operators.watermarks import NO_MARK, after_watermark, high_watermark
 from spokehouse.plans import mart, staging
+from spokehouse.plans.calendar import Calendar
 from spokehouse.plans.feeds import TRIPS, WEATHER, Feed
 from spokehouse.session import checkpoint, concurrently
 from spokehouse.sources.days import Days
@@ -94,20 +95,37 @@ def fact_rows(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     return mart.trip_fact(trips, warehouse.dim_weather.read(), warehouse.calendar())
 
 
+def store_fact(warehouse: Warehouse, trips: DataFrame, **notes) -> None:
+    """Replace the whole fact with that of typed trips, noting the calendar it is keyed by."""
+    calendar = str(warehouse.calendar())
+    warehouse.fact_trips.overwrite(fact_rows(warehouse, trips), calendar=calendar, **notes)
+
+
 def rebuild_fact_days(
-    warehouse: Warehouse, days: Iterable[date | None], **notes
+    warehouse: Warehouse,
+    days: Iterable[date | None],
+    trips_on: Callable[[Days], DataFrame] | None = None,
+    **notes,
 ) -> set[date | None]:
     """Recompute the fact for the date keys of ``days`` from all their trips; return those keys.
 
-    Days outside the calendar share the null key, so one of them rebuilds them all.
+    ``trips_on`` gives the typed trips of some days, by default from the history. Days outside the
+    calendar share the null key, so one of them rebuilds them all. If the calendar has changed
+    since the last load, the trips that changed sides are moved in the same commit.
     """
-    calendar = warehouse.calendar()
-    key_days = calendar.key_days(days)
-    wanted = calendar.event_days(key_days)
-    trips = staging.staged_trips(warehouse.history(TRIPS).read(wanted))
-    rows = mart.trip_fact(trips, warehouse.dim_weather.read(wanted), calendar)
-    warehouse.fact_trips.replace_days(key_days, rows, **notes)
-    return key_days
+    fact, calendar, history = warehouse.fact_trips, warehouse.calendar(), warehouse.history(TRIPS)
+    trips_on = trips_on or (lambda wanted: staging.staged_trips(history.read(wanted)))
+    keyed_by = Calendar.parse(fact.version().notes.get("calendar", str(calendar)))
+    moved = set()
+    if keyed_by != calendar:
+        trips = trips_on(calendar.days_beyond(keyed_by) | keyed_by.days_beyond(calendar))
+        moved = {day for (day,) in trips.selectExpr("date(start_time)").distinct().collect()}
+
+    replaced = calendar.key_days(days) | (moved and moved | {None})
+    wanted = calendar.event_days(calendar.key_days(replaced))
+    rows = mart.trip_fact(trips_on(wanted), warehouse.dim_weather.read(wanted), calendar)
+    fact.replace_days(replaced, rows, calendar=str(calendar), **notes)
+    return replaced
 
 
 def unloaded_trips(warehouse: Warehouse) -> DataFrame:
@@ -126,7 +144,7 @@ def load_trips(warehouse: Warehouse, run: Run) -> set[date | None]:
     history, fact = warehouse.history(TRIPS), warehouse.fact_trips
     replaced: set[date | None] = set()
     if not fact.exists():
-        fact.overwrite(fact_rows(warehouse, staging.staged_trips(history.read())), loaded_by=run.id)
+        store_fact(warehouse, staging.staged_trips(history.read()), loaded_by=run.id)
     elif fact.version().notes.get("loaded_by") != run.id:
         days = history.days_of(unloaded_trips(warehouse))
         replaced = rebuild_fact_days(warehouse, days, loaded_by=run.id)

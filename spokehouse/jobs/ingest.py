@@ -1,46 +1,34 @@
-"""Loading landing files into bronze."""
+"""Loading trip files into bronze."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import partial
-from itertools import batched, chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.jobs.runs import INGESTION_TRIPS, INGESTION_WEATHER, RELOAD_TRIPS, Run
+from spokehouse.functions.names import storable_names
+from spokehouse.jobs.files import (
+    FILES_PER_BATCH,
+    Ledger,
+    accepted_records,
+    in_batches,
+    quarantine_records,
+)
+from spokehouse.jobs.runs import INGESTION_TRIPS, RELOAD_TRIPS, Run
 from spokehouse.jobs.warehouse import Warehouse
 from spokehouse.operators.cleaning import all_present
 from spokehouse.operators.merging import upsert_by_key
-from spokehouse.plans.feeds import TRIP_COLUMNS, TRIPS, WEATHER
-from spokehouse.session import cached, checkpoint, concurrently, local_rows, materialized
-from spokehouse.sources.csv_files import MALFORMED_TEXT, read_csv
+from spokehouse.operators.sequences import numbered
+from spokehouse.plans.feeds import TRIP_COLUMNS, TRIPS
+from spokehouse.session import checkpoint, concurrently, local_rows, materialized
 from spokehouse.sources.days import Days
-from spokehouse.sources.landing import Landing
+from spokehouse.sources.landing import Landing, header_names, with_hidden_files, without_headers
 
-MAX_TABLE_COLUMNS = 1000
+TRIP_QUARANTINE = "trip_files"
 
-_LOADED_SUFFIX = " loaded."
-
-
-def ingest_weather(warehouse: Warehouse, folder: str, run: Run, *, multiline: bool = True) -> None:
-    """Upsert the weather exports under ``folder`` by reading time; the latest export wins.
-
-    Turn ``multiline`` off if no value holds a line break, so that large files split across tasks.
-    """
-    with warehouse.log.step(run, INGESTION_WEATHER):
-        exports = read_csv(warehouse.spark, folder, WEATHER.columns, multiline=multiline)
-        reason = F.when(F.col(MALFORMED_TEXT).isNotNull(), "malformed_record").when(
-            ~all_present(WEATHER.keys), "null_key"
-        )
-        with cached(exports.withColumn("reject_reason", reason)) as rows:
-            rejected = rows.where("reject_reason IS NOT NULL")
-            warehouse.set_aside("weather_files", rejected, run.id)
-            accepted = rows.where("reject_reason IS NULL").select(*WEATHER.columns)
-            warehouse.bronze(WEATHER).merge(accepted, WEATHER.latest)
+_LOADED_CONTEXT = "file_name || ' loaded.'"
 
 
 def trip_landing(warehouse: Warehouse, folder: str) -> Landing:
@@ -48,49 +36,33 @@ def trip_landing(warehouse: Warehouse, folder: str) -> Landing:
     return Landing(warehouse.spark, folder, TRIPS.keys)
 
 
-@contextmanager
-def trip_records(
-    landing: Landing, lines: DataFrame, *, follow_headers: bool = False
-) -> Iterator[DataFrame]:
-    """The records of ``lines``, which can be read several times within the block.
-
-    With ``follow_headers`` the columns are those that the accepted files have, not the usual ones.
-    """
-    with cached(lines), materialized(landing.headers(lines)) as headers:
-        columns = _delivered_columns(headers) if follow_headers else TRIP_COLUMNS
-        records = landing.records(lines, headers, columns)
-        yield records.withColumnRenamed("file_name", "meta_filename")
-
-
-def requiring_keys(records: DataFrame) -> DataFrame:
-    """The same records, those without a full key rejected too."""
-    no_key = F.when(~all_present(TRIPS.keys), "null_key")
-    return records.withColumn("reject_reason", F.coalesce("reject_reason", no_key))
-
-
-def accepted_records(records: DataFrame) -> DataFrame:
-    """The good records, in the shape of bronze."""
-    return records.where("reject_reason IS NULL").drop("file_path", "line", "reject_reason")
-
-
-def quarantine_records(warehouse: Warehouse, records: DataFrame, batch: str) -> None:
-    """Keep each rejected line with its file and the reason."""
-    rejected = records.where("reject_reason IS NOT NULL")
-    kept = rejected.select("file_path", "meta_filename", "line", "reject_reason")
-    warehouse.set_aside("trip_files", kept, batch)
-
-
 def reload_trips(
     warehouse: Warehouse, folder: str, run: Run, *, follow_headers: bool = False
 ) -> None:
-    """Replace the rows and schema of bronze trips with every good record under ``folder``."""
+    """Replace the rows and schema of bronze trips with every good record under ``folder``.
+
+    The files are read and parsed once, and nothing is cached. With ``follow_headers`` the columns
+    are those that the accepted files have, not the usual ones.
+    """
     landing = trip_landing(warehouse, folder)
     with (
         warehouse.log.step(run, RELOAD_TRIPS),
-        trip_records(landing, landing.lines(), follow_headers=follow_headers) as records,
+        materialized(landing.headers(landing.files())) as headers,
     ):
-        quarantine_records(warehouse, records, "full reload")
-        warehouse.bronze(TRIPS).overwrite(accepted_records(records), last_files=[])
+
+        def sift(undated: DataFrame) -> DataFrame:
+            undated = undated.drop("meta_filename")
+            rejected = with_hidden_files(undated.where("reject_reason != 'header'"), headers)
+            quarantine_records(warehouse, TRIP_QUARANTINE, rejected, run.id)
+            return accepted_records(without_headers(undated))
+
+        columns = _delivered_columns(headers) if follow_headers else TRIP_COLUMNS
+        # Rejects lose their time, so the one write leaves them all among the undated rows.
+        time = F.expr(f"IF(reject_reason != 'header', NULL, {TRIPS.time_column})")
+        parsed = landing.parse(landing.lines(), headers, columns).withColumns(
+            {TRIPS.time_column: time, "meta_filename": F.col("file_name")}
+        )
+        warehouse.bronze(TRIPS).overwrite(parsed, sift=sift, last_files=[])
 
 
 def landing_status(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -100,9 +72,10 @@ def landing_status(warehouse: Warehouse, folder: str) -> DataFrame:
     pending names.
     """
     landing = trip_landing(warehouse, folder)
-    files = _with_status(warehouse, landing, _listed_files(warehouse, landing))
-    by_name = F.dense_rank().over(Window.partitionBy("status").orderBy("file_name")).cast("long")
-    return files.withColumn("load_order", F.when(F.col("status") == "pending", by_name))
+    files = checkpoint(_with_status(warehouse, landing, _listed_files(warehouse, landing)))
+    pending = files.where("status = 'pending'").select("file_name", "status").distinct()
+    ordered = files.join(numbered(pending, "file_name", "load_order"), pending.columns, "left")
+    return ordered.select("file_path", "file_name", "bronze_rows", "status", "load_order")
 
 
 def ingest_trips(
@@ -111,32 +84,27 @@ def ingest_trips(
     run: Run,
     *,
     max_files: int | None = None,
-    files_per_batch: int = 500,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> list[str]:
     """Upsert pending trip files in name order, all or the first ``max_files``; return their names.
 
     A batch of files is applied in one pass, with the result that loading them one by one would
-    give. Files that share a name count as one.
+    give. Files that share a name count as one. Of a file that has to wait, one line is read.
     """
-    landing = trip_landing(warehouse, folder)
+    landing, loaded = trip_landing(warehouse, folder), []
     with warehouse.log.step(run, INGESTION_TRIPS):
         unlogged = _listed_files(warehouse, landing).where("NOT logged")
-        paths: dict[str, dict[str, list[str]]] = {"loaded": {}, "rejected": {}, "pending": {}}
-        for file in _with_status(warehouse, landing, unlogged).collect():
-            paths[file.status].setdefault(file.file_name, []).append(file.file_path)
-
-        # A file known only by its bronze rows would look new again once corrections replace them.
-        if paths["loaded"]:
-            contexts = [name + _LOADED_SUFFIX for name in paths["loaded"]]
-            warehouse.log.record(run, INGESTION_TRIPS, "LOADED", contexts)
-        if rejected := list(chain(*paths["rejected"].values())):
-            quarantine_records(warehouse, _whole_files(landing, rejected), "rejected files")
-
-        names = sorted(paths["pending"])[:max_files]
-        for batch in batched(names, files_per_batch):
-            files = list(chain(*map(paths["pending"].get, batch)))
-            _upsert_files(warehouse, landing, batch, files, run)
-    return names
+        with materialized(_with_status(warehouse, landing, unlogged)) as files:
+            concurrently(
+                warehouse.spark,
+                partial(log_as_loaded, warehouse, files.where("status = 'loaded'"), run),
+                partial(_refuse, warehouse, landing, files.where("status = 'rejected'"), run),
+            )
+            pending = files.where("status = 'pending'")
+            for names, headers in in_batches(pending, "file_name", files_per_batch, max_files):
+                _upsert_files(warehouse, landing, names, headers, run)
+                loaded += names
+    return loaded
 
 
 def audit_entries(warehouse: Warehouse, run: Run) -> DataFrame:
@@ -153,13 +121,13 @@ def _listed_files(warehouse: Warehouse, landing: Landing) -> DataFrame:
     contexts = entries.selectExpr("additional_context AS context").distinct()
     return (
         landing.files()
-        .join(contexts, F.expr(f"context = file_name || '{_LOADED_SUFFIX}'"), "left")
-        .selectExpr("file_path", "file_name", "context IS NOT NULL AS logged")
+        .join(contexts, F.expr(f"context = {_LOADED_CONTEXT}"), "left")
+        .selectExpr("* EXCEPT (context)", "context IS NOT NULL AS logged")
     )
 
 
 def _with_status(warehouse: Warehouse, landing: Landing, listed: DataFrame) -> DataFrame:
-    """Add ``bronze_rows`` and ``status``. Only files that are not loaded yet are opened."""
+    """Add ``bronze_rows``, the header and ``status``. Files that are loaded are not opened."""
     bronze = warehouse.bronze(TRIPS)
     # New files sort after old ones, so this range lets Parquet skip nearly all of bronze.
     first, last = listed.agg(F.min("file_name"), F.max("file_name")).first()
@@ -171,44 +139,52 @@ def _with_status(warehouse: Warehouse, landing: Landing, listed: DataFrame) -> D
     )
     # A run can stop between storing a batch and logging it; the commit itself names its files.
     just_stored = F.col("file_name").isin(bronze.version().notes.get("last_files", []))
-    files = checkpoint(
+    files = (
         listed.join(row_counts, "file_name", "left")
         .fillna({"bronze_rows": 0})
         .withColumn("loaded", F.expr("bronze_rows > 0 OR logged") | just_stored)
     )
-    unloaded = [path for (path,) in files.where("NOT loaded").select("file_path").collect()]
-    headers = landing.headers(landing.lines(unloaded)).select("file_path", "accepted")
     status = "CASE WHEN loaded THEN 'loaded' WHEN accepted THEN 'pending' ELSE 'rejected' END"
-    return files.join(headers, "file_path", "left").selectExpr(
-        "file_path", "file_name", "bronze_rows", f"{status} AS status"
-    )
+    return landing.headers(files, opened="NOT loaded").withColumn("status", F.expr(status))
+
 
+def log_as_loaded(warehouse: Warehouse, files: DataFrame, run: Run) -> None:
+    """Log files that only their bronze rows show as loaded, and that would look new without."""
+    if not files.isEmpty():
+        contexts = files.selectExpr(f"{_LOADED_CONTEXT} AS additional_context").distinct()
+        warehouse.log.record(run, INGESTION_TRIPS, "LOADED", contexts)
 
-def _whole_files(landing: Landing, paths: Sequence[str]) -> DataFrame:
-    lines = landing.with_names(landing.lines(paths))
-    return lines.selectExpr("*", "file_name AS meta_filename", "'rejected_file' AS reject_reason")
+
+def _refuse(warehouse: Warehouse, landing: Landing, rejected: DataFrame, run: Run) -> None:
+    """Quarantine rejected files; the ledger keeps later runs from reading them again."""
+    ledger = Ledger(warehouse, "rejected_trip_files")
+    for _, headers in in_batches(ledger.unread(rejected), "file_path", FILES_PER_BATCH):
+        with landing.records(headers, TRIPS.keys) as records:
+            quarantine_records(warehouse, TRIP_QUARANTINE, records, run.id)
+        ledger.enter(headers)
 
 
 def _upsert_files(
-    warehouse: Warehouse, landing: Landing, names: Sequence[str], paths: Sequence[str], run: Run
+    warehouse: Warehouse, landing: Landing, names: Sequence[str], headers: DataFrame, run: Run
 ) -> None:
     bronze = warehouse.bronze(TRIPS)
     warehouse.log.record(run, INGESTION_TRIPS, "LOADING", [f"Loading {name}" for name in names])
-    with trip_records(landing, landing.lines(paths)) as parsed:
-        records = requiring_keys(parsed)
-        with materialized(TRIPS.latest(accepted_records(records))) as batch:
-            days, _ = concurrently(
-                warehouse.spark,
-                lambda: bronze.days_of(batch),
-                lambda: quarantine_records(warehouse, records, names[0]),
-            )
-            audit = _audit(records, bronze.read(Days.of(days)), names)
-            upsert = partial(upsert_by_key, batch=batch, keys=TRIPS.keys)
-            per_file, _ = concurrently(
-                warehouse.spark,
-                audit.toArrow,
-                lambda: bronze.rewrite(days, upsert, last_files=names),
-            )
+    with (
+        landing.records(headers, TRIP_COLUMNS, TRIPS.keys) as records,
+        materialized(TRIPS.latest(accepted_records(records))) as batch,
+    ):
+        days, _ = concurrently(
+            warehouse.spark,
+            lambda: bronze.days_of(batch),
+            lambda: quarantine_records(warehouse, TRIP_QUARANTINE, records, run.id),
+        )
+        audit = _audit(records, bronze.read(Days.of(days)), names)
+        upsert = partial(upsert_by_key, batch=batch, keys=TRIPS.keys)
+        per_file, _ = concurrently(
+            warehouse.spark,
+            audit.toArrow,
+            lambda: bronze.rewrite(days, upsert, last_files=names),
+        )
     warehouse.log.record(run, INGESTION_TRIPS, "LOADED", warehouse.spark.createDataFrame(per_file))
 
 
@@ -218,7 +194,7 @@ def _audit(records: DataFrame, stored: DataFrame, names: Sequence[str]) -> DataF
     good_keys = (F.expr(f"IF(reject_reason IS NULL, {key}, NULL) AS {key}") for key in keys)
     known = stored.select(*keys).distinct().withColumn("known", F.lit(True))
     tally = (
-        records.groupBy(*good_keys, F.col("meta_filename").alias("file_name"))
+        records.groupBy(*good_keys, "file_name")
         .agg(F.count("*").alias("sent"))
         .join(known, keys, "left")
         .withColumn("first_file", F.min("file_name").over(Window.partitionBy(*keys)))
@@ -236,20 +212,13 @@ def _audit(records: DataFrame, stored: DataFrame, names: Sequence[str]) -> DataF
             F.expr("count_if(good AND NOT inserted) AS updated_keys"),
             F.expr("count_if(inserted) AS inserted_keys"),
         )
-        .withColumn("additional_context", F.concat("file_name", F.lit(_LOADED_SUFFIX)))
+        .withColumn("additional_context", F.expr(_LOADED_CONTEXT))
     )
 
 
-def _delivered_columns(headers: DataFrame) -> list[str]:
-    """The usual columns that some accepted file has, then the new ones with a usable name."""
-    names = headers.where("accepted").select(F.explode("header")).distinct()
-    delivered = {name for (name,) in names.take(MAX_TABLE_COLUMNS + 1)}
-    if len(delivered) > MAX_TABLE_COLUMNS:
-        raise ValueError(f"The trip files name more than {MAX_TABLE_COLUMNS} columns.")
-    columns = [name for name in TRIP_COLUMNS if name in delivered or name in TRIPS.keys]
-    taken = {*TRIPS.columns, "file_path", "file_name", "line", "reject_reason"}
-    for name in sorted(delivered):
-        if re.fullmatch(r"(?i)(?!scd_)[a-z]\w*", name) and name.lower() not in taken:
-            columns.append(name)
-            taken.add(name.lower())
-    return columns
+def _delivered_columns(headers: DataFrame) -> dict[str, str]:
+    """The usual columns that some accepted file has, then every new one, by header name."""
+    delivered = {*header_names(headers), *TRIPS.keys}
+    added = sorted(delivered.difference(TRIP_COLUMNS))
+    usual = {name: name for name in TRIP_COLUMNS if name in delivered}
+    return usual | dict(zip(storable_names(added, taken=TRIPS.columns), added))

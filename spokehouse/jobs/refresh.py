@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.jobs.deploy import deploy
+from spokehouse.jobs.exports import ingest_weather
 from spokehouse.jobs.gold import DIM_WEATHER_MARK, FACT_TRIPS_MARK, load_data_mart
-from spokehouse.jobs.ingest import ingest_weather, reload_trips
+from spokehouse.jobs.ingest import reload_trips
 from spokehouse.jobs.runs import LOAD_DATA_MART, ORCHESTRATION, SNAPSHOT, Run
 from spokehouse.jobs.snapshot import snapshot_feed
 from spokehouse.jobs.warehouse import Gold, Warehouse
@@ -39,7 +40,7 @@ def stored_positions(warehouse: Warehouse) -> DataFrame:
     """The size of each history and loaded gold table, and where its next refresh resumes."""
     control = warehouse.snapshot_control.read()
     windows = control.select("source_table_name", "extract_timestamp_from")
-    marks = resolve_marks(warehouse.watermarks.read())
+    marks = resolve_marks(warehouse.marks())
     tables = {
         "trips_snapshot": (warehouse.history(TRIPS), windows, TRIPS.name),
         "weather_snapshot": (warehouse.history(WEATHER), windows, WEATHER.name),

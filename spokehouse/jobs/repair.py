@@ -30,7 +30,7 @@ def repair_trips(warehouse: Warehouse, run: Run) -> DataFrame:
     Returns, per such date, its new and changed keys and its trips and kilometres before and after.
     """
     history = warehouse.history(TRIPS)
-    before = _set_out(warehouse, "trip_repair_from", history)
+    before = set_out(warehouse, "trip_repair_from", history)
     unfinished = history.changed_days(since=before)
     end = latest_time(history, TRIPS)
     window = ExtractWindow(TRIPS.time_column, end=end)
@@ -64,7 +64,7 @@ def rematch_weather(warehouse: Warehouse) -> DataFrame:
     the days whose readings changed are looked at.
     """
     dimension = warehouse.dim_weather
-    before = _set_out(warehouse, "weather_repair_from", dimension)
+    before = set_out(warehouse, "weather_repair_from", dimension)
     unfinished = dimension.changed_days(since=before)
     touched = merge_readings(warehouse, bronze_readings(warehouse))
     days = Days.of([*dimension.days_of(touched.where("merge_action = 'inserted'")), *unfinished])
@@ -96,7 +96,7 @@ def rebuild_stale_dates(warehouse: Warehouse) -> DataFrame:
     return stale
 
 
-def _set_out(warehouse: Warehouse, note: str, table: Table) -> int:
+def set_out(warehouse: Warehouse, note: str, table: Table) -> int:
     """The version of ``table`` that the fact was last repaired against."""
     version = warehouse.fact_trips.version().notes.get(note) or table.version().number
     warehouse.fact_trips.note(**{note: version})

@@ -51,6 +51,7 @@ DEPLOYMENT = Step("set_up", "DEPLOYMENT")
 INGESTION_TRIPS = Step("ingest_trips", "INGESTION_TRIPS")
 RELOAD_TRIPS = Step("ingest_trips", "RELOAD_TRIPS")
 INGESTION_WEATHER = Step("ingest_weather", "INGESTION_WEATHER")
+INGESTION_CSV = Step("ingest_csv", "INGESTION_CSV")
 SNAPSHOT = Step("keep_history", "SNAPSHOT")
 LOAD_DATA_MART = Step("load_mart", "LOAD_DATA_MART")
 ORCHESTRATION = Step("refresh_all", "ORCHESTRATION")
@@ -77,9 +78,9 @@ class ExecutionLog:
     def record(
         self, run: Run, step: Step, status: str, details: DataFrame | Iterable[str | None] = (None,)
     ) -> None:
-        """Log an entry per context text, or per row of a small frame of further log columns."""
+        """Log an entry per context text, or per row of a frame of further log columns."""
         if not isinstance(details, DataFrame):
-            details = local_rows(self._spark, zip(details), "additional_context string")
+            details = local_rows(self._spark, zip(details), "additional_context string").coalesce(1)
         stamps = {
             "execution_id": F.lit(run.id),
             "pipeline_name": F.lit(step.pipeline),
@@ -87,7 +88,7 @@ class ExecutionLog:
             "step_status": F.lit(status.upper()),
             "log_timestamp": moment_literal(utc_now()),
         }
-        self.append(details.withColumns(stamps).coalesce(1))
+        self.append(details.withColumns(stamps))
 
     @contextmanager
     def step(self, run: Run, step: Step) -> Iterator[None]:

@@ -1,24 +1,26 @@
-"""Bringing the stored version history of one bronze table up to date."""
+"""Bringing the stored version history of a feed, or of any other table, up to date."""
 
 from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.names import normalize_name, parse_names, quoted
+from spokehouse.functions.names import normalize_name, parse_names, quoted, storable_names
 from spokehouse.functions.parsing import read_time
 from spokehouse.jobs.runs import Run
 from spokehouse.jobs.warehouse import Warehouse
+from spokehouse.operators.cleaning import all_present, greatest_row
 from spokehouse.operators.history import (
     ExtractWindow,
     apply_changes,
+    is_history,
     open_versions,
     pending_changes,
 )
@@ -42,9 +44,9 @@ class Changes:
     counts: Counter[tuple[date | None, str]]
 
     @classmethod
-    def of(cls, changes: DataFrame, feed: Feed) -> Changes:
-        """Count a feed's rows by their day and ``change_type``."""
-        counts = changes.groupBy(feed.day, "change_type").count().collect()
+    def of(cls, changes: DataFrame, day: Column) -> Changes:
+        """Count rows by their ``day`` and ``change_type``."""
+        counts = changes.groupBy(day, "change_type").count().collect()
         return cls(Counter({(day, kind): keys for day, kind, keys in counts}))
 
     @property
@@ -63,9 +65,10 @@ def checked_feed(
     """The feed of that name, if it has these keys and this time column."""
     if (feed := warehouse.feeds.get(table)) is None:
         raise InvalidSnapshot(f"There is no source table {table!r}.")
-    if set(parse_names(key_columns or [])) != set(feed.keys):
+    if set(_lower_names(key_columns)) != set(_lower_names(feed.keys)):
         raise InvalidSnapshot(f"The key of {table} is {feed.keys}, not {key_columns!r}.")
-    if time_column is not None and normalize_name(time_column) not in feed.columns:
+    known = _lower_names(feed.columns)
+    if time_column is not None and normalize_name(time_column).lower() not in known:
         raise InvalidSnapshot(f"{table} has no column {time_column!r}.")
     return feed
 
@@ -105,7 +108,7 @@ def snapshot_feed(
     """
     history = warehouse.history(feed, layer)
     days = None
-    if window and window.column == feed.time_column:
+    if window and window.column.lower() == feed.time_column.lower():
         days = Days.between(window.start.date(), window.end.date())
     elif window and drop_missing:
         raise InvalidSnapshot("Missing keys can only be told in a window over a key column.")
@@ -113,24 +116,61 @@ def snapshot_feed(
     source = window.select(source) if window else source
     quarantine = partial(quarantine_keyless, warehouse, run, feed, days)
 
-    if "scd_key" in history.columns():
+    if is_history(history.columns()):
         stored = history.read(days)
         stored = window.select(stored) if window and drop_missing else stored
         pending = pending_changes(source, stored, feed.grouping_keys, drop_missing=drop_missing)
         with materialized(pending) as found:
-            changes, _ = concurrently(warehouse.spark, partial(Changes.of, found, feed), quarantine)
+            count = partial(Changes.of, found, feed.day)
+            changes, _ = concurrently(warehouse.spark, count, quarantine)
             history.rewrite(
                 changes.days,
                 lambda rows: apply_changes(rows, found, feed.keys, run.time, replacement_offset),
             )
     else:
-        versions = open_versions(source, feed.keys, run.time)
-        concurrently(warehouse.spark, partial(history.overwrite, versions), quarantine)
-        changes = Changes.of(history.read().withColumn("change_type", F.lit("new")), feed)
+        changes = _first_load(history, source, feed.keys, run, quarantine)
+    return _reported(feed.name, changes)
 
-    totals = map(changes.total, ("new", "changed", "missing"))
-    logger.info("%s: %d new, %d changed and %d dropped keys.", feed.name, *totals)
-    return changes
+
+def snapshot_source(
+    warehouse: Warehouse,
+    run: Run,
+    name: str,
+    source: DataFrame,
+    key_columns: str | Iterable[str],
+    window: ExtractWindow | None = None,
+) -> Changes:
+    """Bring the history called ``name`` up to date with any table, or its rows in ``window``.
+
+    All columns but the key are tracked, with the types they have. Names are matched without regard
+    to case and stored in lower case. Keyless rows go to quarantine, and of several rows for a key
+    the greatest counts.
+    """
+    if name.upper() in warehouse.feeds:
+        raise InvalidSnapshot(f"{name} is a feed; its history follows its bronze table.")
+    given = [normalize_name(column).lower() for column in source.columns]
+    source = source.toDF(*storable_names(given))
+    stored_name, keys = dict(zip(given, source.columns)), _lower_names(key_columns)
+    if not keys or not stored_name.keys() >= set(keys):
+        raise InvalidSnapshot(f"{key_columns!r} are not key columns of {name}.")
+    if window and window.column.lower() not in stored_name:
+        raise InvalidSnapshot(f"{name} has no column {window.column!r}.")
+
+    keys, history = [stored_name[key] for key in keys], warehouse.source_history(name)
+    keyless = source.where(~all_present(keys))
+    quarantine = partial(warehouse.set_aside, f"{name.lower()}_keyless", keyless, run.id)
+    rows = greatest_row(source.where(all_present(keys)), keys)
+    if window:
+        rows = replace(window, column=stored_name[window.column.lower()]).select(rows)
+    if not is_history(history.columns()):
+        return _reported(name, _first_load(history, rows, keys, run, quarantine))
+
+    with materialized(pending_changes(rows, history.read(Days.of([None])), keys)) as found:
+        count = partial(Changes.of, found, F.lit(None))
+        changes, _ = concurrently(warehouse.spark, count, quarantine)
+        days = [None, run.time.date()] if changes.counts else []
+        history.rewrite(days, lambda stored: apply_changes(stored, found, keys, run.time))
+    return _reported(name, changes)
 
 
 def merge_and_publish(warehouse: Warehouse, run: Run, feed: Feed) -> Changes:
@@ -153,3 +193,21 @@ def latest_time(table: Table, feed: Feed, column: str | None = None) -> datetime
     column = column or feed.time_column
     rows = table.read_tail() if column == feed.time_column else table.read()
     return high_watermark(rows, read_time(quoted(column)))
+
+
+def _lower_names(names: str | Iterable[str] | None) -> list[str]:
+    return [name.lower() for name in parse_names(names or [])]
+
+
+def _first_load(
+    history: Table, source: DataFrame, keys: Sequence[str], run: Run, quarantine: Callable[[], None]
+) -> Changes:
+    versions = open_versions(source, keys, run.time)
+    concurrently(history.spark, partial(history.overwrite, versions), quarantine)
+    return Changes.of(history.read().withColumn("change_type", F.lit("new")), history.day)
+
+
+def _reported(name: str, changes: Changes) -> Changes:
+    totals = map(changes.total, ("new", "changed", "missing"))
+    logger.info("%s: %d new, %d changed and %d dropped keys.", name, *totals)
+    return changes

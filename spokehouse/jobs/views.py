@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from spokehouse.functions.names import quoted
 from spokehouse.jobs.warehouse import Warehouse
 from spokehouse.plans import mart, staging
 from spokehouse.plans.feeds import TRIPS, WEATHER
@@ -14,7 +15,7 @@ def register_views(warehouse: Warehouse) -> list[str]:
     """Register every layer that has been built so far, as it is now; return the view names."""
     views: dict[str, DataFrame] = {
         "meta_control_snapshot": warehouse.snapshot_control.read(),
-        "meta_control_watermark": warehouse.watermarks.read(),
+        "meta_control_watermark": warehouse.marks(),
         "meta_execution_log": warehouse.log.read(),
         "bronze_trips": warehouse.bronze(TRIPS).read(),
         "bronze_weather": warehouse.bronze(WEATHER).read(),
@@ -36,9 +37,11 @@ def register_views(warehouse: Warehouse) -> list[str]:
             trips = views["int_trips_banded"]
             calendar = warehouse.calendar()
             views["int_trips_weather"] = mart.keyed_to_gold(trips, gold.dim_weather, calendar)
-    for name in Folder(warehouse.spark, f"{warehouse.root}/quarantine").names():
-        if warehouse.quarantine(name).exists():
-            views[f"quarantine_{name}"] = warehouse.quarantine(name).read()
+    for layer, prefix in (("bronze", "bronze_"), ("silver", ""), ("quarantine", "quarantine_")):
+        for name in Folder(warehouse.spark, f"{warehouse.root}/{layer}").names():
+            table = warehouse.table(f"{layer}/{name}")
+            if prefix + name not in views and table.exists():
+                views[prefix + name] = table.read()
     for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+        rows.createOrReplaceTempView(quoted(name))
     return list(views)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from spokehouse.functions.times import date_of_key
 from spokehouse.jobs.runs import ExecutionLog, Run
 from spokehouse.operators.measures import StarModel
+from spokehouse.operators.merging import upsert_by_key
 from spokehouse.operators.watermarks import NO_MARK, WATERMARK_SCHEMA, resolve_marks, set_watermark
 from spokehouse.plans.calendar import Calendar
 from spokehouse.plans.feeds import FEEDS, Feed
-from spokehouse.plans.reports import gold_model
+from spokehouse.plans.reports import star_model
 from spokehouse.sources.csv_files import text_schema
 from spokehouse.sources.folders import Journal
 from spokehouse.sources.tables import Table
@@ -33,32 +35,43 @@ class Gold:
     """The gold tables as one release left them. Later loads do not show through."""
 
     release: int
-    fact_trips: DataFrame
-    dim_date: DataFrame
-    dim_weather: DataFrame
+    readers: Mapping[str, Callable[..., DataFrame]]
+
+    @property
+    def fact_trips(self) -> DataFrame:
+        """The trip fact."""
+        return self.readers["fact_trips"]()
+
+    @property
+    def dim_date(self) -> DataFrame:
+        """The calendar."""
+        return self.readers["dim_date"]()
+
+    @property
+    def dim_weather(self) -> DataFrame:
+        """The weather dimension."""
+        return self.readers["dim_weather"]()
 
     @property
     def model(self) -> StarModel:
-        """The reporting model over this release."""
-        return gold_model(self.fact_trips, self.dim_date, self.dim_weather)
+        """The reporting model over this release. It reads only the dates that a query selects."""
+        fact, dates, weather = map(self.readers.get, _GOLD_TABLES)
+        return star_model(lambda columns, days: fact(days), dates, weather)
 
 
 class Warehouse:
     """The tables under ``root``. Opening a warehouse reads and writes nothing.
 
-    New large tables are partitioned by ``grain``: ``day``, or ``month`` where a day is too little
-    data for a file. ``feeds`` are the source tables that the control table may name.
+    ``feeds`` are the source tables that the control table may name.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, grain: str = "day", feeds: Mapping[str, Feed] = FEEDS
-    ):
+    def __init__(self, spark: SparkSession, root: str, feeds: Mapping[str, Feed] = FEEDS):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.grain = grain
         self.feeds = feeds
         self.snapshot_control = self.table("control/meta_control_snapshot", schema=CONTROL_SCHEMA)
         self.watermarks = self.table("control/meta_control_watermark", schema=WATERMARK_SCHEMA)
+        self.table_marks = self.table("control/table_marks", schema=WATERMARK_SCHEMA)
         self.log = ExecutionLog(spark, f"{self.root}/control/meta_execution_log")
         self.dim_date = self.table("gold/dim_date")
         self.dim_weather = self.table("gold/dim_weather", day=F.col("date_readable"))
@@ -66,7 +79,7 @@ class Warehouse:
 
     def table(self, name: str, *, schema: str | None = None, day: Column | None = None) -> Table:
         """The table at ``name`` below the root."""
-        return Table(self.spark, f"{self.root}/{name}", schema=schema, day=day, grain=self.grain)
+        return Table(self.spark, f"{self.root}/{name}", schema=schema, day=day)
 
     def bronze(self, feed: Feed) -> Table:
         """A feed's raw rows; empty until first loaded."""
@@ -77,30 +90,55 @@ class Warehouse:
         """A feed's version history."""
         return self.table(f"{layer}/{feed.name.lower()}_snapshot", day=feed.day)
 
+    def source_history(self, name: str) -> Table:
+        """The version history of a table that is no feed.
+
+        Its key need not hold a time, so versions are filed under the day they were closed on. A
+        snapshot then rewrites only the current versions, which are undated.
+        """
+        closed_on = F.expr("IF(scd_is_current, NULL, date(scd_end_timestamp))")
+        return self.table(f"silver/{name.lower()}_snapshot", day=closed_on)
+
     def quarantine(self, name: str) -> Table:
         """The rows that one stage has refused."""
         return self.table(f"quarantine/{name}")
 
     def set_aside(self, name: str, rows: DataFrame, batch: str) -> None:
-        """Quarantine rows under the run or batch that refused them; a retry adds no repeats."""
-        self.quarantine(name).append(rows.withColumn("refused_by", F.lit(batch)), batch)
+        """Quarantine rows under the run or batch that refused them, unless an earlier one has."""
+        table = self.quarantine(name)
+        marks = {"refused_by": F.lit(batch), "reject_id": F.md5(F.to_json(F.struct("*")))}
+        rows = rows.withColumns(marks)
+        if table.exists():
+            stored = table.read()
+            unseen = rows.join(stored.select("reject_id"), "reject_id", "anti")
+            rows = stored.limit(0).unionByName(unseen, allowMissingColumns=True)
+        table.append(rows)
 
     def calendar(self) -> Calendar:
         """The range of the deployed calendar."""
         if not (notes := self.dim_date.version().notes):
             raise FileNotFoundError(f"The warehouse at {self.root} has not been deployed.")
-        return Calendar(date.fromisoformat(notes["first"]), date.fromisoformat(notes["last"]))
+        return Calendar.parse(notes["calendar"])
+
+    def marks(self) -> DataFrame:
+        """Every entity's mark."""
+        return upsert_by_key(self.watermarks.read(), self.table_marks.read(), ["entity_name"])
 
     def mark(self, entity: str) -> datetime:
         """How far an entity has been loaded."""
-        row = resolve_marks(self.watermarks.read()).where(F.col("entity_name") == entity).first()
-        return row.mark if row and row.mark else NO_MARK
+        for table in filter(Table.exists, (self.table_marks, self.watermarks)):
+            if rows := resolve_marks(table.read()).where(F.col("entity_name") == entity).collect():
+                return rows[0].mark or NO_MARK
+        return NO_MARK
 
     def store_mark(self, entity: str, position: datetime | None, run: Run) -> None:
-        """Move an entity's mark. Without a position it stays where it is."""
+        """Move a table's mark, which is kept apart from the many marks of single bikes.
+
+        Without a position it stays where it is.
+        """
         if position is not None:
-            marks = set_watermark(self.watermarks.read(), entity, position, run.time)
-            self.watermarks.overwrite(marks)
+            marks = set_watermark(self.table_marks.read(), entity, position, run.time)
+            self.table_marks.overwrite(marks.coalesce(1))
 
     def release_gold(self) -> None:
         """Show the present state of all three gold tables to reports, in one step."""
@@ -117,7 +155,8 @@ class Warehouse:
         if not (release := release or self.latest_release()):
             raise FileNotFoundError(f"Gold has never been released at {self.root}.")
         versions = self._releases().read(release)
-        return Gold(release, *(getattr(self, n).read(version=versions[n]) for n in _GOLD_TABLES))
+        readers = {n: partial(getattr(self, n).read, version=versions[n]) for n in _GOLD_TABLES}
+        return Gold(release, readers)
 
     def _releases(self) -> Journal:
         return Journal(self.spark, f"{self.root}/gold/releases")

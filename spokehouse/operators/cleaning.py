@@ -30,6 +30,13 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*map(normalize_name, rows.columns))
 
 
+def with_spelling(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Spell columns as ``names`` does, where they differ only in case; Spark tells no difference."""
+    wanted, columns = {name.lower(): name for name in names}, rows.columns
+    spelled = [wanted.get(name.lower(), name) for name in columns]
+    return rows if spelled == columns else rows.toDF(*spelled)
+
+
 def empty_as_null(rows: DataFrame) -> DataFrame:
     """Turn empty text into null in every text column."""
     return rows.selectExpr(
@@ -69,6 +76,7 @@ def greatest_row(
     Spark cannot prune columns that break ties. But those that rank after the last ``needed`` one
     cannot affect it, so they are then neither read nor shuffled, and using one is an error.
     """
+    rows = with_spelling(rows, [*keys, *precedence, *(needed or ())])
     ranked = [*precedence, *(c for c in rows.columns if c not in keys and c not in precedence)]
     while needed is not None and ranked and ranked[-1] not in needed:
         ranked.pop()

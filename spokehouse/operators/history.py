@@ -2,11 +2,12 @@
 
 A source holds one row per key. A history may be in any state, with repeated rows or several
 current versions of a key; rows that an update has no reason to touch pass through as they are.
+Its column names may be in any case.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.names import normalize_name, quoted, quoted_list, text_literal
 from spokehouse.functions.parsing import read_time
 from spokehouse.functions.times import epoch_millis, moment_literal, parse_moment
-from spokehouse.operators.cleaning import all_present, computed_once, greatest_row
+from spokehouse.operators.cleaning import all_present, computed_once, greatest_row, with_spelling
 from spokehouse.operators.joins import lookup
 from spokehouse.session import checkpoint
 
@@ -25,7 +26,7 @@ SCD_COLUMNS = ("scd_key", "scd_start_timestamp", "scd_end_timestamp", "scd_is_cu
 
 @dataclass(frozen=True)
 class ExtractWindow:
-    """The source rows whose ``column`` reads as a time from ``start`` to ``end``, inclusive."""
+    """The source rows whose ``column`` is, or reads as, a time from ``start`` through ``end``."""
 
     column: str
     start: datetime = datetime.min
@@ -55,10 +56,18 @@ class ExtractWindow:
                         WHEN _time < TIMESTAMP_NTZ '{self.start}' THEN 'before'
                         WHEN _time > TIMESTAMP_NTZ '{self.end}' THEN 'after'
                         ELSE 'inside' END"""
-        timed = computed_once(rows, read_time(quoted(self.column)).alias("_time"))
+        column = quoted(self.column)
+        ((_, kind),) = rows.select(column).dtypes
+        time = read_time(column) if kind == "string" else F.col(column).cast("timestamp_ntz")
+        timed = computed_once(rows, time.alias("_time"))
         return timed.selectExpr("* EXCEPT (_time)", f"{side} AS window_side")
 
 
+def is_history(columns: Iterable[str]) -> bool:
+    """Whether a table with these columns holds versions."""
+    return "scd_key" in map(str.lower, columns)
+
+
 def current_versions(history: DataFrame) -> DataFrame:
     """The rows flagged as current, whatever their end timestamp."""
     return history.where("scd_is_current")
@@ -99,6 +108,7 @@ def detect_changes(source: DataFrame, history: DataFrame, keys: Sequence[str]) -
     A key's current rows are first reduced to the least and the greatest. They all equal the source
     row exactly if those two do, so the join is one to one, even for a hot key.
     """
+    source = with_spelling(source, keys)
     row = f"struct({quoted_list(_tracked(source, keys) or keys)})"
     extremes = [f"min({row}) AS _low", f"max({row}) AS _high"]
     packed = source.selectExpr(*map(quoted, keys), f"{row} AS _sent")
@@ -114,7 +124,7 @@ def describe_changes(source: DataFrame, history: DataFrame, keys: Sequence[str])
     To name the columns, this reduces each column on its own: to its greatest value per key, and
     whether all current rows have that value.
     """
-    extremes, names = [], []
+    source, extremes, names = with_spelling(source, keys), [], []
     for index, name in enumerate(_tracked(source, keys)):
         value = quoted(name)
         uniform = f"min({value}) <=> max({value}) AND count({value}) IN (0, count(*))"
@@ -155,6 +165,7 @@ def apply_changes(
     ``new`` or ``changed`` key gets a current row; a replacement's ``scd_key`` is stamped
     ``replacement_offset`` milliseconds later. Columns that only one side has are kept.
     """
+    history = with_spelling(history, [*changes.columns, *SCD_COLUMNS])
     verdicts = changes.where("change_type != 'new'").select(*map(quoted, keys), "change_type")
     closing = F.expr("scd_is_current AND change_type <=> 'changed'")
     ended = F.when(closing, moment_literal(run_time)).otherwise(F.col("scd_end_timestamp"))
@@ -181,7 +192,7 @@ def update_history(
     """The whole history after one snapshot of ``source``; without a history, its first versions."""
     if not keys:
         raise ValueError("A history needs at least one key column.")
-    if history is None or "scd_key" not in history.columns:
+    if history is None or not is_history(history.columns):
         return open_versions(source, keys, run_time)
     changes = checkpoint(pending_changes(source, history, keys, drop_missing=drop_missing))
     return apply_changes(history, changes, keys, run_time)
@@ -195,6 +206,7 @@ def _summary(
     history: DataFrame, source: DataFrame, keys: Sequence[str], aggregates: Sequence[str]
 ) -> DataFrame:
     """``current_rows`` and further aggregates of the source's columns, per current key."""
+    history = with_spelling(history, source.columns)
     added = {
         column.name: F.lit(None).cast(column.dataType)
         for column in source.schema

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.names import quoted, quoted_list
-from spokehouse.operators.cleaning import all_present, greatest_row
+from spokehouse.operators.cleaning import all_present, greatest_row, with_spelling
 from spokehouse.operators.history import SCD_COLUMNS
 from spokehouse.operators.profiling import per_column
 
@@ -57,6 +57,7 @@ def broken_keys(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def column_changes(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per tracked column, how often the next version fills, clears, alters or keeps its value."""
+    history = with_spelling(history, [*keys, *SCD_COLUMNS])
     tracked = [name for name in history.columns if name not in (*keys, *SCD_COLUMNS)]
     versions = greatest_row(history.where(all_present(keys)), [*keys, "scd_start_timestamp"])
     in_order = Window.partitionBy(*map(quoted, keys)).orderBy("scd_start_timestamp")

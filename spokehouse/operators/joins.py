@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.names import quoted, quoted_list
+from spokehouse.operators.cleaning import with_spelling
 
 
 def lookup(
@@ -26,6 +27,7 @@ def lookup(
     grouped by the same keys does not. Joining on a hash of the keys as well guarantees it, and
     gives the sort a prefix that tells similar text keys apart.
     """
+    rows, table = with_spelling(rows, keys), with_spelling(table, keys)
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if unlike := [key for key in keys if row_types[key] != table_types[key]]:
         raise TypeError(f"Join keys differ in type, so their hashes would too: {unlike}.")

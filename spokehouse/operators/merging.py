@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +19,29 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return untouched.unionByName(batch, allowMissingColumns=True)
 
 
+def merge_by_key(
+    target: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """``reduce`` the batch together with the target rows of its keys; the others pass through."""
+    sent = batch.select(*map(quoted, keys)).distinct()
+    met, untouched = (lookup(target, sent, keys, how, null_safe=True) for how in ("semi", "anti"))
+    reduced = reduce(met.unionByName(batch, allowMissingColumns=True))
+    return untouched.unionByName(reduced, allowMissingColumns=True)
+
+
+def new_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
+    """The distinct rows of ``batch`` that ``target`` lacks.
+
+    An anti join would shuffle the target. Narrowing it first lets a small batch be broadcast.
+    """
+    distinct, columns = batch.distinct(), batch.columns
+    known = lookup(target.select(*map(quoted, columns)), distinct, columns, "semi", null_safe=True)
+    return lookup(distinct, known, columns, "anti", null_safe=True)
+
+
 def merge_changes(
     target: DataFrame,
     source: DataFrame,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.times import hour_start
 from spokehouse.operators.joins import lookup
+from spokehouse.session import checkpoint
 
 
 def with_previous(
@@ -87,3 +88,16 @@ def value_runs(
         )
         .select(*keys, "run_no", "_values.*", "run_start", "run_end", "run_rows")
     )
+
+
+def numbered(rows: DataFrame, order: str, name: str) -> DataFrame:
+    """Number rows from 1 by the unique column ``order``, without sorting them in one task."""
+    placed = checkpoint(
+        rows.orderBy(order).withColumns(
+            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+        )
+    )
+    ranges = placed.groupBy("_range").agg(F.count("*").alias("size"), F.max("_serial").alias("end"))
+    shift = F.sum("size").over(Window.orderBy("_range")) - F.col("end")
+    shifted = placed.join(ranges.select("_range", shift.alias("_shift")), "_range")
+    return shifted.selectExpr("* EXCEPT (_range, _serial, _shift)", f"_serial + _shift AS {name}")

@@ -24,6 +24,19 @@ class Calendar:
         if self.first > self.last:
             raise ValueError(f"The calendar cannot start on {self.first} and end on {self.last}.")
 
+    def __str__(self) -> str:
+        return f"{self.first}/{self.last}"
+
+    @classmethod
+    def parse(cls, text: str) -> Calendar:
+        """The reverse of ``str``."""
+        return cls(*map(date.fromisoformat, text.split("/")))
+
+    def days_beyond(self, other: Calendar) -> Days:
+        """The days that this calendar has and ``other`` lacks."""
+        before = Days.between(self.first, min(self.last, other.first - timedelta(days=1)))
+        return before | Days.between(max(self.first, other.last + timedelta(days=1)), self.last)
+
     def rows(self, spark: SparkSession) -> DataFrame:
         """The dimension: one row per day."""
         offsets = spark.range((self.last - self.first).days + 1, numPartitions=1)

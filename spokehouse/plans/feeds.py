@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.names import quoted
 from spokehouse.functions.parsing import read_date, read_int, read_time
 from spokehouse.operators.cleaning import Cast, all_present, empty_as_null, greatest_row
 
@@ -77,7 +78,7 @@ class Feed:
     @property
     def day(self) -> Column:
         """The date that a row is filed under; null if its time is unreadable."""
-        return read_date(self.time_column)
+        return read_date(quoted(self.time_column))
 
     @property
     def grouping_keys(self) -> tuple[str, ...]:
@@ -86,7 +87,8 @@ class Feed:
 
     def _has_key(self) -> Column:
         if self.empty_is_null:
-            return F.expr(" AND ".join(f"{key} IS NOT NULL AND {key} != ''" for key in self.keys))
+            filled = (f"{key} IS NOT NULL AND {key} != ''" for key in map(quoted, self.keys))
+            return F.expr(" AND ".join(filled))
         return all_present(self.keys)
 
     def keyless(self, rows: DataFrame) -> DataFrame:

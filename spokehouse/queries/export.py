@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spokehouse.jobs.deploy import publish_calendar
-from spokehouse.jobs.gold import fact_rows
+from spokehouse.jobs.gold import store_fact
 from spokehouse.jobs.runs import ENTRY_SCHEMA, Run
 from spokehouse.jobs.warehouse import CONTROL_SCHEMA, Warehouse
 from spokehouse.operators.measures import StarModel
@@ -19,16 +19,13 @@ from spokehouse.plans import mart, reports, staging
 from spokehouse.plans.feeds import TRIPS, WEATHER, Feed
 from spokehouse.session import concurrently, scratch_folder
 from spokehouse.sources.csv_files import text_schema
-from spokehouse.sources.folders import Folder, escape_glob
+from spokehouse.sources.folders import escape_glob
 from spokehouse.sources.replay import export_csv, restore_files
 from spokehouse.sources.tables import Table
 
 # Jobs run at a fixed time here, so that a query always returns the same rows.
 RUN_TIME = datetime(2019, 6, 1)
 
-# Below this size, daily partitions would make files of a few megabytes.
-_DAILY_PARTITIONS_FROM_BYTES = 8 * 1024**3
-
 
 def _history_schema(feed: Feed) -> str:
     return (
@@ -69,7 +66,8 @@ def _stored_tables(warehouse: Warehouse) -> dict[str, Table]:
 def export_warehouse(warehouse: Warehouse, data_dir: str) -> None:
     """Write an export of a refreshed warehouse: every table but the archive of landing files."""
     tables = {name: table.read() for name, table in _stored_tables(warehouse).items()}
-    for name, rows in {**tables, "meta_execution_log": warehouse.log.read()}.items():
+    tables.update(meta_control_watermark=warehouse.marks(), meta_execution_log=warehouse.log.read())
+    for name, rows in tables.items():
         rows.write.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -118,8 +116,7 @@ class Export:
 
     def warehouse(self, *names: str) -> Warehouse:
         """A scratch warehouse that starts with the named tables. Only the log is copied."""
-        large = Folder(self.spark, self._data_dir).size() >= _DAILY_PARTITIONS_FROM_BYTES
-        warehouse = Warehouse(self.spark, scratch_folder(self.spark), "day" if large else "month")
+        warehouse = Warehouse(self.spark, scratch_folder(self.spark))
         tables = _stored_tables(warehouse)
         for name in names:
             if name == "meta_execution_log":
@@ -144,7 +141,7 @@ class Export:
         """Write and release the gold tables, which an export omits, for all trips or for some."""
         self.store_dimensions(warehouse)
         trips = self.staged_trips() if trips is None else trips
-        warehouse.fact_trips.overwrite(fact_rows(warehouse, trips))
+        store_fact(warehouse, trips)
         warehouse.release_gold()
 
     def _path(self, name: str) -> str:

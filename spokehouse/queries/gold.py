@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import date_of_key, moment_literal
-from spokehouse.jobs import gold
-from spokehouse.jobs.deploy import publish_calendar
+from spokehouse.jobs import deploy, gold
+from spokehouse.jobs.corrections import retract_files
 from spokehouse.jobs.refresh import build_from_files, refresh, stored_positions
 from spokehouse.jobs.repair import rematch_weather, repair_trips, stale_dates
 from spokehouse.jobs.runs import Run
 from spokehouse.jobs.warehouse import Warehouse
+from spokehouse.plans.calendar import Calendar
 from spokehouse.queries.export import BRONZE_AND_HISTORIES, Export, new_run
 from spokehouse.session import concurrently
 from spokehouse.sources.days import Days
 
+EXPIRED_CALENDAR = Calendar(date(2018, 1, 1), date(2019, 2, 28))
+RENEWED_CALENDAR = Calendar(date(2019, 1, 1), date(2020, 12, 31))
+BAD_DELIVERY = "20190225"
+
 
 class StoppedBeforeFactMark(RuntimeError):
     """The deliberate stop of a recovery drill."""
@@ -51,6 +56,22 @@ def _loaded_up_to_mark(export: Export) -> Warehouse:
     return warehouse
 
 
+def _first_load(export: Export, calendar: Calendar) -> Warehouse:
+    warehouse, run = export.warehouse("trips_snapshot", "weather_snapshot"), new_run()
+    concurrently(
+        export.spark,
+        lambda: deploy.publish_calendar(warehouse, calendar),
+        lambda: gold.load_weather(warehouse, run),
+    )
+    gold.load_trips(warehouse, run)
+    return warehouse
+
+
+def _fact_with_flag(warehouse: Warehouse, rebuilt: set[date | None]) -> DataFrame:
+    fact = warehouse.fact_trips.read().withColumn("day", date_of_key("dim_date_id_trip"))
+    return fact.withColumn("rebuilt", Days.of(rebuilt).hold("day")).drop("day")
+
+
 def load_dim_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather dimension after its first load."""
     warehouse = Export(spark, data_dir).warehouse("weather_snapshot")
@@ -77,21 +98,27 @@ def merge_dim_weather_null_safe(spark: SparkSession, data_dir: str) -> DataFrame
 
 def load_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip fact after a first load of the calendar, the weather dimension and the fact."""
-    warehouse = Export(spark, data_dir).warehouse("trips_snapshot", "weather_snapshot")
-    run = new_run()
-    concurrently(
-        spark, lambda: publish_calendar(warehouse), lambda: gold.load_weather(warehouse, run)
-    )
-    gold.load_trips(warehouse, run)
-    return warehouse.fact_trips.read()
+    return _first_load(Export(spark, data_dir), Calendar()).fact_trips.read()
 
 
 def load_fact_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip fact after loading on from its mark, with the ``rebuilt`` dates flagged."""
     warehouse = _loaded_up_to_mark(Export(spark, data_dir))
-    rebuilt = Days.of(gold.load_trips(warehouse, new_run()))
-    fact = warehouse.fact_trips.read().withColumn("day", date_of_key("dim_date_id_trip"))
-    return fact.withColumn("rebuilt", rebuilt.hold("day")).drop("day")
+    return _fact_with_flag(warehouse, gold.load_trips(warehouse, new_run()))
+
+
+def resize_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip fact after its calendar ran out and was renewed, the ``rebuilt`` dates flagged."""
+    warehouse = _first_load(Export(spark, data_dir), EXPIRED_CALENDAR)
+    rebuilt = deploy.resize_calendar(warehouse, RENEWED_CALENDAR)
+    gold.load_trips(warehouse, new_run())
+    return _fact_with_flag(warehouse, rebuilt)
+
+
+def retract_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back one day's delivery out of every layer; return what changes under each date key."""
+    warehouse = _with_gold(Export(spark, data_dir), "bronze_trips", "trips_snapshot")
+    return retract_files(warehouse, new_run(), [BAD_DELIVERY])
 
 
 def refresh_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +132,7 @@ def refresh_mart_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a refresh, restart it, and return each table's size and position."""
     warehouse, run = _due_for_refresh(Export(spark, data_dir)), new_run()
     with suppress(StoppedBeforeFactMark):
-        refresh(DrillWarehouse(spark, warehouse.root, warehouse.grain), run)
+        refresh(DrillWarehouse(spark, warehouse.root), run)
     refresh(warehouse, run)
     return stored_positions(warehouse)
 

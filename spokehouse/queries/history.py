@@ -7,10 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.jobs import snapshot, windows
+from spokehouse.jobs.corrections import mend_history
 from spokehouse.jobs.deploy import FIRST_WINDOW_START, WINDOW_DAYS, seed_snapshot_control
 from spokehouse.jobs.ingest import reload_trips
 from spokehouse.operators.history import ExtractWindow, as_of
 from spokehouse.operators.history_checks import broken_keys, column_changes
+from spokehouse.operators.joins import lookup
 from spokehouse.plans import lineage
 from spokehouse.plans.feeds import TRIPS, WEATHER
 from spokehouse.queries.export import BRONZE_AND_HISTORIES, Export, new_run
@@ -103,6 +105,15 @@ def snapshot_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken_keys(Export(spark, data_dir).table("trips_snapshot"), TRIPS.keys)
 
 
+def repair_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip history without repeats, gaps or overlaps, its ``repaired`` versions flagged."""
+    warehouse = Export(spark, data_dir).warehouse("trips_snapshot")
+    repaired = mend_history(warehouse, new_run()).repaired
+    flags = repaired.selectExpr("*", "true AS repaired")
+    flagged = lookup(warehouse.history(TRIPS).read(), flags, repaired.columns)
+    return flagged.fillna({"repaired": False})
+
+
 def version_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each trip column is filled, cleared or altered by the next version."""
     return column_changes(Export(spark, data_dir).table("trips_snapshot"), TRIPS.keys)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.jobs import ingest
+from spokehouse.jobs import exports, ingest
 from spokehouse.jobs.deploy import deploy
 from spokehouse.jobs.snapshot import quarantine_keyless
 from spokehouse.jobs.warehouse import Warehouse
@@ -23,7 +23,9 @@ def _awaiting_files(export: Export) -> tuple[Warehouse, str]:
 
 def deploy_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset the snapshot control rows and publish the calendar; return the gold calendar."""
-    warehouse = Export(spark, data_dir).warehouse("meta_control_snapshot")
+    export = Export(spark, data_dir)
+    warehouse = export.warehouse()
+    warehouse.snapshot_control.overwrite(export.table("meta_control_snapshot"))
     deploy(warehouse, new_run())
     return warehouse.dim_date.read()
 
@@ -32,7 +34,7 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the weather CSV exports into an empty bronze table, one row per reading time."""
     export = Export(spark, data_dir)
     warehouse = export.warehouse()
-    ingest.ingest_weather(warehouse, export.weather_files(), new_run())
+    exports.ingest_weather(warehouse, export.weather_files(), new_run())
     return warehouse.bronze(WEATHER).read()
 
 

@@ -24,7 +24,11 @@ def has_statement(name: str) -> bool:
 def statement(name: str, *arguments: str) -> str:
     """One self-contained SELECT over the exported tables."""
     text = _file(name if has_statement(name) else f"parts/{name}").read_text("utf-8").strip()
-    text = re.sub(r"\$(\d)", lambda found: arguments[int(found[1]) - 1].strip(), text)
+    return expanded(re.sub(r"\$(\d)", lambda found: arguments[int(found[1]) - 1].strip(), text))
+
+
+def expanded(text: str) -> str:
+    """SQL with the statements that it includes written out."""
     return _INCLUDE.sub(_included, text)
 
 

@@ -25,6 +25,8 @@ TUNING = {
     # A load runs dozens of plans, and the next load or micro-batch runs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # By default a table's partitions are listed with one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -117,16 +119,6 @@ class Scratch(AbstractContextManager):
             self._held.popitem()[1].close()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block; lost blocks are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side; a failure is raised once all have ended."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.names import quoted
 from spokehouse.operators.cleaning import normalize_columns
-from spokehouse.sources.folders import escape_glob
+from spokehouse.sources.folders import COLON_SAFE, escape_glob
 
 CSV_DIALECT = {"header": True, "sep": ",", "quote": '"', "escape": "\\"}
 MALFORMED_TEXT = "malformed_text"
@@ -17,23 +17,24 @@ MALFORMED_TEXT = "malformed_text"
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     columns: Sequence[str] | None = None,
     *,
     glob: str = "*",
     multiline: bool = False,
     file_column: str | None = None,
 ) -> DataFrame:
-    """Read one file, or every file under a folder whose name matches ``glob``.
+    """Read the given files, or every file under a folder whose name matches ``glob``.
 
-    Names come from the header unless ``columns`` is given; then a record that does not fit them
-    keeps its text in ``malformed_text``. A file with another header fails the read. ``multiline``
-    allows line breaks inside quotes, at the price of one task per file. ``file_column`` names an
-    extra column that holds each row's file name.
+    Names come from the header, and a file with another header fails the read. If ``columns`` is
+    given they name the fields by position, and a record that does not fit them keeps its text in
+    ``malformed_text``. ``multiline`` allows line breaks inside quotes, at the price of one task per
+    file. ``file_column`` names an extra column that holds each row's file name.
     """
     reader = spark.read.options(
         **CSV_DIALECT,
-        enforceSchema=False,
+        **COLON_SAFE,
+        enforceSchema=columns is not None,
         multiLine=multiline,
         recursiveFileLookup=True,
         pathGlobFilter=glob,
@@ -41,7 +42,8 @@ def read_csv(
     )
     if columns is not None:
         reader = reader.schema(text_schema([*columns, MALFORMED_TEXT]))
-    rows = reader.csv(escape_glob(str(path)))
+    paths = path if isinstance(path, list) else [str(path)]
+    rows = reader.csv(list(map(escape_glob, paths)))
     if file_column:
         rows = rows.withColumn(file_column, F.expr(decoded_uri("_metadata.file_name")))
     return normalize_columns(rows)

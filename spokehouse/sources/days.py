@@ -1,18 +1,14 @@
-"""Selections of calendar days, and the date partitions that hold them."""
+"""Selections of calendar days."""
 
 from __future__ import annotations
 
-from calendar import monthrange
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
-from enum import StrEnum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNDATED = "undated"
-
 
 @dataclass(frozen=True)
 class Days:
@@ -47,44 +43,3 @@ class Days:
         if None in self.listed:
             return F.expr(f"{day} IS NULL OR {selected}")
         return F.expr(f"{day} IS NOT NULL AND ({selected})")
-
-
-class Grain(StrEnum):
-    """How much time a partition holds. It is named ``2019-03-01``, ``2019-03`` or ``undated``."""
-
-    DAY = "day"
-    MONTH = "month"
-
-    @property
-    def _name_length(self) -> int:
-        return 10 if self is Grain.DAY else 7
-
-    def partition_of(self, day: date | None) -> str:
-        """The name of a day's partition."""
-        return day.isoformat()[: self._name_length] if day else _UNDATED
-
-    def partition_sql(self, day: str) -> str:
-        """:meth:`partition_of` for a date column."""
-        return f"coalesce(substring(string({day}), 1, {self._name_length}), '{_UNDATED}')"
-
-    def days_in(self, partitions: Iterable[str]) -> Days:
-        """All days that the named partitions hold."""
-        names = set(partitions)
-        dated = sorted(names - {_UNDATED})
-        if self is Grain.DAY:
-            days = Days.of(map(date.fromisoformat, dated))
-        else:
-            firsts = (date.fromisoformat(f"{name}-01") for name in dated)
-            spans = ((d, d.replace(day=monthrange(d.year, d.month)[1])) for d in firsts)
-            days = Days(spans=tuple(spans))
-        return days.or_undated() if _UNDATED in names else days
-
-    def touched(self, partitions: Iterable[str], days: Days) -> list[str]:
-        """Those of the named partitions that hold any of ``days``."""
-        listed = set(map(self.partition_of, days.listed))
-        spans = [tuple(map(self.partition_of, span)) for span in days.spans]
-        return [
-            name
-            for name in partitions
-            if name in listed or any(low <= name <= high for low, high in spans)
-        ]

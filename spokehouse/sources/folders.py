@@ -5,9 +5,30 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Reader options. Hadoop's usual local file system fails on a name with a colon, when it looks for
+# that file's checksum.
+COLON_SAFE = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
+_LOCATION = re.compile(r"(?P<scheme>[\w+.-]+):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
+
+
+def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which Python reaches a shared mount, HDFS or an object store.
+
+    Hadoop spells a location without escapes and calls S3 ``s3a``; Arrow wants a plain URI.
+    """
+    parts = _LOCATION.fullmatch(location)
+    scheme = "s3" if parts["scheme"] == "s3a" else parts["scheme"]
+    return fs.FileSystem.from_uri(f"{scheme}://{parts['authority'] or ''}{quote(parts['path'])}")
+
 
 def escape_glob(path: str) -> str:
     """``path`` with its wildcard characters escaped, so that a reader takes it literally."""
@@ -41,10 +62,6 @@ class Folder:
         matches = self._matches(pattern)
         return self._name(matches[-1]) if matches else None
 
-    def size(self) -> int:
-        """The bytes of all files below the folder."""
-        return self._files.getContentSummary(self._path_class(self.path)).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._locate(name))

@@ -1,141 +1,166 @@
 """Landing folders whose CSV files disagree about their columns.
 
-Spark's CSV reader applies one layout to all files. Here files are read as plain lines, so large
-ones still split across tasks, and each record's fields are mapped by the header of its own file.
+Spark's CSV reader applies one layout to all files. Here the executors first fetch one line of each
+file. The files are then read as plain lines, so large ones still split across tasks, and each
+record's fields are mapped by the header of its own file.
 """
 
 from __future__ import annotations
 
+import io
 import re
-from collections.abc import Iterable, Sequence
+from codecs import BOM_UTF8
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.csv_text import csv_fields
 from spokehouse.functions.names import quoted, text_literal
 from spokehouse.operators.cleaning import computed_once
 from spokehouse.operators.joins import lookup
-from spokehouse.sources.csv_files import decoded_uri
-from spokehouse.sources.folders import Folder, escape_glob
+from spokehouse.session import local_rows, materialized, ship_package
+from spokehouse.sources.csv_files import MALFORMED_TEXT, decoded_uri, read_csv
+from spokehouse.sources.folders import COLON_SAFE, Folder, arrow_location, escape_glob
 
-_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
-_LINE_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
+# A Parquet table that may lie in the root. It gives the files of a subfolder another path, for
+# names that the file system cannot hold.
+MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "subfolder string, file_path string"
 
+# Column names, or each column with the header name that it is read from.
+Columns = Sequence[str] | Mapping[str, str]
 
-def _text_array(values: Iterable[str]) -> str:
-    return f"array({', '.join(map(text_literal, values))})"
+_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
+_OPTIONS = {"recursiveFileLookup": True, **COLON_SAFE}
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_WITHOUT_RETURN = "IF(endswith(value, char(13)), left(value, length(value) - 1), value)"
+
+# The paths that Spark passes over, and those of them that are only its own bookkeeping.
+_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$)|_metadata|_common_metadata)|\._COPYING_$")
+_BOOKKEEPING = re.compile(rf"^{MANIFEST}/|(^|/)(_SUCCESS|\.[^/]*\.crc)$")
 
 
 class Landing:
-    """A folder tree of CSV files with one record per line.
+    """A folder tree of CSV files. A file is accepted if its header holds all of ``required``.
 
-    A file is accepted if its header holds every name in ``required``. As everywhere in Spark,
-    names that start with ``_`` or ``.`` are unfinished uploads and are not read.
+    Names that start with ``_`` or ``.`` usually mark unfinished uploads. Such files are not read,
+    but they are listed as ``hidden`` and are not accepted.
     """
 
-    def __init__(self, spark: SparkSession, root: str, required: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, root: str, required: Sequence[str], *, lower_case: bool = False
+    ):
         self.spark = spark
-        self.root = Folder(spark, root).path
+        self._folder = Folder(spark, root)
+        self.root = self._folder.path
         self.required = list(required)
+        self._lower_case = lower_case
 
     def files(self) -> DataFrame:
-        """``file_path`` (below the root) and ``file_name`` of every file; none is opened."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        uris = listing.load(escape_glob(self.root)).selectExpr("_metadata.file_path AS file_uri")
-        return self.with_names(uris).drop("file_uri")
-
-    def lines(self, file_paths: Iterable[str] | None = None) -> DataFrame:
-        """The lines of all files, or of the given ones.
+        """Every file's ``file_path`` (below the root), ``file_name``, size and time; none is read."""
+        listing = self.spark.read.format("binaryFile").options(**_OPTIONS)
+        return self.described(_identified(listing.load(escape_glob(self.root))))
 
-        Positions are only stable within one scan, so cache the result before reading it twice.
-        """
-        paths = [self.root] if file_paths is None else [f"{self.root}/{p}" for p in file_paths]
-        text = self.spark.read.options(**_LINE_OPTIONS).text(list(map(escape_glob, paths)))
-        return self.positioned(self._with_origin(text))
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Lines of files as they arrive; pass each micro-batch through :meth:`positioned`."""
-        reader = self.spark.readStream.options(**_LINE_OPTIONS)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def arrivals(self, files_per_batch: int) -> DataFrame:
+        """A stream of new files; pass each micro-batch through :meth:`described`."""
+        listing = self.spark.readStream.format("binaryFile").schema(_LISTING).options(**_OPTIONS)
         # By default a file is ignored if it was last modified a week before the newest one.
-        return self._with_origin(reader.option("maxFileAge", "36500d").text(escape_glob(self.root)))
+        listing = listing.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return _identified(listing.load(escape_glob(self.root)))
 
-    @staticmethod
-    def positioned(lines: DataFrame) -> DataFrame:
-        """Number the lines of each file's first block, so that its header has the least number."""
-        position = "IF(first_block, monotonically_increasing_id(), NULL) AS position"
-        return lines.selectExpr("file_uri", "line", position)
-
-    def with_names(self, rows: DataFrame) -> DataFrame:
-        """Add ``file_path`` and ``file_name`` to rows that have a ``file_uri``."""
+    def described(self, listed: DataFrame) -> DataFrame:
+        """Listed files with their paths and names, followed by the folder's hidden files."""
         root_length = len(re.sub(_SCHEME_AND_HOST, "", self.root).rstrip("/"))
         path = decoded_uri(f"regexp_replace(file_uri, r'{_SCHEME_AND_HOST}', '')")
-        return rows.selectExpr(
-            "*",
-            f"substring({path}, {root_length + 2}) AS file_path",
-            f"substring_index({path}, '/', -1) AS file_name",
+        files = listed.selectExpr("*", f"substring({path}, {root_length + 2}) AS file_path")
+        if self._folder.names(MANIFEST):
+            files = self._renamed(files)
+        if hidden := self._hidden_paths():
+            unseen = local_rows(self.spark, zip(hidden), "file_path string")
+            files = files.unionByName(unseen, allowMissingColumns=True)
+        return files.selectExpr(
+            "*", "substring_index(file_path, '/', -1) AS file_name", "file_uri IS NULL AS hidden"
         )
 
-    def headers(self, lines: DataFrame) -> DataFrame:
-        """One row per file: its names, its ``header`` as an array and whether it is accepted."""
-        first = (
-            lines.where("position IS NOT NULL")
-            .groupBy("file_uri")
-            .agg(F.min("position").alias("position"), F.min_by("line", "position").alias("line"))
+    def headers(self, files: DataFrame, opened: str = "true") -> DataFrame:
+        """Add ``header``, an array of names, and ``accepted``. Only first lines are fetched.
+
+        A file for which the SQL condition ``opened`` is false is not touched, and not accepted.
+        """
+        ship_package(self.spark)
+        uri = F.expr(f"IF({opened}, file_uri, NULL)")
+        first_line = F.arrow_udf(_first_lines, "binary")(uri).cast("string")
+        spelled = "lower(header_line)" if self._lower_case else "header_line"
+        names = F.transform(csv_fields(spelled), lambda name: F.translate(name, " ", "_"))
+        lacking = f"array_except({_text_array(self.required)}, header)"
+        return (
+            files.withColumn("value", first_line)
+            .selectExpr("* EXCEPT (value)", f"{_WITHOUT_RETURN} AS header_line")
+            .withColumn("header", F.coalesce(names, F.array()))
+            .withColumn("accepted", F.expr(f"size({lacking}) = 0"))
         )
-        return self._with_header(first).withColumnRenamed("position", "header_position")
 
-    def records(self, lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """One row per record: ``columns``, file names, the raw ``line`` and ``reject_reason``.
+    def lines(self, file_uris: Iterable[str] | None = None) -> DataFrame:
+        """``file_uri`` and ``line`` of all files, or of the given ones."""
+        paths = [self.root] if file_uris is None else map(unquote, file_uris)
+        text = self.spark.read.options(**_OPTIONS, lineSep="\n").text(list(map(escape_glob, paths)))
+        return text.selectExpr("_metadata.file_path AS file_uri", f"{_WITHOUT_RETURN} AS line")
 
-        Empty and absent fields are null. The reason is null for a good record. Every line of a
-        rejected file is returned, its header too, so that none goes unrecorded.
+    def parse(
+        self, lines: DataFrame, headers: DataFrame, columns: Columns, keys: Sequence[str] = ()
+    ) -> DataFrame:
+        """One row per line: ``columns``, file names, ``reject_reason`` and, if set, the ``line``.
+
+        Empty and absent fields are null, and a record in which one of ``keys`` is null is rejected.
+        Every line of a rejected file is returned, so that none goes unrecorded. Store the result
+        and pass it through :func:`without_headers`.
         """
-        positions = [f"int(array_position(header, {text_literal(name)})) - 1" for name in columns]
-        layouts = headers.selectExpr(
-            "* EXCEPT (header)", "size(header) AS width", f"array({', '.join(positions)}) AS places"
-        )
-        body = lookup(lines, layouts, ["file_uri"]).where(
-            "IF(position <=> header_position, NOT accepted, line != '')"
-        )
-        values = (
-            f"nullif(get(fields, get(places, {index})), '') AS {quoted(name)}"
-            for index, name in enumerate(columns)
-        )
-        return computed_once(body, csv_fields("line").alias("fields")).selectExpr(
-            *values,
-            "file_path",
-            "file_name",
-            "line",
-            """CASE WHEN NOT accepted THEN 'rejected_file'
-                    WHEN fields IS NULL OR size(fields) != width THEN 'malformed_record'
-               END AS reject_reason""",
-        )
+        body = _with_layouts(lines, headers, columns).where("line != '' OR line = header_line")
+        return _mapped(computed_once(body, csv_fields("line").alias("fields")), columns, keys)
+
+    @contextmanager
+    def records(
+        self,
+        headers: DataFrame,
+        columns: Columns,
+        keys: Sequence[str] = (),
+        *,
+        multiline: bool = False,
+    ) -> Iterator[DataFrame]:
+        """The records of a bounded batch of files, parsed once and kept for the length of a block.
+
+        With ``multiline``, quotes may hold line breaks. Only the files in which a quote does stay
+        open at the end of a line are then read again, by one task each.
+        """
+        uris = [uri for (uri,) in headers.where("NOT hidden").select("file_uri").collect()]
+        with materialized(self.parse(self.lines(uris), headers, columns, keys)) as parsed:
+            records = without_headers(parsed)
+            if multiline:
+                malformed = parsed.where("reject_reason = 'malformed_record'")
+                unclosed = malformed.where(csv_fields("line").isNull())
+                again = headers.join(unclosed, "file_path", "semi")
+                records = self._reread(records, again, columns, keys)
+            yield with_hidden_files(records, headers)
 
     def validate(self, columns: Sequence[str]) -> DataFrame:
         """Per file, in one scan: how its header differs from ``columns``, and its line counts."""
-        width = F.when(F.col("line") == "", 0).otherwise(F.array_size(csv_fields("line")))
-        by_width = (
-            self.lines()
-            .withColumn("width", width)
-            .groupBy("file_uri", "width")
-            .agg(
-                F.count("*").alias("lines"),
-                F.min_by(F.struct("position", "line", "width"), "position").alias("first"),
-            )
-        )
-        files = by_width.groupBy("file_uri").agg(
-            F.min("first").alias("first"), F.collect_list(F.struct("width", "lines")).alias("tally")
+        by_width = self.lines().groupBy("file_uri", _width("line").alias("width")).count()
+        tallies = by_width.groupBy("file_uri").agg(
+            F.collect_list(F.struct("width", "count")).alias("tally")
         )
+        files = self.headers(self.files()).withColumn("first_width", _width("header_line"))
 
         def lines_with(test: str) -> str:
-            after_header = "t.lines - int(t.width <=> first.width)"
-            return f"aggregate(tally, 0L, (total, t) -> total + IF({test}, {after_header}, 0))"
+            counted = f"IF({test}, t.count - int(t.width <=> first_width), 0)"
+            return f"coalesce(aggregate(tally, 0L, (total, t) -> total + {counted}), 0)"
 
         known = _text_array(columns)
-        return self._with_header(files.withColumn("line", F.col("first.line"))).selectExpr(
+        return files.join(tallies, "file_uri", "left").selectExpr(
             "file_path",
             "accepted",
             f"array_join(array_except({known}, header), ',') AS missing_columns",
@@ -147,20 +172,106 @@ class Landing:
             lines_with("t.width > 0 AND t.width = size(header)") + " AS good_records",
         )
 
-    @staticmethod
-    def _with_origin(text: DataFrame) -> DataFrame:
-        return text.selectExpr(
-            "_metadata.file_path AS file_uri",
-            "_metadata.file_block_start = 0 AS first_block",
-            "IF(endswith(value, char(13)), left(value, length(value) - 1), value) AS line",
-        )
+    def _renamed(self, files: DataFrame) -> DataFrame:
+        reader = self.spark.read.schema(MANIFEST_SCHEMA)
+        manifest = reader.parquet(f"{escape_glob(self.root)}/{MANIFEST}/part-*")
+        placed = files.withColumn("subfolder", F.substring_index("file_path", "/", 1))
+        named = placed.join(manifest.toDF("subfolder", "true_path"), "subfolder", "left")
+        renamed = named.withColumn("file_path", F.coalesce("true_path", "file_path"))
+        return renamed.select(*files.columns)
 
-    def _with_header(self, first_lines: DataFrame) -> DataFrame:
-        names = F.transform(csv_fields("line"), lambda name: F.translate(name, " ", "_"))
-        lacking = f"array_except({_text_array(self.required)}, header)"
-        return (
-            self.with_names(first_lines)
-            .withColumn("header", F.coalesce(names, F.array()))
-            .withColumn("accepted", F.expr(f"size({lacking}) = 0"))
-            .drop("line")
-        )
+    def _hidden_paths(self) -> list[str]:
+        store, root = arrow_location(self.root)
+        entries = store.get_file_info(fs.FileSelector(root, recursive=True))
+        paths = (entry.path[len(root) + 1 :] for entry in entries if entry.is_file)
+        return [path for path in paths if _HIDDEN.search(path) and not _BOOKKEEPING.search(path)]
+
+    def _reread(
+        self, records: DataFrame, headers: DataFrame, columns: Columns, keys: Sequence[str]
+    ) -> DataFrame:
+        by_width = headers.groupBy(F.size("header")).agg(F.collect_list("file_uri")).collect()
+        if by_width:
+            records = lookup(records, headers.select("file_path"), ["file_path"], "anti")
+        for width, uris in by_width:
+            names = [f"field_{place}" for place in range(width)]
+            rows = read_csv(self.spark, list(map(unquote, uris)), names, multiline=True).selectExpr(
+                "_metadata.file_path AS file_uri",
+                f"{MALFORMED_TEXT} AS line",
+                f"IF({MALFORMED_TEXT} IS NULL, array({', '.join(names)}), NULL) AS fields",
+            )
+            records = records.union(_mapped(_with_layouts(rows, headers, columns), columns, keys))
+        return records
+
+
+def without_headers(parsed: DataFrame) -> DataFrame:
+    """Drop each accepted file's header. A later line that repeats it is a record like any other."""
+    is_header = F.col("reject_reason").eqNullSafe("header")
+    counted = parsed.where(is_header).selectExpr("struct(*) AS row").groupBy("row").count()
+    repeats = counted.selectExpr("inline(array_repeat(row, int(count) - 1))")
+    return parsed.where(~is_header).union(repeats.withColumn("reject_reason", F.lit(None)))
+
+
+def with_hidden_files(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add a rejected record for each hidden file."""
+    hidden = headers.where("hidden").selectExpr(
+        "file_path", "file_name", "'hidden_file' AS reject_reason"
+    )
+    return records.unionByName(hidden, allowMissingColumns=True)
+
+
+def header_names(headers: DataFrame) -> list[str]:
+    """The names in the accepted headers, in order of first appearance by path."""
+    names = headers.where("accepted").select("file_path", F.posexplode("header"))
+    firsts = names.groupBy("col").agg(F.min(F.struct("file_path", "pos"))).collect()
+    return [name for name, _ in sorted(firsts, key=lambda row: row[1])]
+
+
+def _identified(listing: DataFrame) -> DataFrame:
+    return listing.selectExpr(
+        "_metadata.file_path AS file_uri", "length AS file_bytes", "modificationTime AS modified_at"
+    )
+
+
+def _first_lines(uris: pa.Array) -> pa.Array:
+    def first_line(uri: str) -> bytes:
+        store, path = arrow_location(unquote(uri))
+        with io.BufferedReader(store.open_input_stream(path)) as stream:
+            return stream.readline().removeprefix(BOM_UTF8).removesuffix(b"\n")
+
+    return pa.array([uri and first_line(uri) for uri in uris.to_pylist()], pa.binary())
+
+
+def _text_array(values: Iterable[str]) -> str:
+    return f"array({', '.join(map(text_literal, values))})"
+
+
+def _width(line: str) -> Column:
+    return F.when(F.col(line) == "", 0).otherwise(F.array_size(csv_fields(line)))
+
+
+def _with_layouts(rows: DataFrame, headers: DataFrame, columns: Columns) -> DataFrame:
+    names = _text_array(columns.values() if isinstance(columns, Mapping) else columns)
+    layouts = headers.selectExpr(
+        *("file_uri", "file_path", "file_name", "header_line", "accepted"),
+        "size(header) AS width",
+        f"transform({names}, name -> int(array_position(header, name)) - 1) AS places",
+    )
+    return lookup(rows, layouts, ["file_uri"], "inner")
+
+
+def _mapped(rows: DataFrame, columns: Columns, keys: Sequence[str]) -> DataFrame:
+    values = {
+        name: f"nullif(get(fields, get(places, {index})), '')" for index, name in enumerate(columns)
+    }
+    keyless = " OR ".join(f"{values[key]} IS NULL" for key in keys) or "false"
+    reason = f"""CASE WHEN NOT accepted THEN 'rejected_file'
+                      WHEN line = header_line THEN 'header'
+                      WHEN fields IS NULL OR size(fields) != width THEN 'malformed_record'
+                      WHEN {keyless} THEN 'null_key' END"""
+    return rows.selectExpr("*", f"{reason} AS reject_reason").selectExpr(
+        *(f"{value} AS {quoted(name)}" for name, value in values.items()),
+        "file_path",
+        "file_name",
+        "IF(reject_reason IS NULL, NULL, line) AS line",
+        "reject_reason",
+    )

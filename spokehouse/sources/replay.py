@@ -3,43 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.names import quoted_list
+from spokehouse.operators.sequences import numbered
 from spokehouse.sources.csv_files import CSV_DIALECT
 from spokehouse.sources.folders import Folder, escape_glob
+from spokehouse.sources.landing import MANIFEST
 
 
 class FileReplay:
     """``(file_path, line_no, line_text)`` rows that arrive as files in the new folder ``root``.
 
-    Each file is sorted and written by one task, as a single file has to be.
+    An archived path may be anything, so each file lies in a subfolder named by the path's hash, and
+    the landing folder's manifest maps it back. A file is sorted and written by one task, as a
+    single file has to be.
     """
 
     def __init__(self, lines: DataFrame, root: str):
         self.root = root
-        self._landing = Folder(lines.sparkSession, root)
-        (
-            lines.repartition("file_path")
-            .sortWithinPartitions("file_path", "line_no")
-            .select("file_path", "line_text")
-            .write.partitionBy("file_path")
-            .options(lineSep="\r\n", maxRecordsPerFile=0, compression="none")
-            .text(f"{root}/_waiting")
-        )
+        self._lines = lines.withColumn("file", F.md5("file_path"))
+        paths = self._lines.selectExpr("'file=' || file AS subfolder", "file_path").distinct()
+        paths.write.parquet(f"{root}/{MANIFEST}")
 
     def deliver(self, deliveries: int) -> Iterator[int]:
         """Put the files in place in several deliveries, not in name order, pausing after each."""
-        waiting = self._landing.names("_waiting/file_path=*/part-*")
         for number in range(deliveries):
-            for written in waiting[number::deliveries]:
-                path = unquote(written.split("/")[1].partition("=")[2])
-                if any(part[:1] in ("", ".", "_") for part in path.split("/")):
-                    raise ValueError(f"{path!r} is not a visible path below the landing folder.")
-                self._landing.rename(written, path)
+            (
+                self._lines.where(f"pmod(xxhash64(file_path), {deliveries}) = {number}")
+                .repartition("file")
+                .sortWithinPartitions("file", "line_no")
+                .select("file", "line_text")
+                .write.partitionBy("file")
+                .mode("append")
+                .options(lineSep="\r\n", maxRecordsPerFile=0, compression="none")
+                .text(self.root)
+            )
             yield number
 
 
@@ -49,7 +50,7 @@ def restore_files(lines: DataFrame, root: str) -> str:
     return root
 
 
-def export_csv(rows: DataFrame, file_column: str, folder: str) -> str:
+def export_csv(rows: DataFrame, file_column: Column | str, folder: str) -> str:
     """Write one CSV export per value of ``file_column``; an oversized one comes in parts."""
     (
         rows.withColumn("export", F.xxhash64(file_column))
@@ -65,8 +66,9 @@ def export_csv(rows: DataFrame, file_column: str, folder: str) -> str:
 def in_file_order(rows: DataFrame, file_column: str, deliveries: int) -> Column:
     """Delivery numbers that keep files whole and in ascending order of their names."""
     names = rows.select(F.col(file_column).alias("name")).dropna().distinct()
-    shares = names.withColumn("share", F.ntile(deliveries).over(Window.orderBy("name")))
-    first_names = [name for _, name in shares.groupBy("share").agg(F.min("name")).collect()]
+    names = numbered(names, "name", "number")
+    share = F.expr(f"(number - 1) * {deliveries} DIV {names.count() or 1}")
+    first_names = [name for _, name in names.groupBy(share).agg(F.min("name")).collect()]
     reached = (F.when(F.col(file_column) >= name, 1).otherwise(0) for name in first_names)
     return F.greatest(sum(reached, F.lit(0)), F.lit(1))
 

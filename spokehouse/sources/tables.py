@@ -1,43 +1,48 @@
-"""Parquet tables that a failed job cannot damage.
+"""Date-partitioned Parquet tables that a failed job cannot damage.
 
 Overwriting Parquet in place deletes the old files first, and dynamic partition overwrite is not
 atomic across partitions. Here Spark writes each change to a new folder, and a small version file
-then says which folder holds each partition. Readers keep the version they opened, unchanged
-partitions are shared between versions, and nothing is deleted.
+then names the partitions that count. Readers keep the version they opened, and nothing is deleted.
+The date is an ordinary partition column, so Spark does the pruning.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokehouse.operators.cleaning import computed_once
-from spokehouse.sources.days import Days, Grain
+from spokehouse.operators.merging import merge_by_key
+from spokehouse.sources.days import Days
 from spokehouse.sources.folders import Folder, Journal, escape_glob
 
-_DAY = "table_day"
-_PARTITION = "table_partition"
+Change = Callable[[DataFrame], DataFrame]
+
+_WRITE, _DAY = "table_write", "table_day"
+
+# What Spark calls the partition of a null value.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Version:
     """One state of a table.
 
-    ``parts`` maps a partition to its folder, or to ``None`` once emptied. ``base`` is borrowed
-    Parquet data that holds the rows of every partition not in ``parts``. ``notes`` are small
-    facts that jobs commit together with the data, such as the last batch applied.
+    ``parts`` lists, for each day, the writes that hold its rows. ``base`` is borrowed Parquet data
+    that holds the rows of every other day. ``notes`` are small facts that jobs commit together
+    with the data, such as the last batch applied.
     """
 
-    grain: Grain
     number: int = 0
     schema: dict | None = None
-    parts: dict[str, str | None] = field(default_factory=dict)
+    parts: dict[str, list[str]] = field(default_factory=dict)
     base: str | None = None
     notes: dict = field(default_factory=dict)
 
@@ -45,8 +50,8 @@ class Version:
 class Table:
     """A versioned Parquet table with one writer at a time.
 
-    ``day`` computes a row's date; with it a new table is partitioned by ``grain``, which it then
-    keeps. ``schema`` (DDL) lets a table that was never written be read as empty.
+    ``day`` computes a row's date; without it all rows are undated. ``schema`` (DDL) lets a table
+    that was never written be read as empty.
     """
 
     def __init__(
@@ -56,21 +61,17 @@ class Table:
         *,
         schema: str | None = None,
         day: Column | None = None,
-        grain: str = "day",
     ):
         self.spark = spark
         self.path = str(path)
+        self.day = F.lit(None).cast("date") if day is None else day
+        self._has_days = day is not None
         self._empty_schema = schema
-        self._day = day
-        self._first_grain = Grain(grain)
 
     def version(self, number: int | None = None) -> Version:
         """The latest version, or an earlier one. Number 0 is the table before its first write."""
         number = self._versions.latest() if number is None else number
-        if not number:
-            return Version(self._first_grain)
-        stored = self._versions.read(number)
-        return Version(Grain(stored.pop("grain")), **stored)
+        return Version(**self._versions.read(number)) if number else Version()
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
@@ -86,67 +87,64 @@ class Table:
         return self._scan(self.version(version), days)
 
     def read_tail(self) -> DataFrame:
-        """The last partition and the undated rows: enough to find the table's latest time."""
+        """The last day and the undated rows: enough to find the table's latest time."""
         state = self.version()
-        filled = state.grain.days_in(name for name, folder in state.parts.items() if folder)
-        starts = [*(filled.listed - {None}), *(first for first, _ in filled.spans)]
-        return self._scan(state, Days.between(max(starts), None).or_undated() if starts else None)
+        filled = {_day_of(name) for name, writes in state.parts.items() if writes} - {None}
+        return self._scan(state, Days.between(max(filled), None).or_undated() if filled else None)
 
     def days_of(self, rows: DataFrame) -> list[date | None]:
         """The distinct days that ``rows`` belong to; the calendar bounds their number."""
-        return [day for (day,) in rows.select(self._day).distinct().collect()]
+        return [day for (day,) in rows.select(self.day).distinct().collect()]
 
     def changed_days(self, since: int) -> set[date | None]:
-        """The days in the partitions that were written after version ``since``."""
-        state, earlier = self.version(), self.version(since)
-        names = [name for name, folder in state.parts.items() if folder != earlier.parts.get(name)]
-        return set(self.days_of(self._scan(state, state.grain.days_in(names)))) if names else set()
+        """The days that were written after version ``since``."""
+        parts, earlier = self.version().parts, self.version(since).parts
+        return {_day_of(name) for name, writes in parts.items() if writes != earlier.get(name)}
 
     def borrow(self, path: str, schema: StructType | None = None) -> None:
         """Start from existing Parquet data without copying it. That data is never changed."""
         schema = schema or self.spark.read.parquet(escape_glob(path)).schema
         self._commit(self.version(), schema, {}, {}, base=Folder(self.spark, path).path)
 
-    def overwrite(self, rows: DataFrame, **notes) -> None:
-        """Replace all rows and the schema."""
-        self._commit(self.version(), rows.schema, self._write(rows), notes, base=None)
-
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add a named batch to an unpartitioned table. A retry replaces its own earlier rows."""
-        if self._day is not None:
-            raise ValueError(f"{self.path} is partitioned by date; use merge or rewrite.")
-        state = self.version()
-        (folder,) = self._write(rows).values()
-        self._commit(state, rows.schema, {**state.parts, f"batch {batch}": folder}, {})
-
-    def rewrite(
-        self, days: Iterable[date | None], change: Callable[[DataFrame], DataFrame], **notes
-    ) -> None:
-        """Replace the partitions that hold ``days`` with ``change`` of their stored rows.
+    def overwrite(self, rows: DataFrame, *, sift: Change | None = None, **notes) -> None:
+        """Replace all rows and the schema.
 
-        A partition may hold other days too, so ``change`` must pass on what it leaves alone.
+        ``sift`` gets the undated rows once all are written, and returns those to keep; columns that
+        it drops leave the table. So rejects can be set aside without computing any row twice.
         """
+        state, parts = self.version(), self._write(rows)
+        if sift:
+            undated = {_UNDATED: parts.pop(_UNDATED, [])}
+            rows = sift(self._scan(Version(schema=rows.schema.jsonValue(), parts=undated)))
+            parts |= self._write(rows)
+        self._commit(state, rows.schema, parts, notes, base=None)
+
+    def append(self, rows: DataFrame, **notes) -> None:
+        """Add rows without touching the stored ones."""
         state = self.version()
-        names = set(map(state.grain.partition_of, days))
-        self._replace(state, names, change(self._scan(state, state.grain.days_in(names))), notes)
+        if state.base:
+            raise ValueError(f"{self.path} holds borrowed rows; use merge or rewrite.")
+        grown = {name: state.parts.get(name, []) + new for name, new in self._write(rows).items()}
+        self._commit(state, rows.schema, state.parts | grown, notes)
 
     def replace_days(self, days: Iterable[date | None], rows: DataFrame, **notes) -> None:
         """Replace all rows of ``days`` with ``rows`` in one commit, creating the table if new."""
-        state, replaced = self.version(), Days.of(days)
-        names = set(map(state.grain.partition_of, replaced.listed))
-        if state.number and (whole := state.grain.days_in(names)) != replaced:
-            rows = self._scan(state, whole, without=replaced).unionByName(rows)
-        self._replace(state, names, rows, notes)
+        self._replace(self.version(), set(days), rows, notes)
+
+    def rewrite(self, days: Iterable[date | None], change: Change, **notes) -> None:
+        """Replace the rows of ``days`` with ``change`` of them."""
+        state, days = self.version(), set(days)
+        self._replace(state, days, change(self._scan(state, Days.of(days))), notes)
 
     def merge(
-        self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+        self, batch: DataFrame, keys: Sequence[str], reduce: Change, /, **notes
     ) -> list[date | None]:
-        """Store ``reduce`` of the batch and the stored rows of its days; return those days."""
+        """Store ``reduce`` of the batch and the stored rows of its keys; return its days."""
         days = self.days_of(batch)
         if self.exists():
-            self.rewrite(days, lambda old: reduce(old.unionByName(batch, allowMissingColumns=True)))
+            self.rewrite(days, lambda stored: merge_by_key(stored, batch, keys, reduce), **notes)
         else:
-            self.overwrite(reduce(batch))
+            self.overwrite(reduce(batch), **notes)
         return days
 
     def note(self, **notes) -> None:
@@ -159,17 +157,6 @@ class Table:
         state = self.version()
         target.overwrite(self._scan(state), **state.notes)
 
-    def unused_folders(self, oldest_version: int) -> list[str]:
-        """The data folders that no version from ``oldest_version`` on needs, for a retention job.
-
-        Ask while no job writes to the table, since an uncommitted folder looks unused too.
-        """
-        numbers = range(oldest_version, self._versions.latest() + 1) or [None]
-        used = {folder for state in map(self.version, numbers) for folder in state.parts.values()}
-        pattern = "data/*" if self._day is None else f"data/*/{_PARTITION}=*"
-        written = Folder(self.spark, self.path).names(pattern)
-        return [f"{self.path}/{folder}" for folder in written if folder not in used]
-
     @cached_property
     def _versions(self) -> Journal:
         return Journal(self.spark, f"{self.path}/versions")
@@ -181,52 +168,47 @@ class Table:
             return StructType.fromDDL(self._empty_schema)
         raise FileNotFoundError(f"There is no table at {self.path}.")
 
-    def _scan(
-        self, state: Version, days: Days | None = None, without: Days | None = None
-    ) -> DataFrame:
-        """Stored rows carry their date in a hidden column, which Parquet can filter by."""
-        names = state.grain.touched(state.parts, days) if days else state.parts
-        folders = sorted(filter(None, map(state.parts.get, names)))
+    def _scan(self, state: Version, days: Days | None = None) -> DataFrame:
+        folders = [
+            escape_glob(f"{self.path}/data/{_WRITE}={write}/{_DAY}={name}")
+            for name, writes in state.parts.items()
+            for write in writes
+        ]
         rows = self._borrowed(state, dated=bool(days)) if state.base else None
         if folders or rows is None:
-            reader = self.spark.read.schema(self._schema(state).add(_DAY, DateType()))
-            own = reader.parquet(*(escape_glob(f"{self.path}/{folder}") for folder in folders))
+            reader = self.spark.read.schema(
+                self._schema(state).add(_WRITE, "string").add(_DAY, "date")
+            )
+            if folders:
+                reader = reader.option("basePath", f"{self.path}/data")
+            own = reader.parquet(*folders)
             rows = own if rows is None else rows.unionByName(own, allowMissingColumns=True)
-        if days:
-            rows = rows.where(days.hold(_DAY))
-        if without:
-            rows = rows.where(~without.hold(_DAY))
-        return rows.drop(_DAY)
+        return (rows.where(days.hold(_DAY)) if days else rows).drop(_WRITE, _DAY)
 
     def _borrowed(self, state: Version, dated: bool) -> DataFrame:
         """The borrowed rows that no own partition supersedes; their date is computed if needed."""
         rows = self.spark.read.schema(self._schema(state)).parquet(escape_glob(state.base))
-        if self._day is None or not (dated or state.parts):
+        if not (dated or state.parts):
             return rows
-        superseded = state.grain.days_in(state.parts).hold(_DAY)
-        return computed_once(rows, self._day.alias(_DAY)).where(~superseded)
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        if self._day is None:
-            rows.write.parquet(target)
-            return {"all": folder}
-        grain = self.version().grain
-        rows = rows.withColumn(_DAY, self._day)
-        rows = rows.selectExpr("*", f"{grain.partition_sql(_DAY)} AS {_PARTITION}")
-        if grain is Grain.DAY:
+        superseded = Days.of(map(_day_of, state.parts)).hold(_DAY)
+        return computed_once(rows, self.day.alias(_DAY)).where(~superseded)
+
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        write = uuid.uuid4().hex
+        target, rows = f"{self.path}/data/{_WRITE}={write}", rows.withColumn(_DAY, self.day)
+        if self._has_days:
             # Keeps every task from writing a small file per day, and splits a hot day across many.
-            rows = rows.hint("rebalance", _PARTITION)
-        rows.write.partitionBy(_PARTITION).parquet(target)
-        names = Folder(self.spark, target).names(f"{_PARTITION}=*")
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
-
-    def _replace(self, state: Version, names: set[str], rows: DataFrame, notes: dict) -> None:
-        written = self._write(rows) if names else {}
-        if strays := written.keys() - names:
+            rows = rows.hint("rebalance", _DAY)
+        rows.write.partitionBy(_DAY).parquet(target)
+        names = Folder(self.spark, target).names(f"{_DAY}=*")
+        return {name.partition("=")[2]: [write] for name in names}
+
+    def _replace(self, state: Version, days: set, rows: DataFrame, notes: dict) -> None:
+        emptied = {day.isoformat() if day else _UNDATED: [] for day in days}
+        written = self._write(rows) if days else {}
+        if strays := written.keys() - emptied.keys():
             raise ValueError(f"Rows fall outside the replaced days, in {sorted(strays)}.")
-        self._commit(state, rows.schema, {**state.parts, **dict.fromkeys(names), **written}, notes)
+        self._commit(state, rows.schema, state.parts | emptied | written, notes)
 
     def _commit(self, state: Version, schema: StructType, parts: dict, notes: dict, **more) -> None:
         following = replace(
@@ -238,3 +220,7 @@ class Table:
             **more,
         )
         self._versions.add(following.number, asdict(following))
+
+
+def _day_of(name: str) -> date | None:
+    return None if name == _UNDATED else date.fromisoformat(name)

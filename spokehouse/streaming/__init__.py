@@ -2,8 +2,8 @@
 
 Trips and readings arrive weeks late and none may be dropped, so no event-time watermark could ever
 release rows from Spark's state store. State therefore lives in date-partitioned tables, and a
-micro-batch touches only the days it has rows for. Spark may repeat the last batch after a stop;
-every job here gives the same tables when that happens.
+micro-batch reads only the days it has rows for. State that only grows is appended to. Spark may
+repeat the last batch after a stop; every job here gives the same tables when that happens.
 
 Each job returns an unstarted ``DataStreamWriter``. Choose a trigger and start it, or pass it to
 :func:`spokehouse.streaming.sinks.drain`.

@@ -13,10 +13,10 @@ from spokehouse.operators.joins import lookup
 from spokehouse.operators.matching import interval_join
 from spokehouse.plans import mart
 from spokehouse.plans.staging import TRIP_KEY, keyed_trips, typed_trips, typed_weather
-from spokehouse.session import cached
+from spokehouse.session import materialized
 from spokehouse.sources.days import Days
 from spokehouse.sources.tables import Table
-from spokehouse.streaming.sinks import for_each_batch
+from spokehouse.streaming.sinks import for_each_batch, unseen
 
 _BIKE_MARK_SCHEMA = (
     "bike_id bigint, mark timestamp_ntz, row_count bigint, late_rows bigint, last_file string"
@@ -30,7 +30,7 @@ def hourly_departures(warehouse: Warehouse) -> Table:
 
 def trip_weather_pairs(warehouse: Warehouse) -> Table:
     """The table that :func:`pair_trips_with_weather` maintains."""
-    return warehouse.table("silver/trip_weather_pairs")
+    return warehouse.table("silver/trip_weather_pairs", day=F.expr("date(start_time)"))
 
 
 def bike_marks(warehouse: Warehouse) -> Table:
@@ -39,18 +39,28 @@ def bike_marks(warehouse: Warehouse) -> Table:
 
 
 def count_departures(warehouse: Warehouse, trips: DataFrame) -> DataStreamWriter:
-    """Count departures per station and hour; a trip that is sent again counts once."""
+    """Count departures per station and hour; a trip that is sent again counts once.
+
+    A batch adds its new trips to the counts and then to the trips seen. The counts record the
+    batch's number, so a stop between the two adds nothing twice.
+    """
     seen = warehouse.table("streams/hourly_departures/seen", day=F.expr("date(start_time)"))
     starts = typed_trips(trips).select(*TRIP_KEY, "start_station_id").where(all_present(TRIP_KEY))
+    counts, keys = hourly_departures(warehouse), ["start_station_id", "hour_start"]
 
-    def apply(batch: DataFrame, number: int) -> None:
-        days = seen.merge(batch, DataFrame.distinct)
-        counts = (
-            seen.read(Days.of(days))
-            .groupBy("start_station_id", hour_start("start_time").alias("hour_start"))
-            .agg(F.count("*").alias("departures"), F.max("start_time").alias("last_start"))
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.sum("departures").alias("departures"), F.max("last_start").alias("last_start")
         )
-        hourly_departures(warehouse).replace_days(days, counts)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        with materialized(unseen(batch, seen, Days.of(seen.days_of(batch)))) as new:
+            if number > counts.version().notes.get("batch", -1):
+                ones = new.withColumn("hour_start", hour_start("start_time")).selectExpr(
+                    *keys, "1L AS departures", "start_time AS last_start"
+                )
+                counts.merge(ones, keys, add_up, batch=number)
+            seen.append(new)
 
     return for_each_batch(warehouse, "hourly_departures", starts, apply)
 
@@ -60,9 +70,8 @@ def pair_trips_with_weather(
 ) -> DataStreamWriter:
     """Pair raw trips with the raw readings near their place and time, whichever comes first.
 
-    Both streams run as one query, so a single checkpoint says how far each has been read. Each
-    sighting is kept with the batch that first brought it, and a pair is appended by the batch that
-    completes it.
+    Both streams run as one query, so a single checkpoint says how far each has been read. Only a
+    batch's new sightings are joined, and both they and the pairs they complete are appended.
     """
     seen = warehouse.table("streams/trip_weather_pairs/seen", day=F.expr("date(time)"))
     starts = mart.derived_trips(typed_trips(trips)).selectExpr(
@@ -72,41 +81,35 @@ def pair_trips_with_weather(
         "time_readable", "city_id", "false", *mart.CITY_PLACE
     )
     sightings = starts.union(reports).toDF("time", "id", "is_trip", *mart.TRIP_PLACE).dropna()
-
-    def first_sightings(rows: DataFrame) -> DataFrame:
-        places = F.count("*").over(Window.partitionBy("time", "id", "is_trip"))
-        first = rows.groupBy(*sightings.columns).agg(F.min("batch").alias("batch"))
-        return first.withColumn("places", places)
+    pairs = trip_weather_pairs(warehouse)
 
     def apply(batch: DataFrame, number: int) -> None:
-        days = seen.merge(batch.withColumn("batch", F.lit(number).cast("long")), first_sightings)
-        pairs = _pairs_completed_by(seen.read(Days.of(days)), number)
-        trip_weather_pairs(warehouse).append(pairs, str(number))
+        days = Days.of(seen.days_of(batch))
+        earlier = seen.read(days) if seen.exists() else batch.limit(0)
+        with (
+            materialized(unseen(batch, seen, days)) as new,
+            materialized(_pairs_with(new, earlier)) as completed,
+        ):
+            pairs.append(unseen(completed, pairs, days))
+            seen.append(new)
 
     return for_each_batch(warehouse, "trip_weather_pairs", sightings, apply)
 
 
-def _pairs_completed_by(sightings: DataFrame, number: int) -> DataFrame:
-    """Only a trip that was sent with several places can have met the same reading before."""
-    place = mart.TRIP_PLACE
-    trips = sightings.where("is_trip").selectExpr(
-        *place, "id AS bike_id", "time AS start_time", "batch AS trip_batch", "places"
-    )
-    readings = sightings.where("NOT is_trip").selectExpr(
-        *place, "id AS city_id", "time AS time_readable", "batch AS reading_batch"
-    )
-    near = interval_join(
-        trips, readings, place, "start_time", "time_readable", mart.MATCH_TOLERANCE, "inner"
-    )
-    return (
-        near.withColumn("completed", F.greatest("trip_batch", "reading_batch"))
-        .where(f"completed = {number} OR places > 1")
-        .groupBy("bike_id", "start_time", "city_id", "time_readable")
-        .agg(F.min("completed").alias("completed"))
-        .where(f"completed = {number}")
-        .drop("completed")
-        .withColumn("offset_ms", millis_between("start_time", "time_readable"))
+def _pairs_with(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of a trip and a reading of which at least one is ``new``, in one join."""
+    keys = [*mart.TRIP_PLACE, "is_trip"]
+    seeking = new.selectExpr(
+        *mart.TRIP_PLACE, "NOT is_trip AS is_trip", "id AS new_id", "time AS new_time"
     )
+    sought = earlier.unionByName(new.where("is_trip"))
+    near = interval_join(sought, seeking, keys, "time", "new_time", mart.MATCH_TOLERANCE, "inner")
+    return near.selectExpr(
+        "IF(is_trip, id, new_id) AS bike_id",
+        "IF(is_trip, time, new_time) AS start_time",
+        "IF(is_trip, new_id, id) AS city_id",
+        "IF(is_trip, new_time, time) AS time_readable",
+    ).withColumn("offset_ms", millis_between("start_time", "time_readable"))
 
 
 def track_bike_marks(warehouse: Warehouse, trips: DataFrame) -> DataStreamWriter:
@@ -121,13 +124,12 @@ def track_bike_marks(warehouse: Warehouse, trips: DataFrame) -> DataStreamWriter
         notes = marks.version().notes
         if number <= notes.get("batch", -1):
             return
-        with cached(batch):
-            first, last = batch.agg(F.min("meta_filename"), F.max("meta_filename")).first()
-            reached = notes.get("last_file")
-            if None not in (first, reached) and first <= reached:
-                raise ValueError(f"{first} arrived after {reached}; files must come in name order.")
-            advanced = _advance_marks(marks.read(), batch)
-            marks.overwrite(advanced, batch=number, last_file=reached if last is None else last)
+        first, last = batch.agg(F.min("meta_filename"), F.max("meta_filename")).first()
+        reached = notes.get("last_file")
+        if None not in (first, reached) and first <= reached:
+            raise ValueError(f"{first} arrived after {reached}; files must come in name order.")
+        advanced = _advance_marks(marks.read(), batch)
+        marks.overwrite(advanced, batch=number, last_file=reached if last is None else last)
 
     starts = keyed_trips(trips).select(*TRIP_KEY, "meta_filename")
     return for_each_batch(warehouse, "bike_marks", starts, apply)

@@ -54,7 +54,7 @@ def watch_steps(
         slots = F.array(_slot("started_at", timeout), _slot("deadline", timeout))
         end_days, start_days, latest = concurrently(
             warehouse.spark,
-            lambda: endings.merge(_endings(entries, timeout), _first_and_last),
+            lambda: endings.merge(_endings(entries, timeout), [*_STEP, "slot"], _first_and_last),
             lambda: endings.days_of(started.select(F.explode(slots).alias("slot"))),
             lambda: high_watermark(batch, "log_timestamp"),
         )

@@ -12,35 +12,38 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spokehouse.functions.parsing import read_time
 from spokehouse.functions.times import moment_literal
-from spokehouse.jobs import ingest
+from spokehouse.jobs.files import FILES_PER_BATCH, accepted_records, quarantine_records
+from spokehouse.jobs.gold import rebuild_fact_days
+from spokehouse.jobs.ingest import TRIP_QUARANTINE, trip_landing
 from spokehouse.jobs.warehouse import Warehouse
 from spokehouse.operators.cleaning import greatest_row
 from spokehouse.operators.watermarks import NO_MARK
 from spokehouse.plans import mart, staging
-from spokehouse.plans.feeds import TRIPS, WEATHER
-from spokehouse.session import concurrently
+from spokehouse.plans.feeds import TRIP_COLUMNS, TRIPS, WEATHER
+from spokehouse.session import concurrently, materialized
 from spokehouse.sources.days import Days
 from spokehouse.sources.tables import Table
-from spokehouse.streaming.sinks import for_each_batch
+from spokehouse.streaming.sinks import for_each_batch, unseen
 
 
 def keep_bronze_trips(
-    warehouse: Warehouse, folder: str, files_per_batch: int | None = None
+    warehouse: Warehouse, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataStreamWriter:
     """Upsert trip files into bronze as they land. The greatest file name wins, not the last."""
-    landing = ingest.trip_landing(warehouse, folder)
+    landing, bronze = trip_landing(warehouse, folder), warehouse.bronze(TRIPS)
 
-    def apply(lines: DataFrame, number: int) -> None:
-        with ingest.trip_records(landing, landing.positioned(lines)) as parsed:
-            records = ingest.requiring_keys(parsed)
-            accepted = ingest.accepted_records(records)
+    def apply(files: DataFrame, number: int) -> None:
+        with (
+            materialized(landing.headers(landing.described(files))) as headers,
+            landing.records(headers, TRIP_COLUMNS, TRIPS.keys) as records,
+        ):
             concurrently(
                 warehouse.spark,
-                lambda: warehouse.bronze(TRIPS).merge(accepted, TRIPS.latest),
-                lambda: ingest.quarantine_records(warehouse, records, f"stream {number}"),
+                lambda: bronze.merge(accepted_records(records), TRIPS.keys, TRIPS.latest),
+                lambda: quarantine_records(warehouse, TRIP_QUARANTINE, records, f"stream {number}"),
             )
 
-    return for_each_batch(warehouse, "bronze_trips", landing.stream(files_per_batch), apply)
+    return for_each_batch(warehouse, "bronze_trips", landing.arrivals(files_per_batch), apply)
 
 
 def trip_versions(warehouse: Warehouse) -> Table:
@@ -62,25 +65,23 @@ def keep_trip_versions(warehouse: Warehouse, trips: DataFrame) -> DataStreamWrit
         ).withColumn("scd_is_current", F.col("replaced_by_file").isNull())
 
     def apply(batch: DataFrame, number: int) -> None:
-        table, keyed, keyless = trip_versions(warehouse), TRIPS.keyed(batch), TRIPS.keyless(batch)
-        _merge(warehouse, "trip_versions", number, keyless, lambda: table.merge(keyed, renumber))
+        merge = partial(trip_versions(warehouse).merge, TRIPS.keyed(batch), TRIPS.keys, renumber)
+        _merge(warehouse, "trip_versions", number, TRIPS.keyless(batch), merge)
 
     return for_each_batch(warehouse, "trip_versions", trips, apply)
 
 
 def keep_dim_weather(warehouse: Warehouse, readings: DataFrame) -> DataStreamWriter:
     """Keep the weather dimension at the winning raw reading of each time."""
-    winners = warehouse.table("streams/dim_weather/winners", day=WEATHER.day)
-    loadable = (read_time("time_readable") > moment_literal(NO_MARK)).eqNullSafe(True)
+    winners = warehouse.table("streams/dim_weather/winners", day=F.expr("date(reading_time)"))
+    loadable = (F.col("reading_time") > moment_literal(NO_MARK)).eqNullSafe(True)
+    latest = partial(WEATHER.winners, keys=("reading_time",))
 
     def apply(batch: DataFrame, number: int) -> None:
-        days = _merge(
-            warehouse,
-            "dim_weather",
-            number,
-            batch.where(~loadable),
-            lambda: winners.merge(batch.where(loadable), staging.winning_readings),
-        )
+        timed = batch.withColumn("reading_time", read_time("time_readable"))
+        merge = partial(winners.merge, timed.where(loadable), ["reading_time"], latest)
+        rejected = timed.where(~loadable).drop("reading_time")
+        days = _merge(warehouse, "dim_weather", number, rejected, merge)
         rows = mart.enriched_readings(staging.typed_weather(winners.read(Days.of(days))))
         warehouse.dim_weather.replace_days(days, rows)
 
@@ -90,23 +91,23 @@ def keep_dim_weather(warehouse: Warehouse, readings: DataFrame) -> DataStreamWri
 def keep_fact_trips(warehouse: Warehouse, trips: DataFrame) -> DataStreamWriter:
     """Keep the fact current from raw trips, against the stored calendar and weather dimension.
 
-    A batch's dates are recomputed from the winning rows, so a correction leaves its old group.
+    New versions of a trip are appended to those seen. A batch's dates are then recomputed from the
+    winning versions, so a correction leaves its old group.
     """
-    winners = warehouse.table("streams/fact_trips/winners", day=F.expr("date(start_time)"))
-    calendar = warehouse.calendar()
+    seen = warehouse.table("streams/fact_trips/seen", day=F.expr("date(start_time)"))
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return TRIPS.winners(rows, staging.TRIP_KEY)
+    def remember(keyed: DataFrame) -> list[date | None]:
+        days = seen.days_of(keyed)
+        seen.append(unseen(keyed, seen, Days.of(days)))
+        return days
+
+    def winning_trips(days: Days) -> DataFrame:
+        return staging.typed_trips(TRIPS.winners(seen.read(days), staging.TRIP_KEY))
 
     def apply(batch: DataFrame, number: int) -> None:
         keyed, unkeyed = staging.keyed_trips(batch), staging.unkeyed_trips(batch)
-        merge = partial(winners.merge, keyed, latest)
-        days = _merge(warehouse, "fact_trips", number, unkeyed, merge)
-        key_days = calendar.key_days(days)
-        wanted = calendar.event_days(key_days)
-        typed = staging.typed_trips(winners.read(wanted))
-        rows = mart.trip_fact(typed, warehouse.dim_weather.read(wanted), calendar)
-        warehouse.fact_trips.replace_days(key_days, rows)
+        days = _merge(warehouse, "fact_trips", number, unkeyed, partial(remember, keyed))
+        rebuild_fact_days(warehouse, days, winning_trips)
         warehouse.release_gold()
 
     return for_each_batch(warehouse, "fact_trips", trips, apply)

@@ -8,14 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from spokehouse.jobs.warehouse import Warehouse
+from spokehouse.operators.merging import new_rows
+from spokehouse.session import materialized
+from spokehouse.sources.days import Days
+from spokehouse.sources.tables import Table
 
 
 def for_each_batch(
     warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands each batch and its number to ``apply``, and resumes under ``name``."""
+    """A writer that hands each batch and its number to ``apply``, and resumes under ``name``.
+
+    The batch is computed once and stored, which also tells Spark whether it is small enough to be
+    broadcast to the stored rows that it meets.
+    """
+
+    def apply_stored(batch: DataFrame, number: int) -> None:
+        with materialized(batch) as stored:
+            apply(stored, number)
+
     progress = f"{warehouse.root}/streams/{name}/checkpoint"
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress)
+    return stream.writeStream.foreachBatch(apply_stored).option("checkpointLocation", progress)
+
+
+def unseen(rows: DataFrame, table: Table, days: Days) -> DataFrame:
+    """The distinct ``rows``, all of ``days``, that ``table`` does not hold yet."""
+    return new_rows(rows, table.read(days)) if table.exists() else rows.distinct()
 
 
 def drain(writer: DataStreamWriter) -> None:

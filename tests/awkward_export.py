@@ -157,6 +157,9 @@ def _landing(make: _Maker, bronze: list[dict]) -> list[dict]:
         "again/b 50%+é[1].csv": usual,
         "day=1/c.csv": [*usual[:-1], "frame_kind", "Gender", "bikeid", "frame_kind"],
         "d.txt": usual,
+        "_late/e.csv": usual,
+        "x/2019-05-06T10:00_trips.csv": usual,
+        f"{'long ' * 60}/f.csv": usual,
         "docks.csv": ["dock", "starttime"],
     }
     pool = make.resent(bronze, make.trip, 0.05) + [make.trip() for _ in range(60)]

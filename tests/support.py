@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from spokehouse.jobs.warehouse import Warehouse
 from spokehouse.plans.feeds import TRIP_COLUMNS, TRIPS, WEATHER
 from spokehouse.queries.export import SCHEMAS
+from spokehouse.sources.tables import Table
 
 at = datetime.fromisoformat
 
@@ -81,6 +82,18 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def files_read(rows: DataFrame, table: Table) -> int:
+    """Run a query, and count the files of ``table`` that its scans were left with."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(
+        scan.metrics().apply("numFiles").value()
+        for scan in map(leaves.apply, range(leaves.size()))
+        if scan.nodeName().startswith("Scan parquet")
+        and table.path in scan.relation().location().rootPaths().toString()
+    )
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order with nulls first."""
     return in_order(map(tuple, (rows.select(*columns) if columns else rows).collect()))

@@ -70,6 +70,19 @@ def test_building_and_correcting_by_hand(run, trips, weather, tmp_path):
     counts = "SELECT count(*), (SELECT sum(trip_count) FROM fact_trips) FROM bronze_trips"
     assert "|3|1|" in run("sql", counts)
 
+    run("mend-history")
+    run("resize-calendar", "2020-01-01", "2020-12-31")
+    assert "|NULL|2|1|0|1|0|NULL|" in run("retract", "1.csv")
+
+
+def test_a_table_that_is_no_feed_from_files_to_history(run, tmp_path):
+    for free in ("3", "4"):
+        write_csv(tmp_path / "docks" / f"{free}.csv", [{"Dock": "1", "Free": free}], ["Dock", "Free"])
+        run("ingest-csv", tmp_path / "docks", "docks", "dock", "--greatest", "free")
+        run("snapshot", "docks", "dock")
+    versions = run("sql", "SELECT free, scd_is_current FROM docks_snapshot ORDER BY free")
+    assert "|3|false|\n|4|true|" in versions
+
 
 def test_every_query_is_listed_with_what_it_returns(capsys):
     run_query([])

@@ -1,10 +1,10 @@
 """Reading landing files. The broken lines and odd text are made up for the tests."""
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from spokehouse.session import cached, materialized
 from spokehouse.sources.csv_files import read_csv
 from spokehouse.sources.landing import Landing
 from spokehouse.sources.replay import export_csv, restore_files
@@ -12,6 +12,9 @@ from tests.support import in_order, tuples, write_csv
 
 ODD_CHARACTERS = 'a ",\\\t\'#é🚲'
 
+# Every example runs Spark jobs, so shrinking a failure would take minutes.
+FEW_EXAMPLES = settings(max_examples=4, deadline=None, derandomize=True, phases=[Phase.generate])
+
 
 def pairs_of(characters: str):
     text = st.text(characters, max_size=6)
@@ -22,13 +25,14 @@ def as_stored(rows):
     return in_order(tuple(value or None for value in row) for row in rows)
 
 
-def records(spark, folder, *columns) -> list[tuple]:
+def records(spark, folder, *columns, multiline=False) -> list[tuple]:
     landing = Landing(spark, str(folder), required=["a"])
-    with cached(landing.lines()) as lines:
-        return tuples(landing.records(lines, landing.headers(lines), ["a", "b_c"]), *columns)
+    headers = landing.headers(landing.files())
+    with landing.records(headers, ["a", "b_c"], multiline=multiline) as rows:
+        return tuples(rows, *columns)
 
 
-@settings(max_examples=4, deadline=None, derandomize=True)
+@FEW_EXAMPLES
 @given(rows=pairs_of(ODD_CHARACTERS))
 def test_landing_reads_back_what_a_csv_writer_wrote(spark, tmp_path_factory, rows):
     folder = tmp_path_factory.mktemp("landing")
@@ -36,12 +40,12 @@ def test_landing_reads_back_what_a_csv_writer_wrote(spark, tmp_path_factory, row
     assert records(spark, folder, "a", "b_c") == as_stored(rows)
 
 
-@settings(max_examples=4, deadline=None, derandomize=True)
+@FEW_EXAMPLES
 @given(rows=pairs_of(ODD_CHARACTERS + "\r\n"))
 def test_exports_survive_line_breaks(spark, frame, tmp_path_factory, rows):
     target = tmp_path_factory.mktemp("exports") / "new"
-    folder = export_csv(frame("a string, b string", rows), "a", str(target))
-    assert tuples(read_csv(spark, folder, ["a", "b"], multiline=True), "a", "b") == as_stored(rows)
+    folder = export_csv(frame("a string, `b c` string", rows), F.length("a"), str(target))
+    assert records(spark, folder, "a", "b_c", multiline=True) == as_stored(rows)
 
 
 def test_each_file_follows_its_own_header(spark, tmp_path):
@@ -49,8 +53,8 @@ def test_each_file_follows_its_own_header(spark, tmp_path):
     (tmp_path / "1.csv").write_text('﻿x,a,a\n1,2,3\n\nx,a,a\n1,2\n1,2,"3\n1,5"6, ', "utf-8")
     (tmp_path / "sub" / "2 +%.csv").write_text("b c,A\n1,2\n")
     assert records(spark, tmp_path, "reject_reason", "file_path", "line", "a") == [
-        (None, "1.csv", "1,2,3", "2"),
-        (None, "1.csv", '1,5"6, ', '5"6'),
+        (None, "1.csv", None, "2"),
+        (None, "1.csv", None, '5"6'),
         (None, "1.csv", "x,a,a", "a"),
         ("malformed_record", "1.csv", "1,2", "2"),
         ("malformed_record", "1.csv", '1,2,"3', None),
@@ -69,16 +73,29 @@ def test_a_file_split_across_tasks_keeps_one_header(spark, setting, tmp_path):
     assert tuples(landing.validate(["a", "z"])) == [("big.csv", True, "z", "b_c", 0, 0, 1500)]
 
 
-def test_headers_are_still_told_from_records_after_the_cache_is_lost(spark, tmp_path):
+def test_lines_that_repeat_the_header_are_records(spark, tmp_path):
     for name in "123":
-        (tmp_path / f"{name}.csv").write_text(f"a\na\n{name}\n")
-    landing = Landing(spark, str(tmp_path), ["a"])
-    with cached(landing.lines()) as lines, materialized(landing.headers(lines)) as headers:
-        blocks = list(spark.sparkContext._jsc.getPersistentRDDs().values())
-        assert blocks
-        for block in blocks:
-            block.unpersist(True)
-        assert tuples(landing.records(lines, headers, ["a"]), "a") == list(zip("123aaa"))
+        (tmp_path / f"{name}.csv").write_text("a\n" * int(name) + name)
+    assert records(spark, tmp_path, "a") == list(zip("123aaa"))
+
+
+def test_text_after_a_closing_quote_is_kept_with_or_without_an_escape(spark, tmp_path):
+    (tmp_path / "f.csv").write_text('a\n"a"b"c\n"a\\,"b"c\\d\n')
+    assert records(spark, tmp_path, "a") == [('a,b"c\\d',), ('ab"c',)]
+
+
+def test_every_file_of_a_real_folder_is_read_or_reported(spark, tmp_path):
+    for path in ("_late/a.csv", "x/.b.csv", "x/2019-05-06T10:00_trips.csv", "_day=1/c.csv"):
+        write_csv(tmp_path / path, [{"a": "1"}], ["a"])
+    (tmp_path / "_SUCCESS").touch()
+    assert records(spark, tmp_path, "file_path", "reject_reason") == [
+        ("_day=1/c.csv", None),
+        ("_late/a.csv", "hidden_file"),
+        ("x/.b.csv", "hidden_file"),
+        ("x/2019-05-06T10:00_trips.csv", None),
+    ]
+    checked = Landing(spark, str(tmp_path), ["a"]).validate(["a"])
+    assert tuples(checked, "accepted", "good_records") == [(False, 0)] * 2 + [(True, 1)] * 2
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
@@ -96,7 +113,10 @@ def test_uniform_files_with_their_names(spark, tmp_path):
         read_csv(spark, tmp_path).collect()
 
 
-def test_an_archived_path_cannot_leave_the_landing_folder(frame, tmp_path):
-    lines = frame("file_path string, line_no bigint, line_text string", [("../x.csv", 1, "a")])
-    with pytest.raises(ValueError, match="below the landing folder"):
-        restore_files(lines, str(tmp_path))
+def test_any_archived_path_is_restored_inside_the_landing_folder(spark, frame, tmp_path):
+    paths = sorted(["../x.csv", "_late/.a.csv", "a", "a/b:c.csv", "long" * 100])
+    archived = [(path, number, text) for path in paths for number, text in enumerate(["a", path])]
+    lines = frame("file_path string, line_no bigint, line_text string", archived)
+    root = restore_files(lines, str(tmp_path / "landing"))
+    assert records(spark, root, "file_path", "a") == list(zip(paths, paths))
+    assert [path.name for path in tmp_path.iterdir()] == ["landing"]

@@ -4,18 +4,21 @@ from datetime import date
 from shutil import copytree
 
 import pytest
+from pyspark.sql import functions as F
 
-from spokehouse.jobs import bike_marks, gold, repair
-from spokehouse.jobs.deploy import deploy
+from spokehouse.jobs import bike_marks, corrections, gold, repair
+from spokehouse.jobs.deploy import deploy, publish_calendar
 from spokehouse.jobs.refresh import refresh
 from spokehouse.jobs.runs import Run
 from spokehouse.jobs.snapshot import snapshot_feed
 from spokehouse.jobs.warehouse import Warehouse
+from spokehouse.operators.history_checks import broken_keys
 from spokehouse.operators.watermarks import set_watermark
+from spokehouse.plans.calendar import Calendar
 from spokehouse.plans.feeds import TRIPS, WEATHER
 from spokehouse.plans.staging import UnreadableValues
 from spokehouse.sources.tables import Table
-from tests.support import at, logged, reading, stop, trip, tuples
+from tests.support import at, files_read, logged, reading, stop, trip, tuples
 
 EARLY, MORNING, AFTERNOON = "2019-01-02 09:00:00", "2019-01-05 08:00:00", "2019-01-05 15:00:00"
 
@@ -38,7 +41,7 @@ def loaded(spark, refreshed_once, tmp_path) -> Warehouse:
 
 
 def deliver(warehouse, feed, rows):
-    warehouse.bronze(feed).merge(rows, feed.latest)
+    warehouse.bronze(feed).merge(rows, feed.keys, feed.latest)
 
 
 def trips_by(warehouse, attribute: str, **filters) -> dict:
@@ -64,10 +67,66 @@ def test_filters_flow_from_dimensions_and_can_pick_the_blank_member(loaded):
     assert trips_by(loaded, "weather_main", gender=["Male"]) == {}
 
 
+def test_a_one_month_report_reads_only_that_month(loaded, raw, setting):
+    deliver(loaded, TRIPS, raw(trip("2019-02-01 08:00:00")))
+    deliver(loaded, WEATHER, raw(reading("2019-02-01 08:00:00")))
+    refresh(loaded, Run())
+    setting("spark.sql.adaptive.enabled", False)
+    report = loaded.gold().model.query(["total_trips"], ["weather_main"], {"month": [2]})
+    assert (files_read(report, loaded.fact_trips), files_read(report, loaded.dim_weather)) == (1, 1)
+    assert len(loaded.gold().fact_trips.inputFiles()) == 3
+
+
+def test_a_narrowed_or_widened_calendar_loses_and_doubles_no_trip(loaded, raw):
+    deploy(loaded, Run(), Calendar(date(2019, 1, 1), date(2019, 1, 4)))
+    assert trips_by(loaded, "dim_date_id_trip") == {None: 1, "20190102": 1}
+    assert loaded.mark("FACT_TRIPS") == at(MORNING)
+
+    publish_calendar(loaded, Calendar(date(2019, 1, 1), date(2019, 1, 5)))
+    deliver(loaded, TRIPS, raw(trip(AFTERNOON)))
+    refresh(loaded, Run())
+    assert trips_by(loaded, "dim_date_id_trip") == {"20190102": 1, "20190105": 2}
+
+
+@pytest.mark.parametrize("interrupted", [False, True])
+def test_a_retraction_restores_replaced_trips(loaded, raw, monkeypatch, interrupted):
+    bad = [trip(EARLY, bike, gender="1", meta_filename="bad 1.csv") for bike in "12"]
+    deliver(loaded, TRIPS, raw(*bad, trip("2019-01-03 09:00:00", meta_filename="bad 2.csv")))
+    repair.repair_trips(loaded, Run())
+    if interrupted:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Table, "replace_days", stop)
+            corrections.retract_files(loaded, Run(), ["bad"])
+    else:
+        assert tuples(corrections.retract_files(loaded, Run(), ["bad"]).drop("km_after")) == [
+            ("20190102", 2, 2, 1, 2, 1),
+            ("20190103", 1, 1, 0, 1, 0),
+            ("20190105", 0, 0, 0, 1, 1),
+        ]
+    corrections.retract_files(loaded, Run(), ["bad"])
+    assert trips_by(loaded, "gender") == {"Female": 2}
+    assert loaded.quarantine("trips_retracted").read().count() == 3
+    assert logged(loaded).count("INGESTION_TRIPS LOADED") == 2
+
+
+def test_a_mended_history_is_sound_and_mending_again_changes_nothing(loaded):
+    history = loaded.history(TRIPS)
+    rows = history.read()
+    earlier = rows.withColumn("scd_start_timestamp", F.expr("TIMESTAMP_NTZ '2019-01-06 00:00:00'"))
+    keyless = rows.limit(1).withColumn("bikeid", F.lit(None))
+    history.overwrite(rows.union(rows).union(earlier).union(keyless))
+    outcomes = [corrections.mend_history(loaded, Run()) for _ in range(2)]
+    assert [(each.removed, each.repaired.count()) for each in outcomes] == [(4, 3), (0, 0)]
+    assert broken_keys(history.read(), TRIPS.keys).isEmpty() and history.read().count() == 6
+    assert loaded.quarantine("trips_mended").read().count() == 4
+
+
 def test_a_later_trip_keeps_the_earlier_ones_of_its_day(loaded, raw):
     deliver(loaded, TRIPS, raw(trip(AFTERNOON)))
-    before = loaded.fact_trips.version().number
+    before, files = loaded.fact_trips.version().number, set(loaded.gold().fact_trips.inputFiles())
     refresh(loaded, Run())
+    (untouched,) = files & set(loaded.gold().fact_trips.inputFiles())
+    assert "=2019-01-02/" in untouched and not loaded.watermarks.exists()
     assert trips_by(loaded, "dim_date_id_trip") == {"20190102": 1, "20190105": 2}
     assert loaded.fact_trips.changed_days(since=before) == {date(2019, 1, 5)}
     assert gold.load_trips(loaded, Run()) == set()

@@ -1,10 +1,15 @@
 """Loading files into bronze: order, quarantine, logging and restarts."""
 
+from pathlib import Path
+from urllib.parse import unquote
+
 import pytest
 
-from spokehouse.jobs import ingest
+from spokehouse.jobs import exports, ingest
 from spokehouse.jobs.runs import Run
+from spokehouse.jobs.snapshot import snapshot_feed
 from spokehouse.plans.feeds import TRIPS, WEATHER
+from spokehouse.sources.landing import Landing
 from spokehouse.sources.tables import Table
 from tests.support import logged, reading, stop, trip, tuples, write_csv
 
@@ -76,22 +81,101 @@ def test_reload_replaces_rows_and_schema_unless_it_fails(warehouse, landing, raw
         ingest.reload_trips(warehouse, landing, Run())
     assert bronze(warehouse) == [(NOON, "600", "a.csv")]
 
-    columns = ["bikeid", "starttime", "frame kind", "BikeId", "scd_key", "a.b"]
+    columns = ["bikeid", "starttime", "frame kind"]
     write_csv(landing / "1.csv", [trip(TEN, **{"frame kind": "cargo"})] * 2, columns)
     ingest.reload_trips(warehouse, landing, Run(), follow_headers=True)
     expected = {"starttime": TEN, "bikeid": "1", "frame_kind": "cargo", "meta_filename": "1.csv"}
     assert [row.asDict() for row in warehouse.bronze(TRIPS).read().collect()] == [expected] * 2
 
 
+def test_every_added_column_reaches_the_history(warehouse, landing, raw):
+    stored_as = {
+        "bike-type": "bike-type",
+        "2nd rider": "2nd_rider",
+        "price (usd)": "price_(usd)",
+        "élan": "élan",
+        "a.b`c": "a.b`c",
+        "BikeId": "BikeId_2",
+        "scd_key": "source_scd_key",
+        "line": "source_line",
+    }
+    warehouse.bronze(TRIPS).overwrite(raw(trip(TEN)))
+    snapshot_feed(warehouse, Run(), TRIPS)
+    write_csv(landing / "1.csv", [trip(TEN, **stored_as)], [*TRIPS.keys, *stored_as])
+    ingest.reload_trips(warehouse, landing, Run(), follow_headers=True)
+    snapshot_feed(warehouse, Run(), TRIPS)
+    old, new = warehouse.history(TRIPS).read().orderBy("scd_is_current").collect()
+    assert all(old[name] is None and new[name] == name for name in stored_as.values())
+
+
+@pytest.fixture
+def scanned(monkeypatch) -> list:
+    """Collects the names of the files whose lines are read; ``None`` for a whole folder."""
+    names, lines = [], Landing.lines
+
+    def noting(self, uris=None):
+        names.extend([None] if uris is None else (Path(unquote(uri)).name for uri in uris))
+        return lines(self, uris)
+
+    monkeypatch.setattr(Landing, "lines", noting)
+    return names
+
+
+def test_a_file_is_read_once_however_long_it_waits(warehouse, landing, scanned):
+    write_csv(landing / "0 docks.csv", [{"dock": "1"}], ["dock"])
+    for name in "12":
+        write_csv(landing / f"{name}.csv", [trip(TEN, name)])
+    for _ in range(3):
+        ingest.ingest_trips(warehouse, landing, Run(), max_files=1)
+    assert scanned == ["0 docks.csv", "1.csv", "2.csv"]
+
+
+def test_each_reject_is_quarantined_once_over_runs_with_changing_folders(warehouse, tmp_path):
+    for folder in "ab":
+        write_csv(tmp_path / "in" / folder / f"bad_{folder}.csv", [], ["dock"])
+        write_csv(tmp_path / "in" / folder / f"_{folder}.csv", [trip(TEN)])
+    ingest.ingest_trips(warehouse, tmp_path / "in" / "a", Run())
+    ingest.reload_trips(warehouse, tmp_path / "in" / "b", Run())
+    ingest.reload_trips(warehouse, tmp_path / "in" / "a", Run())
+    assert tuples(warehouse.quarantine("trip_files").read(), "file_path", "reject_reason") == [
+        ("_a.csv", "hidden_file"),
+        ("_b.csv", "hidden_file"),
+        ("bad_a.csv", "rejected_file"),
+        ("bad_b.csv", "rejected_file"),
+    ]
+
+
+def test_exports_map_by_header_and_unchanged_ones_are_skipped(warehouse, landing, scanned):
+    def load() -> list[dict]:
+        table = exports.ingest_csv(warehouse, landing, Run(), "docks", "Dock Id", ["version"])
+        return [row.asDict() for row in table.read().orderBy("dock_id").collect()]
+
+    landing.mkdir()
+    (landing / "1.csv").write_text("DOCK ID,Free,VERSION\n1,5,2\n2,7,1\n,9,9\n")
+    (landing / "2.csv").write_text("free\n3\n")
+    assert [row["free"] for row in load()] == ["5", "7"]
+    (landing / "3.csv").write_text("version,note,dock_id\n1,older,1\n2,newer,2\n")
+    assert load() == [
+        {"dock_id": "1", "free": "5", "version": "2", "note": None},
+        {"dock_id": "2", "free": None, "version": "2", "note": "newer"},
+    ]
+    assert sorted(scanned) == ["1.csv", "2.csv", "3.csv"]
+    assert tuples(warehouse.quarantine("docks_files").read(), "line", "reject_reason") == [
+        (",9,9", "null_key"),
+        ("3", "rejected_file"),
+        ("free", "rejected_file"),
+    ]
+
+
 def test_the_latest_weather_export_wins_whenever_it_arrives(warehouse, landing):
     newer = reading(TEN, weather_main="Snow", metadata_file_last_modified=NOON)
     write_csv(landing / "new" / "w.csv", [newer, reading("")], WEATHER.columns)
-    write_csv(landing / "old" / "w.csv", [reading(TEN), reading(NOON)], WEATHER.columns)
+    write_csv(landing / "old" / "w.csv", [reading(TEN), reading(NOON)], WEATHER.columns[::-1])
     with (landing / "old" / "w.csv").open("a") as file:
         # A cut-off record, made up for the test.
         file.write("2019-01-03 00:00:00,cut off\r\n")
     for folder in ("new", "old", "old"):
-        ingest.ingest_weather(warehouse, landing / folder, Run(folder))
+        exports.ingest_weather(warehouse, landing / folder, Run(folder))
     stored = warehouse.bronze(WEATHER).read()
     assert tuples(stored, "time_readable", "weather_main") == [(TEN, "Snow"), (NOON, "Rain")]
     rejected = warehouse.quarantine("weather_files").read()

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from spokehouse.session import checkpoint, concurrently, materialized, scratch_folder
+from spokehouse.session import Scratch, checkpoint, concurrently, materialized, scratch_folder
 from tests.support import stop, tuples
 
 
@@ -35,6 +35,15 @@ def test_materialized_rows_leave_nothing_behind_even_on_failure(spark):
     assert folder.parent.exists() and not folder.exists()
 
 
+def test_scratch_space_releases_what_is_replaced_and_then_the_rest(spark):
+    with Scratch() as scratch:
+        first = scratch.keep(spark.range(3))
+        second = scratch.keep(first.selectExpr("id + 1 AS id"), replacing=first)
+        folders = [Path(urlparse(rows.inputFiles()[0]).path).parent for rows in (first, second)]
+        assert [folder.exists() for folder in folders] == [False, True]
+    assert not folders[1].exists()
+
+
 def test_a_failure_is_raised_after_the_other_actions_have_ended(spark):
     counts = []
     with pytest.raises(InterruptedError):

@@ -6,11 +6,16 @@ import pytest
 
 from spokehouse.jobs import snapshot, windows
 from spokehouse.jobs.deploy import deploy, seed_snapshot_control
+from spokehouse.jobs.ingest import reload_trips
 from spokehouse.jobs.runs import Run
 from spokehouse.jobs.warehouse import CONTROL_SCHEMA, Warehouse
+from spokehouse.operators.history import ExtractWindow, open_versions
 from spokehouse.plans.feeds import TRIPS, WEATHER, Feed
+from spokehouse.plans.staging import staged_trips
+from spokehouse.queries.export import Export
 from spokehouse.queries.history import snapshot_schema_change
 from spokehouse.queries.statements import statement
+from spokehouse.sources.replay import restore_files
 from tests.support import assert_matches_sql, at, logged, open_export, reading, stop, trip, tuples
 
 JAN, FEB = "2019-01-05 10:00:00", "2019-02-03 10:00:00"
@@ -25,7 +30,9 @@ def window_starts(warehouse) -> dict:
     return dict(tuples(control, "source_table_name", "extract_timestamp_from"))
 
 
-def test_deploying_twice_leaves_the_same_state(warehouse):
+def test_deploying_replaces_the_control_rows_and_again_leaves_the_same_state(warehouse, frame):
+    old = [("b", "s", name, "id", None, None, 7, False, None) for name in ("TRIPS", "DOCKS")]
+    warehouse.snapshot_control.overwrite(frame(CONTROL_SCHEMA, old))
     for _ in range(2):
         deploy(warehouse, Run())
         seeds = tuples(warehouse.snapshot_control.read(), "key_columns", "extract_range_in_days")
@@ -50,7 +57,7 @@ def test_a_window_rewrites_only_its_changed_days(warehouse, raw):
     assert durations(warehouse) == [(JAN, "1", True), (JAN, "600", False), (FEB, "600", True)]
 
     parts = history.version().parts
-    assert not snapshot.snapshot_table(warehouse, Run("second"), *arguments).counts
+    assert not snapshot.snapshot_table(warehouse, Run("third"), *arguments).counts
     assert history.version().parts == parts
     assert warehouse.quarantine("trips_keyless").read().count() == 1
 
@@ -94,6 +101,43 @@ def test_another_source_needs_only_a_feed_and_a_control_row(spark, raw, frame, t
     assert tuples(history, "free", "scd_is_current") == [("3", False), ("4", True)]
 
 
+def test_an_upper_case_history_keeps_its_versions_and_can_be_staged(warehouse, raw):
+    versions = open_versions(raw(trip(JAN), trip(FEB)), TRIPS.keys, at("2019-03-01"))
+    warehouse.history(TRIPS).overwrite(versions.toDF(*map(str.upper, versions.columns)))
+    warehouse.bronze(TRIPS).overwrite(raw(trip(JAN, "2"), trip(JAN, tripduration="1"), trip(FEB)))
+    changes = snapshot.snapshot_table(warehouse, Run(), "TRIPS", "STARTTIME,BIKEID")
+    assert (changes.total("new"), changes.total("changed")) == (1, 1)
+    expected = [(JAN, "1", True), (JAN, "600", False), (JAN, "600", True), (FEB, "600", True)]
+    assert durations(warehouse) == expected
+    imported = staged_trips(warehouse.history(TRIPS).read(version=1), ["tripduration"])
+    assert tuples(imported, "trip_duration_seconds") == [(600,), (600,)]
+
+
+def test_any_typed_table_is_tracked_from_parameters_and_its_rejects_kept_once(warehouse, frame):
+    def run(month: int, rows: list[tuple], window=None) -> tuple[int, int]:
+        source = frame("`Dock Id` int, load double, opened date", [*rows, (None, 0.0, None)])
+        moment = Run(time=at(f"2019-0{month}-01"))
+        changes = snapshot.snapshot_source(warehouse, moment, "docks", source, "dock id", window)
+        return changes.total("new"), changes.total("changed")
+
+    first = [(1, float("nan"), date(2019, 1, 1)), (2, None, date(2019, 1, 3)), (3, 1.0, None)]
+    second = [first[0], (2, 0.0, date(2019, 1, 3)), first[2]]
+    assert run(1, first, ExtractWindow.of("OPENED", at("2019-01-01"), 2)) == (2, 0)
+    assert run(2, second) == (1, 1)
+    assert run(3, second) == (0, 0)
+    history = warehouse.source_history("docks").read()
+    assert tuples(history, "dock_id", "scd_start_timestamp", "scd_end_timestamp") == [
+        (1, at("2019-01-01"), None),
+        (2, at("2019-01-01"), at("2019-02-01")),
+        (2, at("2019-02-01"), None),
+        (3, at("2019-02-01"), None),
+    ]
+    assert warehouse.quarantine("docks_keyless").read().count() == 1
+    for keys in ("", "colour"):
+        with pytest.raises(snapshot.InvalidSnapshot):
+            snapshot.snapshot_source(warehouse, Run(), "docks", history.select("dock_id"), keys)
+
+
 def test_windows_move_together_and_once_per_run(warehouse, raw, monkeypatch):
     seed_snapshot_control(warehouse)
     warehouse.bronze(TRIPS).overwrite(raw(trip(JAN), trip(FEB)))
@@ -125,6 +169,19 @@ def test_backfill_resumes_and_reports_a_gap(warehouse, raw, caplog):
     assert "left 1 later keys unloaded" in caplog.text
 
 
+def test_a_reexport_adds_its_columns_and_keeps_the_one_it_dropped(
+    spark, warehouse, exports, tmp_path
+):
+    lines = spark.read.parquet(f"{exports['sf0.001']}/trip_reexport_lines.parquet")
+    Export(spark, exports["sf0.001"]).lend("trips_snapshot", warehouse.history(TRIPS))
+    reload_trips(warehouse, restore_files(lines, str(tmp_path / "in")), Run(), follow_headers=True)
+    snapshot.snapshot_feed(warehouse, Run(time=at("2019-06-01")), TRIPS)
+    delivered, history = set(warehouse.bronze(TRIPS).columns()), warehouse.history(TRIPS).read()
+    assert delivered - set(TRIPS.columns) and delivered < set(history.columns)
+    with_year = history.where("birth_year IS NOT NULL")
+    assert max(tuples(with_year, "scd_start_timestamp")) < (at("2019-06-01"),)
+
+
 def test_history_follows_a_reload_with_a_new_column(spark, exports):
     history = snapshot_schema_change(spark, exports["sf0.001"])
     with_new_column = history.where("frame_kind IS NOT NULL")

@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from spokehouse.jobs.warehouse import Warehouse
 from spokehouse.plans.feeds import TRIPS
@@ -12,7 +13,7 @@ from spokehouse.queries.statements import statement
 from spokehouse.queries.streams import feed
 from spokehouse.sources.replay import Replay, in_file_order, out_of_order
 from spokehouse.streaming import activity, alerts, layers, sinks
-from tests.support import assert_matches_sql, open_export, stop, trip, tuples, write_csv
+from tests.support import assert_matches_sql, open_export, reading, stop, trip, tuples, write_csv
 
 STREAMS = {
     "stream_trip_history": (layers.keep_trip_versions, ["bronze_trips"], layers.trip_versions),
@@ -88,6 +89,30 @@ def test_a_late_file_does_not_overwrite_a_greater_one(warehouse, tmp_path):
     assert tuples(warehouse.quarantine("trip_files").read(), "reject_reason") == [("null_key",)]
 
 
+@pytest.mark.parametrize(
+    ("job", "state"),
+    [
+        (activity.count_departures, "hourly_departures"),
+        (activity.pair_trips_with_weather, "trip_weather_pairs"),
+        (layers.keep_fact_trips, "fact_trips"),
+    ],
+)
+def test_a_one_row_batch_on_a_large_day_writes_one_row_of_state(
+    warehouse, raw, exports, tmp_path, job, state
+):
+    start, export = "2019-01-01 10:00:00", Export(warehouse.spark, exports["empty"])
+    day = [trip(start, str(bike)) for bike in range(2000)]
+    rows = raw(*day, trip(start, "9999", meta_filename="b.csv"))
+    replays = [Replay(rows, in_file_order(rows, "meta_filename", 2), str(tmp_path / "trips"))]
+    if job is activity.pair_trips_with_weather:
+        replays.append(Replay(raw(reading(start)), F.lit(1), str(tmp_path / "readings")))
+    if job is layers.keep_fact_trips:
+        export.store_dimensions(warehouse)
+    seen = feed(job, warehouse, *replays).table(f"streams/{state}/seen")
+    added = set(seen.read().inputFiles()) - set(seen.read(version=1).inputFiles())
+    assert warehouse.spark.read.parquet(*added).count() == 1
+
+
 def test_bike_marks_refuse_files_out_of_order(warehouse, raw, tmp_path):
     rows = raw(*(trip("2019-01-01 10:00:00", meta_filename=name) for name in ("a.csv", "b.csv")))
     backwards = Replay(rows, 9 - in_file_order(rows, "meta_filename", 2), str(tmp_path / "inbox"))

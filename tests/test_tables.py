@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from spokehouse.sources.catalog import read_table, save_table
 from spokehouse.sources.days import Days
 from spokehouse.sources.tables import Table
-from tests.support import in_order, tuples
+from tests.support import files_read, in_order, tuples
 
 SCHEMA = "day date, value string"
 JAN1, JAN2, FEB1 = date(2019, 1, 1), date(2019, 1, 2), date(2019, 2, 1)
 ROWS = [(None, "undated"), (JAN1, "a"), (JAN2, "b"), (FEB1, "c")]
 
 
-@pytest.fixture(params=["day", "month", "borrowed by day", "borrowed by month"])
+@pytest.fixture(params=["written", "borrowed"])
 def table(request, spark, frame, tmp_path) -> Table:
-    table = Table(spark, tmp_path / "t [1]", day=F.col("day"), grain=request.param.split()[-1])
-    if request.param.startswith("borrowed"):
+    table = Table(spark, tmp_path / "t [1]", day=F.col("day"))
+    if request.param == "borrowed":
         frame(SCHEMA, ROWS).write.parquet(str(tmp_path / "given"))
         table.borrow(str(tmp_path / "given"))
     else:
@@ -49,19 +49,18 @@ def test_tail_finds_the_latest_day_after_the_last_is_emptied(table, frame):
 
 def test_merge_combines_a_batch_with_its_days(table, frame):
     batch = frame(SCHEMA, [(JAN1, "a"), (None, "more")])
-    assert set(table.merge(batch, DataFrame.distinct)) == {JAN1, None}
+    assert set(table.merge(batch, ["day"], DataFrame.distinct)) == {JAN1, None}
     assert tuples(table.read()) == in_order([*ROWS, (None, "more")])
 
 
-def test_only_needed_partitions_are_read_and_rewritten(daily, frame):
+def test_spark_prunes_by_the_date_and_only_replaced_days_get_new_files(daily, frame, setting):
+    setting("spark.sql.adaptive.enabled", False)
+    assert files_read(daily.read(), daily) == 4
+    assert files_read(daily.read(Days.between(JAN2, JAN2).or_undated()), daily) == 2
     before = set(daily.read().inputFiles())
-    (replaced,) = daily.read(Days.of([JAN1])).inputFiles()
-    daily.replace_days([JAN1], frame(SCHEMA, [(JAN1, "new")]))
-    assert before - set(daily.read().inputFiles()) == {replaced}
-    assert daily.changed_days(since=1) == {JAN1}
-    assert daily.unused_folders(oldest_version=1) == []
-    (unused,) = daily.unused_folders(oldest_version=2)
-    assert unused.removeprefix("file:") in replaced
+    daily.replace_days([JAN1, JAN2], frame(SCHEMA, [(JAN1, "new")]))
+    assert len(before & set(daily.read().inputFiles())) == 2
+    assert daily.changed_days(since=1) == {JAN1, JAN2}
 
 
 def test_a_failed_write_changes_nothing(daily, frame):
@@ -84,17 +83,11 @@ def test_the_slower_of_two_writers_is_refused(daily, frame):
     assert tuples(daily.read()) == [*ROWS[:3], (FEB1, "faster")]
 
 
-def test_a_table_keeps_the_grain_it_was_made_with(spark, daily, frame):
-    reopened = Table(spark, daily.path, day=F.col("day"), grain="month")
-    reopened.replace_days([JAN1], frame(SCHEMA, []))
-    assert tuples(reopened.read(Days.between(JAN1, JAN2))) == [(JAN2, "b")]
-
-
-def test_a_retried_append_does_not_repeat(spark, frame, tmp_path):
-    table = Table(spark, tmp_path / "t")
-    for batch, row in (("1", ROWS[1]), ("2", ROWS[2]), ("2", ROWS[2])):
-        table.append(frame(SCHEMA, [row]), batch)
-    assert tuples(table.read()) == ROWS[1:3]
+def test_appending_keeps_the_stored_files(daily, frame):
+    before = set(daily.read().inputFiles())
+    daily.append(frame(SCHEMA, [(JAN1, "more")]))
+    assert tuples(daily.read(Days.of([JAN1]))) == [(JAN1, "a"), (JAN1, "more")]
+    assert before < set(daily.read().inputFiles())
 
 
 def test_a_missing_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
