@@ -5,20 +5,15 @@ Tasks reach the files through Arrow, so a folder may be a shared mount, HDFS, S3
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.sources.folders import Folder, escape_glob
-
-_LOCATION = re.compile(r"(?P<scheme>[\w+.-]+):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
+from spokehouse.sources.folders import Folder, arrow_location, escape_glob
 
 
 def new_folder(spark: SparkSession, path: str) -> str:
@@ -41,7 +36,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 def open_file(location: str) -> pa.NativeFile:
     """Open a file for reads at any position."""
-    store, path = _resolve(location)
+    store, path = arrow_location(location)
     return store.open_input_file(path)
 
 
@@ -51,15 +46,8 @@ def create_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
 
     A lost task leaves a hidden draft that no reader lists, and its retry takes the same name.
     """
-    store, path = _resolve(folder)
+    store, path = arrow_location(folder)
     draft = f"{path}/_draft-{uuid.uuid4().hex}"
     with store.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     store.move(draft, f"{path}/{name}")
-
-
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop spells a location without escapes and calls S3 ``s3a``; Arrow wants a plain URI."""
-    parts = _LOCATION.fullmatch(location)
-    scheme = "s3" if parts["scheme"] == "s3a" else parts["scheme"]
-    return fs.FileSystem.from_uri(f"{scheme}://{parts['authority'] or ''}{quote(parts['path'])}")
