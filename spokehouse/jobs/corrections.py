@@ -119,9 +119,10 @@ def _retract_from_history(
 def _retraction_report(
     warehouse: Warehouse, counted: dict[str, DataFrame], fact_before: DataFrame
 ) -> DataFrame:
-    key, calendar = "dim_date_id_trip", warehouse.calendar()
+    key = "dim_date_id_trip"
+    date_key = warehouse.calendar().key("day").alias(key)
     entries = [
-        rows.withColumn("day", TRIPS.day).select(calendar.key("day").alias(key), F.lit(1).alias(name))
+        rows.withColumn("day", TRIPS.day).select(date_key, F.lit(1).alias(name))
         for name, rows in counted.items()
     ]
     entries += [

@@ -35,7 +35,7 @@ class Ledger:
 def in_batches(
     files: DataFrame, by: str, size: int, limit: int | None = None
 ) -> Iterator[tuple[list[str], DataFrame]]:
-    """The next ``size`` values of the column ``by`` and their files, for ``limit`` values in all."""
+    """The next ``size`` values of the column ``by`` and their files; ``limit`` values in all."""
     left = math.inf if limit is None else limit
     while left > 0:
         values = [value for (value,) in files.select(by).distinct().sort(by).take(min(size, left))]

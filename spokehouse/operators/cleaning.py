@@ -31,7 +31,7 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
 
 
 def with_spelling(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Spell columns as ``names`` does, where they differ only in case; Spark tells no difference."""
+    """Spell columns as ``names`` does where they differ only in case, which Spark ignores."""
     wanted, columns = {name.lower(): name for name in names}, rows.columns
     spelled = [wanted.get(name.lower(), name) for name in columns]
     return rows if spelled == columns else rows.toDF(*spelled)

@@ -166,11 +166,11 @@ def apply_changes(
     ``replacement_offset`` milliseconds later. Columns that only one side has are kept.
     """
     history = with_spelling(history, [*changes.columns, *SCD_COLUMNS])
-    verdicts = changes.where("change_type != 'new'").select(*map(quoted, keys), "change_type")
+    outcomes = changes.where("change_type != 'new'").select(*map(quoted, keys), "change_type")
     closing = F.expr("scd_is_current AND change_type <=> 'changed'")
     ended = F.when(closing, moment_literal(run_time)).otherwise(F.col("scd_end_timestamp"))
     kept = (
-        lookup(history, verdicts, keys, null_safe=True)
+        lookup(history, outcomes, keys, null_safe=True)
         .where("NOT (scd_is_current <=> true AND change_type <=> 'missing')")
         .withColumns(
             {"scd_end_timestamp": ended, "scd_is_current": F.col("scd_is_current") & ~closing}

@@ -32,7 +32,7 @@ def chained(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def keys_to_mend(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys, incomplete ones too, in which :func:`one_per_start` or :func:`chained` finds work."""
+    """The keys, incomplete ones too, that :func:`one_per_start` or :func:`chained` changes."""
     starts = history.groupBy(*map(quoted, keys), _START).agg(
         F.max(_END).alias(_END), F.max(_CURRENT).alias(_CURRENT), F.count("*").alias("rows")
     )

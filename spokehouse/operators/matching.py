@@ -2,7 +2,7 @@
 
 Joining every event to every reading of its day and ranking the pairs costs events times readings.
 Instead each reading works out from its neighbours which span of the day it serves. The spans cover
-the day without overlap, so one join gives an event its one reading and nothing is ranked afterwards.
+the day without overlap, so one join gives an event its one reading and nothing has to be ranked.
 Events are never grouped or windowed, and the join can be split where one place is hot.
 
 Null keys match nothing, and no match crosses midnight.
@@ -29,7 +29,11 @@ _SLICE_MICROS = MICROS_PER_DAY // 24
 _SPANS = {
     "earliest": (
         ("greatest(0, _before + {reach} + 1)", "_at - {reach} - 1", "_first"),
-        ("greatest(0, _at - {reach}, _before + {reach} + 1)", "least({last}, _at + {reach})", "_own"),
+        (
+            "greatest(0, _at - {reach}, _before + {reach} + 1)",
+            "least({last}, _at + {reach})",
+            "_own",
+        ),
         ("_at + {reach} + 1", "IF(_after IS NULL, {last}, -1)", "_first"),
     ),
     "nearest": (
@@ -105,7 +109,7 @@ def temporal_match(
 
 
 def _with_neighbours(readings: DataFrame, place_day: Sequence[str]) -> DataFrame:
-    """One reading per instant, with the instants ``_before`` and ``_after`` and the day's ``_first``.
+    """One reading per instant, with those ``_before`` and ``_after`` and the day's ``_first``.
 
     Readings are ordered an hour at a time. A second window, over one row per hour, bridges them.
     """

@@ -62,7 +62,7 @@ class Landing:
         self._lower_case = lower_case
 
     def files(self) -> DataFrame:
-        """Every file's ``file_path`` (below the root), ``file_name``, size and time; none is read."""
+        """Each file's ``file_path`` below the root, ``file_name``, size and time; none is read."""
         listing = self.spark.read.format("binaryFile").options(**_OPTIONS)
         return self.described(_identified(listing.load(escape_glob(self.root))))
 

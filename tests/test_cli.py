@@ -77,7 +77,8 @@ def test_building_and_correcting_by_hand(run, trips, weather, tmp_path):
 
 def test_a_table_that_is_no_feed_from_files_to_history(run, tmp_path):
     for free in ("3", "4"):
-        write_csv(tmp_path / "docks" / f"{free}.csv", [{"Dock": "1", "Free": free}], ["Dock", "Free"])
+        row = {"Dock": "1", "Free": free}
+        write_csv(tmp_path / "docks" / f"{free}.csv", [row], row)
         run("ingest-csv", tmp_path / "docks", "docks", "dock", "--greatest", "free")
         run("snapshot", "docks", "dock")
     versions = run("sql", "SELECT free, scd_is_current FROM docks_snapshot ORDER BY free")
