@@ -69,7 +69,7 @@ def pack_documents(
 
 
 def join_sequences(pieces: DataFrame) -> DataFrame:
-    """The sequences of :func:`pack_documents`: ``ids``, and ``doc_ids`` and ``lengths`` in order."""
+    """Each sequence of :func:`pack_documents` with its ``doc_ids``, ``lengths`` and ``ids``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     gathered = pieces.groupBy("sequence_id").agg(parts.alias("parts"))
     return gathered.select(

@@ -22,7 +22,9 @@ RECORD_SCHEMA = (
 )
 
 _SUFFIX = ".warc.gz"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 # The name that the WARC 1.1 standard gives to revisits of an equal payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -82,7 +84,7 @@ def read_warc(spark: SparkSession, folder: str, *, split_bytes: int = 64 << 20)
 
     Files are cut into ranges of ``split_bytes``. A task scans its range for the gzip magic,
     validates each candidate by inflating it and decoding its header, and then owns the records
-    that start in the range, however far they reach. No index is needed.
+    that start in the range, however far they reach. It holds one member at a time.
 
     ``fields`` holds the WARC header by lower-case name. ``payload`` is the HTTP body as stored, or
     the whole block of other records. Bytes that cannot be read give a row of type ``damaged``.

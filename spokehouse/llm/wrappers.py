@@ -1,6 +1,7 @@
-"""Infer a site's template as a union-free regular expression (Crescenzi et al., "RoadRunner", 2001).
+"""Infer a site's template as a union-free regular expression.
 
-A page is its own first wrapper. Aligning a wrapper with another generalizes it at each mismatch:
+As in RoadRunner (Crescenzi, Mecca and Merialdo, 2001), a page is its own first wrapper, and
+aligning a wrapper with another generalizes it at each mismatch:
 
 * differing texts make a *slot* of what was a constant;
 * elements that only one side has become an *optional* group;

@@ -23,7 +23,8 @@ LAYOUTS = {
     "named boxes": """<div class="page has-sidebar"><div class="cookieNotice">{teaser}</div>
         <div class="post post-17"><h1>{title}</h1><div class="entry">{body}
         <p class="x">Share this with your friends</p></div></div>
-        <div class="sidebar"><p>{aside}</p></div><div class="comment-list">{comments}</div></div>""",
+        <div class="sidebar"><p>{aside}</p></div>
+        <div class="comment-list">{comments}</div></div>""",
     "meaningless names": """<div class="qa">{menu}</div><div class="qb">We use cookies.</div>
         <div class="qc"><div class="qd"><p>{aside}</p></div>
         <div class="qe"><h1>{title}</h1>{body}{menu}</div><div class="qf">{comments}</div></div>
@@ -46,7 +47,7 @@ def site_page(layout: str, number: int) -> tuple[str, list[str]]:
         menu=MENU.format(teaser=prose(f"link {number}", 3)),
         teaser=prose(f"teaser {number}", 9),
         aside=prose(f"aside {number}", 25),
-        comments="".join(comment.format(n, prose(f"c {number} {n}", 40)) for n in range(number % 7)),
+        comments="".join(comment.format(n, prose(f"c{number} {n}", 40)) for n in range(number % 7)),
     )
     return html, [title, *paragraphs]
 

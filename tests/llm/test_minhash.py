@@ -28,7 +28,8 @@ def by_brute_force(rows) -> list[tuple]:
 def test_classes_equal_brute_force(documents, block_size):
     base, chain = prose("base", 150), prose("chain", 400).split(" ")
     numbers = [str(number) for number in range(12)]
-    texts = [None, "", " \t\n", " \t\n", "Few words", "few\x0bWORDS ", "few words more", "É a", "é a"]
+    texts = [None, "", " \t\n", " \t\n", "Few words", "few\x0bWORDS ", "few words more"]
+    texts += ["É a", "é a"]
     texts += ["a\xa0b", "a b", " ".join(numbers), " ".join(numbers[:10]), " ".join(numbers[3:])]
     texts += [base] * 30 + [edited(base, seed, 1 + seed % 6) for seed in range(120)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]

@@ -38,7 +38,8 @@ def test_every_bin_is_as_full_as_a_search_over_all_pairs_makes_it(lengths):
 
 def test_pieces_rebuild_every_row_and_fill_sequences_without_gaps(documents):
     vocabulary = vocabulary_path("byte_bpe_50k.json")
-    rows = [(None, "no id"), (1, None), (2, ""), (3, prose(3, 5000)), (4, " a" * 63), (5, " a" * 64)]
+    rows = [(None, "no id"), (1, None), (2, ""), (3, prose(3, 5000))]
+    rows += [(4, " a" * 63), (5, " a" * 64)]
     rows += [(6, "thrice")] * 3 + [(n, prose(n, n % 17)) for n in range(7, 150)]
     packed = pack_documents(documents(rows), vocabulary, 0, 64, pool_bytes=20_000)
 

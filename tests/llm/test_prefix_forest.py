@@ -42,13 +42,14 @@ def test_recall_over_many_shards_with_unequal_lengths_and_a_third_of_copies(fram
 
 def test_clustered_vectors_need_few_candidates():
     draw = np.random.default_rng(4)
-    vectors = np.repeat(draw.normal(size=(200, 32)), 40, axis=0) + 0.2 * draw.normal(size=(8000, 32))
+    vectors = np.repeat(draw.normal(size=(200, 32)), 40, axis=0)
+    vectors += 0.2 * draw.normal(size=(8000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     assert Forest(np.arange(8000), vectors, 10, ForestSettings()).wanted <= 80
 
 
 def test_odd_vectors_ties_and_repeated_rows(cluttered):
-    usable = [(1, [1.0, 0.0]), (5, [2.0, 1.0]), (3, [2.0, -1.0]), (3, [2.0, -1.0]), (4, [-1.0, 0.0])]
+    usable = [(1, [1.0, 0.0]), (5, [2.0, 1.0]), *[(3, [2.0, -1.0])] * 2, (4, [-1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = cluttered(VECTORS, [*usable, *enumerate(unusable, 10), (None, [9.0, 9.0]), (20, [1.0])])
     found = nearest_neighbours(rows.where("NOT vec_id BETWEEN 2 AND 9"), rows, 20)

@@ -34,7 +34,8 @@ def signatures(text: str | None, length: int = 2, distance: int = 1) -> set:
 @pytest.mark.parametrize(("length", "distance"), [(2, 1), (3, 2)])
 def test_shared_signatures_are_the_shared_chains(length, distance):
     texts = [prose(1, 300), edited(prose(1, 300), 1, 20), "no anchor here", "ends with the", None]
-    found = [set(each) for each in SpotSigs(COMMON_WORDS, length, distance).signature_sets(pa.array(texts))]
+    settings = SpotSigs(COMMON_WORDS, length, distance)
+    found = [set(each) for each in settings.signature_sets(pa.array(texts))]
     plain = [signatures(text, length, distance) for text in texts]
     assert [len(a & b) for a in found for b in found] == [len(a & b) for a in plain for b in plain]
 

@@ -33,7 +33,7 @@ def read_in_ranges(content: bytes, step: int) -> list[tuple]:
 
 
 def test_equal_payloads_are_stored_once_under_the_greatest_id(spark, cluttered, tmp_path):
-    rows = [(1, "http://a/1", "<p>é🚲</p>"), (7, "http://a/7", "<p>é🚲</p>"), (None, "x", "<p>é🚲</p>")]
+    rows = [(page_id, f"http://a/{page_id}", "<p>é🚲</p>") for page_id in (1, 7, None)]
     rows += [(2, None, None), (3, "http://a/\r\nWARC-Type: x", ""), (4, "u", "WARC/1.1\r\n\r\n")]
     rows += [(5, "long", prose(5, 300_000)), (6, "twice", "same row"), (6, "twice", "same row")]
     pages = cluttered("page_id long, url string, html string", rows)
@@ -79,7 +79,8 @@ def test_a_large_archive_stored_inside_a_record_is_not_taken_apart(step):
     draw = random.Random(1)
     inner = b"".join(resource(draw.randbytes(700)) for _ in range(300))
     content = resource(b"first") + resource(inner, level=0) + resource(b"last")
-    assert [blocks for _, blocks in read_in_ranges(content, step)] == [[b"first"], [inner], [b"last"]]
+    found = [blocks for _, blocks in read_in_ranges(content, step)]
+    assert found == [[b"first"], [inner], [b"last"]]
 
 
 @pytest.mark.parametrize("step", [7, 10_000])
