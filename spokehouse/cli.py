@@ -23,7 +23,6 @@ from spokehouse.operators.history import ExtractWindow
 from spokehouse.plans.calendar import Calendar
 from spokehouse.plans.feeds import FEEDS, TRIP_COLUMNS
 from spokehouse.plans.reports import ATTRIBUTES, MEASURES
-from spokehouse.plans.staging import UnreadableValues
 from spokehouse.queries.export import export_warehouse
 from spokehouse.session import get_session
 from spokehouse.sources.catalog import read_table, save_table
@@ -259,7 +258,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logger.info("--run-id %s --run-time %s", args.run_id, args.run_time.isoformat())
     try:
         result = args.action(warehouse, Run(args.run_id, args.run_time), args)
-    except (FileNotFoundError, UnreadableValues, snapshot.InvalidSnapshot) as error:
+    except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"spokehouse: {error}\n")
     if result is None:
         return

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
-
 from spokehouse.functions.names import parse_names, quoted, storable_names
 from spokehouse.jobs.files import FILES_PER_BATCH, Ledger, in_batches, quarantine_records
 from spokehouse.jobs.runs import INGESTION_CSV, INGESTION_WEATHER, Run
@@ -20,7 +18,7 @@ from spokehouse.sources.tables import Table
 def ingest_weather(warehouse: Warehouse, folder: str, run: Run) -> None:
     """Upsert the weather exports under ``folder`` by reading time; the latest export wins."""
     with warehouse.log.step(run, INGESTION_WEATHER):
-        _ingest(warehouse, folder, run, WEATHER)
+        _ingest(warehouse, folder, run, WEATHER, declared=WEATHER.columns)
 
 
 def ingest_csv(
@@ -44,29 +42,31 @@ def ingest_csv(
     keys = tuple(key.lower() for key in parse_names(key_columns))
     if not keys or tuple(storable_names(keys)) != keys:
         raise ValueError(f"{key_columns!r} cannot be the key of a table.")
-    ranked = (rank.source if isinstance(rank, Cast) else rank for rank in precedence)
     feed = Feed(table, keys, keys, keys[0], tuple(precedence), empty_is_null=True)
+    bronze = warehouse.bronze(feed)
+    if table.upper() in warehouse.feeds:
+        raise ValueError(f"{table} is a feed, and has a load of its own.")
+    if bronze.exists() and bronze.version().notes.get("keys") != list(keys):
+        raise ValueError(f"{table} was not loaded by the key {key_columns!r}.")
     with warehouse.log.step(run, INGESTION_CSV):
-        _ingest(warehouse, folder, run, feed, *ranked)
-    return warehouse.bronze(feed)
+        _ingest(warehouse, folder, run, feed)
+    return bronze
 
 
-def _ingest(warehouse: Warehouse, folder: str, run: Run, feed: Feed, *needed: str) -> None:
+def _ingest(
+    warehouse: Warehouse, folder: str, run: Run, feed: Feed, declared: Sequence[str] = ()
+) -> None:
+    """The ``declared`` columns keep their order; the others follow as the files first name them."""
     name, bronze = f"{feed.name.lower()}_files", warehouse.bronze(feed)
     landing = Landing(warehouse.spark, folder, feed.keys, lower_case=True)
+    ranked = [rank.source if isinstance(rank, Cast) else rank for rank in feed.precedence]
     ledger = Ledger(warehouse, name)
     with materialized(landing.headers(ledger.unread(landing.files()))) as files:
         for _, headers in in_batches(files, "file_path", FILES_PER_BATCH):
-            columns = _columns(feed, headers, needed)
+            names = list(dict.fromkeys([*declared, *header_names(headers), *feed.keys, *ranked]))
+            columns = dict(zip(storable_names(names), names))
             with landing.records(headers, columns, feed.keys, multiline=True) as records:
                 quarantine_records(warehouse, name, records, run.id)
                 good = records.where("reject_reason IS NULL").selectExpr(*map(quoted, columns))
-                bronze.merge(good, feed.keys, feed.latest)
+                bronze.merge(good, feed.keys, feed.latest, keys=feed.keys)
             ledger.enter(headers)
-
-
-def _columns(feed: Feed, headers: DataFrame, needed: Sequence[str]) -> dict[str, str]:
-    """Declared columns keep their order; the others follow as the files first name them."""
-    declared = [] if feed.columns == feed.keys else feed.columns
-    names = list(dict.fromkeys([*declared, *header_names(headers), *feed.keys, *needed]))
-    return dict(zip(storable_names(names), names))

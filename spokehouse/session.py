@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import tempfile
 import uuid
 import zipfile
@@ -14,11 +13,11 @@ from typing import Any
 from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spokehouse.sources.folders import Folder, escape_glob
+from spokehouse.sources.folders import escape_glob
 
 # No result depends on these settings; they only save time.
 TUNING = {
@@ -27,6 +26,8 @@ TUNING = {
     "spark.sql.artifact.isolation.enabled": "false",
     # By default a table's partitions are listed with one task each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    # A write opens a file per day, which costs more than the size of a small load suggests.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -46,16 +47,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let Python tasks import this library on executors where it is not installed."""
+    """Let Python tasks import this library on executors where it is not installed.
+
+    The archive joins the files that Spark itself serves to every executor, later ones included.
+    """
     if spark.sparkContext in _shipped_to:
         return
-    package, content = Path(__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    package = Path(__file__).parent
+    path = Path(SparkFiles.getRootDirectory(), f"{package.name}-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(path, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder, name = Folder(spark, scratch_folder(spark)), f"{package.name}-{uuid.uuid4().hex}.zip"
-    folder.create(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+    spark.sparkContext.addPyFile(str(path))
     _shipped_to.add(spark.sparkContext)
 
 
