@@ -12,15 +12,17 @@ from spokehouse.llm.wrappers import Group, Term
 _BOX_TAGS = frozenset("article body center div form main section td".split())
 _LANDMARK_TAGS = frozenset(["article", "main"])
 
-# How much more the prose counts where the markup itself says that the article is.
+# How much more the prose of a box counts inside a landmark, and right under a headline.
 _LANDMARK_WEIGHT = 4
+_HEADLINE_WEIGHT = 4
 
 
 class Place:
     """A term of a wrapper in its surroundings.
 
     A *content slot* is a text outside the furniture that is neither constant nor mostly links.
-    A *box* is a layout element; its ``prose`` is the mean length of the content directly in it.
+    A *box* is a layout element; its ``prose`` is the mean length of the content directly in it,
+    weighted by where the box stands.
     """
 
     def __init__(self, term: Term, group: Group | None = None, parent: Place | None = None):
@@ -29,17 +31,14 @@ class Place:
         self.lineage: tuple[Place, ...] = (*parent.lineage, self) if parent else (self,)
         self.on_every_page = not parent or parent.on_every_page and not _is_optional(group)
         self.in_landmark = term.tag in _LANDMARK_TAGS or bool(parent and parent.in_landmark)
-        self.is_headline = term.tag == TEXT and parent.term.tag == "h1"
+        self.follows_headline = bool(parent) and _follows_headline(group, parent.term)
         self.is_box = not parent or _is_box(term)
         self.in_furniture = bool(parent and parent.in_furniture) or (
             term.furniture and not _wraps_the_article(term, self.lineage[0].term)
         )
-        self.is_content = term.tag == TEXT and not self.in_furniture
-        if self.is_content and not self.is_headline:
-            self.is_content = not term.is_constant and 2 * term.link_chars <= term.chars
-        if self.is_content:
-            box = next(place for place in reversed(self.lineage) if place.is_box)
-            box.prose += term.chars / box.term.matches * (_LANDMARK_WEIGHT**box.in_landmark)
+        self.is_headline = self.is_content = False
+        if term.tag == TEXT:
+            self._classify_text()
         self.children = {
             label: Place(child, each, self)
             for each in term.groups
@@ -48,6 +47,17 @@ class Place:
         below = (child.richest for child in self.children.values())
         self.richest: Place = max([self, *below], key=lambda place: place.prose)
 
+    def _classify_text(self) -> None:
+        term, around = self.term, [place.term.tag for place in self.lineage[-3:-1]]
+        self.is_headline = around[-1] == "h1" or self.in_landmark and around == ["header", "h2"]
+        is_prose = not term.is_constant and 2 * term.link_chars <= term.chars
+        self.is_content = not self.in_furniture and (self.is_headline or is_prose)
+        if self.is_content:
+            box = next(place for place in reversed(self.lineage) if place.is_box)
+            headed = box.follows_headline or any(map(_has_headline, box.term.groups))
+            weight = _LANDMARK_WEIGHT**box.in_landmark * _HEADLINE_WEIGHT**headed
+            box.prose += term.chars / box.term.matches * (1 if self.is_headline else weight)
+
 
 class _Match(NamedTuple):
     """A block of the page, its slot, and the elements around it with their places."""
@@ -85,6 +95,15 @@ def _is_optional(group: Group) -> bool:
     return group.optional or len(group.terms) > 1
 
 
+def _has_headline(group: Group) -> bool:
+    return any(term.tag == "h1" for term in group.terms.values())
+
+
+def _follows_headline(group: Group, parent: Term) -> bool:
+    position = parent.groups.index(group)
+    return position > 0 and _has_headline(parent.groups[position - 1])
+
+
 def _is_box(term: Term) -> bool:
     """A ``div`` that only ever holds text is a paragraph."""
     labels = {label for group in term.groups for label in group.terms}
@@ -93,12 +112,13 @@ def _is_box(term: Term) -> bool:
 
 def _wraps_the_article(term: Term, page: Term) -> bool:
     """Whether a mark such as ``has-sidebar``, or a form, spans the headline and most text."""
-    return 2 * term.chars > page.chars and _holds(term, {"h1", "main"}) and _holds(term, {"p"})
+    most = 2 * (term.chars - term.link_chars) > page.chars - page.link_chars
+    return (most or term.tag in _LANDMARK_TAGS) and _holds(term, "h1") and _holds(term, "p")
 
 
-def _holds(term: Term, tags: set[str]) -> bool:
+def _holds(term: Term, tag: str) -> bool:
     children = (child for group in term.groups for child in group.terms.values())
-    return term.tag in tags or any(_holds(child, tags) for child in children)
+    return term.tag == tag or any(_holds(child, tag) for child in children)
 
 
 def _match(element: Element, place: Place, path: tuple, box: tuple) -> Iterator[_Match]:
@@ -128,8 +148,9 @@ def _frame(path: tuple, body: tuple[Element, Place]) -> tuple[Element, Place]:
         if element.tag == "article":
             return element, place
     for element, place in outward:
-        is_part = element.tag == "section" or place.repeated and "." in element.label
-        if not is_part or _holds(place.term, {"h1"}):
+        has_siblings = place.repeated and ("." in element.label or place.follows_headline)
+        is_part = element.tag == "section" or has_siblings
+        if not is_part or _holds(place.term, "h1"):
             return element, place
     return outward[-1]
 

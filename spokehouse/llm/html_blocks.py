@@ -57,7 +57,7 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(slots=True, eq=False)
 class Block:
-    """Text between block tags, with references decoded and white space collapsed."""
+    """Text between block tags or empty lines, decoded and with white space collapsed."""
 
     text: str
     link_chars: int
@@ -96,12 +96,13 @@ class _TreeBuilder:
         self._open = [Element("body", "body")]
         self._fragments: list[str] = []
         self._link_chars = 0
-        self._in_link = False
+        self._in_link = self._after_break = False
         self._inline_advert: str | None = None
 
     def add_text(self, raw: str) -> None:
         if self._inline_advert is None:
             self._fragments.append(unescape(raw))
+            self._after_break = self._after_break and self._fragments[-1].isspace()
             if self._in_link:
                 self._link_chars += len(self._fragments[-1].strip())
 
@@ -116,10 +117,11 @@ class _TreeBuilder:
                 self._open.append(Element(tag, *_describe(tag, attributes)))
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
+        elif tag == "hr" or tag == "br" and self._after_break:
+            self._end_block()
         elif tag == "br":
             self._fragments.append(" ")
-        elif tag == "hr":
-            self._end_block()
+            self._after_break = True
         elif tag in ("span", "ins") and _ADVERT_WORDS & _name_parts(_attributes(attributes)):
             self._inline_advert = tag
 

@@ -8,7 +8,7 @@ document's set of signatures describes its prose and ignores what is around it.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -109,6 +109,32 @@ def are_alike(first: Column, second: Column, threshold: float = 0.75) -> Column:
     return F.when(F.abs(apart) > 1, False).otherwise(likeness(first, second) >= threshold)
 
 
+def compare_texts(
+    rows: DataFrame,
+    text_column: str,
+    others: Mapping[str, str],
+    threshold: float = 0.75,
+    settings: SpotSigs = SpotSigs(),
+) -> DataFrame:
+    """Compare each row's text with further texts in the same row, such as its revisions.
+
+    Adds ``signatures``. For each name and text column in ``others`` it adds a struct of that name:
+    that text's ``signatures``, its ``likeness`` and whether it ``matches``. Columns of those names
+    are replaced, and a null text counts as empty.
+    """
+    texts = {"signatures": text_column, **others}
+    printed = rows.withColumns({name: settings.fingerprint(rows[texts[name]]) for name in texts})
+
+    def compared(other: Column) -> Column:
+        return F.struct(
+            other.alias("signatures"),
+            likeness(printed["signatures"], other).alias("likeness"),
+            are_alike(printed["signatures"], other, threshold).alias("matches"),
+        )
+
+    return printed.withColumns({name: compared(printed[name]) for name in others})
+
+
 def matching_fingerprints(fingerprints: DataFrame, threshold: float = 0.75) -> DataFrame:
     """Group the rows of :func:`fingerprint_documents` by a likeness of at least ``threshold``.
 

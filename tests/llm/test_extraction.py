@@ -89,6 +89,10 @@ def test_a_wrapper_matches_every_page_it_was_inferred_from(streams):
         ("<main><h1>a</h1><section><p>bb</section><section><h2>c</h2></section>", ["a", "bb", "c"]),
         ("<article><p>same<p>same<table><tr><td>1<td>2</table>", ["same", "same", "1", "2"]),
         ("<nav>no</nav><div class=ad>no</div><article></article><footer>no", []),
+        ("<td>a<br>b<br> <br>c", ["a b", "c"]),
+        ("<div><h1>a</h1><div><p>bb</div><div><p>c</div></div><div>no</div>", ["a", "bb", "c"]),
+        ("<div><h1>a</h1><p>short</div><div><ol><li>a longer<li>talk</div>", ["a", "short"]),
+        ("<article class=tag-social><h1>a</h1><p>b</article><nav>no no no", ["a", "b"]),
         ("only text", ["only text"]),
         ("<div>" * 5000 + "deep<p>down", ["deep", "down"]),
     ],

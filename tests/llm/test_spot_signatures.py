@@ -6,14 +6,12 @@ from fractions import Fraction
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from spokehouse.llm.spot_signatures import (
     COMMON_WORDS,
     SpotSigs,
-    are_alike,
+    compare_texts,
     fingerprint_documents,
-    likeness,
     matching_fingerprints,
 )
 from tests.llm.support import edited, jaccard_classes, prose
@@ -50,8 +48,8 @@ def test_likeness_ignores_menus_and_responds_to_prose(frame):
         (5, None, article),
     ]
     rows = frame("id int, first string, second string", pairs)
-    prints = [SpotSigs().fingerprint(F.col(name)) for name in ("first", "second")]
-    assert tuples(rows.select("id", likeness(*prints), are_alike(*prints, 0.5))) == [
+    compared = compare_texts(rows, "first", {"second": "second"}, threshold=0.5)
+    assert tuples(compared, "id", "second.likeness", "second.matches") == [
         (1, 1.0, True),
         (2, 0.5, True),
         (3, 1 / 3, False),
