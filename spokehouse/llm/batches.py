@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spokehouse.session import ship_package
+from spokehouse.session import ship_package, shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 Rows = Iterable[Sequence]
@@ -35,19 +35,28 @@ def map_groups(
     function: Callable[[pa.RecordBatch], Rows],
     schema: str,
     order: Sequence[str] = (),
+    *,
+    numbered: bool = False,
 ) -> DataFrame:
     """Turn each group of rows with equal, non-null ``keys`` into tuples of ``schema``.
 
     Unlike ``applyInArrow`` this sends many small groups in one batch. A group is held in memory,
-    so the caller must bound its size.
+    so the caller must bound its size. If groups are ``numbered`` by the last key, they are dealt
+    in turn and not by hash.
     """
 
     def each_group(batches: Batches) -> Rows:
         for group in _groups(batches, keys):
             yield from function(group)
 
-    arranged = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return map_batches(arranged, each_group, schema)
+    dealt = deal_in_turn(rows, keys[-1]) if numbered else rows.repartition(*keys)
+    return map_batches(dealt.sortWithinPartitions(*keys, *order), each_group, schema)
+
+
+def deal_in_turn(rows: DataFrame, number: str) -> DataFrame:
+    """Give each task as many of a few large, numbered groups; a hash would give some far more."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    return rows.repartitionById(partitions, (rows[number] % partitions).cast("int"))
 
 
 def runs(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:

@@ -13,13 +13,14 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.batches import Batches, Rows, map_batches, map_groups
 from spokehouse.llm.documents import ids_and_texts
-from spokehouse.llm.tokens import encode
+from spokehouse.llm.tokens import TOKEN, encode
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -33,7 +34,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 2048,
     *,
-    pool_bytes: int = 16 << 20,
+    pool_bytes: int = 8 << 20,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -65,6 +66,7 @@ def pack_documents(
         partial(_pack_pool, capacity=capacity),
         f"{_PIECE}, sequence_id long, offset long",
         order=["doc_id", "piece", "checksum"],
+        numbered=True,
     )
 
 
@@ -146,6 +148,8 @@ def _cut(batches: Batches, vocabulary: str, end_id: int, capacity: int) -> Rows:
             checksum = zlib.crc32(ids)
             copies[doc_id, checksum] += 1
             mark = checksum, copies[doc_id, checksum]
+            # Ids are shuffled at the least width that holds them.
+            ids = ids.astype(np.min_scalar_type(ids.max()))
             ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
             for piece, (start, end) in enumerate(pairwise([0, *ends])):
                 yield doc_id, piece, start, end - start, ids[start:end].tobytes(), *mark
@@ -159,6 +163,8 @@ def _pack_pool(pool: pa.RecordBatch, capacity: int) -> Rows:
     for sequence_id, items in enumerate(best_two_fit(lengths, capacity), first_sequence):
         offset = 0
         for item in items:
-            piece = doc_ids[item], pieces[item], starts[item], lengths[item], ids[item].as_py()
+            narrow = ids[item].as_py()
+            wide = np.frombuffer(narrow, f"u{len(narrow) // lengths[item]}").astype(TOKEN)
+            piece = doc_ids[item], pieces[item], starts[item], lengths[item], wide.tobytes()
             yield *piece, sequence_id, offset
             offset += lengths[item]

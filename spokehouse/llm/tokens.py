@@ -17,8 +17,8 @@ from spokehouse.llm.batches import utf8_portions
 # Token ids travel between tasks as binary values of this type.
 TOKEN = np.dtype("<u4")
 
-_PORTION_BYTES = 12 << 20
-_REMEMBERED_WORDS = 600_000
+_PORTION_BYTES = 4 << 20
+_REMEMBERED_WORDS = 300_000
 _WORDS_AT_ONCE = 4096
 
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
@@ -47,6 +47,7 @@ def encode(texts: pa.Array, vocabulary: str, end_id: int) -> Iterator[np.ndarray
     for portion in utf8_portions(texts, _PORTION_BYTES):
         for ids in encoder.encode(portion):
             yield np.concatenate([ids, end])
+    pa.default_memory_pool().release_unused()
 
 
 class _Encoder:
