@@ -224,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--greatest", default="", help="the columns by which a key's row wins")
     command(_import_table, "table", "source").add_argument("--history", action="store_true")
     options = command(_snapshot, "table", "keys")
+    options.add_argument("--source", help="a catalog table or Parquet data, instead of bronze")
     options.add_argument("--time-column")
     options.add_argument("--start", type=parse_moment)
     options.add_argument("--days", type=int)
