@@ -44,7 +44,8 @@ def remove_repeated_runs(
     )
     text, removed = docs[text_column], repeated["line_numbers"]
     same_document = document_key(docs[id_column], text) == repeated["document"]
-    joined = docs.join(repeated, same_document, "left")
+    # The line numbers grow with the corpus, so they are never broadcast; nor are the texts sorted.
+    joined = docs.join(repeated.hint("shuffle_hash"), same_document, "left")
     rows = joined.select(F.struct(docs["*"]).alias("row"), text.alias("text"), removed)
     rows = computed_once(rows, F.when(removed.isNotNull(), F.split("text", "\n")).alias("lines"))
 
