@@ -7,7 +7,7 @@ A bucket may hold a third of the corpus, so its pairs are never listed, and none
    A *tile* of two blocks compares its full sets in one task and returns only a spanning forest.
    The blocks of a home form a tree, so a group of near copies connects in linear time.
 3. That settles every bucket whose nodes now share a class. In the others, the nodes outside the
-   largest class are screened against all, and those that could still link meet in further tiles.
+   largest class are screened against all, and visit the blocks in which they could still link.
 """
 
 from __future__ import annotations
@@ -90,7 +90,8 @@ def _components(
 
     near_home = connected_components(_links(_home_tiles(loaded), comparison))
     requests = _unsettled(_labelled(members, near_home), placed, comparison)
-    further = _links(requests.join(loaded.select("node", "content"), "node"), comparison)
+    visits = _visiting_tiles(scratch.keep(requests), loaded, comparison.block_size)
+    further = _links(visits, comparison)
     return connected_components(further.union(near_home))
 
 
@@ -109,18 +110,23 @@ def _slot(count: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(count))
 
 
+def _parts(block_size: int) -> Column:
+    """Into how many blocks a group of nodes is dealt."""
+    return F.ceil(F.greatest(F.count("*") / block_size, F.sum("size") / _BLOCK_ELEMENTS))
+
+
 def _in_shared_buckets(members: DataFrame) -> DataFrame:
     buckets = members.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("n"))
     return lookup(members, buckets.where("n > 1").drop("n"), ["bucket"], "inner")
 
 
 def _in_blocks(nodes: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
-    """The candidates with their ``home``, its number of ``parts``, and their ``part`` of it."""
+    """The candidates with their ``home``, its number of ``parts``, their ``part`` and ``block``."""
     homes = members.groupBy("node").agg(F.min("least").alias("home"))
     placed = nodes.select("node", "document", "size", "sketch").join(homes, "node")
-    parts = F.ceil(F.greatest(F.count("*") / block_size, F.sum("size") / _BLOCK_ELEMENTS))
-    sized = lookup(placed, placed.groupBy("home").agg(parts.alias("parts")), ["home"], "inner")
-    return sized.withColumn("part", _slot("parts"))
+    sizes = placed.groupBy("home").agg(_parts(block_size).alias("parts"))
+    parted = lookup(placed, sizes, ["home"], "inner").withColumn("part", _slot("parts"))
+    return parted.withColumn("block", F.xxhash64("home", "part"))
 
 
 def _home_tiles(loaded: DataFrame) -> DataFrame:
@@ -132,8 +138,18 @@ def _home_tiles(loaded: DataFrame) -> DataFrame:
     return visiting.select("node", F.xxhash64("home", "visit").alias("tile"), "content")
 
 
+def _visiting_tiles(requests: DataFrame, loaded: DataFrame, block_size: int) -> DataFrame:
+    """Every requested block meets the nodes that ask for it, a block's worth at a time."""
+    turns = requests.groupBy("block").agg(_parts(block_size).alias("turns"))
+    guests = lookup(requests, turns, ["block"], "inner").select("node", "block", _slot("turns"))
+    every_turn = F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1))
+    hosts = loaded.join(turns, "block").select("node", "block", every_turn.alias("turn"))
+    seated = hosts.union(guests).select("node", F.xxhash64("block", "turn").alias("tile"))
+    return seated.join(loaded.select("node", "content"), "node")
+
+
 def _unsettled(members: DataFrame, placed: DataFrame, comparison: Comparison) -> DataFrame:
-    """``node`` and ``tile`` for the nodes that may have a link to another class in their buckets.
+    """Each ``node`` with its ``size`` and every ``block`` where it may link to another class.
 
     A bucket is screened in a grid of bounded cells: slices of the nodes outside its largest class
     against slices of all its nodes.
@@ -145,7 +161,7 @@ def _unsettled(members: DataFrame, placed: DataFrame, comparison: Comparison) ->
         F.ceil((F.sum("count") - F.max("count")) / side).alias("rows"),
         F.ceil(F.sum("count") / side).alias("columns"),
     )
-    described = placed.select("node", "size", "sketch", F.xxhash64("home", "part").alias("block"))
+    described = placed.select("node", "size", "sketch", "block")
     open_members = lookup(members, grids.where("rows > 0"), ["bucket"], "inner")
 
     def cell(row: Column, column: Column, probes: bool) -> Column:
@@ -163,28 +179,22 @@ def _unsettled(members: DataFrame, placed: DataFrame, comparison: Comparison) ->
         "component", *described.columns, F.inline(cells)
     )
     screen = partial(_screen, threshold=comparison.threshold, agreement=comparison.min_agreement)
-    wanted = map_groups(dealt, ["cell"], screen, "node long, block long, other long")
-    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-    return wanted.select("node", tile.alias("tile")).distinct()
+    return map_groups(dealt, ["cell"], screen, "node long, size long, block long").distinct()
 
 
 def _screen(cell: pa.RecordBatch, threshold: Fraction, agreement: int) -> Rows:
-    """Each node with its block and every block in which it has a partner worth comparing."""
     node, component, block, size, probes = (
         np.asarray(cell[name]) for name in ("node", "component", "block", "size", "probes")
     )
     values = np.frombuffer(b"".join(cell["sketch"].to_pylist()), SKETCH_VALUE)
     sketch = values.reshape(len(cell), len(values) // len(cell))
     least, most = size * threshold.numerator, size * threshold.denominator
-    wanted = set()
     for probe in np.flatnonzero(probes):
         sizes_fit = (least <= most[probe]) & (least[probe] <= most)
         partners = np.flatnonzero(~probes & sizes_fit & (component != component[probe]))
         partners = partners[(sketch[partners] == sketch[probe]).sum(axis=1) >= agreement]
-        own_node, own_block, blocks = int(node[probe]), int(block[probe]), block[partners].tolist()
-        wanted.update((own_node, own_block, other) for other in set(blocks))
-        wanted.update(zip(node[partners].tolist(), blocks, [own_block] * len(blocks)))
-    return wanted
+        for wanted in set(block[partners].tolist()):
+            yield int(node[probe]), int(size[probe]), wanted
 
 
 def _links(tiles: DataFrame, comparison: Comparison) -> DataFrame:
