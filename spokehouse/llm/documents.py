@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DOCUMENT_KEY = "struct<id: bigint, content_hash: bigint>"
+
 
 def ids_and_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
@@ -16,6 +18,7 @@ def ids_and_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFram
 def document_key(doc_id: Column, content: Column) -> Column:
     """A key that orders documents by id and is never null.
 
-    It finds a row again even where ids are null or repeated with different content.
+    It finds a row again even where ids are null or repeated with different content. It has the very
+    type that a stored key is read back with, so a join with one can reuse a partitioning.
     """
-    return F.struct(doc_id.alias("id"), F.xxhash64(content).alias("content_hash"))
+    return F.struct(doc_id, F.xxhash64(content)).cast(DOCUMENT_KEY)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.batches import Batches, Rows, map_batches
-from spokehouse.llm.documents import document_key, ids_and_texts
+from spokehouse.llm.documents import DOCUMENT_KEY, document_key, ids_and_texts
 from spokehouse.llm.linking import SKETCH_VALUE, Comparison, exact_threshold, similarity_classes
 from spokehouse.llm.words import AT_WHITE_SPACE, chain_hashes, hashed_words, sorted_set
 
@@ -115,7 +115,7 @@ def drop_near_duplicates(
     """
     classes = _classes(ids_and_texts(docs, id_column, text_column), settings)
     kept = classes.where("doc_id <=> component_id").select("document")
-    key = document_key(docs[id_column].cast("long"), docs[text_column])
+    key = document_key(docs[id_column], docs[text_column])
     rows = docs.select(key.alias("document"), F.struct(docs["*"]).alias("row"))
     return rows.dropDuplicates(["document"]).join(kept, "document", "left_semi").select("row.*")
 
@@ -123,8 +123,7 @@ def drop_near_duplicates(
 def _classes(rows: DataFrame, settings: MinHash) -> DataFrame:
     key = document_key(F.col("doc_id"), F.col("text"))
     contents = rows.select(key.alias("document"), F.col("text").alias("content"))
-    key_type = contents.schema["document"].dataType.simpleString()
-    schema = f"document {key_type}, digest binary, size long, sketch binary"
+    schema = f"document {DOCUMENT_KEY}, digest binary, size long, sketch binary"
     described = map_batches(contents, partial(_describe, settings=settings), schema)
     return similarity_classes(described, contents, settings.comparison())
 
