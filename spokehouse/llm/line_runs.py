@@ -92,7 +92,9 @@ def _hashed_lines(rows: DataFrame) -> DataFrame:
 
     def describe(line: Column, number: Column) -> Column:
         mark = F.struct(
-            F.xxhash64(line).alias("hash"), F.crc32(line).alias("crc"), F.length(line).alias("chars")
+            F.xxhash64(line).alias("hash"),
+            F.crc32(line).alias("crc"),
+            F.length(line).alias("chars"),
         )
         return F.struct(mark.alias("mark"), number.alias("number"))
 

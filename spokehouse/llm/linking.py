@@ -8,6 +8,7 @@ A bucket may hold a third of the corpus, so its pairs are never listed, and none
    The blocks of a home form a tree, so a group of near copies connects in linear time.
 3. That settles every bucket whose nodes now share a class. In the others, the nodes outside the
    largest class are screened against all, and visit the blocks in which they could still link.
+   Large classes first send one envoy per bucket, which cheaply unites the halves of one group.
 """
 
 from __future__ import annotations
@@ -88,11 +89,16 @@ def _components(
     once = _first_of(contents, "document", F.col("document"))
     loaded = scratch.keep(placed.drop("sketch").join(once, "document"))
 
-    near_home = connected_components(_links(_home_tiles(loaded), comparison))
-    requests = _unsettled(_labelled(members, near_home), placed, comparison)
-    visits = _visiting_tiles(scratch.keep(requests), loaded, comparison.block_size)
-    further = _links(visits, comparison)
-    return connected_components(further.union(near_home))
+    def settled(components: DataFrame, labelled: DataFrame) -> DataFrame:
+        requests = scratch.keep(_unsettled(labelled, placed, comparison))
+        links = _links(_visiting_tiles(requests, loaded, comparison.block_size), comparison)
+        return connected_components(links.union(components))
+
+    found = connected_components(_links(_home_tiles(loaded), comparison))
+    envoys = scratch.keep(_envoys(_labelled(members, found), comparison.block_size))
+    if not envoys.groupBy("bucket").count().where("count > 1").isEmpty():
+        found = settled(found, envoys)
+    return settled(found, _labelled(members, found))
 
 
 def _first_of(rows: DataFrame, key: str, order: Column) -> DataFrame:
@@ -138,6 +144,13 @@ def _home_tiles(loaded: DataFrame) -> DataFrame:
     return visiting.select("node", F.xxhash64("home", "visit").alias("tile"), "content")
 
 
+def _envoys(members: DataFrame, block_size: int) -> DataFrame:
+    """One member of every class that fills more than a block of a bucket."""
+    envoy = F.min_by("node", F.xxhash64("node", "bucket")).alias("node")
+    classes = members.groupBy("bucket", "component").agg(envoy, F.count("*").alias("n"))
+    return classes.where(F.col("n") > block_size).drop("n")
+
+
 def _visiting_tiles(requests: DataFrame, loaded: DataFrame, block_size: int) -> DataFrame:
     """Every requested block meets the nodes that ask for it, a block's worth at a time."""
     turns = requests.groupBy("block").agg(_parts(block_size).alias("turns"))
