@@ -8,7 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,13 +18,20 @@ from spokehouse.session import ship_package, shuffle_partitions
 Batches = Iterator[pa.RecordBatch]
 Rows = Iterable[Sequence]
 
-_OUTPUT_ROWS = 10_000
-_OUTPUT_BYTES = 8 << 20
+_BATCH_ROWS = 10_000
+_BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_values(values: Column, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+    """A column of type ``kind``, computed from an Arrow array of ``values`` at a time."""
+    _prepare(SparkSession.active())
+    return F.arrow_udf(function, kind)(values)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Rows], schema: str) -> DataFrame:
     """Turn each partition's Arrow batches into tuples of ``schema``, streaming both ways."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
     return rows.mapInArrow(lambda batches: _to_batches(function(batches), arrow_schema), struct)
@@ -99,6 +107,16 @@ def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return shifts + np.arange(len(shifts))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code and, unless the session has its own limit, keep Arrow batches small.
+
+    A batch is held several times over outside the JVM's heap, and by default it may reach 64 MB.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _groups(batches: Batches, keys: Sequence[str]) -> Batches:
     current, held = None, []
     for key, part in runs(batches, keys):
@@ -118,7 +136,7 @@ def _to_batches(rows: Rows, schema: pa.Schema) -> Batches:
         held.append(row)
         for index in wide:
             size += 0 if row[index] is None else len(row[index])
-        if len(held) >= _OUTPUT_ROWS or size >= _OUTPUT_BYTES:
+        if len(held) >= _BATCH_ROWS or size >= _BATCH_BYTES:
             yield pa.record_batch(list(map(list, zip(*held))), schema=schema)
             held, size = [], 0
     if held:

@@ -15,14 +15,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.llm.batches import map_values
 from spokehouse.llm.documents import document_key, ids_and_texts
 from spokehouse.llm.linking import Comparison, exact_threshold, similarity_classes
 from spokehouse.llm.words import AT_PUNCTUATION, chain_hashes, hashed_words, sorted_set
 from spokehouse.operators.joins import lookup
-from spokehouse.session import materialized, ship_package
+from spokehouse.session import materialized
 
 # Articles, auxiliary verbs and the commonest linking words of English, German, French and Spanish.
 COMMON_WORDS = tuple(
@@ -51,12 +52,11 @@ class SpotSigs:
         Case of A-Z and ASCII punctuation are ignored. The first word starts a chain too, and in a
         text without any anchor every word does. Only a null or wordless text has no signature.
         """
-        ship_package(SparkSession.active())
 
         def signatures(texts: pa.Array) -> pa.Array:
             return pa.array(list(self.signature_sets(texts)), pa.list_(pa.int32()))
 
-        return F.arrow_udf(signatures, "array<int>")(text)
+        return map_values(text, signatures, "array<int>")
 
     def signature_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """:meth:`fingerprint` for one batch of texts."""

@@ -17,7 +17,7 @@ from spokehouse.llm.batches import utf8_portions
 # Token ids travel between tasks as binary values of this type.
 TOKEN = np.dtype("<u4")
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 5 << 20
 _REMEMBERED_WORDS = 300_000
 _WORDS_AT_ONCE = 4096
 
