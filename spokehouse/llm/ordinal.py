@@ -7,7 +7,7 @@ threshold ``j`` is ``sigmoid(score - threshold[j])`` (McCullagh, 1980).
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,35 +18,39 @@ _PENALTY = 0.05
 _SMOOTHING = 1e-6
 
 
-class SparseRows(NamedTuple):
-    """The non-zero entries of a matrix with ``width`` columns."""
+class Block(NamedTuple):
+    """Some examples: the non-zero entries of their rows, and the rank of each one's grade."""
 
     row: np.ndarray
     column: np.ndarray
     value: np.ndarray
-    width: int
+    ranks: np.ndarray
 
 
-def fit_cumulative_link(features: SparseRows, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and ascending thresholds of greatest penalized likelihood.
+def fit_cumulative_link(blocks: Sequence[Block], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights for ``width`` columns and ascending thresholds, of greatest penalized likelihood.
 
-    ``ranks`` numbers the rows' grades from 0 without gaps.
+    Ranks count from 0 without gaps. A column that only one example has gets no weight. The
+    examples are passed over a block at a time, which keeps the temporary arrays small.
     """
-    cuts, weights = int(ranks.max(initial=0)), np.zeros(features.width)
+    cuts, weights = max((int(block.ranks.max()) for block in blocks), default=0), np.zeros(width)
     if not cuts:
         return weights, np.empty(0)
-    used, column = np.unique(features.column, return_inverse=True)
-    scale = _relevance(features._replace(column=column, width=len(used)), ranks)
-    value = features.value * scale[column]
+    used, blocks = _shared_columns(blocks, width)
+    scale = _relevance(blocks, len(used))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         steps, slopes = point[:cuts], point[cuts:]
-        scores = np.bincount(features.row, value * slopes[column], len(ranks))
-        loss, by_score, by_threshold = _negative_log_likelihood(scores, _ordered(steps), ranks)
+        scaled, thresholds = slopes * scale, _ordered(steps)
+        loss, by_threshold, by_weight = _PENALTY / 2 * (slopes @ slopes), 0.0, 0.0
+        for row, column, value, ranks in blocks:
+            scores = np.bincount(row, value * scaled[column], len(ranks))
+            part, by_score, by_cut = _negative_log_likelihood(scores, thresholds, ranks)
+            loss += part
+            by_threshold += by_cut
+            by_weight += np.bincount(column, value * by_score[row], len(used))
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(steps[1:]))
-        by_slope = np.bincount(column, value * by_score[features.row], len(used))
-        penalty = _PENALTY / 2 * (slopes @ slopes)
-        return loss + penalty, np.concatenate([by_step, by_slope + _PENALTY * slopes])
+        return loss, np.concatenate([by_step, by_weight * scale + _PENALTY * slopes])
 
     best = _minimize(objective, np.zeros(cuts + len(used)))
     weights[used] = best[cuts:] * scale
@@ -58,18 +62,28 @@ def _ordered(steps: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(steps[0], np.exp(steps[1:])))
 
 
-def _relevance(features: SparseRows, ranks: np.ndarray) -> np.ndarray:
+def _shared_columns(blocks: Sequence[Block], width: int) -> tuple[np.ndarray, list[Block]]:
+    """The columns that several examples have, and the blocks with only those, numbered from 0."""
+    is_shared = sum(np.bincount(block.column, minlength=width) for block in blocks) > 1
+    number, narrowed = np.cumsum(is_shared, dtype=np.int32) - 1, []
+    for row, column, value, ranks in blocks:
+        kept = is_shared[column]
+        narrowed.append(Block(row[kept], number[column[kept]], value[kept], ranks))
+    return np.flatnonzero(is_shared), narrowed
+
+
+def _relevance(blocks: Sequence[Block], width: int) -> np.ndarray:
     """Column scales that standardize, and shrink columns whose mean hardly depends on the grade.
 
     Most words are rare, and unshrunk they would memorize a small sample.
     """
-    shares = np.bincount(ranks) / len(ranks)
-    cell = ranks[features.row] * features.width + features.column
-    sums = np.bincount(cell, features.value / len(ranks), len(shares) * features.width)
-    sums = sums.reshape(len(shares), features.width)
-    mean = sums.sum(axis=0)
-    between = (sums**2 / shares[:, None]).sum(axis=0) - mean**2
-    square = np.bincount(features.column, features.value**2, features.width) / len(ranks)
+    counts = np.bincount(np.concatenate([block.ranks for block in blocks]))
+    sums, square = np.zeros((len(counts), width)), np.zeros(width)
+    for row, column, value, ranks in blocks:
+        sums += np.bincount(ranks[row] * width + column, value, sums.size).reshape(sums.shape)
+        square += np.bincount(column, value**2, width) / counts.sum()
+    mean = sums.sum(axis=0) / counts.sum()
+    between = (sums**2 / counts[:, None]).sum(axis=0) / counts.sum() - mean**2
     return between / (square - mean**2 + _SMOOTHING) / np.sqrt(square + _SMOOTHING)
 
 

@@ -8,24 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.batches import Batches, Rows, map_batches
+from spokehouse.llm.batches import Batches, Rows, map_batches, map_values
 from spokehouse.llm.documents import ids_and_texts
-from spokehouse.llm.ordinal import SparseRows, fit_cumulative_link
+from spokehouse.llm.ordinal import Block, fit_cumulative_link
 from spokehouse.llm.words import AT_PUNCTUATION, WORD_PATTERN, hashed_words
-from spokehouse.session import ship_package
 
 _WORD_BITS = 20
 _FIRST_BYTE = 1 << _WORD_BITS
 _REPEATS = _FIRST_BYTE + 256
 _FEATURES = _REPEATS + 1
+_EXAMPLES_PER_BLOCK = 1000
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,14 +38,13 @@ class GradeModel:
 
     def score(self, text: Column) -> Column:
         """The weighted sum of a whole text's features; 0 for a null or empty text."""
-        ship_package(SparkSession.active())
         weights = self.weights.astype(np.float32)
 
         def scores(texts: pa.Array) -> pa.Array:
             sums = [weights[slots] @ values for slots, values in _features(texts)]
             return pa.array(sums, pa.float64())
 
-        return F.arrow_udf(scores, "double")(text)
+        return map_values(text, scores, "double")
 
     def tail_probability(self, score: Column, grade: int) -> Column:
         """The probability of ``grade`` or a better one; null for a model that saw no rating."""
@@ -87,8 +86,7 @@ def train_grade_model(
     chosen = known.orderBy(F.xxhash64("doc_id"), "grade").limit(max_rows)
     sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "grade")
     schema = "doc_id long, grade int, slots array<int>, values array<float>"
-    examples = map_batches(sample.agg(F.max("text").alias("text")), _examples, schema).toArrow()
-    return _fit(examples.sort_by([("doc_id", "ascending"), ("grade", "ascending")]))
+    return _fit(map_batches(sample.agg(F.max("text").alias("text")), _examples, schema).toArrow())
 
 
 def grade_documents(
@@ -151,12 +149,17 @@ def _examples(batches: Batches) -> Rows:
 
 
 def _fit(examples: pa.Table) -> GradeModel:
+    """Examples are put in id order, so that the rounding of sums does not depend on the tasks."""
+    order = pc.sort_indices(examples, [("doc_id", "ascending"), ("grade", "ascending")])
     grades, ranks = np.unique(np.asarray(examples["grade"]), return_inverse=True)
-    features = SparseRows(
-        np.repeat(np.arange(len(ranks)), np.asarray(pc.list_value_length(examples["slots"]))),
-        np.asarray(pc.list_flatten(examples["slots"])),
-        np.asarray(pc.list_flatten(examples["values"])),
-        _FEATURES,
-    )
-    weights, thresholds = fit_cumulative_link(features, ranks)
+
+    def block(rows: tuple[int, ...]) -> Block:
+        slots, values = (
+            [np.asarray(examples[name][row].values) for row in rows] for name in ("slots", "values")
+        )
+        row = np.repeat(np.arange(len(rows), dtype=np.int16), list(map(len, slots)))
+        return Block(row, np.concatenate(slots), np.concatenate(values), ranks[list(rows)])
+
+    blocks = list(map(block, batched(order.to_pylist(), _EXAMPLES_PER_BLOCK)))
+    weights, thresholds = fit_cumulative_link(blocks, _FEATURES)
     return GradeModel(weights, tuple(grades.tolist()), tuple(thresholds.tolist()))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.llm.ordinal import SparseRows, fit_cumulative_link
+from spokehouse.llm.ordinal import Block, fit_cumulative_link
 from spokehouse.llm.quality import grade_documents, keep_good_documents, train_grade_model
 from spokehouse.llm.queries import CLEAN, JUNK, TOXIC, label_grades, read_table
 from tests.llm.support import prose
@@ -23,7 +23,7 @@ def test_the_fit_recovers_weights_and_thresholds():
     matrix, weights, thresholds = draw.normal(size=(20_000, 2)), [1.5, -1.0], [-2.0, 0.0, 0.7]
     ranks = np.searchsorted(thresholds, matrix @ weights + draw.logistic(size=len(matrix)))
     row, column = np.indices(matrix.shape).reshape(2, -1)
-    fitted = fit_cumulative_link(SparseRows(row, column, matrix.ravel(), 2), ranks)
+    fitted = fit_cumulative_link([Block(row, column, matrix.ravel(), ranks)], 2)
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.07)
 
 
