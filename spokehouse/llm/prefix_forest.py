@@ -13,30 +13,45 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm.batches import Batches, Rows, concatenated_ranges, map_batches, runs
+from spokehouse.llm.batches import (
+    Batches,
+    Rows,
+    concatenated_ranges,
+    deal_in_turn,
+    map_batches,
+    runs,
+)
 from spokehouse.operators.cleaning import greatest_row
-from spokehouse.session import checkpoint, shuffle_partitions
+from spokehouse.session import checkpoint
+
+# The number of each query within its batch, with row numbers of the shard.
+Candidates = Iterator[tuple[int, np.ndarray]]
 
 _BITS = 32
 _VECTORS_AT_ONCE = 512
+_QUERIES_PER_PRODUCT = 32
+
+# Far more than the rounding error of an inner product, relative to the two vectors' lengths.
+_ROUNDING = 1e-10
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """A shard holds about ``shard_values`` vector components and has ``trees`` trees.
 
-    Up to ``probes`` of its rows serve as trial queries, and the number of candidates is raised
-    until they find the share ``recall`` of their true neighbours.
+    Up to ``probes`` of its rows serve as trial queries. Every query gets as many candidates as
+    those need to find the share ``recall`` of their true neighbours.
     """
 
     trees: int = 128
-    recall: float = 0.96
+    recall: float = 0.97
     probes: int = 64
     shard_values: int = 1 << 20
     seed: int = 0
@@ -72,10 +87,8 @@ def nearest_neighbours(
         return placed.withColumn("shard", shard).withColumn("is_query", F.lit(is_query))
 
     both = dealt(rows, False).unionByName(dealt(asked, True))
-    # A fixed number of partitions: the search costs far more than the bytes suggest to Spark.
-    arranged = both.repartition(shuffle_partitions(vectors.sparkSession), "dimension", "shard")
     found = map_batches(
-        arranged.sortWithinPartitions("dimension", "shard", "is_query", "id"),
+        deal_in_turn(both, "shard").sortWithinPartitions("dimension", "shard", "is_query", "id"),
         partial(_search_shards, k=k, settings=settings),
         "query_id long, vec_id long, score double",
     )
@@ -88,6 +101,7 @@ class Forest:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, settings: ForestSettings):
         self._ids, self._vectors, self._k = ids, vectors, k
+        self._longest = np.linalg.norm(vectors, axis=1).max()
         generator = np.random.default_rng(settings.seed)
         shape = vectors.shape[1] + 1, settings.trees * _BITS
         self._planes = generator.standard_normal(shape, np.float32)
@@ -101,12 +115,12 @@ class Forest:
         self._strings = np.take_along_axis(strings, order, axis=1).ravel()
         self._rows = order.astype(np.int32).ravel()
         probes = generator.permutation(len(ids))[: settings.probes]
-        self.wanted = self._calibrate(probes, settings.recall)
+        self.wanted = self._calibrate(strings.astype(np.uint32), probes, settings.recall)
 
     def search(self, ids: np.ndarray, queries: np.ndarray) -> Rows:
         """The id of each query with the id and score of its best rows."""
-        for query, candidates in self._candidates(queries, self.wanted):
-            rows, scores = self._best(int(ids[query]), queries[query], candidates)
+        for query, shortlist in self._shortlists(queries, self._candidates(queries, self.wanted)):
+            rows, scores = self._best(int(ids[query]), queries[query], shortlist)
             for vec_id, score in zip(self._ids[rows].tolist(), scores.tolist()):
                 yield int(ids[query]), vec_id, score
 
@@ -123,7 +137,7 @@ class Forest:
         left, right = (self._strings.take(at + step, mode="clip") ^ strings for step in (-1, 0))
         return _BITS - np.frexp(np.minimum(left, right))[1]
 
-    def _candidates(self, queries: np.ndarray, wanted: int) -> Iterator[tuple[int, np.ndarray]]:
+    def _candidates(self, queries: np.ndarray, wanted: int) -> Candidates:
         """Each query's number, and the rows under the longest prefixes that cover ``wanted``."""
         directions = queries / np.abs(queries).max(axis=1, keepdims=True)
         strings = self._hash(np.pad(directions, [(0, 0), (0, 1)]))
@@ -141,29 +155,39 @@ class Forest:
                     waiting[query] = False
                     yield query, np.flatnonzero(is_candidate)
 
+    def _shortlists(self, queries: np.ndarray, candidates: Candidates) -> Candidates:
+        """Of each query's candidates, those that can be among the best, or be its own row.
+
+        Fetching vectors costs more than multiplying them, so a few queries share one product.
+        """
+        for group in batched(candidates, _QUERIES_PER_PRODUCT):
+            is_fetched = np.zeros(len(self._ids), bool)
+            for _, rows in group:
+                is_fetched[rows] = True
+            products = queries[[query for query, _ in group]] @ self._vectors[is_fetched].T
+            column = np.cumsum(is_fetched) - 1
+            for (query, rows), scores in zip(group, products):
+                scores, last = scores[column[rows]], max(len(rows) - self._k - 1, 0)
+                slack = _ROUNDING * self._longest * np.linalg.norm(queries[query])
+                yield query, rows[~(scores < np.partition(scores, last)[last] - slack)]
+
     def _best(self, own_id: int, query: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         rows = rows[self._ids[rows] != own_id]
         # Unlike BLAS, this rounds every row alike, so equal vectors tie exactly.
         scores = np.einsum("ij,j->i", self._vectors[rows], query)
-        if len(rows) > self._k:
-            good = ~(scores < np.partition(scores, -self._k)[-self._k])
-            rows, scores = rows[good], scores[good]
         order = np.argsort(-scores, kind="stable")[: self._k]
         return rows[order], scores[order]
 
-    def _calibrate(self, probes: np.ndarray, recall: float) -> int:
-        def best_rows(probe: int, candidates: np.ndarray) -> np.ndarray:
-            return self._best(self._ids[probe], self._vectors[probe], candidates)[0]
-
-        truths = [best_rows(probe, np.arange(len(self._ids))) for probe in probes]
-        wanted = 4 * self._k
-        while wanted < len(self._ids):
-            found = self._candidates(self._vectors[probes], wanted)
-            hits = sum(np.isin(truths[probe], candidates).sum() for probe, candidates in found)
-            if hits >= recall * sum(map(len, truths)):
-                return wanted
-            wanted += wanted // 2
-        return len(self._ids)
+    def _calibrate(self, strings: np.ndarray, probes: np.ndarray, recall: float) -> int:
+        """A true neighbour is found if more candidates are wanted than have a longer prefix."""
+        queries, needed = self._vectors[probes], [0]
+        everything = enumerate([np.arange(len(self._ids))] * len(probes))
+        for probe, shortlist in self._shortlists(queries, everything):
+            truth, _ = self._best(self._ids[probes[probe]], queries[probe], shortlist)
+            _, unmatched_bits = np.frexp((strings ^ strings[:, probes[probe], None]).min(axis=0))
+            needed.extend((unmatched_bits < unmatched_bits[truth, None]).sum(axis=1) + 1)
+        enough = int(np.quantile(needed, recall, method="higher"))
+        return min(max(enough, 4 * self._k), len(self._ids))
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
