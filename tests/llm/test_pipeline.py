@@ -32,7 +32,7 @@ def corpus(cluttered, frame, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     texts = {n: prose(n, 120) for n in range(40)} | SHOUTED | PLANTED
     rows = [
-        (doc_id, text, None, ["a", "b", "b", None][index % 4], text and len(text) or None)
+        (doc_id, text, None, ["a", "a", "b", None][index % 4], text and len(text) or None)
         for index, (doc_id, text) in enumerate(texts.items())
     ]
     cluttered(DOCUMENTS, [*rows, rows[5]]).write.parquet(f"{folder}/documents.parquet")
