@@ -30,14 +30,15 @@ class Block(NamedTuple):
 def fit_cumulative_link(blocks: Sequence[Block], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Weights for ``width`` columns and ascending thresholds, of greatest penalized likelihood.
 
-    Ranks count from 0 without gaps. A column that only one example has gets no weight. The
-    examples are passed over a block at a time, which keeps the temporary arrays small.
+    Ranks count from 0 without gaps. A column that tells the grades apart no better than chance
+    gets no weight. The examples are passed over a block at a time, to keep temporary arrays small.
     """
     cuts, weights = max((int(block.ranks.max()) for block in blocks), default=0), np.zeros(width)
     if not cuts:
         return weights, np.empty(0)
-    used, blocks = _shared_columns(blocks, width)
-    scale = _relevance(blocks, len(used))
+    relevance = _relevance(blocks, width)
+    used, blocks = np.flatnonzero(relevance), _narrowed(blocks, relevance > 0)
+    scale = relevance[used]
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         steps, slopes = point[:cuts], point[cuts:]
@@ -62,20 +63,21 @@ def _ordered(steps: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(steps[0], np.exp(steps[1:])))
 
 
-def _shared_columns(blocks: Sequence[Block], width: int) -> tuple[np.ndarray, list[Block]]:
-    """The columns that several examples have, and the blocks with only those, numbered from 0."""
-    is_shared = sum(np.bincount(block.column, minlength=width) for block in blocks) > 1
-    number, narrowed = np.cumsum(is_shared, dtype=np.int32) - 1, []
+def _narrowed(blocks: Sequence[Block], is_used: np.ndarray) -> list[Block]:
+    """The blocks with only the used columns, numbered from 0."""
+    number, narrowed = np.cumsum(is_used, dtype=np.int32) - 1, []
     for row, column, value, ranks in blocks:
-        kept = is_shared[column]
+        kept = is_used[column]
         narrowed.append(Block(row[kept], number[column[kept]], value[kept], ranks))
-    return np.flatnonzero(is_shared), narrowed
+    return narrowed
 
 
 def _relevance(blocks: Sequence[Block], width: int) -> np.ndarray:
-    """Column scales that standardize, and shrink columns whose mean hardly depends on the grade.
+    """Column scales that standardize, and shrink by the share of variance that grades explain.
 
-    Most words are rare, and unshrunk they would memorize a small sample.
+    Most words are rare, and unshrunk they would memorize a small sample. That share times the
+    number of examples is about chi-squared for a useless column, and the best of ``m`` such
+    columns reaches about ``2 ln m``. Columns that do no better get a scale of 0.
     """
     counts = np.bincount(np.concatenate([block.ranks for block in blocks]))
     sums, square = np.zeros((len(counts), width)), np.zeros(width)
@@ -84,7 +86,9 @@ def _relevance(blocks: Sequence[Block], width: int) -> np.ndarray:
         square += np.bincount(column, value**2, width) / counts.sum()
     mean = sums.sum(axis=0) / counts.sum()
     between = (sums**2 / counts[:, None]).sum(axis=0) / counts.sum() - mean**2
-    return between / (square - mean**2 + _SMOOTHING) / np.sqrt(square + _SMOOTHING)
+    explained = between / (square - mean**2 + _SMOOTHING)
+    by_chance = 2 * np.log(max(np.count_nonzero(square), 1)) / counts.sum()
+    return np.where(explained > by_chance, explained, 0) / np.sqrt(square + _SMOOTHING)
 
 
 def _negative_log_likelihood(

@@ -1,7 +1,8 @@
 """Grade documents with an ordinal regression on hashed text, and select the good ones.
 
-A text's features are the square roots of the shares of its hashed words and of its bytes, and of
-the share of words that repeat their predecessor. None of them grows with the text's length.
+A text's features are the square roots of the shares of its hashed words, word stems and bytes, and
+of the share of words that repeat their predecessor. None of them grows with the text's length.
+Stems carry what was learnt of a word over to inflections and compounds that no rated text had.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from spokehouse.llm.batches import Batches, Rows, map_batches, map_values
 from spokehouse.llm.documents import ids_and_texts
 from spokehouse.llm.ordinal import Block, fit_cumulative_link
-from spokehouse.llm.words import AT_PUNCTUATION, WORD_PATTERN, hashed_words
+from spokehouse.llm.words import AT_PUNCTUATION, WORD_PATTERN, hashed_words_and_stems
 
+_STEM_BYTES = (5, 7)
 _WORD_BITS = 20
 _FIRST_BYTE = 1 << _WORD_BITS
 _REPEATS = _FIRST_BYTE + 256
@@ -130,8 +132,8 @@ def keep_good_documents(
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The slots and values of each text's non-zero features."""
-    for text, words in hashed_words(texts, AT_PUNCTUATION):
-        hashed = (words >> np.uint64(64 - _WORD_BITS)).astype(np.int32)
+    for text, words, stems in hashed_words_and_stems(texts, AT_PUNCTUATION, _STEM_BYTES):
+        hashed = (np.concatenate([words, *stems]) >> np.uint64(64 - _WORD_BITS)).astype(np.int32)
         word_slots, word_counts = np.unique(hashed, return_counts=True)
         byte_counts = np.bincount(np.frombuffer(text, np.uint8))
         present = np.flatnonzero(byte_counts)

@@ -26,6 +26,9 @@ from spokehouse.sources.folders import escape_glob
 # The grades that the two flags of ``labels`` amount to, from worst to best.
 JUNK, TOXIC, CLEAN = range(3)
 
+# Training on a toxic text is taken to cost four times as much as losing a clean one.
+MIN_CLEAN_PROBABILITY = 0.8
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -76,8 +79,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade and its probability of being clean."""
-    docs = read_table(spark, data_dir, "documents")
-    return quality.grade_documents(docs, quality_model(spark, data_dir), CLEAN)
+    docs, model = read_table(spark, data_dir, "documents"), quality_model(spark, data_dir)
+    return quality.grade_documents(docs, model, CLEAN, MIN_CLEAN_PROBABILITY)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,15 +35,29 @@ AT_PUNCTUATION = _folding(string.whitespace + string.punctuation)
 
 def hashed_words(texts: pa.Array, split: bytes) -> Iterator[tuple[bytes, np.ndarray]]:
     """Each text in UTF-8 with the 64-bit hashes of its words, in order. A null text is empty."""
+    return ((text, words) for text, words, _ in hashed_words_and_stems(texts, split, ()))
+
+
+def hashed_words_and_stems(
+    texts: pa.Array, split: bytes, stem_bytes: Sequence[int]
+) -> Iterator[tuple[bytes, np.ndarray, list[np.ndarray]]]:
+    """As :func:`hashed_words`, with an array of stems for each length in ``stem_bytes``.
+
+    A stem is the hash of that many first bytes of a word; a shorter word has none.
+    """
     for portion in utf8_portions(texts, _PORTION_BYTES):
         data = b" ".join([b"", *portion, b" " * 8]).translate(split)
         in_word = np.frombuffer(data, np.uint8) != ord(" ")
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         starts, ends = edges[0::2], edges[1::2]
-        hashes = _hash_spans(data, starts, ends)
-        bounds = np.searchsorted(starts, np.cumsum([1, *(len(text) + 1 for text in portion)]))
-        for text, (first, last) in zip(portion, pairwise(bounds.tolist())):
-            yield text, hashes[first:last]
+        text_bounds = np.cumsum([1, *(len(text) + 1 for text in portion)])
+        kinds = [_per_text(_hash_spans(data, starts, ends), starts, text_bounds)]
+        for length in stem_bytes:
+            at = starts[ends - starts >= length]
+            # Inverted, so that a stem differs from the word of the same spelling.
+            kinds.append(_per_text(~_hash_spans(data, at, at + length), at, text_bounds))
+        for text, words, *stems in zip(portion, *kinds):
+            yield text, words, stems
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -69,6 +83,11 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
     return values[first]
 
 
+def _per_text(values: np.ndarray, starts: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Divide ``values`` among the texts in whose ``bounds`` they start."""
+    return [values[first:last] for first, last in pairwise(starts.searchsorted(bounds).tolist())]
+
+
 def _hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Read every span in pieces of eight bytes, scramble each with its place, and add them up."""
     if not len(starts):

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.ordinal import Block, fit_cumulative_link
 from spokehouse.llm.quality import grade_documents, keep_good_documents, train_grade_model
-from spokehouse.llm.queries import CLEAN, JUNK, TOXIC, label_grades, read_table
+from spokehouse.llm.queries import (
+    CLEAN,
+    JUNK,
+    MIN_CLEAN_PROBABILITY,
+    TOXIC,
+    label_grades,
+    read_table,
+)
 from tests.llm.support import prose
 from tests.support import tuples
 
@@ -27,13 +34,41 @@ def test_the_fit_recovers_weights_and_thresholds():
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.07)
 
 
-def test_held_out_labels_are_predicted(spark, data_root):
+def test_columns_that_only_chance_ties_to_the_grade_get_no_weight():
+    draw = np.random.default_rng(0)
+    matrix = draw.normal(size=(500, 300))
+    ranks = (matrix[:, 0] + draw.logistic(size=len(matrix)) > 0).astype(int)
+    row, column = np.indices(matrix.shape).reshape(2, -1)
+    weights, _ = fit_cumulative_link([Block(row, column, matrix.ravel(), ranks)], 300)
+    assert weights[0] > 0.5 and np.count_nonzero(weights) <= 3
+
+
+def test_equal_texts_with_different_grades_give_the_shares_of_the_grades(documents, frame):
+    docs = documents([(n, None) for n in range(8)])
+    model = train_grade_model(docs, frame(RATINGS, [(n, int(n < 6)) for n in range(8)]))
+    assert grade_documents(docs, model, 1).first().tail_probability == pytest.approx(0.75, abs=0.01)
+
+
+def test_a_stem_carries_over_to_forms_that_no_rated_text_had(documents, frame):
+    def text(number: int) -> str:
+        """Made-up prose; odd numbers hold a form of a made-up insult that no other text has."""
+        return prose(number, 80) + f" {'grumbo' if number % 2 else 'bomurg'}{number}"
+
+    docs = documents([(n, text(n)) for n in range(300)])
+    model = train_grade_model(docs, frame(RATINGS, [(n, 1 - n % 2) for n in range(200)]))
+    good = keep_good_documents(docs.where("doc_id >= 200"), model, 1)
+    assert sorted(tuples(good, "doc_id")) == list(zip(range(200, 300, 2)))
+
+
+@pytest.mark.parametrize(("probability", "toxic"), [(0.5, 0.2), (MIN_CLEAN_PROBABILITY, 0.06)])
+def test_held_out_labels_are_predicted(spark, data_root, probability, toxic):
     docs = read_table(spark, str(data_root / "sf0.1"), "documents")
     ratings = label_grades(read_table(spark, str(data_root / "sf0.1"), "labels"))
     model = train_grade_model(docs, ratings.where("doc_id % 4 != 0"))
-    graded = grade_documents(docs.where("doc_id % 4 = 0"), model, CLEAN).join(ratings, "doc_id")
+    held_out = docs.where("doc_id % 4 = 0")
+    graded = grade_documents(held_out, model, CLEAN, probability).join(ratings, "doc_id")
     kept = dict(graded.groupBy("grade").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[CLEAN] > 0.99 and kept[TOXIC] < 0.2 and kept[JUNK] < 0.01
+    assert kept[CLEAN] > 0.99 and kept[TOXIC] < toxic and kept[JUNK] < 0.01
 
 
 def test_uneven_grades_and_odd_rows(documents, frame):
