@@ -22,7 +22,8 @@ from spokehouse.session import Scratch, checkpoint
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a model of the labelled documents takes for clean; null and blank texts go."""
-    return keep_good_documents(docs, queries.quality_model(spark, sf_dir), queries.CLEAN)
+    model = queries.quality_model(spark, sf_dir)
+    return keep_good_documents(docs, model, queries.CLEAN, queries.MIN_CLEAN_PROBABILITY)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
