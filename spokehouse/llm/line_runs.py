@@ -12,10 +12,11 @@ documents hold costs no more than any other. Overlapping extensions merge into w
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.names import quoted
 from spokehouse.llm.documents import document_key
 from spokehouse.operators.cleaning import computed_once
 from spokehouse.operators.joins import lookup
@@ -42,21 +43,23 @@ def remove_repeated_runs(
     repeated = repeated_lines(
         docs, min_lines, min_chars, id_column=id_column, text_column=text_column
     )
-    text, removed = docs[text_column], repeated["line_numbers"]
+    text, suffix = docs[text_column], uuid.uuid4().hex
     same_document = document_key(docs[id_column], text) == repeated["document"]
     # The line numbers grow with the corpus, so they are never broadcast; nor are the texts sorted.
     joined = docs.join(repeated.hint("shuffle_hash"), same_document, "left")
-    rows = joined.select(F.struct(docs["*"]).alias("row"), text.alias("text"), removed)
-    rows = computed_once(rows, F.when(removed.isNotNull(), F.split("text", "\n")).alias("lines"))
 
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
-    shortened = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
-    row = F.col("row").withField(
-        quoted(text_column), F.when(removed.isNull(), F.col("text")).otherwise(shortened)
-    )
+    # Fresh names avoid clashes. Packing the caller's columns into a struct would too, but Spark
+    # makes a broken plan when it prunes the fields of a struct that passes through a generator.
+    removed, lines, remaining = (f"{name}_{suffix}" for name in ("removed", "lines", "remaining"))
+    rows = joined.select(docs["*"], repeated["line_numbers"].alias(removed))
+    rows = computed_once(rows, F.when(F.isnotnull(removed), F.split(text, "\n")).alias(lines))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+    shortened = F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+    new_text = F.when(F.isnull(removed), text).otherwise(shortened)
+    rows = computed_once(rows, new_text.alias(remaining)).withColumn(text_column, F.col(remaining))
     if count_column:
-        row = row.withField(quoted(count_column), F.coalesce(F.array_size(removed), F.lit(0)))
-    return rows.select(F.inline(F.array(row)))
+        rows = rows.withColumn(count_column, F.coalesce(F.array_size(removed), F.lit(0)))
+    return rows.drop(removed, lines, remaining)
 
 
 def repeated_lines(

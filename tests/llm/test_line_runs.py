@@ -55,3 +55,10 @@ def test_odd_rows_and_other_columns(documents):
 
 def test_an_empty_table_gives_no_rows(documents):
     assert remove_repeated_runs(documents([])).isEmpty()
+
+
+def test_the_result_can_be_written_as_it_is(spark, documents, tmp_path):
+    documents([(1, "a\nb\nc"), (2, "a\nb\nc\nd")]).write.parquet(f"{tmp_path}/docs")
+    remove_repeated_runs(spark.read.parquet(f"{tmp_path}/docs")).write.parquet(f"{tmp_path}/out")
+    written = tuples(spark.read.parquet(f"{tmp_path}/out"), "doc_id", "text", "lines_removed")
+    assert written == [(1, "a\nb\nc", 0), (2, "d", 3)]
