@@ -34,9 +34,12 @@ def _history_schema(feed: Feed) -> str:
     )
 
 
+_FILE_LINES = "file_path string, line_no bigint, line_text string"
 SCHEMAS = {
-    "trip_file_lines": "file_path string, line_no bigint, line_text string",
+    "trip_file_lines": _FILE_LINES,
+    "trip_reexport_lines": _FILE_LINES,
     "bronze_trips": text_schema(TRIPS.columns),
+    "partner_trips": text_schema(TRIPS.columns),
     "weather_feed": text_schema(WEATHER.columns),
     "trips_snapshot": _history_schema(TRIPS),
     "weather_snapshot": _history_schema(WEATHER),
@@ -64,7 +67,7 @@ def _stored_tables(warehouse: Warehouse) -> dict[str, Table]:
 
 
 def export_warehouse(warehouse: Warehouse, data_dir: str) -> None:
-    """Write an export of a refreshed warehouse: every table but the archive of landing files."""
+    """Write an export of a refreshed warehouse: no landing files and no partner trips."""
     tables = {name: table.read() for name, table in _stored_tables(warehouse).items()}
     tables.update(meta_control_watermark=warehouse.marks(), meta_execution_log=warehouse.log.read())
     for name, rows in tables.items():
@@ -105,9 +108,9 @@ class Export:
         """The reporting model over the histories, with these raw weather columns or with all."""
         return reports.live_model(self.table("trips_snapshot"), partial(self.dim_weather, weather))
 
-    def trip_files(self) -> str:
-        """A scratch landing folder with the archived trip files."""
-        return restore_files(self.table("trip_file_lines"), scratch_folder(self.spark))
+    def trip_files(self, archive: str = "trip_file_lines") -> str:
+        """A scratch landing folder with the trip files of an archive."""
+        return restore_files(self.table(archive), scratch_folder(self.spark))
 
     def weather_files(self) -> str:
         """A scratch landing folder with the weather exports."""

@@ -28,6 +28,13 @@ def _snapshot_trips(export: Export, tables: list[str], start=None, **options) ->
     return warehouse.history(TRIPS).read()
 
 
+def _snapshot_by_headers(export: Export, landing: str) -> DataFrame:
+    warehouse, run = export.warehouse("trips_snapshot"), new_run()
+    reload_trips(warehouse, landing, run, follow_headers=True)
+    snapshot.snapshot_feed(warehouse, run, TRIPS)
+    return warehouse.history(TRIPS).read()
+
+
 def snapshot_trips_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new trip history, holding the first 30-day window of bronze."""
     return _snapshot_trips(Export(spark, data_dir), ["bronze_trips"], FIRST_WINDOW_START)
@@ -77,10 +84,17 @@ def snapshot_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
     does not by itself make a trip count as changed.
     """
     export = Export(spark, data_dir)
-    warehouse, run = export.warehouse("trips_snapshot"), new_run()
-    reload_trips(warehouse, export.trip_files(), run, follow_headers=True)
-    snapshot.snapshot_feed(warehouse, run, TRIPS)
-    return warehouse.history(TRIPS).read()
+    return _snapshot_by_headers(export, export.trip_files())
+
+
+def snapshot_reexported_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip history after past deliveries were exported again in a new layout.
+
+    A trip gets a new version if it was corrected or has a value in an added column. Losing a column
+    changes no trip, and trips that the new export does not cover stay as they are.
+    """
+    export = Export(spark, data_dir)
+    return _snapshot_by_headers(export, export.trip_files("trip_reexport_lines"))
 
 
 def detect_trip_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,9 @@ def detect_abnormal_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip file, scored for unusual volume, lateness and bad values."""
     export = Export(spark, data_dir)
     return abnormal_deliveries(export.table("bronze_trips"), export.dim_weather(["weather_main"]))
+
+
+def screen_partner_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file of the partner fleets, scored against the habits of its own feed."""
+    export = Export(spark, data_dir)
+    return abnormal_deliveries(export.table("partner_trips"), export.dim_weather(["weather_main"]))

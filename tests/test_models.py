@@ -1,6 +1,8 @@
 """Models on held-out data, on planted patterns and on too little data."""
 
 import numpy as np
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,9 +10,11 @@ from spokehouse.models.deliveries import abnormal_deliveries
 from spokehouse.models.demand import forecast_demand
 from spokehouse.models.riders import score_customers
 from spokehouse.models.station_clusters import SHARES, cluster_by_arrivals
+from spokehouse.plans.feeds import TRIPS
 from spokehouse.queries import models
 from spokehouse.queries.export import Export
 from spokehouse.queries.statements import statement
+from tests.awkward_export import write_export
 from tests.support import assert_matches_sql, open_export, tuples
 
 CUTOFF = models.TRAINING_CUTOFF
@@ -105,3 +109,31 @@ def test_every_file_is_scored(spark, exports, data):
     files = models.detect_abnormal_deliveries(spark, exports[data]).dropna()
     sql = "SELECT meta_filename, count(*) AS row_count FROM bronze_trips GROUP BY 1"
     assert_matches_sql(files.select("meta_filename", "row_count"), open_export(exports[data]), sql)
+
+
+def test_a_partner_is_held_to_its_own_habits(spark, tmp_path):
+    def delivery(feed: str, week: int, rows: int, late: int) -> list[dict]:
+        day = date(2019, 1, 7) + timedelta(weeks=week)
+        blank = dict.fromkeys(TRIPS.columns) | {"meta_filename": f"{day:%Y%m%d}_{feed}.csv"}
+        starts = (day - timedelta(days=10 if bike < late else 3) for bike in range(rows))
+        return [
+            blank | {"starttime": f"{start} 08:00:00", "bikeid": str(bike)}
+            for bike, start in enumerate(starts)
+        ]
+
+    # Each feed once sends what would be ordinary for the other.
+    habits = {"prompt": (400, 4), "slow": (60, 30)}
+    lapses = {("prompt", 3): (400, 200), ("slow", 5): (400, 200)}
+    trips = [
+        trip
+        for feed, habit in habits.items()
+        for week in range(10)
+        for trip in delivery(feed, week, *lapses.get((feed, week), habit))
+    ]
+    folder = str(write_export(tmp_path, {"partner_trips": trips}))
+    files = models.screen_partner_deliveries(spark, folder)
+    assert files.count() == 20
+    assert tuples(files.where("abnormal"), "meta_filename", "reasons") == [
+        ("20190128_prompt.csv", "lateness"),
+        ("20190211_slow.csv", "volume"),
+    ]

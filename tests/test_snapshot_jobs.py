@@ -12,10 +12,11 @@ from spokehouse.jobs.warehouse import CONTROL_SCHEMA, Warehouse
 from spokehouse.operators.history import ExtractWindow, open_versions
 from spokehouse.plans.feeds import TRIPS, WEATHER, Feed
 from spokehouse.plans.staging import staged_trips
-from spokehouse.queries.export import Export
-from spokehouse.queries.history import snapshot_schema_change
+from spokehouse.queries.export import RUN_TIME, Export
+from spokehouse.queries.history import snapshot_reexported_trips, snapshot_schema_change
 from spokehouse.queries.statements import statement
 from spokehouse.sources.replay import restore_files
+from tests.awkward_export import write_export
 from tests.support import assert_matches_sql, at, logged, open_export, reading, stop, trip, tuples
 
 JAN, FEB = "2019-01-05 10:00:00", "2019-02-03 10:00:00"
@@ -189,3 +190,33 @@ def test_history_follows_a_reload_with_a_new_column(spark, exports):
     landed = f"WITH landed_trips AS ({statement('stream_ingest_trip_files')})"
     expected = f"{landed} SELECT * FROM ({statement('updated_trips', 'landed_trips')})"
     assert_matches_sql(history.drop("frame_kind"), open_export(exports["sf0.001"]), expected)
+
+
+def test_a_reexport_versions_only_corrected_enriched_and_new_trips(spark, tmp_path):
+    def version(bike: str) -> dict:
+        known = {"starttime": JAN, "bikeid": bike, "tripduration": "60", "birth_year": "1980"}
+        values = dict.fromkeys(TRIPS.columns) | known | {"meta_filename": "week.csv"}
+        return {"scd_key": bike, **values, "start": at("2019-02-01"), "end": None, "current": True}
+
+    lines = ["bikeid,starttime,tripduration,price (usd)"]
+    lines += [f"1,{JAN},60,", f"2,{JAN},61,", f"3,{JAN},60,2.5", f"5,{JAN},60,"]
+    tables = {
+        "trips_snapshot": [version(bike) for bike in "1234"],
+        "trip_reexport_lines": [
+            {"file_path": "week.csv", "line_no": number, "line_text": line}
+            for number, line in enumerate(lines, 1)
+        ],
+    }
+    history = snapshot_reexported_trips(spark, str(write_export(tmp_path, tables)))
+    is_new = history["scd_start_timestamp"].cast("string") == str(RUN_TIME)
+    assert tuples(history.where(~is_new), "bikeid", "birth_year", "scd_is_current") == [
+        ("1", "1980", True),
+        ("2", "1980", False),
+        ("3", "1980", False),
+        ("4", "1980", True),
+    ]
+    assert tuples(history.where(is_new), "bikeid", "tripduration", "`price_(usd)`") == [
+        ("2", "61", None),
+        ("3", "60", "2.5"),
+        ("5", "60", None),
+    ]
