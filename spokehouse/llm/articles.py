@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
-from spokehouse.llm.html_blocks import TEXT, Block, Element
+from spokehouse.llm.html_blocks import HEADINGS, TEXT, Block, Element
 from spokehouse.llm.wrappers import Group, Term
 
 _BOX_TAGS = frozenset("article body center div form main section td".split())
 _LANDMARK_TAGS = frozenset(["article", "main"])
+_CAPTION_TAGS = (HEADINGS - {"h1"}) | {"caption", "dt", "summary", "th"}
 
 # How much more the prose of a box counts inside a landmark, and right under a headline.
 _LANDMARK_WEIGHT = 4
@@ -21,6 +23,7 @@ class Place:
     """A term of a wrapper in its surroundings.
 
     A *content slot* is a text outside the furniture that is neither constant nor mostly links.
+    A *caption* is a subheading or the like; it may be either, and shares the fate of what it heads.
     A *box* is a layout element; its ``prose`` is the mean length of the content directly in it,
     weighted by where the box stands.
     """
@@ -36,7 +39,7 @@ class Place:
         self.in_furniture = bool(parent and parent.in_furniture) or (
             term.furniture and not _wraps_the_article(term, self.lineage[0].term)
         )
-        self.is_headline = self.is_content = False
+        self.is_headline = self.is_caption = self.is_content = False
         if term.tag == TEXT:
             self._classify_text()
         self.children = {
@@ -52,6 +55,10 @@ class Place:
         self.is_headline = around[-1] == "h1" or self.in_landmark and around == ["header", "h2"]
         is_prose = not term.is_constant and 2 * term.link_chars <= term.chars
         self.is_content = not self.in_furniture and (self.is_headline or is_prose)
+        if around[-1] in _CAPTION_TAGS:
+            *outer, element, _ = self.lineage
+            holder = next(place for place in reversed(outer) if place.term.tag != "header")
+            self.is_caption = not (element.term.furniture or holder.in_furniture)
         if self.is_content:
             box = next(place for place in reversed(self.lineage) if place.is_box)
             headed = box.follows_headline or any(map(_has_headline, box.term.groups))
@@ -88,7 +95,7 @@ def article_blocks(page: Element, template: Place) -> list[str]:
         and not (index > own[-1] and _is_record(match, frame, body))
     ]
     opening = _opening(matches[: chosen[0]], matches[chosen[0]])
-    return [match.block.text for match in [*opening, *(matches[index] for index in chosen)]]
+    return [matches[index].block.text for index in _with_captions(matches, [*opening, *chosen])]
 
 
 def _is_optional(group: Group) -> bool:
@@ -111,7 +118,7 @@ def _is_box(term: Term) -> bool:
 
 
 def _wraps_the_article(term: Term, page: Term) -> bool:
-    """Whether a mark such as ``has-sidebar``, or a form, spans the headline and most text."""
+    """Whether a mark such as ``sidebar-left``, or a form, spans the headline and most text."""
     most = 2 * (term.chars - term.link_chars) > page.chars - page.link_chars
     return (most or term.tag in _LANDMARK_TAGS) and _holds(term, "h1") and _holds(term, "p")
 
@@ -165,14 +172,30 @@ def _is_record(match: _Match, frame: tuple, body: tuple[Element, Place]) -> bool
     )
 
 
-def _opening(before: list[_Match], first: _Match) -> list[_Match]:
-    """A headline that precedes the article's frame, and the lead paragraphs after it."""
+def _opening(before: list[_Match], first: _Match) -> list[int]:
+    """The positions of a headline before the article's frame, and of the lead paragraphs."""
     headlines = [index for index, match in enumerate(before) if match.slot.is_headline]
     if first.slot.is_headline or not headlines:
         return []
-    headline, *rest = before[headlines[-1] :]
-    slot = headline.slot
+    headline, *rest = range(headlines[-1], len(before))
+    slot = before[headline].slot
     names_the_site = slot.in_furniture and not slot.in_landmark and slot.term.text is not None
     if slot.term.is_constant or names_the_site:
         return []
-    return [headline, *(each for each in rest if each.slot.is_content and each.box in first.path)]
+    leads = (at for at in rest if before[at].slot.is_content and before[at].box in first.path)
+    return [headline, *leads]
+
+
+def _with_captions(matches: list[_Match], picked: list[int]) -> list[int]:
+    """Add the positions of the captions that lead straight up to a picked block in their box."""
+    positions = picked[:1]
+    for previous, index in pairwise(picked):
+        start = index
+        while start - 1 > previous and _heads(matches[start - 1], matches[index]):
+            start -= 1
+        positions.extend(range(start, index + 1))
+    return positions
+
+
+def _heads(caption: _Match, match: _Match) -> bool:
+    return caption.slot.is_caption and caption.box in match.path

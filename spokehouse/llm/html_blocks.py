@@ -19,7 +19,13 @@ _BLOCK_TAGS = HEADINGS | frozenset(
 )
 
 # The elements whose content is never part of the page's text.
-_OPAQUE_TAGS = "button|iframe|noscript|script|select|style|svg|template|textarea|title"
+_OPAQUE_TAGS = (
+    "audio|button|canvas|iframe|noscript|object|script|select|style|svg|template|textarea|title"
+    "|video"
+)
+
+# The inline elements whose content is left out where they are hidden or marked as adverts.
+_INLINE_TAGS = frozenset("a b em font i ins label small span strong sup".split())
 
 # The elements, and the words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
@@ -31,6 +37,9 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     signup social subscribe topbar widget""".split()
 )
 
+# A name with one of these prefixes tells what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+
 # An element on the left ends the open elements of its kind, unless one on the right lies between.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -97,10 +106,11 @@ class _TreeBuilder:
         self._fragments: list[str] = []
         self._link_chars = 0
         self._in_link = self._after_break = False
-        self._inline_advert: str | None = None
+        # An unwanted inline element, and the open elements of its kind inside it.
+        self._skipped: list[str] = []
 
     def add_text(self, raw: str) -> None:
-        if self._inline_advert is None:
+        if not self._skipped:
             self._fragments.append(unescape(raw))
             self._after_break = self._after_break and self._fragments[-1].isspace()
             if self._in_link:
@@ -115,6 +125,8 @@ class _TreeBuilder:
                 self._close_nearest(*_IMPLIED_ENDS[tag])
             if len(self._open) < _MAX_DEPTH:
                 self._open.append(Element(tag, *_describe(tag, attributes)))
+        elif self._skipped[:1] == [tag] or not self._skipped and _is_unwanted(tag, attributes):
+            self._skipped.append(tag)
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag == "hr" or tag == "br" and self._after_break:
@@ -122,18 +134,15 @@ class _TreeBuilder:
         elif tag == "br":
             self._fragments.append(" ")
             self._after_break = True
-        elif tag in ("span", "ins") and _ADVERT_WORDS & _name_parts(_attributes(attributes)):
-            self._inline_advert = tag
 
     def end(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self._end_block()
             self._close_nearest(HEADINGS if tag in HEADINGS else (tag,), ())
-            self._in_link = False
+        elif self._skipped[:1] == [tag]:
+            self._skipped.pop()
         elif tag == "a":
             self._in_link = False
-        elif tag == self._inline_advert:
-            self._inline_advert = None
 
     def finish(self) -> Element:
         self._end_block()
@@ -141,7 +150,7 @@ class _TreeBuilder:
         return self._open[0]
 
     def _end_block(self) -> None:
-        self._inline_advert = None
+        self._skipped.clear()
         if self._fragments:
             if text := " ".join("".join(self._fragments).split()):
                 self._open[-1].children.append(Block(text, self._link_chars))
@@ -155,6 +164,8 @@ class _TreeBuilder:
                 return
 
     def _close_to(self, depth: int) -> None:
+        """Close the elements from ``depth`` down, and any link that was left open."""
+        self._in_link = False
         while len(self._open) > depth:
             element = self._open.pop()
             if element.children:
@@ -168,16 +179,32 @@ class _TreeBuilder:
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's label, and whether it is marked as furniture. Numbered classes do not count."""
     values = _attributes(attributes)
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    marked = hidden or bool(_FURNITURE_WORDS & _name_parts(values, with_id=tag not in HEADINGS))
+    parts = _name_parts(values, with_id=tag not in HEADINGS)
+    if tag in HEADINGS:
+        parts.discard("header")
+    marked = _is_hidden(values) or bool(_FURNITURE_WORDS & parts)
     classes = [name for name in values.get("class", "").split() if not re.search(r"\d", name)]
     return ".".join([tag, *classes[:2]]) + "!" * marked, marked or tag in _FURNITURE_TAGS
 
 
+@lru_cache(maxsize=4096)
+def _is_unwanted(tag: str, attributes: str) -> bool:
+    if tag not in _INLINE_TAGS:
+        return False
+    values = _attributes(attributes)
+    return _is_hidden(values) or bool(_ADVERT_WORDS & _name_parts(values))
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    style = values.get("style", "").replace(" ", "").lower()
+    by_style = "display:none" in style or "visibility:hidden" in style
+    return by_style or "hidden" in values or values.get("aria-hidden") == "true"
+
+
 def _attributes(text: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(text)}
 
 
 def _name_parts(values: dict[str, str], with_id: bool = True) -> set[str]:
     names = " ".join(values.get(name, "") for name in ("class", "role", "id" * with_id))
-    return {part.lower() for part in _NAME_PART.findall(names)}
+    return {part.lower() for part in _NAME_PART.findall(_QUALIFIER.sub("", names))}

@@ -93,6 +93,12 @@ def test_a_wrapper_matches_every_page_it_was_inferred_from(streams):
         ("<div><h1>a</h1><div><p>bb</div><div><p>c</div></div><div>no</div>", ["a", "bb", "c"]),
         ("<div><h1>a</h1><p>short</div><div><ol><li>a longer<li>talk</div>", ["a", "short"]),
         ("<article class=tag-social><h1>a</h1><p>b</article><nav>no no no", ["a", "b"]),
+        ("<p>a <span hidden>no</span><b style='DISPLAY: none'>no</b>b", ["a b"]),
+        ("<p>a <span class=ad><span>no</span> no</span><a class=ad href=x>no</a>b", ["a b"]),
+        ("<p>a <img hidden>b <video>no</video>c<p aria-hidden=true>no", ["a b c"]),
+        ("<article><p>a <a href=x>b<p>the link ended above", ["a b", "the link ended above"]),
+        ("<div class='main with-sidebar'><h2>a</h2><p>b</div><div class=sidebar>no", ["a", "b"]),
+        ("<div class=sidebar-left><h1>a</h1><p>most text</div><nav>no", ["a", "most text"]),
         ("only text", ["only text"]),
         ("<div>" * 5000 + "deep<p>down", ["deep", "down"]),
     ],
@@ -124,6 +130,30 @@ def test_a_site_gives_exactly_its_articles(layout):
     assert [blocks_of(page, *pages) for page in pages] == list(articles)
 
 
+@pytest.mark.parametrize(
+    ("between", "blocks"),
+    [
+        ("<h2>Summary</h2><h3>In short</h3>", ["Summary", "In short"]),
+        ("<h2><a href='#part'>Part {n}</a></h2>", ["Part 0"]),
+        ("<h2 class='section-header'>Part {n}</h2>", ["Part 0"]),
+        ("<section><header><h2>Part {n}</h2></header><p>Text {n}</section>", ["Part 0", "Text 0"]),
+        ("<table><tr><th>Name<th>Age<tr><td>A{n}<td>{n}</table>", ["Name", "Age", "A0", "0"]),
+        ("<h2>See also</h2><ul><li><a href='/{n}'>Story {n}</a></ul>", []),
+        ("<div><h4>Advertisement</h4><script>show()</script></div>", []),
+        ("<form><h3>Subscribe</h3><input></form>", []),
+        ("<h3 class='promo'>Offer {n}</h3>", []),
+    ],
+)
+def test_a_caption_shares_the_fate_of_what_it_heads(between, blocks):
+    texts = [(prose(f"title {n}", 4), prose(n, 30), prose(f"end {n}", 30)) for n in range(4)]
+    pages = [
+        f"<article><h1>{title}</h1><p>{first}</p>{between.format(n=n)}<p>{last}</article>"
+        for n, (title, first, last) in enumerate(texts)
+    ]
+    title, first, last = texts[0]
+    assert blocks_of(*pages) == [title, first, *blocks, last]
+
+
 def test_hosts_odd_rows_and_any_partitioning(cluttered):
     rows, expected = [], []
     for index, layout in enumerate(LAYOUTS):
