@@ -131,6 +131,11 @@ class Forest:
         strings = bits.view(">u4").astype(np.int64)
         return strings | np.arange(strings.shape[1]) << _BITS
 
+    def _hash_queries(self, queries: np.ndarray) -> np.ndarray:
+        """A query's extra coordinate is 0, so that it adds nothing to an inner product."""
+        directions = queries / np.abs(queries).max(axis=1, keepdims=True)
+        return self._hash(np.pad(directions, [(0, 0), (0, 1)]))
+
     def _descend(self, strings: np.ndarray) -> np.ndarray:
         """The longest prefix that each string shares with a row: with one of its two neighbours."""
         at = np.searchsorted(self._strings, strings)
@@ -139,8 +144,7 @@ class Forest:
 
     def _candidates(self, queries: np.ndarray, wanted: int) -> Candidates:
         """Each query's number, and the rows under the longest prefixes that cover ``wanted``."""
-        directions = queries / np.abs(queries).max(axis=1, keepdims=True)
-        strings = self._hash(np.pad(directions, [(0, 0), (0, 1)]))
+        strings = self._hash_queries(queries)
         depths, waiting = self._descend(strings), np.ones(len(queries), bool)
         for depth in range(depths.max(), -1, -1):
             reached, free_bits = (depths >= depth) & waiting[:, None], (1 << _BITS - depth) - 1
@@ -181,10 +185,11 @@ class Forest:
     def _calibrate(self, strings: np.ndarray, probes: np.ndarray, recall: float) -> int:
         """A true neighbour is found if more candidates are wanted than have a longer prefix."""
         queries, needed = self._vectors[probes], [0]
+        asked = self._hash_queries(queries).astype(strings.dtype)
         everything = enumerate([np.arange(len(self._ids))] * len(probes))
         for probe, shortlist in self._shortlists(queries, everything):
             truth, _ = self._best(self._ids[probes[probe]], queries[probe], shortlist)
-            _, unmatched_bits = np.frexp((strings ^ strings[:, probes[probe], None]).min(axis=0))
+            _, unmatched_bits = np.frexp((strings ^ asked[probe, :, None]).min(axis=0))
             needed.extend((unmatched_bits < unmatched_bits[truth, None]).sum(axis=1) + 1)
         enough = int(np.quantile(needed, recall, method="higher"))
         return min(max(enough, 4 * self._k), len(self._ids))

@@ -48,6 +48,21 @@ def test_clustered_vectors_need_few_candidates():
     assert Forest(np.arange(8000), vectors, 10, ForestSettings()).wanted <= 80
 
 
+def test_unequal_lengths_do_not_make_every_row_a_candidate():
+    draw, ids = np.random.default_rng(5), np.arange(8000)
+    vectors = np.repeat(draw.normal(size=(50, 32)), 160, axis=0)
+    vectors += 0.4 * draw.normal(size=vectors.shape)
+    vectors *= draw.lognormal(0, 0.4, (8000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    forest = Forest(ids, vectors, 10, ForestSettings())
+    assert forest.wanted < len(ids) / 2
+
+    found = {(query, vec_id) for query, vec_id, _ in forest.search(ids[::20], vectors[::20])}
+    scores = np.where(ids[::20, None] == ids, -np.inf, vectors[::20] @ vectors.T)
+    nearest = np.argsort(-scores)[:, :10]
+    truth = {(query, vec_id) for query, best in zip(ids[::20], nearest) for vec_id in best}
+    assert len(found & truth) >= 0.93 * len(truth)
+
+
 def test_odd_vectors_ties_and_repeated_rows(cluttered):
     usable = [(1, [1.0, 0.0]), (5, [2.0, 1.0]), *[(3, [2.0, -1.0])] * 2, (4, [-1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
