@@ -27,16 +27,20 @@ class Block(NamedTuple):
     ranks: np.ndarray
 
 
-def fit_cumulative_link(blocks: Sequence[Block], width: int) -> tuple[np.ndarray, np.ndarray]:
+def fit_cumulative_link(
+    blocks: Sequence[Block], width: int, family_starts: Sequence[int] = ()
+) -> tuple[np.ndarray, np.ndarray]:
     """Weights for ``width`` columns and ascending thresholds, of greatest penalized likelihood.
 
     Ranks count from 0 without gaps. A column that tells the grades apart no better than chance
-    gets no weight. The examples are passed over a block at a time, to keep temporary arrays small.
+    gets no weight. Chance is judged per family of columns, so that a few dense ones need not beat
+    the luckiest of a million sparse ones; a new family begins at each of ``family_starts``.
+    The examples are passed over a block at a time, to keep temporary arrays small.
     """
     cuts, weights = max((int(block.ranks.max()) for block in blocks), default=0), np.zeros(width)
     if not cuts:
         return weights, np.empty(0)
-    relevance = _relevance(blocks, width)
+    relevance = _relevance(blocks, width, family_starts)
     used, blocks = np.flatnonzero(relevance), _narrowed(blocks, relevance > 0)
     scale = relevance[used]
 
@@ -72,7 +76,7 @@ def _narrowed(blocks: Sequence[Block], is_used: np.ndarray) -> list[Block]:
     return narrowed
 
 
-def _relevance(blocks: Sequence[Block], width: int) -> np.ndarray:
+def _relevance(blocks: Sequence[Block], width: int, family_starts: Sequence[int]) -> np.ndarray:
     """Column scales that standardize, and shrink by the share of variance that grades explain.
 
     Most words are rare, and unshrunk they would memorize a small sample. That share times the
@@ -87,7 +91,9 @@ def _relevance(blocks: Sequence[Block], width: int) -> np.ndarray:
     mean = sums.sum(axis=0) / counts.sum()
     between = (sums**2 / counts[:, None]).sum(axis=0) / counts.sum() - mean**2
     explained = between / (square - mean**2 + _SMOOTHING)
-    by_chance = 2 * np.log(max(np.count_nonzero(square), 1)) / counts.sum()
+    families = np.split(square, family_starts)
+    levels = [2 * np.log(max(np.count_nonzero(family), 1)) / counts.sum() for family in families]
+    by_chance = np.repeat(levels, list(map(len, families)))
     return np.where(explained > by_chance, explained, 0) / np.sqrt(square + _SMOOTHING)
 
 

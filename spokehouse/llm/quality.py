@@ -163,5 +163,5 @@ def _fit(examples: pa.Table) -> GradeModel:
         return Block(row, np.concatenate(slots), np.concatenate(values), ranks[list(rows)])
 
     blocks = list(map(block, batched(order.to_pylist(), _EXAMPLES_PER_BLOCK)))
-    weights, thresholds = fit_cumulative_link(blocks, _FEATURES)
+    weights, thresholds = fit_cumulative_link(blocks, _FEATURES, [_FIRST_BYTE])
     return GradeModel(weights, tuple(grades.tolist()), tuple(thresholds.tolist()))

@@ -43,6 +43,16 @@ def test_columns_that_only_chance_ties_to_the_grade_get_no_weight():
     assert weights[0] > 0.5 and np.count_nonzero(weights) <= 3
 
 
+def test_a_small_family_of_columns_need_not_beat_the_luck_of_a_large_one():
+    matrix, ranks = np.random.default_rng(0).normal(size=(100, 5000)), np.arange(100) % 2
+    # The grades explain 8% of the last column's variance; the luckiest of 5,000 reaches about 17%.
+    matrix[:, -1] = np.tile([-1, -1, 1, 1], 25) + 0.6 * ranks
+    row, column = np.indices(matrix.shape).reshape(2, -1)
+    blocks = [Block(row, column, matrix.ravel(), ranks)]
+    assert fit_cumulative_link(blocks, 5000)[0][-1] == 0
+    assert fit_cumulative_link(blocks, 5000, [4995])[0][-1] > 0
+
+
 def test_equal_texts_with_different_grades_give_the_shares_of_the_grades(documents, frame):
     docs = documents([(n, None) for n in range(8)])
     model = train_grade_model(docs, frame(RATINGS, [(n, int(n < 6)) for n in range(8)]))
