@@ -26,9 +26,9 @@ def infer_wrappers(
 
     Every page is aligned where it is read, so no page is shuffled. The tasks' wrappers are then
     aligned with each other in two steps, which keeps a host with most of the pages from meeting
-    in one task. Pages without a readable address share the host ``''``.
+    in one task. Pages without a readable address have no template in common and are left out.
     """
-    rows = _hosts_and_html(pages, url_column, html_column)
+    rows = _hosts_and_html(pages, url_column, html_column).where(F.col("host") != "")
     found = map_batches(rows, _align_pages, "host string, wrapper string")
     branch = F.pmod(F.spark_partition_id(), F.lit(_MERGE_BRANCHES))
     schema = "host string, wrapper string, pattern string, n_pages long"
@@ -47,7 +47,8 @@ def extract_main_text(
 
     Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out. Markup
     names some of them; the host's wrapper reveals the others as constant, as mostly links or as
-    lying outside the box that holds the site's prose. Blocks are joined by an empty line.
+    lying outside the box that holds the site's prose. A page without a readable address is its own
+    wrapper. Subheadings stay with the text they head, and blocks are joined by an empty line.
 
     A null or empty page, or one without an article, gives an empty text. Pages of any length and
     depth are read whole. Of equally good boxes the longer wins, then the earlier. Repeated rows
@@ -56,7 +57,7 @@ def extract_main_text(
     wrappers = infer_wrappers(pages, url_column=url_column, html_column=html_column)
     identity = pages[id_column].cast("long").alias("page_id"), pages[url_column].alias("url")
     rows = _hosts_and_html(pages, url_column, html_column, *identity)
-    wrapped = rows.join(checkpoint(wrappers.select("host", "wrapper")), "host")
+    wrapped = rows.join(checkpoint(wrappers.select("host", "wrapper")), "host", "left")
     schema = "page_id long, url string, text string, n_chars long"
     return map_batches(wrapped.select("page_id", "url", "html", "wrapper"), _extract, schema)
 
@@ -91,5 +92,7 @@ def _merge(group: pa.RecordBatch) -> Rows:
 def _extract(batches: Batches) -> Rows:
     template = lru_cache(_HOSTS_IN_MEMORY)(lambda wrapper: Place(from_json(wrapper)))
     for page_id, url, html, wrapper in tuples(batches):
-        text = "\n\n".join(article_blocks(parse_page(html), template(wrapper)))
+        page = parse_page(html)
+        root = template(wrapper) if wrapper else Place(page_wrapper(page))
+        text = "\n\n".join(article_blocks(page, root))
         yield page_id, url, text, len(text)

@@ -183,7 +183,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     if tag in HEADINGS:
         parts.discard("header")
     marked = _is_hidden(values) or bool(_FURNITURE_WORDS & parts)
-    classes = [name for name in values.get("class", "").split() if not re.search(r"\d", name)]
+    names = _QUALIFIER.sub("", values.get("class", "")).split()
+    classes = [name for name in names if not re.search(r"\d", name)]
     return ".".join([tag, *classes[:2]]) + "!" * marked, marked or tag in _FURNITURE_TAGS
 
 

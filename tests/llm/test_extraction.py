@@ -71,6 +71,11 @@ def test_mismatches_become_slots_optional_groups_and_repeated_groups():
     )
 
 
+def test_a_wrapper_does_not_grow_with_the_topics_of_a_site():
+    pages = [f"<article class='tag-{topic} post'>{topic}" for topic in ("bikes", "rain", "docks")]
+    assert wrapper_of(*pages).pattern() == "body[article.post[#slot]]"
+
+
 @settings(max_examples=200, deadline=None, derandomize=True)
 @given(streams=st.lists(st.text("23456", max_size=7), min_size=1, max_size=5))
 def test_a_wrapper_matches_every_page_it_was_inferred_from(streams):
@@ -164,11 +169,13 @@ def test_hosts_odd_rows_and_any_partitioning(cluttered):
     long = prose("long", 200_000)
     rows += [(None, None, None), (-1, "no address", ""), (-2, "//long", f"<p>{long}")]
     rows += [(-3, "http://copies", "<p>é🚲 again")] * 3
+    rows += [(-4, None, f"<p>{text}<pre>unrelated pages agree") for text in ("x" * 30, "y" * 30)]
     expected += ["", "", long, *["é🚲 again"] * 3]
+    expected += [f"{letter * 30}\n\nunrelated pages agree" for letter in "xy"]
 
     pages = cluttered(PAGES, rows).repartition(7)
     wanted = in_order((*row[:2], text, len(text)) for row, text in zip(rows, expected))
     assert tuples(extract_main_text(pages)) == wanted
     counts = dict(tuples(infer_wrappers(pages), "host", "n_pages"))
-    assert counts == {"": 2, "long": 1, "copies": 3} | {f"site{n}.example": 12 for n in range(5)}
+    assert counts == {"long": 1, "copies": 3} | {f"site{n}.example": 12 for n in range(5)}
     assert extract_main_text(pages.limit(0)).isEmpty()
