@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.names import normalize_name, quoted, quoted_list, text_literal
+from spokehouse.operators.sieve import split_repeated
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,8 @@ def greatest_row(
     keys: Sequence[str],
     precedence: Sequence[str] = (),
     needed: Collection[str] | None = None,
+    *,
+    sieve: bool = False,
 ) -> DataFrame:
     """One row per key: the greatest by ``precedence``, then by all columns from left to right.
 
@@ -75,8 +78,14 @@ def greatest_row(
 
     Spark cannot prune columns that break ties. But those that rank after the last ``needed`` one
     cannot affect it, so they are then neither read nor shuffled, and using one is an error.
+
+    With ``sieve``, rows that are alone with their key bypass the sort and the shuffle. That takes
+    two more scans, and pays for wide stored rows whose keys rarely repeat.
     """
     rows = with_spelling(rows, [*keys, *precedence, *(needed or ())])
+    if sieve:
+        repeated, alone = split_repeated(rows, keys)
+        return alone.unionByName(greatest_row(repeated, keys, precedence, needed))
     ranked = [*precedence, *(c for c in rows.columns if c not in keys and c not in precedence)]
     while needed is not None and ranked and ranked[-1] not in needed:
         ranked.pop()

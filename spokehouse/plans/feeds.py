@@ -105,12 +105,18 @@ class Feed:
         return self.winners(self.keyed(rows), self.grouping_keys)
 
     def winners(
-        self, rows: DataFrame, keys: tuple[str, ...], needed: Collection[str] | None = None
+        self,
+        rows: DataFrame,
+        keys: tuple[str, ...],
+        needed: Collection[str] | None = None,
+        *,
+        sieve: bool = False,
     ) -> DataFrame:
         """One row per value of ``keys``, chosen by this feed's precedence."""
         typed = {rank.name: rank.column for rank in self.precedence if isinstance(rank, Cast)}
         names = [rank.name if isinstance(rank, Cast) else rank for rank in self.precedence]
-        return greatest_row(rows.select("*", *typed.values()), keys, names, needed).drop(*typed)
+        ranked = rows.select("*", *typed.values())
+        return greatest_row(ranked, keys, names, needed, sieve=sieve).drop(*typed)
 
 
 TRIPS = Feed(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions import times
 from spokehouse.functions.geo import geo_bucket, great_circle_distance
 from spokehouse.functions.labels import Bands, sentence_case
+from spokehouse.operators.compact import while_packed
 from spokehouse.operators.matching import temporal_match
 from spokehouse.operators.watermarks import NO_MARK, after_watermark
 from spokehouse.plans.calendar import Calendar
@@ -193,15 +194,19 @@ def fact_details(trips: DataFrame, calendar: Calendar) -> DataFrame:
 
 def trip_fact(trips: DataFrame, dimension: DataFrame, calendar: Calendar) -> DataFrame:
     """The fact rows for typed trips: counts and distance by date, reading and six attributes."""
-    return (
-        matched_trips(fact_details(trips, calendar), dimension)
-        .groupBy(*FACT_GRAIN)
-        .agg(
+
+    def totals(details: DataFrame) -> DataFrame:
+        groups = matched_trips(details, dimension).groupBy("_texts", "scd_dim_weather_id")
+        return groups.agg(
             F.expr("count(*) AS trip_count"),
             F.expr("max(start_time) AS max_start_time"),
             F.expr("sum(trip_distance_meters) / 1000 AS trip_distance_sum_km"),
         )
-    )
+
+    labels = [name for name in FACT_GRAIN if name != "scd_dim_weather_id"]
+    used = [*labels, *TRIP_PLACE, "start_time", "trip_distance_meters"]
+    fact = while_packed(fact_details(trips, calendar).select(*used), totals)
+    return fact.select(*FACT_GRAIN, "trip_count", "max_start_time", "trip_distance_sum_km")
 
 
 def distance_band_comparison(derived: DataFrame) -> DataFrame:

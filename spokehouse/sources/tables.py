@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.operators.cleaning import computed_once
+from spokehouse.operators.compact import while_packed
 from spokehouse.operators.merging import merge_by_key
 from spokehouse.sources.days import Days
 from spokehouse.sources.folders import Folder, Journal, escape_glob
@@ -197,8 +198,7 @@ class Table:
         write = uuid.uuid4().hex
         target, rows = f"{self.path}/data/{_WRITE}={write}", rows.withColumn(_DAY, self.day)
         if self._has_days:
-            # Keeps every task from writing a small file per day, and splits a hot day across many.
-            rows = rows.hint("rebalance", _DAY)
+            rows = while_packed(rows, _gathered_by_day)
         rows.write.partitionBy(_DAY).parquet(target)
         names = Folder(self.spark, target).names(f"{_DAY}=*")
         return {name.partition("=")[2]: [write] for name in names}
@@ -222,5 +222,10 @@ class Table:
         self._versions.add(following.number, asdict(following))
 
 
+def _gathered_by_day(rows: DataFrame) -> DataFrame:
+    """Keeps every task from writing a small file per day, and splits a hot day across many."""
+    return rows.hint("rebalance", _DAY).sortWithinPartitions(_DAY)
+
+
 def _day_of(name: str) -> date | None:
     return None if name == _UNDATED else date.fromisoformat(name)

@@ -23,7 +23,7 @@ from spokehouse.plans.feeds import TRIP_COLUMNS, TRIPS, WEATHER
 from spokehouse.session import concurrently, materialized
 from spokehouse.sources.days import Days
 from spokehouse.sources.tables import Table
-from spokehouse.streaming.sinks import for_each_batch, unseen
+from spokehouse.streaming.sinks import for_each_batch
 
 
 def keep_bronze_trips(
@@ -91,18 +91,17 @@ def keep_dim_weather(warehouse: Warehouse, readings: DataFrame) -> DataStreamWri
 def keep_fact_trips(warehouse: Warehouse, trips: DataFrame) -> DataStreamWriter:
     """Keep the fact current from raw trips, against the stored calendar and weather dimension.
 
-    New versions of a trip are appended to those seen. A batch's dates are then recomputed from the
-    winning versions, so a correction leaves its old group.
+    A batch is appended to the versions seen. Its dates are then recomputed from the winning
+    versions, so a correction leaves its old group, and a repeated row or batch counts once.
     """
     seen = warehouse.table("streams/fact_trips/seen", day=F.expr("date(start_time)"))
 
     def remember(keyed: DataFrame) -> list[date | None]:
-        days = seen.days_of(keyed)
-        seen.append(unseen(keyed, seen, Days.of(days)))
-        return days
+        seen.append(keyed)
+        return seen.days_of(keyed)
 
     def winning_trips(days: Days) -> DataFrame:
-        return staging.typed_trips(TRIPS.winners(seen.read(days), staging.TRIP_KEY))
+        return staging.typed_trips(TRIPS.winners(seen.read(days), staging.TRIP_KEY, sieve=True))
 
     def apply(batch: DataFrame, number: int) -> None:
         keyed, unkeyed = staging.keyed_trips(batch), staging.unkeyed_trips(batch)

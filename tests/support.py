@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import csv
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from pathlib import Path
+from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.jobs.warehouse import Warehouse
 from spokehouse.plans.feeds import TRIP_COLUMNS, TRIPS, WEATHER
@@ -82,6 +83,18 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], Any]) -> tuple[Any, int]:
+    """Run an action; return its result and the bytes that it wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    counters = context.env().metricsSystem().getSourcesByName("executor").head().metricRegistry()
+
+    def written() -> int:
+        return counters.counter("shuffleBytesWritten").getCount()
+
+    before = written()
+    return action(), written() - before
+
+
 def files_read(rows: DataFrame, table: Table) -> int:
     """Run a query, and count the files of ``table`` that its scans were left with."""
     rows.collect()
