@@ -62,7 +62,7 @@ def merge_readings(
 
 def bronze_readings(warehouse: Warehouse, days: Days | None = None) -> DataFrame:
     """Typed readings, one per time, straight from bronze."""
-    return staging.staged_feed(warehouse.bronze(WEATHER).read(days))
+    return staging.staged_feed(warehouse.bronze(WEATHER).read(days), sieve=True)
 
 
 def load_weather(warehouse: Warehouse, run: Run) -> None:
@@ -114,7 +114,7 @@ def rebuild_fact_days(
     since the last load, the trips that changed sides are moved in the same commit.
     """
     fact, calendar, history = warehouse.fact_trips, warehouse.calendar(), warehouse.history(TRIPS)
-    trips_on = trips_on or (lambda wanted: staging.staged_trips(history.read(wanted)))
+    trips_on = trips_on or (lambda wanted: staging.staged_trips(history.read(wanted), sieve=True))
     keyed_by = Calendar.parse(fact.version().notes.get("calendar", str(calendar)))
     moved = set()
     if keyed_by != calendar:

@@ -18,7 +18,7 @@ from spokehouse.plans.feeds import TRIPS
 from spokehouse.plans.lineage import fact_drift
 from spokehouse.plans.mart import dated_trips, derived_trips
 from spokehouse.plans.staging import END_POINT, START_POINT, staged_trips
-from spokehouse.plans.weather import changed_matches
+from spokehouse.plans.weather import changed_matches, changed_places
 from spokehouse.session import checkpoint, local_rows
 from spokehouse.sources.days import Days
 from spokehouse.sources.tables import Table
@@ -61,7 +61,7 @@ def rematch_weather(warehouse: Warehouse) -> DataFrame:
     """Merge all bronze readings, however late, and rebuild the dates where trips match anew.
 
     Returns those trips with their old and new weather id. A match never crosses midnight, so only
-    the days whose readings changed are looked at.
+    the places and days whose readings changed are looked at.
     """
     dimension = warehouse.dim_weather
     before = set_out(warehouse, "weather_repair_from", dimension)
@@ -69,8 +69,10 @@ def rematch_weather(warehouse: Warehouse) -> DataFrame:
     touched = merge_readings(warehouse, bronze_readings(warehouse))
     days = Days.of([*dimension.days_of(touched.where("merge_action = 'inserted'")), *unfinished])
 
-    trips = derived_trips(staged_trips(warehouse.history(TRIPS).read(days), START_POINT))
-    moved = changed_matches(trips, dimension.read(days, version=before), dimension.read(days))
+    versions = warehouse.history(TRIPS).read(days)
+    trips = derived_trips(staged_trips(versions, START_POINT, sieve=True))
+    old, new = dimension.read(days, version=before), dimension.read(days)
+    moved = changed_matches(trips, old, new, checkpoint(changed_places(old, new)))
     report = ["bike_id", "start_time", "dim_date_id_trip", "old_weather_id", "new_weather_id"]
     moved = checkpoint(dated_trips(moved, warehouse.calendar()).select(*report, "start_date"))
     moved_days = [day for (day,) in moved.select("start_date").distinct().collect()]

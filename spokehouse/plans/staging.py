@@ -3,6 +3,7 @@
 Only the key is typed before deduplication. The other columns are typed afterwards, so Spark parses
 just the winners, and just the columns that a query goes on to use. A caller that also lists the raw
 columns ``needed`` beyond the key keeps the ones to their right out of the scan and the shuffle.
+Loads, which need nearly all columns, ``sieve`` instead: only keys that repeat are then shuffled.
 """
 
 from __future__ import annotations
@@ -114,14 +115,18 @@ def typed_trips(raw: DataFrame) -> DataFrame:
 
 
 def staged_trips(
-    history: DataFrame, needed: Collection[str] | None = None, days: Days | None = None
+    history: DataFrame,
+    needed: Collection[str] | None = None,
+    days: Days | None = None,
+    *,
+    sieve: bool = False,
 ) -> DataFrame:
     """The current, typed trips, or those of ``days``. Of a key's spellings the last stored wins."""
     current = keyed_trips(current_versions(history))
     if days:
         current = current.where(days.hold("date(start_time)"))
     needed = TRIP_COLUMNS if needed is None else needed
-    winners = greatest_row(current, TRIP_KEY, ["scd_start_timestamp"], needed)
+    winners = greatest_row(current, TRIP_KEY, ["scd_start_timestamp"], needed, sieve=sieve)
     locations = (
         wkt_point(f"{end}_station_longitude", f"{end}_station_latitude")
         .substr(1, 255)
@@ -147,27 +152,37 @@ def untimed_weather(raw: DataFrame) -> DataFrame:
 
 
 def winning_readings(
-    raw: DataFrame, needed: Collection[str] | None = None, *, per_city: bool = False
+    raw: DataFrame,
+    needed: Collection[str] | None = None,
+    *,
+    per_city: bool = False,
+    sieve: bool = False,
 ) -> DataFrame:
     """One raw reading per typed time, or per typed time and city."""
     keys = {"reading_time": read_time("time_readable")}
     if per_city:
         keys["reading_city"] = read_long("city_id")
     keyed = computed_once(raw, *(column.alias(name) for name, column in keys.items()))
-    return WEATHER.winners(keyed.where("reading_time IS NOT NULL"), tuple(keys), needed).drop(*keys)
+    timed = keyed.where("reading_time IS NOT NULL")
+    return WEATHER.winners(timed, tuple(keys), needed, sieve=sieve).drop(*keys)
 
 
 def staged_weather(
-    history: DataFrame, needed: Collection[str] | None = None, *, per_city: bool = False
+    history: DataFrame,
+    needed: Collection[str] | None = None,
+    *,
+    per_city: bool = False,
+    sieve: bool = False,
 ) -> DataFrame:
     """The current, typed readings. Unless ``per_city``, simultaneous ones collapse into one."""
     needed = WEATHER.columns if needed is None else [*_TIME_AND_PLACE, *needed]
-    return typed_weather(winning_readings(current_versions(history), needed, per_city=per_city))
+    current = current_versions(history)
+    return typed_weather(winning_readings(current, needed, per_city=per_city, sieve=sieve))
 
 
-def staged_feed(bronze: DataFrame) -> DataFrame:
+def staged_feed(bronze: DataFrame, *, sieve: bool = False) -> DataFrame:
     """Typed readings, one per time, straight from bronze rather than from its history."""
-    return typed_weather(winning_readings(WEATHER.keyed(bronze)))
+    return typed_weather(winning_readings(WEATHER.keyed(bronze), sieve=sieve))
 
 
 def readings_lost_by_time_key(history: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from spokehouse.functions.times import hour_start, minute_diff, shifted
 from spokehouse.operators.cleaning import all_present
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.matching import interval_join
+from spokehouse.operators.sieve import split_by_keys
 from spokehouse.plans.mart import (
     CITY_PLACE,
     MATCH_TOLERANCE,
@@ -35,8 +36,33 @@ def candidate_readings(trips: DataFrame, dimension: DataFrame, how: str = "left"
     return pairs.withColumn("minute_diff", minute_diff("start_time", "time_readable"))
 
 
-def changed_matches(trips: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """The trips whose ``old_weather_id`` and ``new_weather_id`` in two dimensions differ."""
+def changed_places(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each place and ``start_date`` at which two dimensions offer trips different readings."""
+    before, after = (
+        readings_by_place(dimension, ["scd_dim_weather_id", f"{side} AS side"])
+        for side, dimension in enumerate((old, new))
+    )
+    return (
+        before.union(after)
+        .groupBy(*TRIP_PLACE, "time_readable", "scd_dim_weather_id")
+        .agg(F.expr("min(side) = max(side) AS one_sided"))
+        .where("one_sided")
+        .selectExpr(*TRIP_PLACE, "date(time_readable) AS start_date")
+        .distinct()
+    )
+
+
+def changed_matches(
+    trips: DataFrame, old: DataFrame, new: DataFrame, places: DataFrame | None = None
+) -> DataFrame:
+    """The trips whose ``old_weather_id`` and ``new_weather_id`` in two dimensions differ.
+
+    Given their stored :func:`changed_places`, trips and readings elsewhere need not be matched.
+    """
+    if places is not None:
+        cities = places.toDF(*CITY_PLACE, "date_readable")
+        trips, _ = split_by_keys(trips, places, places.columns)
+        old, new = (split_by_keys(rows, cities, cities.columns)[0] for rows in (old, new))
     for name, dimension in (("old_weather_id", old), ("new_weather_id", new)):
         trips = (
             matched_trips(trips, dimension)

@@ -134,16 +134,18 @@ class Export:
 
     def store_dimensions(self, warehouse: Warehouse) -> None:
         """Write the calendar and the first weather dimension, leaving the marks alone."""
+        readings = staging.staged_weather(self.table("weather_snapshot"), sieve=True)
         concurrently(
             self.spark,
             lambda: publish_calendar(warehouse),
-            lambda: warehouse.dim_weather.overwrite(self.dim_weather()),
+            lambda: warehouse.dim_weather.overwrite(mart.weather_dimension(readings)),
         )
 
     def store_gold(self, warehouse: Warehouse, trips: DataFrame | None = None) -> None:
         """Write and release the gold tables, which an export omits, for all trips or for some."""
         self.store_dimensions(warehouse)
-        trips = self.staged_trips() if trips is None else trips
+        if trips is None:
+            trips = staging.staged_trips(self.table("trips_snapshot"), sieve=True)
         store_fact(warehouse, trips)
         warehouse.release_gold()
 

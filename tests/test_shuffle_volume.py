@@ -3,13 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.jobs import gold
+from spokehouse.operators import history
+from spokehouse.plans import mart, staging, weather
 from spokehouse.plans.feeds import TRIPS
 from spokehouse.queries.export import Export
 from spokehouse.queries.streams import feed
 from spokehouse.session import checkpoint
 from spokehouse.sources.replay import Replay, out_of_order
 from spokehouse.streaming import layers
-from tests.support import shuffled_bytes, trip, tuples
+from tests.support import at, reading, shuffled_bytes, trip, tuples
 
 COUNT = 8000
 
@@ -60,3 +63,24 @@ def test_the_fact_stream_shuffles_raw_rows_only_to_store_them(
     _, moved = passes(feed, layers.keep_fact_trips, warehouse, replay)
     assert moved < 2.5
     assert warehouse.fact_trips.read().agg(F.sum("trip_count")).first()[0] == COUNT
+
+
+@pytest.fixture(scope="module")
+def versions(trips):
+    return checkpoint(history.open_versions(trips, TRIPS.keys, at("2019-02-01")))
+
+
+def test_rebuilding_a_date_does_not_shuffle_its_raw_trips(warehouse, exports, versions, passes):
+    Export(warehouse.spark, exports["empty"]).store_dimensions(warehouse)
+    warehouse.history(TRIPS).overwrite(versions)
+    _, moved = passes(gold.rebuild_fact_days, warehouse, [at("2019-01-01").date()])
+    assert moved < 1
+    assert warehouse.fact_trips.read().agg(F.sum("trip_count")).first()[0] == COUNT
+
+
+def test_only_places_and_days_with_other_readings_are_matched_again(raw):
+    kept = [reading("2019-01-01 10:00:00"), reading("2019-01-02 10:00:00")]
+    late = reading("2019-01-02 09:00:00", city_latitude="50")
+    typed = map(staging.typed_weather, (raw(*kept), raw(*kept, late)))
+    old, new = map(mart.weather_dimension, typed)
+    assert tuples(weather.changed_places(old, new)) == [(50, -74, at("2019-01-02").date())]
