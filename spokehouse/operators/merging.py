@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from spokehouse.functions.names import quoted, quoted_list
 from spokehouse.operators.joins import lookup
+from spokehouse.operators.sieve import split_by_keys
 
 
 def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,9 +28,10 @@ def merge_by_key(
 ) -> DataFrame:
     """``reduce`` the batch together with the target rows of its keys; the others pass through."""
     sent = batch.select(*map(quoted, keys)).distinct()
-    met, untouched = (lookup(target, sent, keys, how, null_safe=True) for how in ("semi", "anti"))
+    candidates, untouched = split_by_keys(target, batch, keys)
+    met, missed = (lookup(candidates, sent, keys, how, null_safe=True) for how in ("semi", "anti"))
     reduced = reduce(met.unionByName(batch, allowMissingColumns=True))
-    return untouched.unionByName(reduced, allowMissingColumns=True)
+    return missed.unionByName(untouched).unionByName(reduced, allowMissingColumns=True)
 
 
 def new_rows(batch: DataFrame, target: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.jobs import gold
-from spokehouse.operators import history
+from spokehouse.operators import history, merging
 from spokehouse.plans import mart, staging, weather
 from spokehouse.plans.feeds import TRIPS
 from spokehouse.queries.export import Export
@@ -84,3 +84,16 @@ def test_only_places_and_days_with_other_readings_are_matched_again(raw):
     typed = map(staging.typed_weather, (raw(*kept), raw(*kept, late)))
     old, new = map(mart.weather_dimension, typed)
     assert tuples(weather.changed_places(old, new)) == [(50, -74, at("2019-01-02").date())]
+
+
+@pytest.fixture(scope="module")
+def corrections(trips):
+    """Ten of the trips, sent again in a later file."""
+    return checkpoint(trips.where("length(bikeid) = 1").withColumn("meta_filename", F.lit("b.csv")))
+
+
+def test_a_merge_does_not_shuffle_other_keys(trips, corrections, passes):
+    merged = merging.merge_by_key(trips, corrections, TRIPS.keys, TRIPS.latest)
+    rows, moved = passes(checkpoint, merged)
+    assert moved < 0.3
+    assert tuples(rows.groupBy("meta_filename").count()) == [("a.csv", COUNT - 10), ("b.csv", 10)]
