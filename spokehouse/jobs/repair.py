@@ -41,7 +41,7 @@ def repair_trips(warehouse: Warehouse, run: Run) -> DataFrame:
 
     def figures(version: int | None, suffix: str) -> DataFrame:
         versions = history.read(Days.of(days), version=version)
-        trips = derived_trips(staged_trips(versions, [*START_POINT, *END_POINT]))
+        trips = derived_trips(staged_trips(versions, [*START_POINT, *END_POINT], sieve=True))
         return trips.groupBy("start_date").agg(
             F.expr(f"count(*) AS trips_{suffix}"),
             F.expr(f"sum(trip_distance_meters) / 1000 AS km_{suffix}"),

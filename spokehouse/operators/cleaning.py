@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.names import normalize_name, quoted, quoted_list, text_literal
+from spokehouse.functions.names import normalize_name, quoted, text_literal
+from spokehouse.operators.compact import packed, packed_parts, unpacked
 from spokehouse.operators.sieve import split_repeated
 
 
@@ -90,17 +92,35 @@ def greatest_row(
     while needed is not None and ranked and ranked[-1] not in needed:
         ranked.pop()
     if ranked:
-        winner = F.expr(f"max(struct({quoted_list(ranked)})) AS _winner")
-        winners = rows.groupBy(*map(quoted, keys)).agg(winner)
+        winners = _greatest_values(rows, keys, ranked)
     else:
         winners = rows.selectExpr(*map(quoted, keys)).distinct()
 
     def value(name: str, kind: str) -> str:
-        if name in keys:
+        if name in keys or name in ranked:
             return quoted(name)
-        if name in ranked:
-            return f"_winner.{quoted(name)}"
         error = text_literal(f"{name} is used, but was not listed as needed.")
         return f"CAST(raise_error({error}) AS {kind}) AS {quoted(name)}"
 
     return winners.selectExpr(*(value(name, kind) for name, kind in rows.dtypes))
+
+
+def _greatest_values(rows: DataFrame, keys: Sequence[str], ranked: Sequence[str]) -> DataFrame:
+    """Each key with its greatest ``ranked`` columns. Neighbouring texts are shuffled as one."""
+    kinds, groups = dict(rows.dtypes), list(map(quoted, keys))
+    fields, joined, split, values = [], {}, {}, {}
+    for is_text, run in groupby(ranked, key=lambda name: kinds.get(name) == "string"):
+        names = list(map(quoted, run))
+        if is_text and len(names) > 1:
+            field = f"_texts{len(fields)}"
+            fields.append(field)
+            joined[field] = F.expr(packed(names))
+            split[field] = packed_parts(f"_winner.{field}", len(names))
+            values |= {name: unpacked(field, place) for place, name in enumerate(names)}
+        else:
+            fields += names
+            values |= {name: f"_winner.{name}" for name in names}
+    winner = F.expr(f"max(struct({', '.join(fields)})) AS _winner")
+    winners = rows.withColumns(joined).groupBy(*groups).agg(winner).withColumns(split)
+    others = (f"{value} AS {name}" for name, value in values.items() if name not in groups)
+    return winners.selectExpr(*groups, *others)

@@ -18,6 +18,7 @@ from spokehouse.functions.names import normalize_name, quoted, quoted_list, text
 from spokehouse.functions.parsing import read_time
 from spokehouse.functions.times import epoch_millis, moment_literal, parse_moment
 from spokehouse.operators.cleaning import all_present, computed_once, greatest_row, with_spelling
+from spokehouse.operators.compact import packed
 from spokehouse.operators.joins import lookup
 from spokehouse.session import checkpoint
 
@@ -109,12 +110,21 @@ def detect_changes(source: DataFrame, history: DataFrame, keys: Sequence[str]) -
     row exactly if those two do, so the join is one to one, even for a hot key.
     """
     source = with_spelling(source, keys)
-    row = f"struct({quoted_list(_tracked(source, keys) or keys)})"
-    extremes = [f"min({row}) AS _low", f"max({row}) AS _high"]
-    packed = source.selectExpr(*map(quoted, keys), f"{row} AS _sent")
-    return packed.join(_summary(history, source, keys, extremes), list(keys), "full").selectExpr(
+    current, tracked = _current_like(history, source), _tracked(source, keys) or keys
+    shared_types = set(source.dtypes) & set(current.dtypes)
+
+    def row(prefix: str) -> str:
+        values = {prefix + quoted(name): (name, "string") in shared_types for name in tracked}
+        texts = [value for value, is_text in values.items() if is_text]
+        others = [value for value, is_text in values.items() if not is_text]
+        return f"struct({', '.join([packed(texts), *others] if texts else others)})"
+
+    extremes = ["min(_row) AS _low", "max(_row) AS _high"]
+    stored = _summary(current.withColumn("_row", F.expr(row(""))), keys, extremes)
+    sent = source.selectExpr(*map(quoted, keys), f"struct({quoted_list(tracked)}) AS _sent")
+    return sent.join(stored, list(keys), "full").selectExpr(
         *(quoted(name) if name in keys else f"_sent.{quoted(name)}" for name in source.columns),
-        _change_type("_sent != _low OR _sent != _high"),
+        _change_type(f"_low != _high OR _low != {row('_sent.')}"),
     )
 
 
@@ -133,7 +143,7 @@ def describe_changes(source: DataFrame, history: DataFrame, keys: Sequence[str])
         names.append(f"IF({same}, NULL, {text_literal(name)})")
     return (
         source.selectExpr("*", "true AS _sent")
-        .join(_summary(history, source, keys, extremes), list(keys), "full")
+        .join(_summary(_current_like(history, source), keys, extremes), list(keys), "full")
         .selectExpr("*", f"concat_ws(',', {', '.join(names) or 'NULL'}) AS _names")
         .selectExpr(
             *map(quoted, keys),
@@ -202,17 +212,20 @@ def _tracked(source: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in source.columns if name not in keys]
 
 
-def _summary(
-    history: DataFrame, source: DataFrame, keys: Sequence[str], aggregates: Sequence[str]
-) -> DataFrame:
-    """``current_rows`` and further aggregates of the source's columns, per current key."""
+def _current_like(history: DataFrame, source: DataFrame) -> DataFrame:
+    """The current versions with all the source's columns, null where the history lacks them."""
     history = with_spelling(history, source.columns)
     added = {
         column.name: F.lit(None).cast(column.dataType)
         for column in source.schema
         if column.name not in history.columns
     }
-    per_key = current_versions(history).withColumns(added).groupBy(*map(quoted, keys))
+    return current_versions(history).withColumns(added)
+
+
+def _summary(current: DataFrame, keys: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
+    """``current_rows`` and further aggregates, per key of the ``current`` versions."""
+    per_key = current.groupBy(*map(quoted, keys))
     return per_key.agg(*map(F.expr, ["count(*) AS current_rows", *aggregates]))
 
 

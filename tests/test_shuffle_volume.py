@@ -97,3 +97,10 @@ def test_a_merge_does_not_shuffle_other_keys(trips, corrections, passes):
     rows, moved = passes(checkpoint, merged)
     assert moved < 0.3
     assert tuples(rows.groupBy("meta_filename").count()) == [("a.csv", COUNT - 10), ("b.csv", 10)]
+
+
+def test_both_sides_of_a_comparison_travel_in_compact_form(trips, versions, corrections, passes):
+    source = TRIPS.latest(trips.union(corrections))
+    rows, moved = passes(checkpoint, history.pending_changes(source, versions, TRIPS.grouping_keys))
+    assert moved < 2.2
+    assert tuples(rows, "change_type") == [("changed",)] * 10
