@@ -86,7 +86,7 @@ def stale_dates(warehouse: Warehouse) -> DataFrame:
 
     A refresh leaves dates behind the mark alone, even if its snapshot changed their trips.
     """
-    expected = fact_rows(warehouse, staged_trips(warehouse.history(TRIPS).read()))
+    expected = fact_rows(warehouse, staged_trips(warehouse.history(TRIPS).read(), sieve=True))
     return fact_drift(warehouse.fact_trips.read(), expected)
 
 

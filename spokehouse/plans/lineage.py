@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.parsing import read_time
 from spokehouse.operators.cleaning import all_present
+from spokehouse.operators.compact import while_packed
 from spokehouse.operators.history import ExtractWindow, describe_changes, detect_changes
 from spokehouse.plans.feeds import TRIPS, Feed
 from spokehouse.plans.mart import FACT_GRAIN
@@ -109,10 +110,14 @@ def fact_drift(stored: DataFrame, expected: DataFrame) -> DataFrame:
                AND (old.km <=> new.km OR abs(old.km - new.km) <= 1e-9 * new.km)"""
     old = stored.selectExpr(*FACT_GRAIN, f"{figures} AS old")
     new = expected.selectExpr(*FACT_GRAIN, f"{figures} AS new")
+
+    def side_by_side(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy(*rows.drop("old", "new").columns)
+        return groups.agg(F.max("old").alias("old"), F.max("new").alias("new"))
+
+    both = old.unionByName(new, allowMissingColumns=True)
     return (
-        old.unionByName(new, allowMissingColumns=True)
-        .groupBy(*FACT_GRAIN)
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        while_packed(both, side_by_side, using=["dim_date_id_trip"])
         .groupBy("dim_date_id_trip")
         .agg(
             F.expr("coalesce(sum(old.trips), 0) AS stored_trips"),

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.jobs import gold
+from spokehouse.jobs import gold, repair
 from spokehouse.operators import history, merging
 from spokehouse.plans import mart, staging, weather
 from spokehouse.plans.feeds import TRIPS
@@ -104,3 +104,12 @@ def test_both_sides_of_a_comparison_travel_in_compact_form(trips, versions, corr
     rows, moved = passes(checkpoint, history.pending_changes(source, versions, TRIPS.grouping_keys))
     assert moved < 2.2
     assert tuples(rows, "change_type") == [("changed",)] * 10
+
+
+def test_finding_stale_dates_does_not_shuffle_raw_trips(warehouse, exports, versions, passes):
+    warehouse.history(TRIPS).overwrite(versions)
+    loaded = staging.staged_trips(versions.where("bikeid != '0'"))
+    Export(warehouse.spark, exports["empty"]).store_gold(warehouse, loaded)
+    rows, moved = passes(checkpoint, repair.stale_dates(warehouse))
+    assert moved < 1
+    assert tuples(rows) == [("20190101", COUNT - 1, COUNT, 1)]
