@@ -17,6 +17,7 @@ from spokehouse.jobs.gold import rebuild_fact_days
 from spokehouse.jobs.ingest import TRIP_QUARANTINE, trip_landing
 from spokehouse.jobs.warehouse import Warehouse
 from spokehouse.operators.cleaning import greatest_row
+from spokehouse.operators.sieve import split_repeated
 from spokehouse.operators.watermarks import NO_MARK
 from spokehouse.plans import mart, staging
 from spokehouse.plans.feeds import TRIP_COLUMNS, TRIPS, WEATHER
@@ -55,14 +56,16 @@ def keep_trip_versions(warehouse: Warehouse, trips: DataFrame) -> DataStreamWrit
     """Keep one version of each raw trip per file that sent it, in the order of the file names."""
 
     def renumber(rows: DataFrame) -> DataFrame:
+        repeated, alone = split_repeated(rows.select(*trips.columns), TRIPS.keys)
         # Copies are gone before the window, which then holds one row per file at most.
-        versions = greatest_row(rows.select(*trips.columns), [*TRIPS.keys, "meta_filename"])
+        versions = greatest_row(repeated, [*TRIPS.keys, "meta_filename"])
         by_file = Window.partitionBy(*TRIPS.keys).orderBy("meta_filename")
-        return versions.select(
+        numbered = versions.select(
             "*",
             F.row_number().over(by_file).alias("version_no"),
             F.lead("meta_filename").over(by_file).alias("replaced_by_file"),
-        ).withColumn("scd_is_current", F.col("replaced_by_file").isNull())
+        ).unionByName(alone.withColumn("version_no", F.lit(1)), allowMissingColumns=True)
+        return numbered.withColumn("scd_is_current", F.col("replaced_by_file").isNull())
 
     def apply(batch: DataFrame, number: int) -> None:
         merge = partial(trip_versions(warehouse).merge, TRIPS.keyed(batch), TRIPS.keys, renumber)

@@ -113,3 +113,13 @@ def test_finding_stale_dates_does_not_shuffle_raw_trips(warehouse, exports, vers
     rows, moved = passes(checkpoint, repair.stale_dates(warehouse))
     assert moved < 1
     assert tuples(rows) == [("20190101", COUNT - 1, COUNT, 1)]
+
+
+def test_only_resent_trips_are_shuffled_to_number_their_versions(
+    warehouse, trips, corrections, passes, tmp_path
+):
+    replay = Replay(trips.union(corrections), F.lit(1), str(tmp_path / "inbox"))
+    _, moved = passes(feed, layers.keep_trip_versions, warehouse, replay)
+    assert moved < 1.5
+    rows = layers.trip_versions(warehouse).read().groupBy("version_no", "scd_is_current").count()
+    assert tuples(rows) == [(1, False, 10), (1, True, COUNT - 10), (2, True, 10)]
