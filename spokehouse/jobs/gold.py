@@ -69,7 +69,7 @@ def load_weather(warehouse: Warehouse, run: Run) -> None:
     """Merge the history's readings past the mark, then move the mark to its latest time."""
     history = warehouse.history(WEATHER)
     mark = warehouse.mark(DIM_WEATHER_MARK) if warehouse.dim_weather.exists() else NO_MARK
-    readings = staging.staged_weather(history.read(_since(mark)))
+    readings = staging.staged_weather(history.read(_since(mark)), sieve=True)
     _, latest = concurrently(
         warehouse.spark,
         lambda: merge_readings(warehouse, readings, mark),
@@ -144,7 +144,7 @@ def load_trips(warehouse: Warehouse, run: Run) -> set[date | None]:
     history, fact = warehouse.history(TRIPS), warehouse.fact_trips
     replaced: set[date | None] = set()
     if not fact.exists():
-        store_fact(warehouse, staging.staged_trips(history.read()), loaded_by=run.id)
+        store_fact(warehouse, staging.staged_trips(history.read(), sieve=True), loaded_by=run.id)
     elif fact.version().notes.get("loaded_by") != run.id:
         days = history.days_of(unloaded_trips(warehouse))
         replaced = rebuild_fact_days(warehouse, days, loaded_by=run.id)

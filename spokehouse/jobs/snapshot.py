@@ -112,11 +112,13 @@ def snapshot_feed(
         days = Days.between(window.start.date(), window.end.date())
     elif window and drop_missing:
         raise InvalidSnapshot("Missing keys can only be told in a window over a key column.")
-    source = feed.latest(warehouse.bronze(feed).read(days))
+    updating = is_history(history.columns())
+    # An update joins the source by key, so only a first load can do without that shuffle.
+    source = feed.latest(warehouse.bronze(feed).read(days), sieve=not updating)
     source = window.select(source) if window else source
     quarantine = partial(quarantine_keyless, warehouse, run, feed, days)
 
-    if is_history(history.columns()):
+    if updating:
         stored = history.read(days)
         stored = window.select(stored) if window and drop_missing else stored
         pending = pending_changes(source, stored, feed.grouping_keys, drop_missing=drop_missing)

@@ -100,9 +100,9 @@ class Feed:
         keyed = rows.where(self._has_key())
         return empty_as_null(keyed) if self.empty_is_null else keyed
 
-    def latest(self, rows: DataFrame) -> DataFrame:
+    def latest(self, rows: DataFrame, *, sieve: bool = False) -> DataFrame:
         """The row that counts for each key. Keyless rows are left out."""
-        return self.winners(self.keyed(rows), self.grouping_keys)
+        return self.winners(self.keyed(rows), self.grouping_keys, sieve=sieve)
 
     def winners(
         self,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.names import quoted_list
+from spokehouse.operators.compact import while_packed
 from spokehouse.operators.sequences import numbered
 from spokehouse.sources.csv_files import CSV_DIALECT
 from spokehouse.sources.folders import Folder, escape_glob
@@ -52,9 +53,9 @@ def restore_files(lines: DataFrame, root: str) -> str:
 
 def export_csv(rows: DataFrame, file_column: Column | str, folder: str) -> str:
     """Write one CSV export per value of ``file_column``; an oversized one comes in parts."""
+    exports = rows.withColumn("export", F.xxhash64(file_column))
     (
-        rows.withColumn("export", F.xxhash64(file_column))
-        .hint("rebalance", "export")
+        while_packed(exports, lambda compact: compact.hint("rebalance", "export"))
         .write.partitionBy("export")
         .options(**CSV_DIALECT, quoteAll=True)
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -4,13 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.jobs import gold, repair
+from spokehouse.jobs.runs import Run
+from spokehouse.jobs.snapshot import snapshot_feed
 from spokehouse.operators import history, merging
 from spokehouse.plans import mart, staging, weather
 from spokehouse.plans.feeds import TRIPS
 from spokehouse.queries.export import Export
 from spokehouse.queries.streams import feed
 from spokehouse.session import checkpoint
-from spokehouse.sources.replay import Replay, out_of_order
+from spokehouse.sources.replay import Replay, export_csv, out_of_order
 from spokehouse.streaming import layers
 from tests.support import at, reading, shuffled_bytes, trip, tuples
 
@@ -123,3 +125,16 @@ def test_only_resent_trips_are_shuffled_to_number_their_versions(
     assert moved < 1.5
     rows = layers.trip_versions(warehouse).read().groupBy("version_no", "scd_is_current").count()
     assert tuples(rows) == [(1, False, 10), (1, True, COUNT - 10), (2, True, 10)]
+
+
+def test_a_first_snapshot_shuffles_rows_only_to_store_them(warehouse, trips, passes):
+    warehouse.bronze(TRIPS).overwrite(trips)
+    changes, moved = passes(snapshot_feed, warehouse, Run(), TRIPS)
+    assert moved < 1.3
+    assert changes.total("new") == COUNT
+
+
+def test_csv_exports_gather_their_rows_in_compact_form(trips, passes, tmp_path):
+    folder, moved = passes(export_csv, trips, "meta_filename", str(tmp_path / "csv"))
+    assert moved < 0.8
+    assert trips.sparkSession.read.csv(folder, header=True).count() == COUNT
