@@ -155,18 +155,20 @@ def load_trips(warehouse: Warehouse, run: Run) -> set[date | None]:
 def load_data_mart(warehouse: Warehouse, run: Run, *, strict: bool = False) -> None:
     """Load the weather dimension, then the fact that refers to it, and release both to reports.
 
-    With ``strict``, nothing is loaded if any current value is unreadable.
+    With ``strict``, nothing is loaded if any current value is unreadable. A restarted run that has
+    stored its fact does not repeat what came before that.
     """
     with warehouse.log.step(run, LOAD_DATA_MART):
         if strict:
             staging.require_readable(*(warehouse.history(feed).read() for feed in (TRIPS, WEATHER)))
-        new_days = _since(warehouse.mark(FACT_TRIPS_MARK))
-        concurrently(
-            warehouse.spark,
-            lambda: load_weather(warehouse, run),
-            lambda: quarantine_unstageable(warehouse, run, WEATHER, Days.of([None])),
-            lambda: quarantine_unstageable(warehouse, run, TRIPS, new_days),
-        )
+        if warehouse.fact_trips.version().notes.get("loaded_by") != run.id:
+            new_days = _since(warehouse.mark(FACT_TRIPS_MARK))
+            concurrently(
+                warehouse.spark,
+                lambda: load_weather(warehouse, run),
+                lambda: quarantine_unstageable(warehouse, run, WEATHER, Days.of([None])),
+                lambda: quarantine_unstageable(warehouse, run, TRIPS, new_days),
+            )
         load_trips(warehouse, run)
         warehouse.release_gold()
 

@@ -3,18 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.jobs import gold, repair
+from spokehouse.jobs import deploy, gold, repair
 from spokehouse.jobs.runs import Run
 from spokehouse.jobs.snapshot import snapshot_feed
 from spokehouse.operators import history, merging
 from spokehouse.plans import mart, staging, weather
 from spokehouse.plans.feeds import TRIPS
 from spokehouse.queries.export import Export
+from spokehouse.queries.gold import DrillWarehouse, StoppedBeforeFactMark
 from spokehouse.queries.streams import feed
 from spokehouse.session import checkpoint
 from spokehouse.sources.replay import Replay, export_csv, out_of_order
 from spokehouse.streaming import layers
-from tests.support import at, reading, shuffled_bytes, trip, tuples
+from tests.support import at, reading, shuffled_bytes, stop, trip, tuples
 
 COUNT = 8000
 
@@ -138,3 +139,16 @@ def test_csv_exports_gather_their_rows_in_compact_form(trips, passes, tmp_path):
     folder, moved = passes(export_csv, trips, "meta_filename", str(tmp_path / "csv"))
     assert moved < 0.8
     assert trips.sparkSession.read.csv(folder, header=True).count() == COUNT
+
+
+def test_a_restart_behind_the_fact_only_moves_the_mark(spark, exports, monkeypatch):
+    export, run = Export(spark, exports["awkward"]), Run()
+    warehouse = export.warehouse("trips_snapshot", "weather_snapshot")
+    deploy.publish_calendar(warehouse)
+    with pytest.raises(StoppedBeforeFactMark):
+        gold.load_data_mart(DrillWarehouse(spark, warehouse.root), run)
+    monkeypatch.setattr(gold, "load_weather", stop)
+    monkeypatch.setattr(gold, "quarantine_unstageable", stop)
+    gold.load_data_mart(warehouse, run)
+    latest = warehouse.gold().fact_trips.agg(F.max("max_start_time")).first()[0]
+    assert warehouse.mark(gold.FACT_TRIPS_MARK) == latest
