@@ -16,8 +16,9 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
 
     ``batch`` holds one row per key. A null key part matches a null one.
     """
-    untouched = lookup(target, batch.select(*map(quoted, keys)), keys, "anti", null_safe=True)
-    return untouched.unionByName(batch, allowMissingColumns=True)
+    candidates, untouched = split_by_keys(target, batch, keys)
+    missed = lookup(candidates, batch.select(*map(quoted, keys)), keys, "anti", null_safe=True)
+    return missed.unionByName(untouched).unionByName(batch, allowMissingColumns=True)
 
 
 def merge_by_key(

@@ -152,3 +152,9 @@ def test_a_restart_behind_the_fact_only_moves_the_mark(spark, exports, monkeypat
     gold.load_data_mart(warehouse, run)
     latest = warehouse.gold().fact_trips.agg(F.max("max_start_time")).first()[0]
     assert warehouse.mark(gold.FACT_TRIPS_MARK) == latest
+
+
+def test_an_upsert_does_not_shuffle_other_keys(trips, corrections, passes):
+    rows, moved = passes(checkpoint, merging.upsert_by_key(trips, corrections, TRIPS.keys))
+    assert moved < 0.3
+    assert tuples(rows.groupBy("meta_filename").count()) == [("a.csv", COUNT - 10), ("b.csv", 10)]
