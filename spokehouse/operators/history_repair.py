@@ -12,6 +12,7 @@ from spokehouse.functions.times import moment_literal
 from spokehouse.operators.cleaning import all_present, greatest_row
 from spokehouse.operators.history import current_versions
 from spokehouse.operators.joins import lookup
+from spokehouse.operators.sieve import split_by_keys
 
 _START, _END, _CURRENT = "scd_start_timestamp", "scd_end_timestamp", "scd_is_current"
 
@@ -43,13 +44,16 @@ def keys_to_mend(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 def versions_to_restore(remaining: DataFrame, removed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The latest remaining version of each key whose last current row is among the ``removed``."""
     bereft = current_versions(removed).select(*map(quoted, keys)).distinct()
-    best = greatest_row(lookup(remaining, bereft, keys, "semi"), keys, [_CURRENT, _START])
+    candidates, _ = split_by_keys(remaining, bereft, keys)
+    best = greatest_row(lookup(candidates, bereft, keys, "semi"), keys, [_CURRENT, _START])
     return best.where(~F.col(_CURRENT))
 
 
 def reopened(history: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The history with one copy of each of ``versions`` made current."""
     their_keys = versions.select(*map(quoted, keys))
-    siblings = lookup(history, their_keys, keys, "semi").exceptAll(versions)
+    candidates, untouched = split_by_keys(history, versions, keys)
+    missed = lookup(candidates, their_keys, keys, "anti")
+    siblings = lookup(candidates, their_keys, keys, "semi").exceptAll(versions)
     opened = versions.withColumns({_END: moment_literal(None), _CURRENT: F.lit(True)})
-    return lookup(history, their_keys, keys, "anti").unionByName(siblings).unionByName(opened)
+    return missed.unionByName(untouched).unionByName(siblings).unionByName(opened)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokehouse.jobs import deploy, gold, repair
 from spokehouse.jobs.runs import Run
 from spokehouse.jobs.snapshot import snapshot_feed
-from spokehouse.operators import history, merging
+from spokehouse.operators import history, history_repair, merging
 from spokehouse.plans import mart, staging, weather
 from spokehouse.plans.feeds import TRIPS
 from spokehouse.queries.export import Export
@@ -158,3 +158,13 @@ def test_an_upsert_does_not_shuffle_other_keys(trips, corrections, passes):
     rows, moved = passes(checkpoint, merging.upsert_by_key(trips, corrections, TRIPS.keys))
     assert moved < 0.3
     assert tuples(rows.groupBy("meta_filename").count()) == [("a.csv", COUNT - 10), ("b.csv", 10)]
+
+
+def test_restoring_versions_does_not_shuffle_other_keys(versions, passes):
+    closed = versions.withColumn("scd_is_current", F.lit(False))
+    removed = versions.where("length(bikeid) = 1")
+    restored = history_repair.versions_to_restore(closed, removed, TRIPS.keys)
+    restored, to_find = passes(checkpoint, restored)
+    rows, to_reopen = passes(checkpoint, history_repair.reopened(closed, restored, TRIPS.keys))
+    assert to_find + to_reopen < 0.3
+    assert tuples(rows.groupBy("scd_is_current").count()) == [(False, COUNT - 10), (True, 10)]
