@@ -20,6 +20,7 @@ from spokehouse.functions.times import epoch_millis, moment_literal, parse_momen
 from spokehouse.operators.cleaning import all_present, computed_once, greatest_row, with_spelling
 from spokehouse.operators.compact import packed
 from spokehouse.operators.joins import lookup
+from spokehouse.operators.sieve import split_by_keys
 from spokehouse.session import checkpoint
 
 SCD_COLUMNS = ("scd_key", "scd_start_timestamp", "scd_end_timestamp", "scd_is_current")
@@ -179,12 +180,14 @@ def apply_changes(
     outcomes = changes.where("change_type != 'new'").select(*map(quoted, keys), "change_type")
     closing = F.expr("scd_is_current AND change_type <=> 'changed'")
     ended = F.when(closing, moment_literal(run_time)).otherwise(F.col("scd_end_timestamp"))
+    candidates, untouched = split_by_keys(history, outcomes, keys)
     kept = (
-        lookup(history, outcomes, keys, null_safe=True)
+        lookup(candidates, outcomes, keys, null_safe=True)
         .where("NOT (scd_is_current <=> true AND change_type <=> 'missing')")
         .withColumns(
             {"scd_end_timestamp": ended, "scd_is_current": F.col("scd_is_current") & ~closing}
         )
+        .unionByName(untouched, allowMissingColumns=True)
     )
     offset = f"IF(change_type = 'changed', {replacement_offset}, 0)"
     opened = open_versions(changes.where("change_type != 'missing'"), keys, run_time, offset)

@@ -168,3 +168,11 @@ def test_restoring_versions_does_not_shuffle_other_keys(versions, passes):
     rows, to_reopen = passes(checkpoint, history_repair.reopened(closed, restored, TRIPS.keys))
     assert to_find + to_reopen < 0.3
     assert tuples(rows.groupBy("scd_is_current").count()) == [(False, COUNT - 10), (True, 10)]
+
+
+def test_closing_versions_does_not_shuffle_other_keys(versions, corrections, passes):
+    changes = corrections.withColumn("change_type", F.lit("changed"))
+    updated = history.apply_changes(versions, changes, TRIPS.keys, at("2019-03-01"))
+    rows, moved = passes(checkpoint, updated)
+    assert moved < 0.3
+    assert tuples(rows.groupBy("scd_is_current").count()) == [(False, 10), (True, COUNT)]
