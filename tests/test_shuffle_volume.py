@@ -176,3 +176,11 @@ def test_closing_versions_does_not_shuffle_other_keys(versions, corrections, pas
     rows, moved = passes(checkpoint, updated)
     assert moved < 0.3
     assert tuples(rows.groupBy("scd_is_current").count()) == [(False, 10), (True, COUNT)]
+
+
+def test_dropping_missing_keys_shuffles_no_row_in_full(warehouse, trips, versions, passes):
+    warehouse.bronze(TRIPS).overwrite(trips.where("length(bikeid) > 1"))
+    warehouse.history(TRIPS).overwrite(versions)
+    changes, moved = passes(snapshot_feed, warehouse, Run(), TRIPS, drop_missing=True)
+    assert moved < 3.2
+    assert (changes.total("missing"), warehouse.history(TRIPS).read().count()) == (10, COUNT - 10)
