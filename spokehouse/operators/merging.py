@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokehouse.functions.names import quoted, quoted_list
 from spokehouse.operators.joins import lookup
@@ -38,11 +39,13 @@ def merge_by_key(
 def new_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
     """The distinct rows of ``batch`` that ``target`` lacks.
 
-    An anti join would shuffle the target. Narrowing it first lets a small batch be broadcast.
+    One aggregation drops both repeats and known rows. Of the target, only rows that may be in the
+    batch take part in it.
     """
-    distinct, columns = batch.distinct(), batch.columns
-    known = lookup(target.select(*map(quoted, columns)), distinct, columns, "semi", null_safe=True)
-    return lookup(distinct, known, columns, "anti", null_safe=True)
+    columns = list(map(quoted, batch.columns))
+    known, _ = split_by_keys(target.to(batch.schema.toNullable()), batch, batch.columns)
+    both = batch.selectExpr("*", "true AS _new").union(known.selectExpr("*", "false"))
+    return both.groupBy(*columns).agg(F.expr("every(_new) AS _new")).where("_new").drop("_new")
 
 
 def merge_changes(

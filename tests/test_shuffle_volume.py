@@ -184,3 +184,11 @@ def test_dropping_missing_keys_shuffles_no_row_in_full(warehouse, trips, version
     changes, moved = passes(snapshot_feed, warehouse, Run(), TRIPS, drop_missing=True)
     assert moved < 3.2
     assert (changes.total("missing"), warehouse.history(TRIPS).read().count()) == (10, COUNT - 10)
+
+
+def test_new_rows_are_found_in_one_shuffle_of_the_batch(trips, corrections, passes):
+    stored = trips.withColumn("meta_filename", F.lit("b.csv"))
+    batch = trips.union(corrections).union(trips.where("bikeid = '0'"))
+    rows, moved = passes(checkpoint, merging.new_rows(batch, stored))
+    assert moved < 1.8
+    assert tuples(rows) == tuples(trips)
