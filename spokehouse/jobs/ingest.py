@@ -21,6 +21,7 @@ from spokehouse.jobs.warehouse import Warehouse
 from spokehouse.operators.cleaning import all_present
 from spokehouse.operators.merging import upsert_by_key
 from spokehouse.operators.sequences import numbered
+from spokehouse.operators.sieve import split_by_keys
 from spokehouse.plans.feeds import TRIP_COLUMNS, TRIPS
 from spokehouse.session import checkpoint, concurrently, local_rows, materialized
 from spokehouse.sources.days import Days
@@ -192,7 +193,8 @@ def _audit(records: DataFrame, stored: DataFrame, names: Sequence[str]) -> DataF
     """What became of each file's records, given the bronze rows from before the load."""
     keys = list(TRIPS.keys)
     good_keys = (F.expr(f"IF(reject_reason IS NULL, {key}, NULL) AS {key}") for key in keys)
-    known = stored.select(*keys).distinct().withColumn("known", F.lit(True))
+    candidates, _ = split_by_keys(stored.select(*keys), records, keys)
+    known = candidates.distinct().withColumn("known", F.lit(True))
     tally = (
         records.groupBy(*good_keys, "file_name")
         .agg(F.count("*").alias("sent"))

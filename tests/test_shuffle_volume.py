@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.jobs import deploy, gold, repair
+from spokehouse.jobs import deploy, gold, ingest, repair
 from spokehouse.jobs.runs import Run
 from spokehouse.jobs.snapshot import snapshot_feed
 from spokehouse.operators import history, history_repair, merging
@@ -15,7 +15,7 @@ from spokehouse.queries.streams import feed
 from spokehouse.session import checkpoint
 from spokehouse.sources.replay import Replay, export_csv, out_of_order
 from spokehouse.streaming import layers
-from tests.support import at, reading, shuffled_bytes, stop, trip, tuples
+from tests.support import at, reading, shuffled_bytes, stop, trip, tuples, write_csv
 
 COUNT = 8000
 
@@ -192,3 +192,14 @@ def test_new_rows_are_found_in_one_shuffle_of_the_batch(trips, corrections, pass
     rows, moved = passes(checkpoint, merging.new_rows(batch, stored))
     assert moved < 1.8
     assert tuples(rows) == tuples(trips)
+
+
+def test_an_audited_load_shuffles_stored_rows_only_to_store_them(
+    warehouse, trips, passes, tmp_path
+):
+    _, to_store = passes(warehouse.bronze(TRIPS).overwrite, trips)
+    run, landing = Run(), tmp_path / "landing"
+    write_csv(landing / "b.csv", [trip("2019-01-01 00:00:00", bike) for bike in ("0", "1")])
+    _, moved = passes(ingest.ingest_trips, warehouse, str(landing), run)
+    assert moved < to_store + 0.1
+    assert tuples(ingest.audit_entries(warehouse, run), "updated_keys", "inserted_keys") == [(1, 1)]
