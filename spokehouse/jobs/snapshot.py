@@ -24,6 +24,7 @@ from spokehouse.operators.history import (
     open_versions,
     pending_changes,
 )
+from spokehouse.operators.sieve import split_by_keys
 from spokehouse.operators.watermarks import high_watermark
 from spokehouse.plans.feeds import Feed
 from spokehouse.session import concurrently, materialized
@@ -112,15 +113,18 @@ def snapshot_feed(
         days = Days.between(window.start.date(), window.end.date())
     elif window and drop_missing:
         raise InvalidSnapshot("Missing keys can only be told in a window over a key column.")
-    updating = is_history(history.columns())
+    bronze, updating = warehouse.bronze(feed).read(days), is_history(history.columns())
     # An update joins the source by key, so only a first load can do without that shuffle.
-    source = feed.latest(warehouse.bronze(feed).read(days), sieve=not updating)
+    source = feed.latest(bronze, sieve=not updating)
     source = window.select(source) if window else source
     quarantine = partial(quarantine_keyless, warehouse, run, feed, days)
 
     if updating:
         stored = history.read(days)
-        stored = window.select(stored) if window and drop_missing else stored
+        if not drop_missing:
+            stored, _ = split_by_keys(stored, bronze, feed.keys)
+        elif window:
+            stored = window.select(stored)
         pending = pending_changes(source, stored, feed.grouping_keys, drop_missing=drop_missing)
         with materialized(pending) as found:
             count = partial(Changes.of, found, feed.day)

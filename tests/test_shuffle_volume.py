@@ -203,3 +203,11 @@ def test_an_audited_load_shuffles_stored_rows_only_to_store_them(
     _, moved = passes(ingest.ingest_trips, warehouse, str(landing), run)
     assert moved < to_store + 0.1
     assert tuples(ingest.audit_entries(warehouse, run), "updated_keys", "inserted_keys") == [(1, 1)]
+
+
+def test_a_partial_source_is_compared_with_its_own_keys_only(warehouse, trips, versions, passes):
+    warehouse.bronze(TRIPS).overwrite(trips.where("length(bikeid) = 1"))
+    warehouse.history(TRIPS).overwrite(versions)
+    changes, moved = passes(snapshot_feed, warehouse, Run(), TRIPS)
+    assert moved < 0.3
+    assert not changes.counts
