@@ -211,3 +211,13 @@ def test_a_partial_source_is_compared_with_its_own_keys_only(warehouse, trips, v
     changes, moved = passes(snapshot_feed, warehouse, Run(), TRIPS)
     assert moved < 0.3
     assert not changes.counts
+
+
+def test_an_update_shuffles_the_history_only_to_compare_it(trips, versions, corrections, passes):
+    def update():
+        source = TRIPS.latest(trips.union(corrections))
+        return checkpoint(history.update_history(versions, source, TRIPS.keys, at("2019-03-01")))
+
+    rows, moved = passes(update)
+    assert moved < 2.4
+    assert tuples(rows.groupBy("scd_is_current").count()) == [(False, 10), (True, COUNT)]
