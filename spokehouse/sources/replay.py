@@ -20,7 +20,8 @@ class FileReplay:
 
     An archived path may be anything, so each file lies in a subfolder named by the path's hash, and
     the landing folder's manifest maps it back. A file is sorted and written by one task, as a
-    single file has to be.
+    single file has to be. Files are dealt out by their number of lines, so that large ones do not
+    pile up in the same task.
     """
 
     def __init__(self, lines: DataFrame, root: str):
@@ -34,7 +35,7 @@ class FileReplay:
         for number in range(deliveries):
             (
                 self._lines.where(f"pmod(xxhash64(file_path), {deliveries}) = {number}")
-                .repartition("file")
+                .repartitionByRange("file")
                 .sortWithinPartitions("file", "line_no")
                 .select("file", "line_text")
                 .write.partitionBy("file")

@@ -120,3 +120,16 @@ def test_any_archived_path_is_restored_inside_the_landing_folder(spark, frame, t
     root = restore_files(lines, str(tmp_path / "landing"))
     assert records(spark, root, "file_path", "a") == list(zip(paths, paths))
     assert [path.name for path in tmp_path.iterdir()] == ["landing"]
+
+
+def test_large_files_are_restored_by_separate_tasks(spark, setting, tmp_path):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    setting("spark.sql.shuffle.partitions", 16)
+    lines = spark.range(1200).selectExpr(
+        "id % 12 || '.csv' AS file_path", "id AS line_no", "string(id) AS line_text"
+    )
+    restore_files(lines, str(tmp_path / "landing"))
+    files = list(tmp_path.glob("landing/file=*/part-*"))
+    assert len({file.name.split("-")[1] for file in files}) == 12
+    restored = sorted(list(map(int, file.read_text().split())) for file in files)
+    assert restored == [list(range(first, 1200, 12)) for first in range(12)]
