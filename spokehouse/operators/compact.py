@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from spokehouse.functions.names import quoted
 
 # Null sorts before the end of a text, and that before any character, escaped or not.
-_NULL, _END = r"'\u0000'", r"'\u0001'"
-_ESCAPES = {r"'\u0002'": r"'\u0002c'", _END: r"'\u0002b'", _NULL: r"'\u0002a'"}
+_NULL, _END, _ESCAPE = r"'\u0000'", r"'\u0001'", r"'\u0002'"
+_ESCAPES = {_ESCAPE: r"'\u0002c'", _END: r"'\u0002b'", _NULL: r"'\u0002a'"}
 
 
 def packed(texts: Iterable[str]) -> str:
@@ -38,11 +38,14 @@ def packed_parts(text: str, count: int) -> Column:
 
 
 def unpacked(parts: str, place: int) -> str:
-    """SQL for the value at ``place`` in a column of :func:`packed_parts`."""
-    text = f"IF({parts}[{place}] = {_NULL}, NULL, {parts}[{place}])"
+    """SQL for the value at ``place`` in a column of :func:`packed_parts`.
+
+    Few texts hold an escape, and looking for one is cheaper than undoing each kind.
+    """
+    part = restored = f"{parts}[{place}]"
     for plain, escape in reversed(_ESCAPES.items()):
-        text = f"replace({text}, {escape}, {plain})"
-    return text
+        restored = f"replace({restored}, {escape}, {plain})"
+    return f"IF(contains({part}, {_ESCAPE}), {restored}, IF({part} = {_NULL}, NULL, {part}))"
 
 
 def while_packed(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators import sieve
 from spokehouse.operators.cleaning import greatest_row
-from spokehouse.operators.compact import packed, while_packed
+from spokehouse.operators.compact import packed, unpacked, while_packed
 from tests.support import tuples
 
 # Made up for the tests: control characters, and bytes that are deliberately not UTF-8.
@@ -27,6 +27,13 @@ def test_packed_texts_come_back_byte_for_byte(texts):
     assert tuples(moved.selectExpr("binary(a)", "binary(b)")) == tuples(texts, "a_bytes", "b_bytes")
 
 
+def test_only_texts_with_an_escape_are_unescaped(frame):
+    parts = frame("parts array<string>", [(["plain"],), (["\0"],), (["\2a"],)])
+    # With concat in its place, a text that goes through replace comes out longer.
+    traced = unpacked("parts", 0).replace("replace(", "concat(")
+    assert tuples(parts.where(f"length({traced}) > length(parts[0])")) == [(["\2a"],)]
+
+
 def test_packed_texts_keep_their_order(texts):
     by_packed, by_columns = texts.orderBy(F.expr(packed(["a", "b"]))), texts.orderBy("a", "b")
     assert by_packed.drop("a", "b").collect() == by_columns.drop("a", "b").collect()
