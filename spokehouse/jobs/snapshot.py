@@ -24,6 +24,7 @@ from spokehouse.operators.history import (
     open_versions,
     pending_changes,
 )
+from spokehouse.operators.joins import partitions_for
 from spokehouse.operators.sieve import split_by_keys
 from spokehouse.operators.watermarks import high_watermark
 from spokehouse.plans.feeds import Feed
@@ -113,19 +114,21 @@ def snapshot_feed(
         days = Days.between(window.start.date(), window.end.date())
     elif window and drop_missing:
         raise InvalidSnapshot("Missing keys can only be told in a window over a key column.")
-    bronze, updating = warehouse.bronze(feed).read(days), is_history(history.columns())
-    # An update joins the source by key, so only a first load can do without that shuffle.
-    source = feed.latest(bronze, sieve=not updating)
+    bronze = warehouse.bronze(feed).read(days)
+    source = feed.latest(bronze, sieve=True)
     source = window.select(source) if window else source
     quarantine = partial(quarantine_keyless, warehouse, run, feed, days)
 
-    if updating:
+    if is_history(history.columns()):
         stored = history.read(days)
+        partitions = partitions_for(bronze, stored)
         if not drop_missing:
             stored, _ = split_by_keys(stored, bronze, feed.keys)
         elif window:
             stored = window.select(stored)
-        pending = pending_changes(source, stored, feed.grouping_keys, drop_missing=drop_missing)
+        pending = pending_changes(
+            source, stored, feed.grouping_keys, drop_missing=drop_missing, partitions=partitions
+        )
         with materialized(pending) as found:
             count = partial(Changes.of, found, feed.day)
             changes, _ = concurrently(warehouse.spark, count, quarantine)
@@ -150,7 +153,7 @@ def snapshot_source(
 
     All columns but the key are tracked, with the types they have. Names are matched without regard
     to case and stored in lower case. Keyless rows go to quarantine, and of several rows for a key
-    the greatest counts.
+    the greatest counts. ``source`` is read several times, so it should come from stored data.
     """
     if name.upper() in warehouse.feeds:
         raise InvalidSnapshot(f"{name} is a feed; its history follows its bronze table.")
@@ -165,13 +168,15 @@ def snapshot_source(
     keys, history = [stored_name[key] for key in keys], warehouse.source_history(name)
     keyless = source.where(~all_present(keys))
     quarantine = partial(warehouse.set_aside, f"{name.lower()}_keyless", keyless, run.id)
-    rows = greatest_row(source.where(all_present(keys)), keys)
+    rows = greatest_row(source.where(all_present(keys)), keys, sieve=True)
     if window:
         rows = replace(window, column=stored_name[window.column.lower()]).select(rows)
     if not is_history(history.columns()):
         return _reported(name, _first_load(history, rows, keys, run, quarantine))
 
-    with materialized(pending_changes(rows, history.read(Days.of([None])), keys)) as found:
+    current = history.read(Days.of([None]))
+    pending = pending_changes(rows, current, keys, partitions=partitions_for(source, current))
+    with materialized(pending) as found:
         count = partial(Changes.of, found, F.lit(None))
         changes, _ = concurrently(warehouse.spark, count, quarantine)
         days = [None, run.time.date()] if changes.counts else []

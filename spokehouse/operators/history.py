@@ -18,9 +18,9 @@ from spokehouse.functions.names import normalize_name, quoted, quoted_list, text
 from spokehouse.functions.parsing import read_time
 from spokehouse.functions.times import epoch_millis, moment_literal, parse_moment
 from spokehouse.operators.cleaning import all_present, computed_once, greatest_row, with_spelling
-from spokehouse.operators.compact import packed
-from spokehouse.operators.joins import lookup
-from spokehouse.operators.sieve import split_by_keys
+from spokehouse.operators.compact import packed, while_packed
+from spokehouse.operators.joins import lookup, partitions_for, spread
+from spokehouse.operators.sieve import split_by_keys, split_repeated
 from spokehouse.session import checkpoint
 
 SCD_COLUMNS = ("scd_key", "scd_start_timestamp", "scd_end_timestamp", "scd_is_current")
@@ -100,33 +100,41 @@ def open_versions(
     )
 
 
-def detect_changes(source: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+def detect_changes(
+    source: DataFrame, history: DataFrame, keys: Sequence[str], *, partitions: int | None = None
+) -> DataFrame:
     """One row per key that is in the source or current in the history.
 
     It has the source's columns and a ``change_type``: ``new``, ``changed``, ``unchanged`` or
     ``missing``. Null equals only null. A column that the history lacks counts as null there; one
     that the source has dropped is not compared.
 
-    A key's current rows are first reduced to the least and the greatest. They all equal the source
-    row exactly if those two do, so the join is one to one, even for a hot key.
+    The join is one to one, even for a hot key, and runs in at least ``partitions`` tasks so that
+    its sorts fit in memory. Unless that number is given, both sides are counted to find it.
     """
     source = with_spelling(source, keys)
-    current, tracked = _current_like(history, source), _tracked(source, keys) or keys
+    current, tracked = _current_like(history, source), _tracked(source, keys)
+    partitions = partitions or partitions_for(source, current)
     shared_types = set(source.dtypes) & set(current.dtypes)
+    texts = [name for name in tracked if (name, "string") in shared_types]
+    others = [name for name in tracked if name not in texts]
+
+    def row(text: str) -> str:
+        fields = [f"{text if texts else 'true'} AS _texts", *map(quoted, others)]
+        return f"struct({', '.join(fields)})"
+
+    def compare(sent: DataFrame) -> DataFrame:
+        stored = _one_per_key(current, keys, row(packed(map(quoted, texts))))
+        return (
+            spread(sent, keys, partitions)
+            .withColumn("_sent", F.lit(True))
+            .join(spread(stored, keys, partitions), list(keys), "full")
+            .selectExpr(
+                *map(quoted, sent.columns), _change_type(f"_mixed OR _stored != {row('_texts')}")
+            )
+        )
 
-    def row(prefix: str) -> str:
-        values = {prefix + quoted(name): (name, "string") in shared_types for name in tracked}
-        texts = [value for value, is_text in values.items() if is_text]
-        others = [value for value, is_text in values.items() if not is_text]
-        return f"struct({', '.join([packed(texts), *others] if texts else others)})"
-
-    extremes = ["min(_row) AS _low", "max(_row) AS _high"]
-    stored = _summary(current.withColumn("_row", F.expr(row(""))), keys, extremes)
-    sent = source.selectExpr(*map(quoted, keys), f"struct({quoted_list(tracked)}) AS _sent")
-    return sent.join(stored, list(keys), "full").selectExpr(
-        *(quoted(name) if name in keys else f"_sent.{quoted(name)}" for name in source.columns),
-        _change_type(f"_low != _high OR _low != {row('_sent.')}"),
-    )
+    return while_packed(source, compare, using=[*keys, *others])
 
 
 def describe_changes(source: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -156,11 +164,17 @@ def describe_changes(source: DataFrame, history: DataFrame, keys: Sequence[str])
 
 
 def pending_changes(
-    source: DataFrame, history: DataFrame, keys: Sequence[str], *, drop_missing: bool = False
+    source: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    *,
+    drop_missing: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The rows of :func:`detect_changes` that an update acts on."""
     acted_on = ["new", "changed", "missing"] if drop_missing else ["new", "changed"]
-    return detect_changes(source, history, keys).where(F.col("change_type").isin(acted_on))
+    changes = detect_changes(source, history, keys, partitions=partitions)
+    return changes.where(F.col("change_type").isin(acted_on))
 
 
 def apply_changes(
@@ -226,6 +240,21 @@ def _current_like(history: DataFrame, source: DataFrame) -> DataFrame:
     return current_versions(history).withColumns(added)
 
 
+def _one_per_key(current: DataFrame, keys: Sequence[str], row: str) -> DataFrame:
+    """Per key, a ``_stored`` value of the SQL ``row``, and whether its rows are ``_mixed``.
+
+    Only keys that may have several current rows are aggregated; the rest need no sort.
+    """
+    repeated, alone = (
+        part.selectExpr(*map(quoted, keys), f"{row} AS _row")
+        for part in split_repeated(current, keys)
+    )
+    extremes = ["min(_row) AS _stored", "min(_row) != max(_row) AS _mixed"]
+    single = ["1L AS current_rows", "_row AS _stored", "false AS _mixed"]
+    alone = alone.selectExpr(*map(quoted, keys), *single)
+    return alone.unionByName(_summary(repeated, keys, extremes))
+
+
 def _summary(current: DataFrame, keys: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
     """``current_rows`` and further aggregates, per key of the ``current`` versions."""
     per_key = current.groupBy(*map(quoted, keys))

@@ -1,14 +1,19 @@
-"""A many-to-one join that stays splittable when one key is hot."""
+"""Keeping the tasks of a join small when one key is hot, or when both sides are large."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.names import quoted, quoted_list
 from spokehouse.operators.cleaning import with_spelling
+from spokehouse.session import shuffle_partitions
+
+# This many packed raw rows take about 250 MB to sort.
+_ROWS_PER_TASK = 1_000_000
 
 
 def lookup(
@@ -40,3 +45,19 @@ def lookup(
     ]
     joined = rows.join(table.withColumnsRenamed(aliases), F.expr(" AND ".join(tests)), how)
     return joined.drop(*aliases.values())
+
+
+def partitions_for(*tables: DataFrame) -> int:
+    """Count the rows of ``tables``, and tell how many tasks can sort them without spilling."""
+    rows = reduce(DataFrame.union, (table.select() for table in tables)).count()
+    return rows // _ROWS_PER_TASK + 1
+
+
+def spread(rows: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """Prepare one side of a join on ``keys`` that needs that many ``partitions``.
+
+    Where the session has enough, the shuffle is left to Spark, which merges small partitions.
+    """
+    if partitions <= shuffle_partitions(rows.sparkSession):
+        return rows
+    return rows.repartition(partitions, *map(quoted, keys))

@@ -9,6 +9,7 @@ from spokehouse.functions.parsing import read_time
 from spokehouse.operators.cleaning import all_present
 from spokehouse.operators.compact import while_packed
 from spokehouse.operators.history import ExtractWindow, describe_changes, detect_changes
+from spokehouse.operators.joins import partitions_for
 from spokehouse.plans.feeds import TRIPS, Feed
 from spokehouse.plans.mart import FACT_GRAIN
 from spokehouse.plans.staging import TRIP_KEY, with_trip_key
@@ -62,8 +63,9 @@ def window_metrics(
     """History rows and keys by change type, on each side of a window over a key column."""
     keyed = history.where(all_present(feed.keys))
     every_side = [(name, None) for name in _WINDOW_SIDES]
+    source, partitions = feed.latest(bronze, sieve=True), partitions_for(bronze, history)
     return (
-        window.with_side(detect_changes(feed.latest(bronze), keyed, feed.grouping_keys))
+        window.with_side(detect_changes(source, keyed, feed.grouping_keys, partitions=partitions))
         .selectExpr("window_side", "change_type AS kind")
         .unionByName(window.with_side(history).selectExpr("window_side", "'history' AS kind"))
         .unionByName(local_rows(bronze.sparkSession, every_side, "window_side string, kind string"))

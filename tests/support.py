@@ -85,11 +85,20 @@ def final_plan(rows: DataFrame) -> str:
 
 def shuffled_bytes(spark: SparkSession, action: Callable[[], Any]) -> tuple[Any, int]:
     """Run an action; return its result and the bytes that it wrote to shuffles."""
+    return _bytes_of(spark, action, "shuffleBytesWritten")
+
+
+def spilled_bytes(spark: SparkSession, action: Callable[[], Any]) -> tuple[Any, int]:
+    """Run an action; return its result and the bytes that it spilled to disk."""
+    return _bytes_of(spark, action, "diskBytesSpilled")
+
+
+def _bytes_of(spark: SparkSession, action: Callable[[], Any], counter: str) -> tuple[Any, int]:
     context = spark.sparkContext._jsc.sc()
     counters = context.env().metricsSystem().getSourcesByName("executor").head().metricRegistry()
 
     def written() -> int:
-        return counters.counter("shuffleBytesWritten").getCount()
+        return counters.counter(counter).getCount()
 
     before = written()
     return action(), written() - before

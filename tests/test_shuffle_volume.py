@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokehouse.jobs import deploy, gold, ingest, repair
 from spokehouse.jobs.runs import Run
 from spokehouse.jobs.snapshot import snapshot_feed
-from spokehouse.operators import history, history_repair, merging
+from spokehouse.operators import history, history_repair, joins, merging
 from spokehouse.plans import mart, staging, weather
 from spokehouse.plans.feeds import TRIPS
 from spokehouse.queries.export import Export
@@ -15,7 +15,7 @@ from spokehouse.queries.streams import feed
 from spokehouse.session import checkpoint
 from spokehouse.sources.replay import Replay, export_csv, out_of_order
 from spokehouse.streaming import layers
-from tests.support import at, reading, shuffled_bytes, stop, trip, tuples, write_csv
+from tests.support import at, reading, shuffled_bytes, spilled_bytes, stop, trip, tuples, write_csv
 
 COUNT = 8000
 
@@ -221,3 +221,28 @@ def test_an_update_shuffles_the_history_only_to_compare_it(trips, versions, corr
     rows, moved = passes(update)
     assert moved < 2.4
     assert tuples(rows.groupBy("scd_is_current").count()) == [(False, 10), (True, COUNT)]
+
+
+@pytest.fixture
+def little_memory(spark, setting, monkeypatch):
+    """A sort spills beyond a quarter of the trips, and the session has too few partitions."""
+    setting("spark.sql.shuffle.partitions", 2)
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", COUNT // 4, raising=False)
+    conf = spark.sparkContext._jsc.sc().env().conf()
+    threshold = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    conf.set(threshold, str(COUNT // 4))
+    yield
+    conf.remove(threshold)
+
+
+def test_a_full_snapshot_compares_without_spilling(warehouse, trips, versions, request):
+    withdrawn = versions.where("length(bikeid) = 1").withColumn("starttime", F.lit("unreadable"))
+    warehouse.bronze(TRIPS).overwrite(trips)
+    warehouse.history(TRIPS).overwrite(versions.union(withdrawn).union(withdrawn))
+    request.getfixturevalue("little_memory")
+    changes, spilled = spilled_bytes(
+        warehouse.spark, lambda: snapshot_feed(warehouse, Run(), TRIPS, drop_missing=True)
+    )
+    assert spilled == 0
+    assert changes.counts == {(None, "missing"): 10}
+    assert tuples(warehouse.history(TRIPS).read()) == tuples(versions)
