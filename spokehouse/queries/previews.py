@@ -41,7 +41,7 @@ def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip history as a snapshot of all of bronze would leave it, withdrawn trips kept."""
     export = Export(spark, data_dir)
-    source = TRIPS.latest(export.table("bronze_trips"))
+    source = TRIPS.latest(export.table("bronze_trips"), sieve=True)
     return history.update_history(export.table("trips_snapshot"), source, TRIPS.keys, RUN_TIME)
 
 

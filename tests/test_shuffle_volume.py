@@ -11,6 +11,7 @@ from spokehouse.plans import mart, staging, weather
 from spokehouse.plans.feeds import TRIPS
 from spokehouse.queries.export import Export
 from spokehouse.queries.gold import DrillWarehouse, StoppedBeforeFactMark
+from spokehouse.queries.previews import scd2_apply
 from spokehouse.queries.streams import feed
 from spokehouse.session import checkpoint
 from spokehouse.sources.replay import Replay, export_csv, out_of_order
@@ -246,3 +247,21 @@ def test_a_full_snapshot_compares_without_spilling(warehouse, trips, versions, r
     assert spilled == 0
     assert changes.counts == {(None, "missing"): 10}
     assert tuples(warehouse.history(TRIPS).read()) == tuples(versions)
+
+
+def test_a_dry_run_shuffles_each_side_once_and_spills_nothing(
+    spark, trips, versions, corrections, passes, tmp_path, request
+):
+    trips.union(corrections).write.parquet(str(tmp_path / "bronze_trips.parquet"))
+    versions.write.parquet(str(tmp_path / "trips_snapshot.parquet"))
+    request.getfixturevalue("little_memory")
+    (rows, spilled), moved = passes(
+        spilled_bytes, spark, lambda: checkpoint(scd2_apply(spark, str(tmp_path)))
+    )
+    assert spilled == 0
+    assert moved < 1.8
+    assert tuples(rows.groupBy("meta_filename", "scd_is_current").count()) == [
+        ("a.csv", False, 10),
+        ("a.csv", True, COUNT - 10),
+        ("b.csv", True, 10),
+    ]
